@@ -1,0 +1,70 @@
+"""From telemetry to crossing events, and the dataset that holds them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.jobs import incremental, observations
+from tidegate.jobs.crossings import rebuild_crossings
+from tidegate.operators import cargo, energy, gates, refined_crossings
+from tidegate.plans.inputs import Inputs
+from tidegate.sources import arrivals, crossing_dataset
+
+
+def signed_gate_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report's signed distance from its own gate's line, and its side."""
+    inputs = Inputs(spark, folder)
+    return gates.signed_distances(inputs.telemetry, inputs.gates)
+
+
+def enriched_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each report with its distance, the previous distance and the time between them."""
+    inputs = Inputs(spark, folder)
+    return observations.store_enriched(inputs.telemetry, inputs.gates, inputs.scratch("enriched"))
+
+
+def energy_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's commodity, and the energy of a full cargo of it."""
+    return energy.vessel_energy(Inputs(spark, folder).telemetry)
+
+
+def crossing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one event per change of sides, partitioned by gate and day, and read the events back."""
+    inputs = Inputs(spark, folder)
+    return rebuild_crossings(inputs.telemetry, inputs.gates, inputs.scratch("crossings"))
+
+
+def partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events, and list the rows, files and bytes of every partition."""
+    inputs = Inputs(spark, folder)
+    dataset = inputs.scratch("crossings")
+    crossing_dataset.write_crossings(inputs.events(), dataset)
+    return crossing_dataset.partition_inventory(spark, dataset)
+
+
+def crossings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the dataset week by week as reports arrived, counting the events added and retracted."""
+    inputs = Inputs(spark, folder)
+    batches = arrivals.weekly_batches(inputs.telemetry)
+    return incremental.merge_weekly(batches, inputs.gates, inputs.scratch("crossings"))
+
+
+def buffered_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Crossings of a band around the line, which jitter cannot add to."""
+    return Inputs(spark, folder).buffered_crossings()
+
+
+def interpolated_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """When and where each crossing met the line."""
+    inputs = Inputs(spark, folder)
+    return refined_crossings.interpolated_crossings(inputs.located(), inputs.gates)
+
+
+def crossing_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How each gate's count depends on the buffer width and the gap limit."""
+    inputs = Inputs(spark, folder)
+    return refined_crossings.rule_sweep(inputs.located(), inputs.gates)
+
+
+def draught_laden_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each crossing's laden flag, refined by the draught that the vessel last reported."""
+    inputs = Inputs(spark, folder)
+    return cargo.draught_laden_state(inputs.events(), inputs.vessel_metadata, inputs.vessel_register)

@@ -1,0 +1,70 @@
+"""Daily and weekly totals, and how they move over time."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.jobs.crossings import write_daily_reports
+from tidegate.operators import cargo, flux, refined_crossings, trends
+from tidegate.plans.inputs import Inputs
+from tidegate.sources.crossing_dataset import write_crossings
+
+
+def daily_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """Crossings, capacity and laden energy through each gate on every day."""
+    return flux.daily_flux(Inputs(spark, folder).events())
+
+
+def hardened_daily_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily flux without repeats, spikes, jitter, long gaps and ships beyond a gate's ends."""
+    inputs = Inputs(spark, folder)
+    return flux.daily_flux(refined_crossings.hardened_events(inputs.located_with_cargo(), inputs.gates))
+
+
+def daily_report_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events, and write one JSON report of flux and stored size for every day."""
+    inputs = Inputs(spark, folder)
+    dataset = inputs.scratch("crossings")
+    write_crossings(inputs.events(), dataset)
+    return write_daily_reports(spark, dataset, inputs.scratch("reports"))
+
+
+def network_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's active gates and their total laden energy."""
+    return flux.network_total(daily_flux(spark, folder))
+
+
+def network_unique_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's laden energy with a cargo counted once, though it passes several gates."""
+    return cargo.unique_energy(Inputs(spark, folder).buffered_crossings())
+
+
+def flux_by_vessel_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily crossings and capacity by direction and vessel class."""
+    return flux.flux_by_class(Inputs(spark, folder).events())
+
+
+def commodity_flux_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly laden energy by gate and commodity, with subtotals and shares."""
+    return flux.weekly_commodity_rollup(Inputs(spark, folder).events())
+
+
+def capacity_filled_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """Laden flux with missing capacities filled in from the register."""
+    inputs = Inputs(spark, folder)
+    return cargo.capacity_filled_flux(inputs.events(), inputs.vessel_register)
+
+
+def flow_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each day's capacity in either direction is above or below that of the week before."""
+    inputs = Inputs(spark, folder)
+    return trends.flow_vs_baseline(inputs.events(), inputs.calendar())
+
+
+def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of days in which a gate's flow collapsed, and the shortfall."""
+    return trends.disruption_episodes(Inputs(spark, folder).daily_crossings())
+
+
+def gate_flow_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which gates' flows move together, and after how many days."""
+    inputs = Inputs(spark, folder)
+    return trends.flow_correlation(inputs.daily_crossings(), inputs.gates)

@@ -1,0 +1,80 @@
+"""Getting reports in: feed messages, delivered CSV files and the raw archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.jobs import observations
+from tidegate.jobs.crossings import run_feed_flux
+from tidegate.operators import feed
+from tidegate.plans.inputs import Inputs
+from tidegate.sources import observation_csv
+
+
+def decode_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's location messages as typed observations."""
+    return feed.decode_locations(Inputs(spark, folder).feed_messages).drop("received_at")
+
+
+def decode_vessel_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's metadata messages as ship type, dimensions and draught."""
+    return feed.decode_metadata(Inputs(spark, folder).feed_messages).drop("received_at")
+
+
+def message_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each message's event time, and the clock that it came from."""
+    return feed.event_times(Inputs(spark, folder).feed_messages)
+
+
+def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every location message that fails to decode, with the reason."""
+    inputs = Inputs(spark, folder)
+    rejected = feed.rejected_locations(inputs.feed_messages)
+    return observations.quarantine(rejected, inputs.scratch("quarantine")).drop("received_at")
+
+
+def observations_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the landed feed's positions inside the default box as CSV, and read them back."""
+    inputs = Inputs(spark, folder)
+    out = inputs.scratch("observations")
+    observation_csv.write_observations(feed.observations_in_box(inputs.feed_messages), out)
+    return observation_csv.read_observations(spark, out)
+
+
+def feed_gate_binding(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared feed as per-gate telemetry, with class and capacity from the register."""
+    inputs = Inputs(spark, folder)
+    locations = feed.decode_locations(inputs.feed_messages)
+    return feed.gate_telemetry(locations, inputs.sea_regions, inputs.vessel_register)
+
+
+def feed_daily_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw feed messages to stored crossings and their daily flux."""
+    inputs = Inputs(spark, folder)
+    dataset = inputs.scratch("crossings")
+    return run_feed_flux(inputs.feed_messages, inputs.sea_regions, inputs.vessel_register, inputs.gates, dataset)
+
+
+def telemetry_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered CSV lines as typed telemetry, with the bad lines set aside."""
+    inputs = Inputs(spark, folder)
+    return observations.scan_deliveries(inputs.telemetry_lines, inputs.scratch("quarantine"))
+
+
+def clean_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """One usable report per gate, vessel and time, with the unusable ones set aside."""
+    inputs = Inputs(spark, folder)
+    return observations.clean_telemetry(inputs.telemetry, inputs.gates, inputs.scratch("quarantine"))
+
+
+def telemetry_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the clean reports, and merge the CSV deliveries into them to fill holes and correct fixes."""
+    inputs = Inputs(spark, folder)
+    out = inputs.scratch("backfill")
+    table = f"{out}/observations"
+    observations.store_observations(inputs.clean("capacity_dwt"), table)
+    return observations.merge_deliveries(inputs.telemetry_lines, inputs.gates, table, f"{out}/quarantine")
+
+
+def telemetry_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the raw telemetry by day of arrival, and list what each chunk holds."""
+    inputs = Inputs(spark, folder)
+    return observations.archive_telemetry(inputs.telemetry, inputs.scratch("archive"))

@@ -1,0 +1,50 @@
+"""The derived inputs that many queries start from."""
+
+from pyspark.sql import DataFrame
+
+from tidegate.operators import cleaning, trends
+from tidegate.operators.crossings import crossing_events
+from tidegate.operators.gates import locate
+from tidegate.operators.refined_crossings import buffered_crossings
+from tidegate.sources.files import scratch_folder
+from tidegate.sources.tables import Tables
+
+
+class Inputs(Tables):
+    """The input tables, and the layers derived from them under the default rules."""
+
+    def scratch(self, label: str) -> str:
+        """A new folder for what a query stores."""
+        return scratch_folder(self.spark, label)
+
+    def events(self) -> DataFrame:
+        """The crossing events."""
+        return crossing_events(self.telemetry, self.gates)
+
+    def calendar(self) -> DataFrame:
+        """Every listed gate on every day that the telemetry spans."""
+        return trends.gate_calendar(self.telemetry, self.gates)
+
+    def daily_crossings(self) -> DataFrame:
+        """The number of events on every day of the calendar."""
+        return trends.daily_crossings(self.events(), self.calendar())
+
+    def clean(self, up_to: str | None = None) -> DataFrame:
+        """The cleaned reports: their positions, and the further columns `up_to` the one named."""
+        return cleaning.clean_reports(self.telemetry, self.gates, up_to).drop("copies")
+
+    def clean_times(self) -> DataFrame:
+        """The gate, vessel and time of the cleaned reports."""
+        return cleaning.clean_times(self.telemetry, self.gates)
+
+    def located(self, up_to: str | None = None) -> DataFrame:
+        """The cleaned reports with their distance from their gate."""
+        return locate(self.clean(up_to), self.gates)
+
+    def located_with_cargo(self) -> DataFrame:
+        """The located reports with class and capacity, but without speed and course."""
+        return self.located("capacity_dwt").drop("sog", "cog")
+
+    def buffered_crossings(self) -> DataFrame:
+        """The crossings of a band around each line."""
+        return buffered_crossings(self.located_with_cargo())

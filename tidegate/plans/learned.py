@@ -1,0 +1,52 @@
+"""Estimates that are learned from the tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.models import coverage_correction, forecast, lanes, vessels
+from tidegate.operators.cleaning import usable_reports
+from tidegate.operators.refined_crossings import interpolated_crossings
+from tidegate.operators.tracks import passages
+from tidegate.plans.inputs import Inputs
+
+
+def capacity_from_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's deadweight as learned from its type and dimensions. The model is saved."""
+    inputs = Inputs(spark, folder)
+    examples = vessels.capacity_examples(inputs.vessel_metadata, inputs.vessel_register)
+    model = vessels.train_capacity(examples)
+    if model is not None:
+        model.save(f"{inputs.scratch('models')}/capacity")
+    return vessels.predict_capacity(examples, model).select("mmsi", "split", "predicted_dwt")
+
+
+def vessel_class_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's class as learned from its type, dimensions and draughts."""
+    inputs = Inputs(spark, folder)
+    examples = vessels.class_examples(inputs.vessel_metadata, inputs.vessel_register)
+    return vessels.predict_class(examples, vessels.train_class(examples)).select("mmsi", "split", "predicted_class")
+
+
+def laden_state_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a vessel is laden at each draught that it has reported."""
+    inputs = Inputs(spark, folder)
+    examples = vessels.laden_examples(inputs.vessel_metadata, inputs.vessel_register)
+    predicted = vessels.predict_laden(examples, vessels.train_laden(examples))
+    return predicted.select("mmsi", "draught_m", "split", "laden_probability")
+
+
+def flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gate's crossings in the last week, as forecast from the weeks before."""
+    return forecast.backtest(Inputs(spark, folder).daily_crossings())
+
+
+def traffic_lane_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the two lanes run through each gate, and which way each mostly flows."""
+    inputs = Inputs(spark, folder)
+    return lanes.traffic_lanes(interpolated_crossings(inputs.located(), inputs.gates))
+
+
+def coverage_corrected_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily crossings that full reception would have shown, with a range."""
+    inputs = Inputs(spark, folder)
+    heard = usable_reports(inputs.telemetry, inputs.gates)
+    return coverage_correction.corrected_flow(inputs.daily_crossings(), heard, passages(inputs.located()))

@@ -1,0 +1,76 @@
+"""The streaming jobs, run over stored history until they have caught up."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate import schemas
+from tidegate.plans.inputs import Inputs
+from tidegate.sources import arrivals
+from tidegate.streaming import crossings, feed, monitors
+from tidegate.streaming.job import StreamJob
+
+
+def _replayed(job: StreamJob, history: DataFrame) -> DataFrame:
+    arrivals.replay(history, f"{job.folder}/landing", job.writer)
+    return job.results(history.sparkSession)
+
+
+def _capture_backlog(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs(spark, folder)
+    capture = feed.Capture(inputs.scratch("capture"))
+    messages = arrivals.read_stream(spark, inputs.path("feed_messages"), schemas.FEED_MESSAGES)
+    summary = capture.run(messages, seconds=None)
+    return capture.results(spark), summary
+
+
+def live_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the feed, land the positions inside the default box as CSV, and read them back."""
+    observations, _ = _capture_backlog(spark, folder)
+    return observations
+
+
+def capture_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many observations such a capture lands, from how many vessels."""
+    _, summary = _capture_backlog(spark, folder)
+    return summary
+
+
+def stream_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's positions, landed once each although some are delivered twice."""
+    inputs = Inputs(spark, folder)
+    return _replayed(feed.DistinctObservations(inputs.scratch("distinct")), inputs.feed_messages)
+
+
+def stream_draught_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each position of the feed with its vessel's latest type, length and draught."""
+    inputs = Inputs(spark, folder)
+    return _replayed(feed.PositionsWithMetadata(inputs.scratch("draughts")), inputs.feed_messages)
+
+
+def stream_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The crossing events of a stream whose reports arrive out of order."""
+    inputs = Inputs(spark, folder)
+    return _replayed(crossings.LiveCrossings(inputs.gates, inputs.scratch("crossings")), inputs.telemetry)
+
+
+def stream_daily_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily flux table, kept current as late reports revise earlier days."""
+    inputs = Inputs(spark, folder)
+    return _replayed(crossings.LiveDailyFlux(inputs.gates, inputs.scratch("flux")), inputs.telemetry)
+
+
+def stream_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gate's reports, vessels and mean speed over a sliding hour."""
+    inputs = Inputs(spark, folder)
+    return _replayed(monitors.ActivityWindows(inputs.gates, inputs.scratch("activity")), inputs.telemetry)
+
+
+def stream_gate_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's visits to a gate's waters, those still open included."""
+    inputs = Inputs(spark, folder)
+    return _replayed(monitors.GateVisits(inputs.gates, inputs.scratch("visits")), inputs.telemetry)
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every spell in which a gate's feed fell silent."""
+    inputs = Inputs(spark, folder)
+    return _replayed(monitors.SilenceAlerts(inputs.gates, inputs.scratch("alerts")), inputs.telemetry)

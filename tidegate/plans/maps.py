@@ -1,0 +1,32 @@
+"""Traffic on grids, for maps that show flow rather than ships."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.operators import grids
+from tidegate.operators.hex_flow import hex_flow
+from tidegate.plans.inputs import Inputs
+
+
+def flow_field_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's intensity and mean velocity per grid cell."""
+    return grids.flow_field(Inputs(spark, folder).clean("cog"))
+
+
+def flow_streamlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines traced through each day's flow field."""
+    return grids.streamlines(flow_field_grid(spark, folder))
+
+
+def density_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic per map cell at seven zoom levels."""
+    return grids.density_pyramid(Inputs(spark, folder).clean())
+
+
+def hex_cell_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily traffic per H3 hexagon, and the moves between neighbouring hexagons."""
+    return hex_flow(Inputs(spark, folder).clean())
+
+
+def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected areas in which vessels lie still."""
+    return grids.anchorage_clusters(Inputs(spark, folder).clean("sog"))

@@ -1,0 +1,64 @@
+"""The wider network of regions, ports and gates, and the fleets that use it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.operators import network, sketches
+from tidegate.plans.inputs import Inputs
+from tidegate.sources import storage
+
+
+def _legs(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return network.gate_legs(inputs.buffered_crossings(), inputs.gates)
+
+
+def region_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The vessels and tonnage present in each region per day."""
+    inputs = Inputs(spark, folder)
+    return network.region_activity(inputs.clean("capacity_dwt"), inputs.sea_regions)
+
+
+def port_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's stays at ports."""
+    inputs = Inputs(spark, folder)
+    return network.port_calls(inputs.clean(), inputs.ports)
+
+
+def port_to_port_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The origin and destination matrix of voyages and tonnage between ports."""
+    return network.port_flows(port_calls(spark, folder), Inputs(spark, folder).vessel_register)
+
+
+def port_importance_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's weight in the network of observed voyages."""
+    return network.port_importance(port_calls(spark, folder), Inputs(spark, folder).ports)
+
+
+def gate_to_gate_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """How much traffic goes from each gate to the next, and how long it takes."""
+    return network.gate_flows(_legs(spark, folder))
+
+
+def network_shift_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """How traffic moves between the network's links from week to week."""
+    return network.weekly_shift(_legs(spark, folder))
+
+
+def gate_closure_detours(spark: SparkSession, folder: str) -> DataFrame:
+    """The routes that each gate's closure would lengthen or cut."""
+    return network.closure_detours(_legs(spark, folder))
+
+
+def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a small sketch per gate and day, and estimate daily and weekly fleets from the sketches."""
+    inputs = Inputs(spark, folder)
+    path = inputs.scratch("sketches")
+    daily = sketches.daily_vessel_sketches(inputs.telemetry, inputs.gates)
+    storage.replace_table(daily, path)
+    return sketches.distinct_vessels(storage.read_table(spark, path, daily.schema))
+
+
+def approx_fleet_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vessels each pair of gates shares."""
+    inputs = Inputs(spark, folder)
+    return sketches.fleet_overlap(inputs.telemetry, inputs.gates)

@@ -1,0 +1,68 @@
+"""How far the figures can be trusted: coverage, lateness and audits."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.operators import audits, coverage, lateness, sketches
+from tidegate.plans.inputs import Inputs
+
+
+def coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of reception beside each gate's daily crossings."""
+    inputs = Inputs(spark, folder)
+    return coverage.daily_coverage(inputs.telemetry, inputs.gates)
+
+
+def flow_or_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each gate and day: did the flow change, or did reception deteriorate?"""
+    return coverage.flow_or_coverage(coverage_daily(spark, folder))
+
+
+def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How often moving vessels go unheard, and how often they cross meanwhile."""
+    return coverage.observation_gaps(Inputs(spark, folder).located("sog"))
+
+
+def crossing_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each daily count rests on believable pairs of reports."""
+    inputs = Inputs(spark, folder)
+    return coverage.crossing_confidence(inputs.telemetry, inputs.gates)
+
+
+def approx_report_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and worst reporting intervals per gate and day."""
+    return sketches.report_intervals(Inputs(spark, folder).clean_times())
+
+
+def approx_heavy_vessel_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that flood a gate's feed, such as factory defaults."""
+    inputs = Inputs(spark, folder)
+    return sketches.heavy_vessel_ids(inputs.telemetry, inputs.gates)
+
+
+def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Late and out-of-order reports per gate and day."""
+    return lateness.arrival_lateness(Inputs(spark, folder).telemetry)
+
+
+def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily figures that late reports changed after their first release."""
+    inputs = Inputs(spark, folder)
+    return lateness.restated_days(inputs.telemetry, inputs.gates)
+
+
+def side_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The computed sides checked against hand-written labels."""
+    inputs = Inputs(spark, folder)
+    return audits.side_label_audit(inputs.telemetry, inputs.gates)
+
+
+def geodesic_side_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat distances checked against those on the sphere."""
+    inputs = Inputs(spark, folder)
+    return audits.geodesic_audit(inputs.clean(), inputs.gates)
+
+
+def vessel_class_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's reported class checked against the register."""
+    inputs = Inputs(spark, folder)
+    return audits.vessel_class_audit(inputs.telemetry, inputs.vessel_register)

@@ -1,0 +1,44 @@
+"""The gate registry and the table of vessel particulars."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.jobs import dimensions
+from tidegate.jobs.crossings import replay_with_registry
+from tidegate.operators import gates
+from tidegate.plans.inputs import Inputs
+from tidegate.sources import site
+from tidegate.sources.arrivals import arrival_batches
+
+
+def gate_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each gate's midpoint and outbound bearing as one JSON array, and read them back."""
+    inputs = Inputs(spark, folder)
+    published = inputs.scratch("site")
+    site.write_gate_metadata(gates.gate_metadata(inputs.gates), published)
+    return site.read_gate_metadata(spark, published)
+
+
+def gate_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict on every proposed edit of the registry."""
+    return gates.judge_revisions(Inputs(spark, folder).gate_revisions).select("revision_id", "gate", "verdict")
+
+
+def gate_registry_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the registry after all sound edits, and set the others aside."""
+    inputs = Inputs(spark, folder)
+    out = inputs.scratch("registry")
+    return dimensions.revise_registry(inputs.gates, inputs.gate_revisions, f"{out}/gates", f"{out}/quarantine")
+
+
+def gate_revision_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay all history under the revised registry, and set its flux beside the present figures."""
+    inputs = Inputs(spark, folder)
+    revised = gates.revised_registry(inputs.gates, inputs.gate_revisions)
+    return replay_with_registry(inputs.telemetry, inputs.events(), revised, inputs.scratch("replay"))
+
+
+def vessel_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one current row of particulars per vessel, batch by batch as the reports arrived."""
+    inputs = Inputs(spark, folder)
+    batches = arrival_batches(inputs.vessel_metadata)
+    return dimensions.upsert_vessels(spark, batches, f"{inputs.scratch('vessels')}/vessels")

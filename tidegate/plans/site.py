@@ -1,0 +1,55 @@
+"""Publishing, and the tables that the pages compute from the published files."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.jobs import publishing
+from tidegate.operators import map_layers
+from tidegate.plans import REPORT_DAY
+from tidegate.plans.inputs import Inputs
+from tidegate.sources.crossing_dataset import write_crossings
+from tidegate.sources.site import read_gate_metadata
+
+
+def _page_inputs(spark: SparkSession, folder: str, day: date) -> tuple[DataFrame, DataFrame]:
+    """Publish a site, and read one day's flux and the gate metadata from its files."""
+    inputs = Inputs(spark, folder)
+    site = inputs.scratch("site")
+    publishing.publish_events(inputs.events(), inputs.gates, site)
+    return publishing.published_flux(spark, site, day), read_gate_metadata(spark, site)
+
+
+def site_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the events, publish them with the gate metadata, and list what each gate now has."""
+    inputs = Inputs(spark, folder)
+    dataset = inputs.scratch("crossings")
+    write_crossings(inputs.events(), dataset)
+    return publishing.publish_dataset(dataset, inputs.gates, inputs.scratch("site"))
+
+
+def aggregate_only_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish flux without vessel ids, times or positions, in a form that pages can still sum."""
+    inputs = Inputs(spark, folder)
+    return publishing.publish_aggregates(inputs.events(), inputs.scratch("site"))
+
+
+def published_flux_table(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """The table page: one day's measures per gate, with display texts."""
+    day_flux, _ = _page_inputs(spark, folder, day)
+    return map_layers.flux_table(day_flux)
+
+
+def gate_flux_join(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """Every gate's place on the map with one day's laden energy and crossings, idle gates included."""
+    return map_layers.flux_points(*_page_inputs(spark, folder, day)).drop("event_date")
+
+
+def globe_flux_layer(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """The globe: each active gate's position, laden energy, intensity and flow arc on one day."""
+    return map_layers.globe_layer(*_page_inputs(spark, folder, day))
+
+
+def flat_map_layer(spark: SparkSession, folder: str, day: date = REPORT_DAY) -> DataFrame:
+    """The flat map: each active gate's position, share of the largest energy and labels on one day."""
+    return map_layers.flat_layer(*_page_inputs(spark, folder, day))

@@ -1,0 +1,58 @@
+"""What single tracks show: visits, lingering, faults, and ids that several ships share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidegate.functions.clock import HOUR
+from tidegate.operators import shared_ids, smoothing, tracks
+from tidegate.operators.cleaning import last_clean_reports
+from tidegate.operators.gates import locate
+from tidegate.plans.inputs import Inputs
+
+
+def gate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visit to a gate, and whether the ship went through or turned back."""
+    return tracks.passages(Inputs(spark, folder).located()).drop("first_nm", "last_nm")
+
+
+def lingering_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels lingering near a line, and the side changes that their drifting causes."""
+    return tracks.lingering_episodes(Inputs(spark, folder).located())
+
+
+def position_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Single wild fixes, each of which could invent a pair of crossings."""
+    return tracks.position_spikes(Inputs(spark, folder).clean())
+
+
+def stale_position_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Transponders that repeat a frozen position while claiming to move."""
+    return tracks.stale_position_runs(Inputs(spark, folder).clean("sog"))
+
+
+def track_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks on a quarter-hour clock."""
+    return tracks.resample(Inputs(spark, folder).clean())
+
+
+def smoothed_gate_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's Kalman-filtered distance from the line, and the speed across it."""
+    return smoothing.smoothed_distances(Inputs(spark, folder).located())
+
+
+def waiting_queue_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels and tonnage lying still on either side of each gate, hour by hour."""
+    inputs = Inputs(spark, folder)
+    return tracks.waiting_queue(locate(last_clean_reports(inputs.telemetry, inputs.gates, HOUR), inputs.gates))
+
+
+def shared_id_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each id moves like a single ship, and how many crossings it contributes."""
+    inputs = Inputs(spark, folder)
+    return shared_ids.with_crossing_counts(shared_ids.judge_ids(inputs.clean()), inputs.events())
+
+
+def shared_id_track_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of suspect ids, sorted into single-ship tracks, with the crossings of those."""
+    inputs = Inputs(spark, folder)
+    suspects = shared_ids.judge_ids(inputs.clean()).where("suspect")
+    return shared_ids.split_tracks(inputs.located("capacity_dwt"), suspects)
