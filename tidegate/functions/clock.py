@@ -69,6 +69,12 @@ def from_epoch(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(F.floor(seconds)))
 
 
+def instant_text(instant: ColumnOrName) -> Column:
+    """The instant written like 2026-07-17T01:00:00Z, with a fraction of a second only if it has one."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def parse_instant(text: Column) -> Column:
     """A real UTC time written exactly like 2026-07-17T01:00:00Z, or null."""
     return F.when(text.rlike(_ISO_SECONDS_SHAPE), text.try_cast("timestamp"))

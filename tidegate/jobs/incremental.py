@@ -1,14 +1,15 @@
 """Keep crossings current batch by batch, however late and in whatever order reports arrive.
 
-A new report can change the events of its own gate and day, and those of its track's next day with
-reports, whose first report may now follow a different one. Only these gate-days are derived again.
+A new report can change the events of its own day, and those of its track's next day with reports,
+whose first report may now follow a different one. Only such days are derived again, and only at the
+gates that the batch names.
 """
 
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +18,18 @@ from tidegate.functions.clock import utc_date
 from tidegate.operators.crossings import TRACK, as_events, last_reports, located_reports, side_changes
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors
 from tidegate.operators.flux import GATE_DAY
-from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.skew import measure_skew
 from tidegate.sources import files, storage
 from tidegate.sources.crossing_dataset import read_crossings, write_partitions
 
-_LEDGER = StructType().add("batch_week", "date").add("gate", "string").add("added", "long").add("retracted", "long")
+_LEDGER = "batch_week date, gate string, added long, retracted long"
 
 
 class Revision(NamedTuple):
-    """The `gate_days` that a batch may have changed, their distinct `days`, and all their `events` now."""
+    """What a batch may have changed: the `days`, a test for the rows `in_scope`, and their `events` now."""
 
-    gate_days: DataFrame
     days: list[date]
+    in_scope: Column
     events: DataFrame
 
 
@@ -48,47 +48,43 @@ class ReportHistory:
         """File a batch of telemetry, and derive again what it may have changed."""
         spark = batch.sparkSession
         located = located_reports(batch, self.gates).withColumn("event_date", utc_date("observed_at"))
-        rows, checksum = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38)"))).first()
-        name = f"{rows}-{int(checksum or 0) % 2**64:x}"
-
-        filed = located.withColumn("batch", F.lit(name))
-        storage.replace_partitions(storage.in_sized_files(filed, ["event_date"]), self._reports, ["event_date", "batch"])
-        new_ends, new_ends_path = last_reports(located, ["event_date"]), f"{self._day_ends}/batch={name}"
-        storage.replace_table(new_ends, new_ends_path)
-
-        ends = storage.read_table(spark, self._day_ends, new_ends.schema)
-        gate_days = storage.materialize(_affected(storage.read_table(spark, new_ends_path, new_ends.schema), ends))
-        days = gate_days.agg(F.sort_array(F.collect_set("event_date"))).first()[0]
-        gate_days = broadcast_if_small(gate_days)
-
+        checksum = F.sum(F.xxhash64(*located.columns).cast("decimal(38)"))
+        name, gates, days = located.agg(
+            F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate"), F.collect_set("event_date")
+        ).first()
+
+        filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
+        storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
+        index, index_folder = last_reports(located, ["event_date"]), f"{self._day_ends}/batch={name}"
+        storage.replace_table(index, index_folder)
+
+        ends = storage.read_table(spark, self._day_ends, index.schema)
+        known = (date.fromisoformat(entry.partition("=")[2]) for entry in files.entries(spark, self._reports))
+        if days and any(day > min(days) and day not in days for day in known):
+            new_ends = storage.read_table(spark, index_folder, index.schema)
+            days += _following_days(new_ends, ends.where(F.col("event_date") > min(days)))
+        days = sorted(set(days))
+
+        at_gates, on_days = F.col("gate").isin(gates), F.col("event_date").isin(days)
         folders = (storage.partition_folder(self._reports, event_date=day) for day in days)
-        reports = storage.read_partitions(spark, self._reports, located.schema, folders)
-        tracks = reports.join(gate_days, GATE_DAY, "left_semi").unionByName(
-            _forerunners(ends.join(gate_days, GATE_DAY, "left_anti"), days), allowMissingColumns=True
-        )
+        reports = storage.read_partitions(spark, self._reports, located.schema, folders).where(at_gates)
+        tracks = reports.unionByName(_forerunners(ends.where(at_gates & ~on_days), days), allowMissingColumns=True)
         events = as_events(side_changes(tracks, skew=measure_skew(reports)), self.factors)
-        return Revision(gate_days, days, events.join(gate_days, GATE_DAY, "left_semi"))
+        return Revision(days, at_gates & on_days, events.where(on_days))
 
 
-def _affected(new_ends: DataFrame, ends: DataFrame) -> DataFrame:
-    """The gate-days with new reports, and those on which one of these tracks goes on."""
-    track_day = [*TRACK, "event_date"]
-    first_new_day = new_ends.agg(F.min("event_date")).scalar()
-    known = ends.where(F.col("event_date") >= first_new_day).select(*track_day, F.lit(False).alias("new"))
-    in_order = Window.partitionBy(*TRACK).orderBy("event_date", "new")
-    return (
-        known.union(new_ends.select(*track_day, F.lit(True)))
-        .withColumn("follows_new", F.lag("new").over(in_order))
-        .where("new OR follows_new")
-        .select(*GATE_DAY)
-        .distinct()
-    )
+def _following_days(new_ends: DataFrame, ends: DataFrame) -> list[date]:
+    """The days on which some track goes on after a day with new reports."""
+    track_days = ends.withColumn("new", F.lit(False)).union(new_ends.withColumn("new", F.lit(True)))
+    follows_new = F.lag("new").over(Window.partitionBy(*TRACK).orderBy("event_date", "new"))
+    return track_days.withColumn("follows", follows_new).where("follows").agg(F.collect_set("event_date")).first()[0]
 
 
 def _forerunners(ends: DataFrame, days: list[date]) -> DataFrame:
     """Each track's last day-end before each of the days, so that older history is never shuffled."""
     next_day = F.get(F.filter(F.lit(days).cast("array<date>"), lambda day: day > F.col("event_date")), 0)
-    return last_reports(ends.withColumn("next_day", next_day).dropna(subset="next_day"), ["next_day"]).drop("next_day")
+    leading = ends.withColumn("next_day", next_day).dropna(subset="next_day")
+    return last_reports(leading, ["next_day"]).drop("next_day")
 
 
 def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
@@ -104,7 +100,7 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
     revision = ReportHistory(history, gates, factors).add(batch)
 
     fresh = storage.materialize(revision.events)
-    stored = read_crossings(spark, dataset, revision.days).join(revision.gate_days, GATE_DAY, "left_semi")
+    stored = read_crossings(spark, dataset, revision.days).where(revision.in_scope)
     surplus = F.col("now") - F.col("before")
     changes = storage.materialize(
         fresh.withColumn("is_fresh", F.lit(True))
@@ -126,7 +122,7 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
 
 def merge_weekly(batches: Iterable[tuple[date, DataFrame]], gates: DataFrame, dataset: str) -> DataFrame:
     """Merge weekly batches into a new dataset in turn, and account for each gate's events per batch."""
-    ledger = storage.no_rows(gates.sparkSession, _LEDGER)
+    ledger = storage.no_rows(gates.sparkSession, StructType.fromDDL(_LEDGER))
     for week, batch in batches:
         changes = gates.select("gate").join(merge_batch(batch, gates, dataset), "gate", "left").fillna(0)
         ledger = ledger.union(changes.select(F.lit(week), "gate", "added", "retracted"))

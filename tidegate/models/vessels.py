@@ -5,10 +5,12 @@ that needs no labels. Every fifth labelled vessel is held out as 'test'. Without
 is no model, and predictions are null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +43,30 @@ def _in_metres(vessels: DataFrame) -> DataFrame:
     return vessels.withColumns({"length": F.coalesce(length, beam * _USUAL_LENGTH_PER_BEAM), "beam": beam})
 
 
-def _flag(condition: Column) -> Column:
-    return condition.eqNullSafe(True).cast("double")
+def _indicators(value: Column, among: Iterable[int], weight: Column | float = 1.0) -> Column:
+    return F.transform(F.lit(list(among)), lambda code: F.when(value == code, weight).otherwise(0.0))
 
 
-def _hull_terms() -> list[Column]:
+def _hull_terms() -> Column:
     """Terms of a linear model in logarithms, with the effect of slenderness fitted per broad type."""
     slenderness = F.log(F.col("length") / F.col("beam") / _USUAL_LENGTH_PER_BEAM)
-    broad = [_flag(F.floor(F.col("ship_type") / 10) == tens) for tens in _BROAD_TYPES]
-    exact = [_flag(F.col("ship_type") == code) for code in _TRADING_TYPES]
-    return [F.log("beam"), slenderness, *broad, *(flag * slenderness for flag in broad), *exact]
+    broad_type = F.floor(F.col("ship_type") / 10)
+    return F.concat(
+        F.array(F.log("beam"), slenderness),
+        _indicators(broad_type, _BROAD_TYPES),
+        _indicators(broad_type, _BROAD_TYPES, slenderness),
+        _indicators(F.col("ship_type"), _TRADING_TYPES),
+    )
+
+
+def _with_features(vessels: DataFrame, terms: Column) -> DataFrame:
+    return _in_metres(vessels).withColumn("features", array_to_vector(terms))
 
 
-def _with_features(vessels: DataFrame, terms: list[Column]) -> DataFrame:
-    return _in_metres(vessels).withColumn("features", array_to_vector(F.array(*terms)))
+def _linear_score(terms: Column, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model as an expression. `transform` would send its training summary along with every task."""
+    products = F.zip_with(terms, F.lit(model.coefficients.toArray().tolist()), lambda term, weight: term * weight)
+    return F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
 
 
 def _labelled(rows: DataFrame, register: DataFrame, label: Column) -> DataFrame:
@@ -94,9 +106,8 @@ def predict_capacity(vessels: DataFrame, model: LinearRegressionModel | None) ->
     """Add `predicted_dwt`, in whole tonnes, from `ship_type`, `length_m` and `beam_m`."""
     if model is None:
         return vessels.withColumn("predicted_dwt", F.lit(None).cast("double"))
-    tonnes = F.round(F.exp(F.greatest(F.lit(0.0), F.least(F.lit(50.0), "prediction"))))
-    scored = model.transform(_with_features(vessels, _hull_terms()))
-    return scored.select(*vessels.columns, tonnes.alias("predicted_dwt"))
+    log_tonnes = F.greatest(F.lit(0.0), F.least(_linear_score(_hull_terms(), model), F.lit(50.0)))
+    return _in_metres(vessels).select(*vessels.columns, F.round(F.exp(log_tonnes)).alias("predicted_dwt"))
 
 
 def class_examples(metadata: DataFrame, register: DataFrame) -> DataFrame:
@@ -106,9 +117,9 @@ def class_examples(metadata: DataFrame, register: DataFrame) -> DataFrame:
     return _labelled(_measured_vessels(metadata).join(draughts, "mmsi"), register, F.col("vessel_class"))
 
 
-def _class_terms() -> list[Column]:
+def _class_terms() -> Column:
     ratios = (F.col(name) / F.col("beam") for name in ("length", "lightest_m", "deepest_m"))
-    return [F.zeroifnull(term).cast("double") for term in ("ship_type", "length", "beam", *ratios)]
+    return F.array(*map(F.zeroifnull, ("ship_type", "length", "beam", *ratios)))
 
 
 def train_class(examples: DataFrame) -> PipelineModel | None:
@@ -136,8 +147,8 @@ def laden_examples(metadata: DataFrame, register: DataFrame) -> DataFrame:
     return _labelled(draughts.join(hulls, "mmsi"), register, laden_by_draught().cast("double"))
 
 
-def _laden_terms() -> list[Column]:
-    return [F.log("draught_m") - F.log("beam"), *_hull_terms()]
+def _laden_terms() -> Column:
+    return F.concat(F.array(F.log("draught_m") - F.log("beam")), _hull_terms())
 
 
 def train_laden(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -152,6 +163,5 @@ def predict_laden(draughts: DataFrame, model: LogisticRegressionModel | None) ->
     """Add `laden_probability` from `draught_m`, `ship_type`, `length_m` and `beam_m`."""
     if model is None:
         return draughts.withColumn("laden_probability", F.lit(None).cast("double"))
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    scored = model.transform(_with_features(draughts, _laden_terms()))
-    return scored.select(*draughts.columns, probability.alias("laden_probability"))
+    probability = F.round(1 / (1 + F.exp(-_linear_score(_laden_terms(), model))), 6)
+    return _in_metres(draughts).select(*draughts.columns, probability.alias("laden_probability"))

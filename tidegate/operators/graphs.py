@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.workers import ship_with_tasks
@@ -131,13 +131,11 @@ def cheapest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
             .select(*routes.columns)
         )
         known_cost = F.min(F.when(~F.col("improved"), F.col("cost")))
-        progress = Observation()
         routes = materialize(
             routes.withColumn("improved", F.lit(False))
             .unionByName(extended)
             .groupBy("origin", "avoiding", "node")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(known_cost)).alias("improved"))
-            .observe(progress, F.count_if("improved").alias("improved"))
         )
-        if not progress.get["improved"]:
+        if routes.where("improved").isEmpty():
             return routes.where("node != origin").drop("improved")

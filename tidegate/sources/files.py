@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -76,5 +81,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared}/tidegate-{label}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if (made := _made_in_scope.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        made.append(folder)
     return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end, as a job that never ends must."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            system, location = _resolve(spark, folder)
+            system.delete(location, True)

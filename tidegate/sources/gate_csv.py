@@ -1,7 +1,6 @@
 """Telemetry as headed CSV, with one `<gate>.csv` for each gate: a file, or a folder of part files."""
 
 import csv
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegate import schemas
-from tidegate.functions.clock import ISO_SECONDS
+from tidegate.functions.clock import instant_text
 from tidegate.sources import storage
 
 _REQUIRED = ("observed_at", "mmsi", "latitude", "longitude")
@@ -45,17 +44,17 @@ def _headers(spark: SparkSession, folder: str) -> DataFrame:
     return first.withColumn("gate", _gate_of(F.col("file")))
 
 
-def _read_layout(spark: SparkSession, folder: str, header: str, gate_of: dict[str, str], multiline: bool):
+def _read_layout(spark: SparkSession, folder: str, header: str, paths: list[str], multiline: bool) -> DataFrame:
     """Read the files that share a header. Spark applies a schema by position, so it follows the header."""
-    names = next(csv.reader([header.removeprefix("﻿")]))
+    names = next(csv.reader([header.removeprefix("\ufeff")]))
     if missing := [name for name in _REQUIRED if name not in names]:
-        raise ValueError(f"{next(iter(gate_of))} has no column {missing[0]!r}")
+        raise ValueError(f"{paths[0]} has no column {missing[0]!r}")
     known = {field.name: field for field in schemas.GATE_CSV}
     layout = [known.pop(name, StructField(f"unused_{place}", StringType())) for place, name in enumerate(names)]
 
     reader = spark.read.options(**_FILES, **_DIALECT, nullValue=_UNUSED_NULL_TEXT, multiLine=multiline)
     file = F.col("_metadata.file_path")
-    rows = reader.csv(folder, StructType(layout), mode="FAILFAST").where(file.isin(*gate_of))
+    rows = reader.csv(folder, StructType(layout), mode="FAILFAST").where(file.isin(paths))
     absent = {name: F.lit(None).cast(field.dataType) for name, field in known.items()}
     return rows.withColumns({**absent, "file": file}).select("file", *schemas.GATE_CSV.names)
 
@@ -67,17 +66,16 @@ def read_gate_csv(spark: SparkSession, folder: str, gates: DataFrame, multiline:
     allows line breaks within quoted fields, at the price of reading each file in a single task.
     """
     headers = storage.materialize(_headers(spark, folder).join(gates, "gate", "left_semi"))
-    layouts: dict[str, dict[str, str]] = defaultdict(dict)
-    # One row per file, as in the listing that Spark itself keeps to plan the scan.
-    for row in headers.toLocalIterator():
-        layouts[row.header][row.file] = row.gate
+    # These are file names only, like the listing that Spark itself keeps to plan a scan.
+    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
     if not layouts:
         return storage.no_rows(spark, StructType([schemas.TELEMETRY["gate"], *schemas.GATE_CSV]))
-    parts = (_read_layout(spark, folder, header, gate_of, multiline) for header, gate_of in layouts.items())
+    parts = (_read_layout(spark, folder, header, paths, multiline) for header, paths in layouts)
     return reduce(DataFrame.union, parts).join(headers, "file").select("gate", *schemas.GATE_CSV.names)
 
 
 def write_gate_csv(telemetry: DataFrame, folder: str) -> None:
     """Export telemetry as `gate=<gate>/part-….csv`, keeping nulls, empty texts and white space apart."""
     rows = storage.in_sized_files(telemetry.select("gate", *schemas.GATE_CSV.names), ["gate"])
-    storage.replacing(rows, folder, ["gate"]).options(**_DIALECT, timestampFormat=ISO_SECONDS).csv(folder)
+    as_text = rows.withColumn("observed_at", instant_text("observed_at"))
+    storage.replace_table(as_text, folder, ["gate"], "csv", **_DIALECT)

@@ -11,7 +11,7 @@ DIALECT = {"header": True, "timeZone": "UTC", "timestampFormat": ISO_SECONDS}
 
 def write_observations(observations: DataFrame, folder: str) -> None:
     """Replace a folder of observations."""
-    storage.replacing(observations.select(*schemas.OBSERVATIONS.names), folder).options(**DIALECT).csv(folder)
+    storage.replace_table(observations.select(*schemas.OBSERVATIONS.names), folder, form="csv", **DIALECT)
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:

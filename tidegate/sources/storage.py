@@ -1,9 +1,10 @@
 """Ways to write Parquet tables that make a job safe to run again."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,19 @@ ROWS_PER_FILE = 10_000_000
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use another default for one setting for a while. A value that the user has chosen stands."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -27,17 +41,25 @@ def partition_folder(table: str, **values: object) -> str:
     return "/".join([table, *names])
 
 
+def read_files(spark: SparkSession, paths: list[str], form: str, schema: StructType, **options: object) -> DataFrame:
+    """Open files of any format, with partition columns typed and placed as in `schema`."""
+    # By default Spark lists each folder in a task of its own, which costs more than the listing.
+    tasks = spark.sparkContext.defaultParallelism
+    with _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        return spark.read.load(paths, form, schema, **options).select(*schema.names)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table with partition columns typed and placed as in `schema`."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    """Open a Parquet table, which must exist."""
+    return read_files(spark, [path], "parquet", schema)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType, folders: Iterable[str]) -> DataFrame:
-    """Read those of the folders or glob patterns that exist, without listing the rest of the table."""
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, folders: Iterable[str], form: str = "parquet"
+) -> DataFrame:
+    """Open those of the folders or glob patterns that exist, without listing the rest of the table."""
     present = [folder for folder in folders if files.any_match(spark, folder)]
-    if not present:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)
+    return read_files(spark, present, form, schema, basePath=path) if present else no_rows(spark, schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -53,34 +75,37 @@ def in_sized_files(rows: DataFrame, cluster_by: Sequence[str] = (), sort_by: Seq
     return arranged.sortWithinPartitions(*cluster_by, *sort_by) if cluster_by or sort_by else arranged
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").partitionBy(list(partition_by))
-    return writer.options(partitionOverwriteMode=overwrite, maxRecordsPerFile=ROWS_PER_FILE)
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], form: str, **options: object) -> None:
+    # Every file has a fixed cost, so many small partitions must not be coalesced into one task.
+    smallest_task = "16k" if partition_by else "1m"
+    with _unless_set(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+        rows.write.save(path, form, "overwrite", list(partition_by), maxRecordsPerFile=ROWS_PER_FILE, **options)
 
 
-def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces the table at `path`, provided that nothing but such a table is there."""
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), form: str = "parquet", **options: object
+) -> None:
+    """Make the table at `path` hold exactly these rows.
+
+    Raises FileExistsError if the folder holds anything but such a table, as after a mistyped path.
+    """
     own = f"{partition_by[0]}=" if partition_by else "part-"
     foreign = [name for name in files.entries(rows.sparkSession, path) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is no part of this table")
-    return _writer(rows, partition_by, "static")
-
-
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Make the table at `path` hold exactly these rows."""
-    replacing(rows, path, partition_by).parquet(path)
+    _overwrite(rows, path, partition_by, form, partitionOverwriteMode="static", **options)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in `rows`, and leave the others' files alone."""
-    _writer(rows, partition_by, "dynamic").parquet(path)
+    _overwrite(rows, path, partition_by, "parquet", partitionOverwriteMode="dynamic")
 
 
 def empty_partition(spark: SparkSession, folder: str) -> None:
     """Overwrite a partition with no rows, which `replace_partitions` has no way to ask for."""
     # Only a partitioned write leaves no data file behind when it has no rows.
-    _writer(spark.range(0).withColumn("part", F.lit(0)), ["part"], "static").parquet(folder)
+    nothing = spark.range(0).withColumn("part", F.lit(0))
+    _overwrite(nothing, folder, ["part"], "parquet", partitionOverwriteMode="static")
 
 
 class UpsertTable:

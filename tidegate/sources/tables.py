@@ -2,11 +2,24 @@
 
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidegate import schemas
 
+# Two straits to start with: name, start, end and laden direction. The lines are illustrative.
+DEFAULT_GATES = [
+    ("strait_of_hormuz", 26.60, 56.19, 26.55, 56.25, "outbound"),
+    ("strait_of_malacca", 2.60, 101.20, 2.40, 101.45, "outbound"),
+]
+
+
+def default_gates(spark: SparkSession) -> DataFrame:
+    """The registry to use where there is no table of gates."""
+    rows = [dict(zip(schemas.GATES.names, gate)) for gate in DEFAULT_GATES]
+    return spark.createDataFrame(pa.Table.from_pylist(rows), schemas.GATES)
+
 
 class Tables:
     """Opens each table on first use, with its declared schema."""

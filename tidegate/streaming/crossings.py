@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tidegate import schemas
 from tidegate.jobs.incremental import ReportHistory
 from tidegate.operators.crossings import as_events, last_reports, located_reports, side_changes
-from tidegate.operators.flux import GATE_DAY, daily_flux
+from tidegate.operators.flux import daily_flux
 from tidegate.sources import storage
-from tidegate.sources.crossing_dataset import PARTITIONS, read_crossings
+from tidegate.sources.crossing_dataset import PARTITIONS
 from tidegate.streaming.job import BatchwiseJob
 from tidegate.streaming.monitors import GateJob
 from tidegate.streaming.settling import Clock, too_late
@@ -33,18 +33,19 @@ class LiveCrossings(GateJob):
     def evaluate(self, state: DataFrame, clock: Clock) -> DataFrame:
         return as_events(side_changes(state)).withColumn("settled", F.col("timestamp") < clock.observed)
 
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
         in_place = F.col("observed_at") < clock.observed
         return state.where(~in_place).unionByName(last_reports(state.where(in_place)), allowMissingColumns=True)
 
     def results(self, spark: SparkSession) -> DataFrame:
-        return read_crossings(spark, self.results_path)
+        folders = [f"{self.results_path}/part=*/gate=*/event_date=*"]
+        return storage.read_partitions(spark, self.results_path, schemas.CROSSINGS, folders)
 
 
 class LiveDailyFlux(BatchwiseJob):
     """Keeps a table equal to the daily flux of all rows so far, however late they come.
 
-    A batch revises only the gate-days that it can affect, and deletes those left without crossings.
+    A batch revises only the days that it can affect, and deletes the rows left without crossings.
     """
 
     def __init__(self, gates: DataFrame, folder: str):
@@ -53,7 +54,7 @@ class LiveDailyFlux(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         revision, table = self.history.add(batch), self._table(batch.sparkSession)
-        unaffected = table.read().join(revision.gate_days, GATE_DAY, "left_anti")
+        unaffected = table.read().where(~revision.in_scope)
         table.write(unaffected.unionByName(daily_flux(revision.events)))
 
     def results(self, spark: SparkSession) -> DataFrame:

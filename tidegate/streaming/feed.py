@@ -98,7 +98,7 @@ class PositionsWithMetadata(SettlingJob):
         matched = as_of_join(positions, metadata, "mmsi", "received_at", self._PARTICULARS, self.max_age_seconds)
         return matched.withColumn("settled", F.col("received_at") < clock.arrived).drop("received_at")
 
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
         age = seconds_between("received_at", clock.arrived)
         latest = (
             state.where(F.isnotnull("metadata_id") & (age > 0) & (age <= self.max_age_seconds))

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidegate.sources.files import scratch_scope
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint, state and `results` in a folder of its own."""
@@ -34,4 +36,8 @@ class BatchwiseJob(StreamJob):
         """Apply one micro-batch. After a restart the last one may come again, which must be harmless."""
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                self.process(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(process_and_tidy)

@@ -46,7 +46,7 @@ class ActivityWindows(GateJob):
             F.try_divide(F.sum("sog_sum"), F.sum("sog_count")).alias("mean_sog"),
         )
 
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
         return state.where(F.col("window.end") > clock.observed)
 
 
@@ -67,8 +67,8 @@ class GateVisits(GateJob):
         visits = merge_spans(state, TRACK, self.max_gap_seconds)
         return visits.select("gate", "mmsi", "started_at", "ended_at", "reports", closed.alias("settled"))
 
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
-        return self.evaluate(state, clock).where(~F.col("settled"))
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
+        return provisional
 
 
 class SilenceAlerts(GateJob):
@@ -93,7 +93,7 @@ class SilenceAlerts(GateJob):
             "settled",
         )
 
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
         return self._spells(state, clock.arrived).where(~F.col("settled"))
 
     def _spells(self, state: DataFrame, arrived: Column) -> DataFrame:

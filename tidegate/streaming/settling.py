@@ -60,7 +60,7 @@ class SettlingJob(BatchwiseJob):
         """The results that follow from the state, with a column that tells which are `settled`."""
 
     @abstractmethod
-    def retain(self, state: DataFrame, clock: Clock) -> DataFrame:
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
         """The state that later batches need. It must not yield a settled result a second time."""
 
     def results(self, spark: SparkSession) -> DataFrame:
@@ -77,12 +77,12 @@ class SettlingJob(BatchwiseJob):
         clock = Clock(latest, add_seconds(latest, -self.disorder_seconds))
 
         results = storage.materialize(self.evaluate(state, clock))
-        for part, chosen in ((batch_id, F.col("settled")), (batch_id + 1, ~F.col("settled"))):
-            rows = results.where(chosen).drop("settled")
+        settled, provisional = (results.where(test).drop("settled") for test in ("settled", "NOT settled"))
+        for part, rows in enumerate((settled, provisional), start=batch_id):
             if self.partition_by:
                 rows = storage.in_sized_files(rows, self.partition_by)
             storage.replace_table(rows, f"{self.results_path}/part={part}", self.partition_by)
-        storage.replace_table(self.retain(state, clock).select(*state.columns), f"{after}/rows")
+        storage.replace_table(self.retain(state, provisional, clock).select(*state.columns), f"{after}/rows")
         files.write_text(spark, f"{after}/clock", "" if now is None else str(now))
 
     def _advance(self, batch: DataFrame, previous: str) -> int | None:
