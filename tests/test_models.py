@@ -15,6 +15,7 @@ from tidegate.models import forecast, vessels
 from tidegate.models.coverage_correction import corrected_flow
 from tidegate.operators import trends
 from tidegate.operators.crossings import crossing_events
+from tidegate.operators.energy import with_energy
 from tidegate.operators.gates import locate
 from tidegate.operators.tracks import passages
 from tidegate.plans import learned
@@ -60,7 +61,7 @@ def test_held_out_labels_and_the_layout_of_rows_have_no_influence(spark, odd_tab
     assert_same_rows(predict(examples, train(blind)), predicted)
 
 
-@pytest.mark.parametrize(("prediction", "only_label"), zip(VESSEL_MODELS, (5000.0, "ferry", 1.0)))
+@pytest.mark.parametrize(("prediction", "only_label"), list(zip(VESSEL_MODELS, (5000.0, "ferry", 1.0))))
 def test_one_training_row_is_enough_and_none_gives_nulls(spark, prediction, only_label):
     examples_of, train, predict = VESSEL_MODELS[prediction]
     hulls = [(1, 60, 100, 20), (2, None, 2**31 - 1, 1), (3, 9999, 1, 2**31 - 1)]
@@ -143,3 +144,20 @@ def test_the_corrected_flow_brackets_its_estimate_on_every_day(spark, tables):
     ordered = "observed_crossings <= low_crossings AND estimated_crossings BETWEEN low_crossings AND high_crossings"
     sound = days.where(ordered).where("outage_share BETWEEN 0 AND 1")
     assert_same_rows(sound.select("gate", "event_date", "observed_crossings"), stated(tables, "daily_crossings"))
+
+
+def test_learned_particulars_add_energy_to_the_feeds_flux_but_no_crossings(spark, sample_tables):
+    keys, counts = ["gate", "event_date"], ["observed_crossings", "laden_crossings"]
+    estimated = learned.feed_estimated_flux(spark, sample_tables).toPandas().set_index(keys).sort_index().fillna(0)
+    registered = stated(sample_tables, "feed_daily_flux").to_pandas().set_index(keys).sort_index().fillna(0)
+    assert estimated[counts].equals(registered[counts])
+    gain = estimated.observed_energy_gj - registered.observed_energy_gj
+    assert (gain >= 0).all() and gain.sum() > 0
+
+
+def test_the_completed_register_recovers_the_energy_of_held_out_vessels(spark, large_tables):
+    given = Inputs(spark, large_tables)
+    held_out = given.vessel_register.where("mmsi % 5 = 0").dropna()
+    completed = vessels.completed_register(given.vessel_metadata, given.vessel_register.subtract(held_out))
+    both = with_energy(completed).toPandas().merge(with_energy(held_out).toPandas(), on="mmsi")
+    assert both.energy_gj_x.sum() == pytest.approx(both.energy_gj_y.sum(), rel=0.05)

@@ -30,8 +30,14 @@ def one_day_of_reports(spark, heavy_id_seconds):
     )
 
 
-def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, monkeypatch):
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Scale the limits down, so that a small table counts as large."""
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1_000)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1_000)
+
+
+def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, tiny_tasks):
     reports = one_day_of_reports(spark, F.col("id") * 7919 % DAY)
     measured = skew.measure_skew(reports)
     assert list(measured.widths) == [0] and not measured.repetitive
@@ -39,8 +45,7 @@ def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, monkeypatch):
     assert sliced.groupBy("mmsi", "_slice").count().agg(F.max("count")).first()[0] <= 1_100
 
 
-def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, monkeypatch, capsys):
-    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 1_000)
+def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, tiny_tasks, capsys):
     reports = one_day_of_reports(spark, F.lit(5))
     assert skew.measure_skew(reports).repetitive
     before_first_shuffle = plan_of(crossings.crossing_events(reports, equator_gates(spark)), capsys)

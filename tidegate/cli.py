@@ -23,6 +23,7 @@ _TELEMETRY_STREAMS = {
     "activity": monitors.ActivityWindows,
     "visits": monitors.GateVisits,
     "silences": monitors.SilenceAlerts,
+    "health": monitors.ArrivalHealth,
 }
 _FEED_STREAMS = {"distinct-positions": feed.DistinctObservations, "draughts": feed.PositionsWithMetadata}
 

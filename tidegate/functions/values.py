@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -16,6 +16,12 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. A plain projection would be copied into each filter that uses them."""
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The double itself, or null for NaN and the infinities. Spark holds `NaN > 0` to be true."""
     return F.when(F.abs(value) < float("inf"), column(value))
@@ -33,8 +39,8 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """A finite decimal number, or null. Unlike a cast, this refuses padding, 'NaN' and '1.5f'."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    """A decimal number, or null. Unlike a cast, this refuses padding, 'NaN' and '1.5f'."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def unpadded(text: ColumnOrName) -> Column:

@@ -56,7 +56,7 @@ def clean_telemetry(telemetry: DataFrame, gates: DataFrame, quarantine_path: str
 
 def scan_deliveries(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Set the bad lines of delivered CSV files aside, and return the others as typed reports."""
-    judged = deliveries.judge_lines(lines)
+    judged = storage.materialize(deliveries.judge_lines(lines))
     quarantine(deliveries.rejected_lines(judged), quarantine_path)
     return deliveries.accepted_lines(judged)
 

@@ -25,6 +25,9 @@ LONGEST_SHIP_M = 460
 WIDEST_SHIP_M = 80
 METRES_PER_FOOT = 0.3048
 
+# Well above any ship built. It keeps one mistyped size from swamping a total.
+_MOST_TONNES = 1_000_000
+
 # Stand-ins for what a vessel has not reported.
 _USUAL_LENGTH_PER_BEAM = 6.3
 _USUAL_BEAM_M = 35.0
@@ -32,7 +35,8 @@ _USUAL_BEAM_M = 35.0
 # The AIS type codes of passenger ships, cargo ships and tankers. The tens give the broad type.
 _TRADING_TYPES = range(60, 90)
 _BROAD_TYPES = (6, 7, 8)
-_TRAINING_PARTITIONS = 8
+_MIN_TRAINING_TASKS = 8
+_TRAINING_ROWS_PER_TASK = 500_000
 
 
 def _in_metres(vessels: DataFrame) -> DataFrame:
@@ -65,8 +69,10 @@ def _with_features(vessels: DataFrame, terms: Column) -> DataFrame:
 
 def _linear_score(terms: Column, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
     """The model as an expression. `transform` would send its training summary along with every task."""
-    products = F.zip_with(terms, F.lit(model.coefficients.toArray().tolist()), lambda term, weight: term * weight)
-    return F.aggregate(products, F.lit(model.intercept), lambda total, product: total + product)
+    # The last digits of a fit depend on the order in which its tasks finished.
+    weights, intercept = model.coefficients.toArray().round(5).tolist(), round(model.intercept, 5)
+    products = F.zip_with(terms, F.lit(weights), lambda term, weight: term * weight)
+    return F.aggregate(products, F.lit(intercept), lambda total, product: total + product)
 
 
 def _labelled(rows: DataFrame, register: DataFrame, label: Column) -> DataFrame:
@@ -78,9 +84,9 @@ def _labelled(rows: DataFrame, register: DataFrame, label: Column) -> DataFrame:
 def _training_rows(examples: DataFrame) -> DataFrame | None:
     """The train split in a fixed layout, so that neither the cluster nor arrival order sways a fit."""
     rows = examples.where(F.col("split") == "train")
-    if rows.isEmpty():
-        return None
-    return rows.repartition(_TRAINING_PARTITIONS, "mmsi").sortWithinPartitions(*rows.columns)
+    count = rows.count()
+    tasks = _MIN_TRAINING_TASKS + count // _TRAINING_ROWS_PER_TASK
+    return rows.repartition(tasks, "mmsi").sortWithinPartitions(*rows.columns) if count else None
 
 
 def _measured_vessels(metadata: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def predict_capacity(vessels: DataFrame, model: LinearRegressionModel | None) ->
     """Add `predicted_dwt`, in whole tonnes, from `ship_type`, `length_m` and `beam_m`."""
     if model is None:
         return vessels.withColumn("predicted_dwt", F.lit(None).cast("double"))
-    log_tonnes = F.greatest(F.lit(0.0), F.least(_linear_score(_hull_terms(), model), F.lit(50.0)))
+    log_tonnes = F.greatest(F.lit(0.0), F.least(_linear_score(_hull_terms(), model), F.log(F.lit(_MOST_TONNES))))
     return _in_metres(vessels).select(*vessels.columns, F.round(F.exp(log_tonnes)).alias("predicted_dwt"))
 
 
@@ -165,3 +171,17 @@ def predict_laden(draughts: DataFrame, model: LogisticRegressionModel | None) ->
         return draughts.withColumn("laden_probability", F.lit(None).cast("double"))
     probability = F.round(1 / (1 + F.exp(-_linear_score(_laden_terms(), model))), 6)
     return _in_metres(draughts).select(*draughts.columns, probability.alias("laden_probability"))
+
+
+def completed_register(metadata: DataFrame, register: DataFrame) -> DataFrame:
+    """Class and capacity of every known vessel: as registered, or else as learned from its metadata."""
+    capacities, classes = capacity_examples(metadata, register), class_examples(metadata, register)
+    return (
+        register.join(predict_capacity(capacities, train_capacity(capacities)), "mmsi", "full")
+        .join(predict_class(classes, train_class(classes)), "mmsi", "left")
+        .select(
+            "mmsi",
+            F.coalesce("vessel_class", "predicted_class").alias("vessel_class"),
+            F.coalesce(positive("capacity_dwt"), F.col("predicted_dwt").cast("long")).alias("capacity_dwt"),
+        )
+    )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.clock import parse_instant
 from tidegate.functions.csv_fields import split_fields
-from tidegate.functions.values import parse_decimal, parse_integer, sort_key
+from tidegate.functions.values import evaluate_once, finite, parse_decimal, parse_integer, sort_key
 from tidegate.operators.cleaning import usable_reports
+from tidegate.operators.joins import broadcast_if_small
 
 REPORT_KEY = ["gate", "mmsi", "observed_at"]
 REPORT_VALUES = ["latitude", "longitude", "vessel_class", "capacity_dwt"]
@@ -23,32 +24,38 @@ _PARSERS = {
 }
 
 
+def _headers(split: DataFrame) -> DataFrame:
+    """Each file's `width` in fields, and the `<name>_place` of every known column, from 0 or else -1."""
+    places = ((F.array_position("fields", name).cast("int") - 1).alias(f"{name}_place") for name in _PARSERS)
+    return split.where(F.col("line_no") == 1).select("file_path", F.size("fields").alias("width"), *places)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Type every data line by its own file's header, and add the `reason` to reject it, if any.
 
-    The header is joined to the lines, so one huge file is parsed by as many tasks as hold it.
+    The header is joined to the lines, so one huge file is parsed by as many tasks as hold it. Only
+    rejected lines keep their `line_text`.
     """
     split = lines.where(F.col("line_text") != "").withColumn("fields", split_fields(F.col("line_text")))
-    headers = split.where(F.col("line_no") == 1).select(
-        "file_path",
-        F.size("fields").alias("width"),
-        *(F.array_position("fields", name).cast("int").alias(f"{name}_place") for name in _PARSERS),
+    texts = {name: F.col(f"{name}_text") for name in _PARSERS}
+    fields = (
+        split.where(F.col("line_no") != 1)
+        .join(broadcast_if_small(_headers(split)), "file_path", "left")
+        .withColumns({f"{name}_text": F.nullif(F.get("fields", f"{name}_place"), F.lit("")) for name in _PARSERS})
     )
-
-    def text(name: str) -> Column:
-        return F.nullif(F.get("fields", F.col(f"{name}_place") - 1), F.lit(""))
+    typed = evaluate_once(fields, **{name: parse(texts[name]) for name, parse in _PARSERS.items()})
 
     reason = F.when(F.isnull("width"), "no_header").when(F.size("fields") != F.col("width"), "field_count")
-    for name in _PARSERS:
-        expected = F.lit(name in _REQUIRED) | text(name).isNotNull()
+    for name, text in texts.items():
+        expected = F.lit(name in _REQUIRED) | text.isNotNull()
         reason = reason.when(expected & F.isnull(name), f"bad_{name}")
-
-    gate = F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", "")
-    return (
-        split.where(F.col("line_no") != 1)
-        .join(headers, "file_path", "left")
-        .withColumns({name: parse(text(name)) for name, parse in _PARSERS.items()})
-        .select(*lines.columns, gate.alias("gate"), *_PARSERS, reason.alias("reason"))
+    return typed.withColumn("reason", reason).select(
+        "file_path",
+        "line_no",
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        F.regexp_replace(F.substring_index("file_path", "/", -1), r"\.csv\z", "").alias("gate"),
+        *(finite(name).alias(name) if parse is parse_decimal else name for name, parse in _PARSERS.items()),
+        "reason",
     )
 
 

@@ -98,11 +98,8 @@ def weekly_commodity_rollup(events: DataFrame) -> DataFrame:
 
 
 def daily_reports(sized_flux: DataFrame) -> DataFrame:
-    """One JSON document per day, with each gate's measures and `partition_bytes` under its name."""
+    """One row per `query_date`, whose map `gates` holds each gate's measures and `partition_bytes`."""
     day = F.col("event_date").cast("string")
     entry = F.struct("gate", F.struct(day.alias("event_date"), *MEASURES, "partition_bytes"))
-    days = sized_flux.groupBy(day.alias("query_date")).agg(
-        F.count("*").alias("gate_count"), F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("gates")
-    )
-    report = F.to_json(F.struct("query_date", "gates"), {"ignoreNullFields": "false"})
-    return days.select("query_date", "gate_count", report.alias("report"))
+    by_name = F.map_from_entries(F.sort_array(F.collect_list(entry)))
+    return sized_flux.groupBy(day.alias("query_date")).agg(by_name.alias("gates"))

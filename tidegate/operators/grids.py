@@ -75,28 +75,33 @@ def streamlines(
 def density_pyramid(reports: DataFrame, max_zoom: int = 6) -> DataFrame:
     """Reports, vessels and vessel-days per cell, at 2^zoom cells per degree for every zoom from 0.
 
-    Reports are counted once, at the finest zoom. Coarser cells are found by halving its numbers.
+    Reports are counted once, at the finest zoom. That leaves a vessel at most 4^max_zoom cells in a
+    square degree, so one task can take those and find its coarser cells by halving their numbers.
     """
 
-    def coarser(name: str) -> Column:
-        return F.call_function("shiftright", F.col(name), max_zoom - F.col("zoom")).alias(name)
+    def at_zoom(zoom: Column, names: list[str]) -> dict[str, Column]:
+        return {name: F.call_function("shiftright", F.col(cell), max_zoom - zoom) for name, cell in zip(names, _CELL)}
 
     # A vessel's days in a cell travel as bits, 64 days to a row, rather than as a row each.
     day = F.unix_date(utc_date("observed_at"))
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))
+    square = ["square_y", "square_x"]
+    vessel_cell = ["mmsi", *square, "zoom", *_CELL]
+    total = F.sum("reports").alias("reports")
     return (
         _in_cells(reports, 2**max_zoom)
         .groupBy(*_CELL, "mmsi", F.shiftright(day, 6).alias("period"))
         .agg(F.count("*").alias("reports"), F.bit_or(day_bit).alias("days"))
+        .withColumns(at_zoom(F.lit(0), square))
+        .repartition("mmsi", *square)
         .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
-        .groupBy("zoom", *map(coarser, _CELL), "mmsi", "period")
-        .agg(F.sum("reports").alias("reports"), F.bit_count(F.bit_or("days")).alias("days"))
+        .withColumns(at_zoom(F.col("zoom"), _CELL))
+        .groupBy(*vessel_cell, "period")
+        .agg(total, F.bit_or("days").alias("days"))
+        .groupBy(*vessel_cell)
+        .agg(total, F.sum(F.bit_count("days")).alias("days"))
         .groupBy("zoom", *_CELL)
-        .agg(
-            F.sum("reports").alias("reports"),
-            F.count_distinct("mmsi").alias("vessels"),
-            F.sum("days").alias("vessel_days"),
-        )
+        .agg(total, F.count("*").alias("vessels"), F.sum("days").alias("vessel_days"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Joins with reference tables, which are usually small but are never assumed to be."""
+"""Joins with lookup tables, which are usually small but are never assumed to be."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -15,7 +15,8 @@ from tidegate.sources import files
 ROWS_PER_SLICE = 500_000
 _SAMPLED_PER_SLICE = 100
 _MOST_HEAVY_IDS = 1_000
-_SMALL_INPUT_BYTES = 64 * 2**20
+# No more than Spark gives a single task to read.
+SMALL_INPUT_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class Skew:
 
 def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
     """Estimate the heaviest track-day of each id from a thin sample. Small inputs are not sampled."""
-    if files.reads_at_most(reports, _SMALL_INPUT_BYTES):
+    if files.input_bytes(reports) <= SMALL_INPUT_BYTES:
         return Skew()
     fraction = min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE)
     identity = [name for name in (time, "latitude") if name in reports.columns]

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.models import coverage_correction, forecast, lanes, vessels
+from tidegate.operators import feed
 from tidegate.operators.cleaning import usable_reports
+from tidegate.operators.crossings import crossing_events
+from tidegate.operators.flux import daily_flux
 from tidegate.operators.refined_crossings import interpolated_crossings
 from tidegate.operators.tracks import passages
 from tidegate.plans.inputs import Inputs
+from tidegate.sources.storage import materialize
 
 
 def capacity_from_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,6 +38,14 @@ def laden_state_model(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("mmsi", "draught_m", "split", "laden_probability")
 
 
+def feed_estimated_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's daily flux, with a learned class and capacity for vessels that the register lacks."""
+    inputs = Inputs(spark, folder)
+    register = materialize(vessels.completed_register(inputs.vessel_metadata, inputs.vessel_register))
+    telemetry = feed.gate_telemetry(feed.decode_locations(inputs.feed_messages), inputs.sea_regions, register)
+    return daily_flux(crossing_events(materialize(telemetry), inputs.gates))
+
+
 def flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each gate's crossings in the last week, as forecast from the weeks before."""
     return forecast.backtest(Inputs(spark, folder).daily_crossings())

@@ -74,3 +74,9 @@ def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for every spell in which a gate's feed fell silent."""
     inputs = Inputs(spark, folder)
     return _replayed(monitors.SilenceAlerts(inputs.gates, inputs.scratch("alerts")), inputs.telemetry)
+
+
+def stream_arrival_health(spark: SparkSession, folder: str) -> DataFrame:
+    """What arrived of each gate in every completed hour, and how much of it was late or broken."""
+    inputs = Inputs(spark, folder)
+    return _replayed(monitors.ArrivalHealth(inputs.gates, inputs.scratch("health")), inputs.telemetry)

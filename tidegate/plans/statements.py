@@ -1,4 +1,4 @@
-"""What the queries compute, stated as plain DuckDB SQL in `sql/`, one file per result.
+"""What the queries compute, stated as plain DuckDB SQL: one file per result, beside its query.
 
 The statements use the most direct wording and ignore scale, which makes them both a specification
 to read and an independent check of the Spark plans. A `-- uses:` line names those that one builds on.
@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-FOLDER = Path(__file__).parent / "sql"
+FOLDER = Path(__file__).parent
 
 
 def load(*folders: Path) -> dict[str, str]:
-    """The statements in the folders, by name."""
-    return {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.glob("*.sql")}
+    """The statements under the folders, by name."""
+    return {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in folder.rglob("*.sql")}
 
 
 def standalone(name: str, statements: Mapping[str, str]) -> str:

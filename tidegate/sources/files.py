@@ -14,7 +14,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -59,13 +59,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def reads_at_most(rows: DataFrame, size_bytes: int, most_files: int = 64) -> bool:
-    """Whether the rows are known to come from a few files of at most that size in all."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(paths) <= most_files:
-        return False
-    files = (_resolve(spark, spark._jvm.java.net.URI(path)) for path in paths)
-    return sum(system.getFileStatus(location).getLen() for system, location in files) <= size_bytes
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that the rows are read from; enormous where Spark does not know it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegate import schemas
 from tidegate.functions.clock import instant_text
+from tidegate.operators.joins import broadcast_if_small
 from tidegate.sources import storage
 
 _REQUIRED = ("observed_at", "mmsi", "latitude", "longitude")
@@ -37,11 +38,17 @@ def _gate_of(file_uri: Column) -> Column:
 
 
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each `file` with its `gate` and `header`, the first line of its first block."""
-    lines = spark.read.options(**_FILES).text(folder).where("_metadata.file_block_start = 0")
-    numbered = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id())
-    first = numbered.toDF("file", "line", "number").groupBy("file").agg(F.min_by("line", "number").alias("header"))
-    return first.withColumn("gate", _gate_of(F.col("file")))
+    """Each non-empty `file` with its `gate` and `header`, which is empty if no line names a column."""
+    file = F.col("_metadata.file_path").alias("file")
+    listing = spark.read.options(**_FILES).load(folder, "binaryFile").where("length > 0").select(file)
+    candidates = (
+        spark.read.options(**_FILES)
+        .text(folder)
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").contains(_REQUIRED[0]))
+        .select(file, "value", F.monotonically_increasing_id().alias("number"))
+    )
+    first = candidates.groupBy("file").agg(F.min_by("value", "number").alias("header"))
+    return listing.join(first, "file", "left").fillna("").withColumn("gate", _gate_of(F.col("file")))
 
 
 def _read_layout(spark: SparkSession, folder: str, header: str, paths: list[str], multiline: bool) -> DataFrame:
@@ -71,11 +78,11 @@ def read_gate_csv(spark: SparkSession, folder: str, gates: DataFrame, multiline:
     if not layouts:
         return storage.no_rows(spark, StructType([schemas.TELEMETRY["gate"], *schemas.GATE_CSV]))
     parts = (_read_layout(spark, folder, header, paths, multiline) for header, paths in layouts)
-    return reduce(DataFrame.union, parts).join(headers, "file").select("gate", *schemas.GATE_CSV.names)
+    rows = reduce(DataFrame.union, parts).join(broadcast_if_small(headers), "file")
+    return rows.select("gate", *schemas.GATE_CSV.names)
 
 
 def write_gate_csv(telemetry: DataFrame, folder: str) -> None:
     """Export telemetry as `gate=<gate>/part-….csv`, keeping nulls, empty texts and white space apart."""
-    rows = storage.in_sized_files(telemetry.select("gate", *schemas.GATE_CSV.names), ["gate"])
-    as_text = rows.withColumn("observed_at", instant_text("observed_at"))
-    storage.replace_table(as_text, folder, ["gate"], "csv", **_DIALECT)
+    rows = telemetry.select("gate", *schemas.GATE_CSV.names).withColumn("observed_at", instant_text("observed_at"))
+    storage.replace_table(rows, folder, ["gate"], "csv", **_DIALECT)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tidegate.sources import files
 
 ROWS_PER_FILE = 10_000_000
+_DATA_FILE_PREFIX = "part-"
 
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
@@ -82,6 +83,12 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], form: st
         rows.write.save(path, form, "overwrite", list(partition_by), maxRecordsPerFile=ROWS_PER_FILE, **options)
 
 
+def _require_only(spark: SparkSession, path: str, own_prefix: str) -> None:
+    foreign = [name for name in files.entries(spark, path) if not name.startswith(own_prefix)]
+    if foreign:
+        raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is no part of this table")
+
+
 def replace_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), form: str = "parquet", **options: object
 ) -> None:
@@ -89,10 +96,7 @@ def replace_table(
 
     Raises FileExistsError if the folder holds anything but such a table, as after a mistyped path.
     """
-    own = f"{partition_by[0]}=" if partition_by else "part-"
-    foreign = [name for name in files.entries(rows.sparkSession, path) if not name.startswith(own)]
-    if foreign:
-        raise FileExistsError(f"Refusing to replace {path}: {foreign[0]} is no part of this table")
+    _require_only(rows.sparkSession, path, f"{partition_by[0]}=" if partition_by else _DATA_FILE_PREFIX)
     _overwrite(rows, path, partition_by, form, partitionOverwriteMode="static", **options)
 
 
@@ -103,6 +107,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def empty_partition(spark: SparkSession, folder: str) -> None:
     """Overwrite a partition with no rows, which `replace_partitions` has no way to ask for."""
+    _require_only(spark, folder, _DATA_FILE_PREFIX)
     # Only a partitioned write leaves no data file behind when it has no rows.
     nothing = spark.range(0).withColumn("part", F.lit(0))
     _overwrite(nothing, folder, ["part"], "parquet", partitionOverwriteMode="static")

@@ -57,7 +57,7 @@ class Tables:
 
     @cached_property
     def vessel_register(self) -> DataFrame:
-        """Surveyed particulars, one row for each registered vessel."""
+        """Certified particulars, one row for each registered vessel."""
         return self._read("vessel_register", schemas.VESSEL_REGISTER)
 
     @cached_property

@@ -1,4 +1,4 @@
-"""The frame shared by the stateful jobs: results are provisional until later input cannot alter them.
+"""The frame shared by jobs in event time: results are provisional until later input cannot alter them.
 
 Spark's event-time watermark does not suit AIS. It follows the senders' clocks, so one transponder
 that runs ahead would have everyone else's reports dropped as late. It also withholds open results,
@@ -18,6 +18,8 @@ from tidegate.operators.lateness import LATE_SECONDS
 from tidegate.sources import files, storage
 from tidegate.streaming.job import BatchwiseJob
 
+DISORDER_SECONDS = 10 * MINUTE
+
 
 def too_late() -> Column:
     """Whether a report arrived too long after it was observed to be waited for."""
@@ -47,7 +49,7 @@ class SettlingJob(BatchwiseJob):
 
     partition_by: tuple[str, ...] = ()
 
-    def __init__(self, folder: str, disorder_seconds: int = 10 * MINUTE):
+    def __init__(self, folder: str, disorder_seconds: int = DISORDER_SECONDS):
         super().__init__(folder)
         self.disorder_seconds = disorder_seconds
 
