@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run many tiny queries, for which quick compilation beats thorough compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
         "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -50,6 +51,11 @@ def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture(params=["sample_tables", "odd_tables"])
 def tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

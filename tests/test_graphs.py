@@ -55,7 +55,8 @@ def test_a_graph_too_large_for_one_task_is_ranked_by_joins(spark, monkeypatch):
 
 
 def test_detours_are_the_fastest_routes_without_the_closed_gate(spark, tables):
-    hours = {(r["from_gate"], r["to_gate"]): r["median_hours"] for r in stated(tables, "gate_to_gate_flows").to_pylist()}
+    links = stated(tables, "gate_to_gate_flows").to_pylist()
+    hours = {(link["from_gate"], link["to_gate"]): link["median_hours"] for link in links}
     gates = {gate for link in hours for gate in link}
     normal, expected = all_fastest(hours, gates), {}
     for closed in gates:

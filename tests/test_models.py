@@ -65,7 +65,7 @@ def test_held_out_labels_and_the_layout_of_rows_have_no_influence(spark, odd_tab
 def test_one_training_row_is_enough_and_none_gives_nulls(spark, prediction, only_label):
     examples_of, train, predict = VESSEL_MODELS[prediction]
     hulls = [(1, 60, 100, 20), (2, None, 2**31 - 1, 1), (3, 9999, 1, 2**31 - 1)]
-    metadata = table(spark, schemas.VESSEL_METADATA, [(mmsi, at(0), "x", *hull, 5.0, "", at(0)) for mmsi, *hull in hulls])
+    metadata = table(spark, schemas.VESSEL_METADATA, [(mmsi, at(0), "x", *hull, 5.0) for mmsi, *hull in hulls])
     register = table(spark, schemas.VESSEL_REGISTER, [(1, "ferry", 5000, 5.0)])
     for known, expected in ((register, only_label), (register.limit(0), None)):
         examples = examples_of(metadata, known)

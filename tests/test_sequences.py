@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, table, values
-from tidegate.functions.clock import DAY, HOUR
+from tidegate.functions.clock import HOUR, time_bucket
 from tidegate.operators.distributions import middle_values
 from tidegate.operators.sequences import Order, as_of_join, merge_spans, runs, spans, with_previous, with_running_max
 
@@ -25,9 +25,9 @@ def rows(spark):
     return table(spark, "key long, time timestamp, tie long, value long", _RNG.sample(ROWS, len(ROWS)))
 
 
-@pytest.fixture(params=[1, 2 * HOUR, DAY, 10**12])
+@pytest.fixture(params=[1, 2 * HOUR, None, 10**12])
 def order(request):
-    return Order(("key",), "time", ("tie",), request.param)
+    return Order(("key",), "time", ("tie",), time_bucket("time", request.param) if request.param else None)
 
 
 def test_neighbours_span_the_slices(rows, order):

@@ -52,7 +52,8 @@ def test_heavy_ids(spark, tables, reports):
 
 def test_report_intervals(spark, tables):
     lists = "SELECT gate, event_date, list(floor(t - t0)) FROM clean_steps WHERE t - t0 <= 4 * 3600 GROUP BY ALL"
-    groups = {(gate, day): seconds for gate, day, seconds in zip(*stated(tables, "clean_steps", lists).to_pydict().values())}
+    columns = stated(tables, "clean_steps", lists).to_pydict().values()
+    groups = {(gate, day): seconds for gate, day, seconds in zip(*columns)}
     found = quality.approx_report_intervals(spark, tables).collect()
     assert len(found) == len(groups)
     for gate, day, count, *quantiles in found:

@@ -3,11 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import equator_gates
+from tests.building import at, equator_gates, values
 from tests.comparing import assert_same_rows, stated
-from tidegate.functions.clock import DAY
-from tidegate.operators import crossings, joins, lateness, skew
-from tidegate.operators.sequences import Order
+from tidegate.operators import cleaning, crossings, joins, lateness, skew
 from tidegate.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -18,15 +16,14 @@ def plan_of(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
-def one_day_of_reports(spark, heavy_id_seconds):
-    """90,000 reports, a third of which belong to the id 0."""
-    heavy = F.col("id") < 30_000
-    return spark.range(90_000).select(
-        F.when(heavy, 0).otherwise(F.col("id") % 500 + 1).alias("mmsi"),
-        F.lit("g").alias("gate"),
-        F.timestamp_seconds(F.when(heavy, heavy_id_seconds).otherwise(F.col("id") % DAY)).alias("observed_at"),
-        F.lit(0.1).alias("latitude"),
-        F.lit(0.5).alias("longitude"),
+def one_day_of_reports(spark, heavy_id_seconds: str):
+    """90,000 reports on both sides of a line, a third of which belong to the id 0."""
+    return spark.range(90_000).selectExpr(
+        "if(id < 30000, 0, id % 500 + 1) AS mmsi",
+        "'g' AS gate",
+        f"timestamp_seconds(if(id < 30000, {heavy_id_seconds}, id % 86400)) AS observed_at",
+        "if(id % 97 = 0, NULL, sin(id) / 10) AS latitude",
+        "0.5D AS longitude",
     )
 
 
@@ -37,25 +34,29 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1_000)
 
 
-def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, tiny_tasks):
-    reports = one_day_of_reports(spark, F.col("id") * 7919 % DAY)
+@pytest.mark.parametrize("seconds", ["id * 7919 % 86400", "id % 300", "5"], ids=["all day", "burst", "stuck clock"])
+def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, tiny_tasks, seconds):
+    reports = one_day_of_reports(spark, seconds)
     measured = skew.measure_skew(reports)
-    assert list(measured.widths) == [0] and not measured.repetitive
-    sliced = Order(crossings.TRACK, "observed_at", slice_seconds=measured.slice_seconds()).sliced(reports)
-    assert sliced.groupBy("mmsi", "_slice").count().agg(F.max("count")).first()[0] <= 1_100
+    assert list(measured.widths) == [0]
+    sizes = reports.groupBy("mmsi", measured.slices("observed_at", F.round("latitude", 4))).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 1_100
 
 
-def test_a_flood_of_copies_is_collapsed_before_the_shuffle(spark, tiny_tasks, capsys):
-    reports = one_day_of_reports(spark, F.lit(5))
-    assert skew.measure_skew(reports).repetitive
-    before_first_shuffle = plan_of(crossings.crossing_events(reports, equator_gates(spark)), capsys)
-    assert "HashAggregate" in before_first_shuffle.rpartition("Exchange hashpartitioning")[2]
+def test_a_crowded_second_is_collapsed_before_the_shuffle_and_keeps_its_crossings(spark, tiny_tasks, capsys):
+    events = crossings.crossing_events(one_day_of_reports(spark, "5 + id % 2 / 2"), equator_gates(spark))
+    assert "HashAggregate" in plan_of(events, capsys).rpartition("Exchange hashpartitioning")[2]
+    # Each of the two instants runs from south to north, and its missing positions end the pair between.
+    assert values(events.where("mmsi = 0"), "direction") == ["outbound", "outbound"]
 
 
-@pytest.mark.parametrize("name", ["daily_flux", "enriched_observations", "arrival_lateness", "late_data_restatement"])
+@pytest.mark.parametrize(
+    "name", ["daily_flux", "enriched_observations", "arrival_lateness", "late_data_restatement", "buffered_crossings"]
+)
 def test_narrow_slices_and_collapsed_copies_change_no_result(spark, odd_tables, monkeypatch, name):
-    for module in (crossings, lateness):
-        monkeypatch.setattr(module, "measure_skew", lambda *_: skew.Skew({900: 1350, 1: 1}, repetitive=True))
+    whole_hours = tuple(int(at(hour).timestamp()) for hour in range(-200, 100))
+    for module in (cleaning, crossings, lateness):
+        monkeypatch.setattr(module, "measure_skew", lambda *_: skew.Skew({900: 1, 1: 1350}, whole_hours))
     assert_same_rows(QUERIES[name](spark, odd_tables), stated(odd_tables, name))
 
 
@@ -75,3 +76,8 @@ def test_the_daily_flux_scans_once_reads_only_what_it_needs_and_stays_in_the_jvm
     assert plan.count("telemetry.parquet") == 1 and "received_at" not in plan and "sog" not in plan
     assert plan.count("Arguments: hashpartitioning") == 3
     assert "BroadcastHashJoin" in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("name", ["buffered_crossings", "gate_passages", "position_spikes", "flow_field_grid"])
+def test_cleaning_shares_its_shuffle_with_what_follows(spark, sample_tables, capsys, name):
+    assert plan_of(QUERIES[name](spark, sample_tables), capsys).count("Exchange hashpartitioning") == 2

@@ -1,13 +1,49 @@
-"""Every query that SQL can state returns the rows of its statement."""
+"""Every query that SQL can state returns the rows of its statement: on sample, odd and empty tables."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from tests.comparing import STATEMENTS, assert_same_rows, stated
+from tidegate.jobs.crossings import NoCrossingsError
 from tidegate.plans.catalog import all_queries
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected queries side by side, since on tables this small each leaves most cores idle."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["given"]): pool.submit(run, case["name"], request.getfixturevalue(case["given"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & STATEMENTS.keys()))
-def test_query_matches_its_statement(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, tables), stated(tables, name))
+@pytest.mark.parametrize("given", ["sample_tables", "odd_tables", "empty_tables"])
+def test_query_matches_its_statement(request, results, given, name):
+    result = results[name, given]
+    if (name, given) == ("site_publish", "empty_tables"):
+        assert isinstance(result.exception(), NoCrossingsError)
+    else:
+        assert_same_rows(result.result(), stated(request.getfixturevalue(given), name))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+@pytest.mark.parametrize("given", ["empty_tables"])
+def test_other_queries_have_nothing_to_say_of_empty_tables(results, given, name):
+    rows = results[name, given].result()
+    if name == "port_importance_rank":
+        assert rows["score"].to_pylist() == pytest.approx([1 / rows.num_rows] * rows.num_rows)
+    else:
+        assert rows.num_rows == 0

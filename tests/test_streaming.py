@@ -64,7 +64,8 @@ def test_a_day_whose_crossings_are_all_retracted_leaves_the_flux_table(spark, tm
 
 def test_a_late_report_joins_two_visits(spark, tmp_path):
     job = monitors.GateVisits(equator_gates(spark), str(tmp_path))
-    assert values(deliver(job, telemetry(spark, [report(-20, 0.1), report(0, 0.1), report(5, 0.1)])), "reports") == [1] * 3
+    apart = deliver(job, telemetry(spark, [report(-20, 0.1), report(0, 0.1), report(5, 0.1)]))
+    assert values(apart, "reports") == [1, 1, 1]
     joined = deliver_with_a_stop(job, telemetry(spark, [report(4, None, delay_hours=2)]))
     assert values(joined, "started_at", "ended_at", "reports") == [(at(-20), at(-20), 1), (at(0), at(5), 3)]
 
@@ -101,7 +102,8 @@ def test_metadata_is_matched_across_batches_also_at_equal_times(spark, tmp_path)
 def test_copies_collapse_however_far_apart_they_arrive(spark, tmp_path):
     job, place = feed.DistinctObservations(str(tmp_path)), {"lat": 60, "lon": 25, "time": 5}
     deliver(job, feed_messages(spark, (1, "location", 0, place)))
-    again = feed_messages(spark, (2, "location", 9000, {**place, "lat": "60.0"}), (3, "location", 9000, {**place, "sog": 1}))
+    same, other = {**place, "lat": "60.0"}, {**place, "sog": 1}
+    again = feed_messages(spark, (2, "location", 9000, same), (3, "location", 9000, other))
     assert values(deliver_with_a_stop(job, again), "sog") == [None, 1.0]
 
 

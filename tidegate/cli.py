@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Tables are Parquet files or folders on any file system."""
 
 import argparse
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -41,6 +42,7 @@ _ARGUMENTS = {
     "--gates": {"help": "gate registry (default: the straits of Hormuz and Malacca)"},
     "--dataset": {"required": True, "help": "folder of the crossing dataset"},
     "--site": {"required": True, "help": "folder of the published files"},
+    "--model": {"required": True, "help": "folder of the capacity model"},
     "--out": {"required": True, "help": "folder to write to"},
     "--quarantine": {"required": True, "help": "folder for rejected input"},
     "--report": {"help": "file for the JSON report (default: <dataset>/_report.json)"},
@@ -63,6 +65,10 @@ def _telemetry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.read_table(spark, args.telemetry, schemas.TELEMETRY)
 
 
+def _metadata(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return storage.read_table(spark, args.metadata, schemas.VESSEL_METADATA)
+
+
 def daily_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the crossing dataset from CSV, and print one day's JSON report."""
     report = args.report or f"{args.dataset}/_report.json"
@@ -89,7 +95,7 @@ def feed_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     storage.replace_table(flux, args.out)
 
 
-def reports(spark: SparkSession, args: argparse.Namespace) -> None:
+def daily_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the JSON report of every day in the crossing dataset."""
     crossings.write_daily_reports(spark, args.dataset, args.out)
 
@@ -105,8 +111,9 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def check_site(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the gates for which the site is stale, and fail if there are any."""
     events = read_crossings(spark, args.dataset, [args.day])
-    stale = publishing.published_drift(args.site, events, _gates(spark, args), args.day).toJSON().collect()
-    print(*stale, sep="\n")
+    stale = publishing.published_drift(args.site, events, _gates(spark, args), args.day).collect()
+    for gate in stale:
+        print(json.dumps(gate.asDict(), separators=(",", ":")))
     return 1 if stale else 0
 
 
@@ -115,6 +122,12 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     observations.archive_telemetry(_telemetry(spark, args), args.out)
 
 
+def clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the observation table from raw telemetry, setting unusable reports aside."""
+    reports = observations.clean_telemetry(_telemetry(spark, args), _gates(spark, args), args.quarantine)
+    observations.store_observations(reports, args.out)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered CSV lines into the observation table."""
     lines = storage.read_table(spark, args.lines, schemas.TELEMETRY_LINES)
@@ -129,7 +142,18 @@ def revise_gates(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def upsert_vessels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one batch of metadata reports into the vessel table."""
-    dimensions.upsert_vessels(spark, [storage.read_table(spark, args.metadata, schemas.VESSEL_METADATA)], args.out)
+    dimensions.upsert_vessels(spark, [_metadata(spark, args)], args.out)
+
+
+def learn_capacity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn deadweight from ship type and dimensions, and save the model."""
+    register = storage.read_table(spark, args.register, schemas.VESSEL_REGISTER)
+    dimensions.learn_capacity(_metadata(spark, args), register, args.model)
+
+
+def estimate_capacity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each vessel's deadweight as a saved model estimates it."""
+    storage.replace_table(dimensions.estimate_capacity(_metadata(spark, args), args.model), args.out)
 
 
 def capture(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,13 +186,16 @@ _COMMANDS = {
     refresh_gate: "--telemetry --dataset --gate --gates",
     merge_batch: "--telemetry --dataset --gates",
     feed_flux: "--messages --regions --register --dataset --out --gates",
-    reports: "--dataset --out",
+    daily_reports: "--dataset --out",
     publish: "--dataset --site --gates --aggregates-only",
     check_site: "--dataset --site --day --gates",
     archive: "--telemetry --out",
+    clean: "--telemetry --out --quarantine --gates",
     backfill: "--lines --out --quarantine --gates",
     revise_gates: "--revisions --out --quarantine --gates",
     upsert_vessels: "--metadata --out",
+    learn_capacity: "--metadata --register --model",
+    estimate_capacity: "--metadata --model --out",
     capture: "--messages --out --seconds --drain",
     stream: "job --landing --out --gates --every --drain",
     query: "name --tables --out",

@@ -1,12 +1,14 @@
-"""Jobs that maintain the gate registry and the table of vessel particulars."""
+"""Jobs that maintain the gate registry, the table of vessel particulars and the capacity model."""
 
 from collections.abc import Iterable
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate import schemas
 from tidegate.jobs.observations import quarantine
+from tidegate.models import vessels
 from tidegate.operators.gates import judge_revisions, revised_registry
 from tidegate.operators.vessels import dated_particulars, latest_particulars, plain_particulars
 from tidegate.sources.storage import UpsertTable, no_rows
@@ -30,3 +32,20 @@ def upsert_vessels(spark: SparkSession, batches: Iterable[DataFrame], path: str)
     for batch in batches:
         table.write(latest_particulars(table.read().unionByName(dated_particulars(batch))))
     return plain_particulars(table.read())
+
+
+def learn_capacity(metadata: DataFrame, register: DataFrame, model_path: str) -> DataFrame:
+    """Train the capacity model, save it to a new folder, and return each vessel's split and prediction.
+
+    Without training rows nothing is saved, and the predictions are null.
+    """
+    examples = vessels.capacity_examples(metadata, register)
+    model = vessels.train_capacity(examples)
+    if model is not None:
+        model.save(model_path)
+    return vessels.predict_capacity(examples, model).select("mmsi", "split", "predicted_dwt")
+
+
+def estimate_capacity(metadata: DataFrame, model_path: str) -> DataFrame:
+    """Every measured vessel's `predicted_dwt` by a saved model. No register is needed."""
+    return vessels.predict_capacity(vessels.measured_vessels(metadata), LinearRegressionModel.load(model_path))

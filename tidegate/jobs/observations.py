@@ -80,6 +80,6 @@ def merge_deliveries(lines: DataFrame, gates: DataFrame, path: str, quarantine_p
     table = observation_table(lines.sparkSession, path)
     incoming = storage.materialize(deliveries.corrections(scan_deliveries(lines, quarantine_path), gates))
     touched = F.col("observed_date").isin(incoming.agg(F.collect_set(utc_date("observed_at"))).first()[0])
-    merged = storage.materialize(deliveries.apply_corrections(table.read().where(touched), incoming))
-    table.write(merged.withColumn("observed_date", utc_date("observed_at")))
-    return merged.unionByName(table.read().where(~touched).select(*_REPORT, F.lit("kept").alias("change")))
+    merged = deliveries.apply_corrections(table.read().where(touched), incoming)
+    written = table.write(merged.withColumn("observed_date", utc_date("observed_at"))).drop("observed_date")
+    return written.unionByName(table.read().where(~touched).select(*_REPORT, F.lit("kept").alias("change")))

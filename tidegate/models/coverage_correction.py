@@ -10,7 +10,7 @@ Two kinds of loss are estimated and added to the observed count:
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, HOUR, day_start, utc_date
@@ -34,7 +34,8 @@ def _outage_shares(times: DataFrame, series: DataFrame) -> DataFrame:
         day_start(F.date_add(F.max("event_date"), 1)).alias("closes_at"),
     )
     bounds = gates.select("gate", F.explode(F.array("opens_at", "closes_at")).alias("observed_at"))
-    heard = merge_spans(spans(times.select(*bounds.columns).union(bounds), ["gate"], "observed_at", HOUR), ["gate"], HOUR)
+    marks = times.select(*bounds.columns).union(bounds)
+    heard = merge_spans(spans(marks, ["gate"], "observed_at", HOUR), ["gate"], HOUR)
     start, end = F.unix_seconds("ended_at"), F.unix_seconds("resumed_at")
     midnight = F.unix_seconds(day_start("event_date"))
     return (
@@ -70,7 +71,7 @@ def corrected_flow(series: DataFrame, times: DataFrame, passages: DataFrame, con
     gate = Window.partitionBy("gate")
     nearby = gate.orderBy("event_date").rowsBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
 
-    def rate_over(window: Window) -> Column:
+    def rate_over(window: WindowSpec) -> Column:
         covered = F.sum(1 - lost).over(window)
         return F.when(covered >= _PRIOR_DAYS, F.sum(observed).over(window) / covered)
 

@@ -89,14 +89,15 @@ def _training_rows(examples: DataFrame) -> DataFrame | None:
     return rows.repartition(tasks, "mmsi").sortWithinPartitions(*rows.columns) if count else None
 
 
-def _measured_vessels(metadata: DataFrame) -> DataFrame:
+def measured_vessels(metadata: DataFrame) -> DataFrame:
+    """The current type, length and beam of every vessel that has reported both sizes."""
     vessels = current_particulars(metadata).select("mmsi", "ship_type", "length_m", "beam_m")
     return vessels.dropna(subset=["length_m", "beam_m"])
 
 
 def capacity_examples(metadata: DataFrame, register: DataFrame) -> DataFrame:
     """Every vessel of known length and beam, labelled with its registered capacity."""
-    return _labelled(_measured_vessels(metadata), register, positive("capacity_dwt"))
+    return _labelled(measured_vessels(metadata), register, positive("capacity_dwt"))
 
 
 def train_capacity(examples: DataFrame) -> LinearRegressionModel | None:
@@ -120,7 +121,7 @@ def class_examples(metadata: DataFrame, register: DataFrame) -> DataFrame:
     """Every vessel of known length and beam, with its range of draughts and its registered class."""
     draught = positive("draught_m")
     draughts = metadata.groupBy("mmsi").agg(F.min(draught).alias("lightest_m"), F.max(draught).alias("deepest_m"))
-    return _labelled(_measured_vessels(metadata).join(draughts, "mmsi"), register, F.col("vessel_class"))
+    return _labelled(measured_vessels(metadata).join(draughts, "mmsi"), register, F.col("vessel_class"))
 
 
 def _class_terms() -> Column:

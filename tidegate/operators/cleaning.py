@@ -1,18 +1,20 @@
 """Validation and deduplication of raw reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import floor_time
+from tidegate.functions.clock import floor_time, utc_date
 from tidegate.functions.geometry import WORLD, position
 from tidegate.functions.values import finite, sort_key
 from tidegate.operators.gates import at_listed_gates
 from tidegate.operators.joins import broadcast_if_small
+from tidegate.operators.skew import measure_skew
 
 # The values that AIS sends for 'not available'. Valid ones lie from 0 up to just below these.
 NOT_AVAILABLE = {"sog": 102.3, "cog": 360.0}
 
-# Among reports of one vessel and time, the least by these columns in turn survives.
+# Among reports with the same key, the least by the other columns in turn survives.
+_KEY = ["observed_at", "mmsi", "gate"]
 _DECIDING = ["received_at", "latitude", "longitude"]
 _DETAILS = ["sog", "cog", "vessel_class", "capacity_dwt"]
 
@@ -37,44 +39,60 @@ def unusable_reports(reports: DataFrame, gates: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def _candidates(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    return usable_reports(telemetry, gates).withColumns({name: finite(name) for name in NOT_AVAILABLE})
+def _candidates(telemetry: DataFrame, gates: DataFrame, details: list[str]) -> DataFrame:
+    readings = {name: finite(name) for name in NOT_AVAILABLE if name in details}
+    return usable_reports(telemetry, gates).withColumns(readings).select(*_KEY, *_DECIDING, *details)
 
 
-def _unpack(survivors: DataFrame, details: list[str]) -> DataFrame:
-    unpacked = survivors.select("*", *(f"survivor.{name}" for name in ("latitude", "longitude", *details)))
-    readings = {name: available(name) for name in NOT_AVAILABLE if name in details}
-    return unpacked.drop("survivor").withColumns(readings)
+def _least_per_group(candidates: DataFrame, keys: list[str], filled: list[str], details: list[str]) -> DataFrame:
+    """Each group's least row and its number of `copies`. Both are reduced before the shuffle."""
+    groups = candidates.groupBy(*keys).agg(F.min(sort_key(filled, details)).alias("row"), F.count("*").alias("copies"))
+    return groups.select(*keys, *(f"row.{name}" for name in (*filled, *details)), "copies")
 
 
-def clean_reports(telemetry: DataFrame, gates: DataFrame, up_to: str | None = "capacity_dwt") -> DataFrame:
-    """One usable report per gate, vessel and time, the first received, and the number of `copies`.
+def _finished(survivors: DataFrame, time: str, *details: str) -> DataFrame:
+    values = (available(name).alias(name) if name in NOT_AVAILABLE else name for name in details)
+    return survivors.select("gate", "mmsi", time, "latitude", "longitude", *values)
 
-    Besides the position it has `sog`, `cog`, `vessel_class` and `capacity_dwt`, as far as the one
+
+def clean_reports(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
+    """One usable report per gate, vessel and time, the first received, and the number of `copies`."""
+    survivors = _least_per_group(_candidates(telemetry, gates, _DETAILS), _KEY, _DECIDING, _DETAILS)
+    return _finished(survivors, "observed_at", *_DETAILS, "copies")
+
+
+def clean_tracks(telemetry: DataFrame, gates: DataFrame, up_to: str | None = None) -> DataFrame:
+    """The `clean_reports`, laid out by vessel and day so that track operators need not shuffle again.
+
+    Besides the position they have `sog`, `cog`, `vessel_class` and `capacity_dwt`, as far as the one
     named in `up_to`. Later columns cannot affect earlier ones, so they need not be read at all.
-    Copies collapse before the shuffle, and afterwards a track has at most one report a second.
+
+    An id whose days are too heavy for a task is deduplicated beforehand, by aggregation. That leaves
+    it one report per gate and second, however many it had.
     """
     details = _DETAILS[: _DETAILS.index(up_to) + 1] if up_to else []
+    candidates = _candidates(telemetry, gates, details)
+    if heavy_ids := list(measure_skew(telemetry).widths):
+        heavy = F.col("mmsi").isin(heavy_ids)
+        thinned = _least_per_group(candidates.where(heavy), _KEY, _DECIDING, details).drop("copies")
+        candidates = candidates.where(~heavy).unionByName(thinned)
+
+    day = utc_date("observed_at")
+    order = ["observed_at", *_DECIDING, *map(F.asc_nulls_last, details)]
+    time_before = F.lag("observed_at").over(Window.partitionBy("mmsi", "gate", day).orderBy(*order))
     survivors = (
-        _candidates(telemetry, gates)
-        .groupBy("observed_at", "mmsi", "gate")
-        .agg(F.min(sort_key(_DECIDING, details)).alias("survivor"), F.count("*").alias("copies"))
+        candidates.repartition("mmsi", day)
+        .sortWithinPartitions("mmsi", "gate", day, *order)
+        .withColumn("is_repeat", time_before.eqNullSafe(F.col("observed_at")))
+        .where(~F.col("is_repeat"))
     )
-    columns = ("gate", "mmsi", "observed_at", "latitude", "longitude", *details, "copies")
-    return _unpack(survivors, details).select(*columns)
-
-
-def clean_times(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    """The keys of `clean_reports`, for which no survivor has to be chosen."""
-    return usable_reports(telemetry, gates).select("gate", "mmsi", "observed_at").distinct()
+    return _finished(survivors, "observed_at", *details)
 
 
 def last_clean_reports(telemetry: DataFrame, gates: DataFrame, period_seconds: int) -> DataFrame:
     """Each track's last clean report in every period, from `period_start`, in a single aggregation."""
-    survivors = (
-        _candidates(telemetry, gates)
-        .withColumn("age", -F.unix_micros("observed_at"))
-        .groupBy("mmsi", "gate", floor_time("observed_at", period_seconds).alias("period_start"))
-        .agg(F.min(sort_key(["age", *_DECIDING], _DETAILS)).alias("survivor"))
+    candidates = _candidates(telemetry, gates, _DETAILS).withColumns(
+        {"period_start": floor_time("observed_at", period_seconds), "age": -F.unix_micros("observed_at")}
     )
-    return _unpack(survivors, _DETAILS)
+    survivors = _least_per_group(candidates, ["mmsi", "gate", "period_start"], ["age", *_DECIDING], _DETAILS)
+    return _finished(survivors, "period_start", *_DETAILS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, HOUR, MINUTE, day_start, seconds_between, utc_date
 from tidegate.functions.geometry import WORLD, great_circle_nm, opposite_sides, position
-from tidegate.operators.cleaning import clean_times
+from tidegate.operators.cleaning import clean_tracks, usable_reports
 from tidegate.operators.crossings import crossing_events, located_reports, side_changes
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.sequences import with_previous
@@ -23,13 +23,13 @@ def _dated(reports: DataFrame) -> DataFrame:
     return reports.withColumn("event_date", utc_date("observed_at"))
 
 
-def _reception(clean: DataFrame) -> DataFrame:
+def _reception(usable: DataFrame) -> DataFrame:
     """Hours heard and longest silence. Only a gate's distinct seconds, 86,400 a day, are sorted."""
     second = F.col("second")
     since_last = second - F.lag(second, 1, 0.0).over(Window.partitionBy(*GATE_DAY).orderBy(second))
     hour = F.floor(second / HOUR).cast("int")
     return (
-        clean.select(*GATE_DAY, seconds_between(day_start("event_date"), "observed_at").alias("second"))
+        usable.select(*GATE_DAY, seconds_between(day_start("event_date"), "observed_at").alias("second"))
         .distinct()
         .withColumn("silence", since_last)
         .groupBy(*GATE_DAY)
@@ -42,7 +42,7 @@ def _reception(clean: DataFrame) -> DataFrame:
 
 def daily_coverage(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     """Each gate's crossings on every day, beside its reports, vessels, hours heard and longest silence."""
-    clean = _dated(clean_times(telemetry, gates))
+    clean = _dated(clean_tracks(telemetry, gates))
     raw = _dated(telemetry).groupBy(*GATE_DAY).agg(F.count("*").alias("raw_reports"))
     heard = clean.groupBy(*GATE_DAY).agg(
         F.count("*").alias("clean_reports"), F.count_distinct("mmsi").alias("vessels")
@@ -51,7 +51,7 @@ def daily_coverage(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
         daily_crossings(crossing_events(telemetry, gates), gate_calendar(telemetry, gates))
         .join(raw, GATE_DAY, "left")
         .join(heard, GATE_DAY, "left")
-        .join(_reception(clean), GATE_DAY, "left")
+        .join(_reception(_dated(usable_reports(telemetry, gates))), GATE_DAY, "left")
         .fillna({"longest_silence_seconds": DAY})
         .fillna(0)
     )

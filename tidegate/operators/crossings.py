@@ -7,7 +7,7 @@ unbounded, and sees no crossing through a report that is exactly on the line or
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
@@ -25,6 +25,10 @@ _POSITION = ("latitude", "longitude")
 _TIES = (*_POSITION, "vessel_class", "capacity_dwt")
 
 
+def _slices(skew: Skew) -> Column:
+    return skew.slices("observed_at", band=F.rint(F.col("latitude") * 10_000))
+
+
 def located_reports(telemetry: DataFrame, gates: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The columns that the rule needs, and `also`, with the distance from the report's gate.
 
@@ -41,10 +45,10 @@ def side_changes(located: DataFrame, also_by: Sequence[str] = (), skew: Skew | N
     `also_by` names further columns that tell tracks apart. `skew` is measured unless it is given.
     """
     skew = skew or measure_skew(located)
-    if skew.repetitive:
+    if skew.crowded_seconds:
         # Copies are neighbours on one side, so dropping them changes no crossing.
         located = located.distinct()
-    order = Order((*TRACK, *also_by), "observed_at", _TIES, skew.slice_seconds())
+    order = Order((*TRACK, *also_by), "observed_at", _TIES, _slices(skew))
     changed = opposite_sides(F.col("previous.distance_nm"), F.col("distance_nm"))
     return with_previous(located, order, ["observed_at", *_POSITION, "distance_nm"], keep=changed)
 
@@ -81,14 +85,14 @@ def enriched_observations(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     """Every report with its distance, that of the track's report before, and the seconds between."""
     located = locate(telemetry.select(*TRACK, "observed_at", *_POSITION), gates).drop("laden")
     skew = measure_skew(located)
-    if skew.repetitive:
+    if skew.crowded_seconds:
         # Each input split counts its own copies, so no count exceeds what one task has read.
         located = located.withColumn("split", F.spark_partition_id())
         located = located.groupBy(*located.columns).agg(F.count("*").alias("copies"))
 
-    order = Order(TRACK, "observed_at", _POSITION, skew.slice_seconds())
+    order = Order(TRACK, "observed_at", _POSITION, _slices(skew))
     paired = with_previous(located, order, ["observed_at", "distance_nm"])
-    if skew.repetitive:
+    if skew.crowded_seconds:
         itself = F.struct("observed_at", "distance_nm")
         paired = (
             paired.repartition(paired.sparkSession.sparkContext.defaultParallelism, "split", "mmsi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import HOUR, add_seconds, utc_date, whole_seconds_between
+from tidegate.functions.clock import HOUR, MINUTE, add_seconds, time_bucket, utc_date, whole_seconds_between
 from tidegate.functions.values import sort_key
 from tidegate.operators.crossings import TRACK, as_events, located_reports, side_changes
 from tidegate.operators.flux import GATE_DAY, daily_flux
@@ -16,14 +16,15 @@ LATE_SECONDS = 2 * HOUR
 def arrival_lateness(telemetry: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per gate and day: reports that came early, late, or after a newer one of the same track."""
     times = (*TRACK, "received_at", "observed_at")
-    skew = measure_skew(telemetry.select(*times), "received_at")
-    if skew.repetitive:
+    skew = measure_skew(telemetry, "received_at")
+    if skew.crowded_seconds:
         arrivals = telemetry.groupBy(*times).agg(F.count("*").alias("copies"))
     else:
         arrivals = telemetry.select(*times, F.lit(1).alias("copies"))
 
+    slices = skew.slices("received_at", band=time_bucket("observed_at", MINUTE))
     # Of reports that arrive together the older sorts first, so that they never overtake each other.
-    order = Order(TRACK, "received_at", ("observed_at",), skew.slice_seconds())
+    order = Order(TRACK, "received_at", ("observed_at",), slices)
     delay = whole_seconds_between("observed_at", "received_at")
     copies = F.col("copies")
     return (

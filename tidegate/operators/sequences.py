@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import DAY, MINUTE, seconds_between, time_bucket
+from tidegate.functions.clock import MINUTE, seconds_between, time_bucket, utc_date
 
 PairRule = Callable[[Column, Column], Column]
 
@@ -21,17 +21,17 @@ PairRule = Callable[[Column, Column], Column]
 class Order:
     """One sequence per value of `keys`, ascending by the timestamp `time`, then `ties`, nulls last.
 
-    `slice_seconds` may be a column, as long as it is constant within a sequence.
+    `slices` may be any column that never decreases along a sequence. By default it is the UTC date.
     """
 
     keys: tuple[str, ...]
     time: str
     ties: tuple[str, ...] = ()
-    slice_seconds: int | Column = DAY
+    slices: Column | None = None
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with the number of their slice, as `_slice`."""
-        return rows.withColumn("_slice", time_bucket(self.time, self.slice_seconds))
+        """The rows with their slice, as `_slice`."""
+        return rows.withColumn("_slice", utc_date(self.time) if self.slices is None else self.slices)
 
     def within_slice(self) -> WindowSpec:
         """The window over one slice of one sequence."""
@@ -167,7 +167,7 @@ def as_of_join(
     """
     packed = facts.select(key, time, F.struct(time, *columns).alias("_fact"))
     merged = rows.unionByName(packed, allowMissingColumns=True).withColumn("_is_row", F.isnull("_fact"))
-    order = Order((key,), time, ("_is_row",), slice_seconds=10 * MINUTE)
+    order = Order((key,), time, ("_is_row",), slices=time_bucket(time, 10 * MINUTE))
     recent = seconds_between(f"_latest.{time}", time) <= max_age_seconds
     return (
         with_running_max(merged, order, F.col("_fact"), "_latest")

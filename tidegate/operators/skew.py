@@ -1,65 +1,74 @@
-"""Measure how unevenly raw reports are spread over vessel ids, to size the slices of their tracks.
+"""Measure how unevenly raw reports are spread over vessel ids, to find those whose days overload a task.
 
-Cleaned tracks need none of this, as they hold at most one report a second. Raw tracks keep their
-repeats and have no such bound. What is measured here steers partitioning only, never a result.
+What is measured here steers partitioning only, never a result.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import DAY, utc_date
+from tidegate.functions.clock import DAY, time_bucket, utc_date
 from tidegate.sources import files
 
 ROWS_PER_SLICE = 500_000
-_SAMPLED_PER_SLICE = 100
-_MOST_HEAVY_IDS = 1_000
 # No more than Spark gives a single task to read.
 SMALL_INPUT_BYTES = 128 * 2**20
 
+_SAMPLED_PER_SLICE = 128
+_MOST_HEAVY_IDS = 1_000
+
 
 @dataclass(frozen=True)
 class Skew:
     """`widths` has the slice width in seconds of each id that is too heavy for slices of a day.
 
-    `repetitive` tells that copies of single reports weigh as much as a slice. No cut in time can
-    divide those, so they have to be collapsed before the shuffle.
+    In the `crowded_seconds` one id alone fills a slice, as a stuck clock or a flood of copies does.
+    No cut in time divides those. Callers collapse the copies, and `slices` cuts the rest another way.
     """
 
     widths: dict[int, int] = field(default_factory=dict)
-    repetitive: bool = False
+    crowded_seconds: tuple[int, ...] = ()
 
-    def slice_seconds(self) -> Column:
-        """The slice width of each row's `mmsi`."""
-        ids_by_width: dict[int, list[int]] = {}
+    def slices(self, time: str, band: Column) -> Column:
+        """Each row's slice. `band` must never decrease along the order of rows with equal times."""
+        if not self.widths:
+            return utc_date(time)
+        ids_by_width = defaultdict(list)
         for mmsi, seconds in self.widths.items():
-            ids_by_width.setdefault(seconds, []).append(mmsi)
+            ids_by_width[seconds].append(mmsi)
         width = F.lit(DAY)
-        for seconds, ids in sorted(ids_by_width.items()):
+        for seconds, ids in ids_by_width.items():
             width = F.when(F.col("mmsi").isin(ids), seconds).otherwise(width)
-        return width
+        if not self.crowded_seconds:
+            return time_bucket(time, width)
+        crowded = (width == 1) & F.unix_seconds(time).isin(*self.crowded_seconds)
+        return F.struct(time_bucket(time, width), F.when(crowded, F.struct(time, band.isNull(), band)))
 
 
 def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
-    """Estimate the heaviest track-day of each id from a thin sample. Small inputs are not sampled."""
+    """Find the heavy ids in a thin sample, and size their slices by their busiest second.
+
+    Small inputs are not sampled. Ids beyond the thousand heaviest keep slices of a day.
+    """
     if files.input_bytes(reports) <= SMALL_INPUT_BYTES:
         return Skew()
-    fraction = min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE)
-    identity = [name for name in (time, "latitude") if name in reports.columns]
-    distinct = F.approx_count_distinct(F.xxhash64(*identity))
-    heavy = (
-        reports.select("mmsi", "gate", *identity)
-        .sample(fraction, seed=0)
-        .groupBy("mmsi", "gate", utc_date(time))
-        .agg((F.count("*") / fraction).alias("rows"), (F.count("*") > 2 * distinct).alias("repetitive"))
-        .where(F.col("rows") > ROWS_PER_SLICE)
+    busiest = (
+        reports.select("mmsi", "gate", time)
+        .sample(min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE), seed=0)
+        .groupBy("mmsi", "gate", F.unix_seconds(time).alias("second"))
+        .count()
+        .groupBy("mmsi", "gate", F.floor(F.col("second") / DAY))
+        .agg(F.sum("count").alias("of_day"), F.max(F.struct("count", "second")).alias("peak"))
+        .where(F.col("of_day") > _SAMPLED_PER_SLICE)
         .groupBy("mmsi")
-        .agg(F.ceil(F.log2(F.max("rows") / ROWS_PER_SLICE)).alias("halvings"), F.max("repetitive"))
-        .orderBy(F.desc("halvings"), "mmsi")
+        .agg(F.max("peak").alias("peak"), F.max("of_day").alias("of_day"))
+        .orderBy(F.desc("of_day"), "mmsi")
+        .select("mmsi", "peak.*")
         .take(_MOST_HEAVY_IDS)
     )
     return Skew(
-        widths={mmsi: max(1, DAY >> halvings) for mmsi, halvings, _ in heavy},
-        repetitive=any(repetitive for _, _, repetitive in heavy),
+        widths={mmsi: max(1, _SAMPLED_PER_SLICE >> (count - 1).bit_length()) for mmsi, count, _ in busiest},
+        crowded_seconds=tuple(second for _, count, second in busiest if count > _SAMPLED_PER_SLICE),
     )

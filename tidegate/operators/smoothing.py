@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import DAY, HOUR, add_seconds, seconds_between, time_bucket
+from tidegate.functions.clock import HOUR, add_seconds, seconds_between, utc_date
 from tidegate.functions.workers import ship_with_tasks
 from tidegate.operators.crossings import TRACK
 from tidegate.operators.tracks import CLEAN_TRACK, VISIT_GAP_SECONDS
@@ -143,7 +143,7 @@ def smoothed_distances(
 
     # A day's combined effect matters only if its last passage can run on past midnight.
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs_on = time_bucket(add_seconds("last_at", max_gap_seconds), DAY) > F.col("_slice")
+    runs_on = utc_date(add_seconds("last_at", max_gap_seconds)) > F.col("_slice")
     closes = F.col("observed_at") == F.col("last_at")
     ends = {
         "first_at": F.first("observed_at").over(whole_day),

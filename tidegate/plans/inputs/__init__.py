@@ -31,11 +31,7 @@ class Inputs(Tables):
 
     def clean(self, up_to: str | None = None) -> DataFrame:
         """The cleaned reports: their positions, and the further columns `up_to` the one named."""
-        return cleaning.clean_reports(self.telemetry, self.gates, up_to).drop("copies")
-
-    def clean_times(self) -> DataFrame:
-        """The gate, vessel and time of the cleaned reports."""
-        return cleaning.clean_times(self.telemetry, self.gates)
+        return cleaning.clean_tracks(self.telemetry, self.gates, up_to)
 
     def located(self, up_to: str | None = None) -> DataFrame:
         """The cleaned reports with their distance from their gate."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.jobs.dimensions import learn_capacity
 from tidegate.models import coverage_correction, forecast, lanes, vessels
 from tidegate.operators import feed
 from tidegate.operators.cleaning import usable_reports
@@ -16,11 +17,7 @@ from tidegate.sources.storage import materialize
 def capacity_from_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's deadweight as learned from its type and dimensions. The model is saved."""
     inputs = Inputs(spark, folder)
-    examples = vessels.capacity_examples(inputs.vessel_metadata, inputs.vessel_register)
-    model = vessels.train_capacity(examples)
-    if model is not None:
-        model.save(f"{inputs.scratch('models')}/capacity")
-    return vessels.predict_capacity(examples, model).select("mmsi", "split", "predicted_dwt")
+    return learn_capacity(inputs.vessel_metadata, inputs.vessel_register, f"{inputs.scratch('models')}/capacity")
 
 
 def vessel_class_model(spark: SparkSession, folder: str) -> DataFrame:

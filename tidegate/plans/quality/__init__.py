@@ -30,7 +30,7 @@ def crossing_confidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_report_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and worst reporting intervals per gate and day."""
-    return sketches.report_intervals(Inputs(spark, folder).clean_times())
+    return sketches.report_intervals(Inputs(spark, folder).clean())
 
 
 def approx_heavy_vessel_ids(spark: SparkSession, folder: str) -> DataFrame:

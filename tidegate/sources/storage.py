@@ -128,17 +128,25 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none before the first write."""
-        if files.exists(self.spark, self._note) and files.read_text(self.spark, self._note) != "applied":
-            self._apply()
+        self._recover()
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         return read_table(self.spark, self.path, self.schema)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, or all of an unpartitioned table."""
-        replace_table(in_sized_files(rows.select(*self.schema.names), self.partition_by), self._staged)
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the partitions that occur in `rows`, or all of an unpartitioned table.
+
+        Returns the rows as staged, with any columns that the table lacks. They last until the next write.
+        """
+        self._recover()
+        replace_table(in_sized_files(rows, self.partition_by), self._staged)
         files.write_text(self.spark, self._note, "staged")
         self._apply()
+        return read_table(self.spark, self._staged, rows.schema)
+
+    def _recover(self) -> None:
+        if files.exists(self.spark, self._note) and files.read_text(self.spark, self._note) != "applied":
+            self._apply()
 
     def _apply(self) -> None:
         replace = replace_partitions if self.partition_by else replace_table

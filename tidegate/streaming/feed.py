@@ -11,6 +11,7 @@ from tidegate import schemas
 from tidegate.functions.clock import DAY, seconds_between, utc_date
 from tidegate.functions.geometry import Box
 from tidegate.operators import feed
+from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import as_of_join
 from tidegate.sources import files, observation_csv, storage
 from tidegate.sources.arrivals import drain
@@ -55,7 +56,7 @@ class DistinctObservations(BatchwiseJob):
     """Lands each decoded position once, as Parquet partitioned by `observed_date`.
 
     Copies may arrive any time apart, so no watermark could bound a deduplication state. A batch is
-    instead matched against the stored rows of its own days, which also makes a repeated batch harmless.
+    instead matched against the stored rows of its own seconds, which also makes a repeat of it harmless.
     """
 
     _STORED = StructType(list(schemas.OBSERVATIONS)).add("observed_date", "date")
@@ -65,7 +66,9 @@ class DistinctObservations(BatchwiseJob):
         arrived = storage.materialize(dated.select(*self._STORED.names).distinct())
         days = arrived.agg(F.collect_set(F.col("observed_date").cast("string"))).first()[0]
         folders = (storage.partition_folder(self.results_path, observed_date=day) for day in days)
-        stored = storage.read_partitions(batch.sparkSession, self.results_path, self._STORED, folders)
+        of_days = storage.read_partitions(batch.sparkSession, self.results_path, self._STORED, folders)
+        seconds = broadcast_if_small(arrived.select("observed_at").distinct())
+        stored = of_days.join(seconds, "observed_at", "left_semi")
 
         same = [arrived[name].eqNullSafe(stored[name]) for name in schemas.OBSERVATIONS.names]
         new = storage.in_sized_files(arrived.join(stored, same, "left_anti"), ["observed_date"], ["observed_at"])
