@@ -121,6 +121,13 @@ class TestIncrementalMerge:
         self.merge(spark, self.LATE, tmp_path)
         self.assert_complete(spark, tmp_path)
 
+    def test_batches_in_any_order_give_the_events_of_all_reports(self, spark, odd_tables, tmp_path):
+        given = Tables(spark, odd_tables)
+        turn = F.pmod(F.xxhash64(F.dayofyear("observed_at")), 3)
+        for number in range(3):
+            incremental.merge_batch(given.telemetry.where(turn == number), given.gates, str(tmp_path))
+        assert_same_rows(read_crossings(spark, str(tmp_path)), stated(odd_tables, "crossing_events"))
+
     def test_a_dataset_without_its_history_is_refused(self, spark, tmp_path):
         crossings.rebuild_crossings(telemetry(spark, self.FIRST), equator_gates(spark), str(tmp_path))
         with pytest.raises(ValueError, match="earlier reports are unknown"):

@@ -84,11 +84,11 @@ def test_an_alert_is_stored_during_the_silence_and_updated_afterwards(spark, tmp
     assert values(deliver(job, telemetry(spark, [report(5, 0.1), report(6, 0.1)])), *columns) == [(at(5), 5 * 3600)]
 
 
-def test_files_that_land_far_out_of_order_stop_the_job(spark, tmp_path):
+def test_rows_that_land_slightly_out_of_order_count_and_the_others_are_set_aside(spark, tmp_path):
     job = monitors.SilenceAlerts(equator_gates(spark), str(tmp_path))
-    deliver(job, telemetry(spark, [report(10, 0.1)]))
-    with pytest.raises(StreamingQueryException, match="out of their order"):
-        deliver(job, telemetry(spark, [report(5, 0.1)]))
+    assert deliver(job, telemetry(spark, [report(7, 0.1), report(10.1, 0.1)])).count() == 1
+    assert deliver(job, telemetry(spark, [report(1, 0.1), report(10, 0.1)])).isEmpty()
+    assert values(spark.read.parquet(f"{tmp_path}/late"), "received_at") == [at(1)]
 
 
 def test_metadata_is_matched_across_batches_also_at_equal_times(spark, tmp_path):

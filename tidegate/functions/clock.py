@@ -14,8 +14,8 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssX"
 _ISO_SECONDS_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Epoch seconds at the start of the years 1 and 10000.
-_FIRST_SECOND = -62_135_596_800
-_END_SECOND = 253_402_300_800
+FIRST_SECOND = -62_135_596_800
+END_SECOND = 253_402_300_800
 
 
 def time_bucket(instant: ColumnOrName, seconds: int | Column) -> Column:
@@ -65,7 +65,7 @@ def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def from_epoch(seconds: Column) -> Column:
     """Epoch seconds as an instant, rounded down; null outside the years 1 to 9999."""
-    in_range = (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
+    in_range = (seconds >= FIRST_SECOND) & (seconds < END_SECOND)
     return F.when(in_range, F.timestamp_seconds(F.floor(seconds)))
 
 

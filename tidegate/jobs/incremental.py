@@ -46,38 +46,50 @@ class ReportHistory:
 
     def add(self, batch: DataFrame) -> Revision:
         """File a batch of telemetry, and derive again what it may have changed."""
-        spark = batch.sparkSession
         located = located_reports(batch, self.gates).withColumn("event_date", utc_date("observed_at"))
+        gates, days = self._file(located)
+        ends = self._index(self._reports_of(days, like=located))
+
+        known = files.entries(batch.sparkSession, self._reports)
+        other_days = {date.fromisoformat(name.partition("=")[2]) for name in known}.difference(days)
+        if later_days := [day for day in other_days if days and day > min(days)]:
+            days = days + _following_days(located, ends.where(F.col("event_date").isin(later_days)))
+        days = sorted(days)
+
+        at_gates, on_days = F.col("gate").isin(gates), F.col("event_date").isin(days)
+        reports = self._reports_of(days, like=located).where(at_gates)
+        tracks = reports.unionByName(_forerunners(ends.where(at_gates & ~on_days), days), allowMissingColumns=True)
+        events = as_events(side_changes(tracks, skew=measure_skew(reports)), self.factors)
+        return Revision(days, at_gates & on_days, events.where(on_days))
+
+    def _file(self, located: DataFrame) -> tuple[list[str], list[date]]:
+        """Store the reports, and return their distinct gates and days."""
         checksum = F.sum(F.xxhash64(*located.columns).cast("decimal(38)"))
         name, gates, days = located.agg(
             F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate"), F.collect_set("event_date")
         ).first()
-
         filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
         storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
-        index, index_folder = last_reports(located, ["event_date"]), f"{self._day_ends}/batch={name}"
-        storage.replace_table(index, index_folder)
+        return gates, days
 
-        ends = storage.read_table(spark, self._day_ends, index.schema)
-        known = (date.fromisoformat(entry.partition("=")[2]) for entry in files.entries(spark, self._reports))
-        if days and any(day > min(days) and day not in days for day in known):
-            new_ends = storage.read_table(spark, index_folder, index.schema)
-            days += _following_days(new_ends, ends.where(F.col("event_date") > min(days)))
-        days = sorted(set(days))
+    def _index(self, whole_days: DataFrame) -> DataFrame:
+        """Renew the index for some days from all their reports, and return the whole index."""
+        ends = last_reports(whole_days, ["event_date"])
+        storage.replace_partitions(storage.in_sized_files(ends, ["event_date"]), self._day_ends, ["event_date"])
+        return storage.read_table(ends.sparkSession, self._day_ends, ends.schema)
 
-        at_gates, on_days = F.col("gate").isin(gates), F.col("event_date").isin(days)
+    def _reports_of(self, days: list[date], like: DataFrame) -> DataFrame:
         folders = (storage.partition_folder(self._reports, event_date=day) for day in days)
-        reports = storage.read_partitions(spark, self._reports, located.schema, folders).where(at_gates)
-        tracks = reports.unionByName(_forerunners(ends.where(at_gates & ~on_days), days), allowMissingColumns=True)
-        events = as_events(side_changes(tracks, skew=measure_skew(reports)), self.factors)
-        return Revision(days, at_gates & on_days, events.where(on_days))
+        return storage.read_partitions(like.sparkSession, self._reports, like.schema, folders)
 
 
-def _following_days(new_ends: DataFrame, ends: DataFrame) -> list[date]:
-    """The days on which some track goes on after a day with new reports."""
-    track_days = ends.withColumn("new", F.lit(False)).union(new_ends.withColumn("new", F.lit(True)))
-    follows_new = F.lag("new").over(Window.partitionBy(*TRACK).orderBy("event_date", "new"))
-    return track_days.withColumn("follows", follows_new).where("follows").agg(F.collect_set("event_date")).first()[0]
+def _following_days(new_reports: DataFrame, ends: DataFrame) -> list[date]:
+    """Those days of `ends` on which some track goes on after a day with new reports."""
+    track_day = [*TRACK, "event_date"]
+    new = new_reports.select(*track_day, F.lit(True).alias("new")).distinct()
+    follows_new = F.lag("new").over(Window.partitionBy(*TRACK).orderBy("event_date"))
+    marked = new.union(ends.select(*track_day, F.lit(False))).withColumn("follows_new", follows_new)
+    return marked.where("follows_new AND NOT new").agg(F.collect_set("event_date")).first()[0]
 
 
 def _forerunners(ends: DataFrame, days: list[date]) -> DataFrame:

@@ -69,7 +69,7 @@ def observation_table(spark: SparkSession, path: str) -> storage.UpsertTable:
 def store_observations(clean: DataFrame, path: str) -> None:
     """Replace the observation table with cleaned reports."""
     dated = clean.select(*_REPORT, utc_date("observed_at").alias("observed_date"))
-    storage.replace_table(storage.in_sized_files(dated, ["observed_date"]), path, ["observed_date"])
+    observation_table(clean.sparkSession, path).rebuild(dated)
 
 
 def merge_deliveries(lines: DataFrame, gates: DataFrame, path: str, quarantine_path: str) -> DataFrame:

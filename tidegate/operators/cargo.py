@@ -10,6 +10,7 @@ from tidegate.operators.energy import DEFAULT_FACTORS, Factors, with_energy
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.network import CROSSING_HISTORY
 from tidegate.operators.sequences import as_of_join, with_previous
+from tidegate.sources.storage import materialize
 
 LADEN_DRAUGHT_SHARE = 0.75
 
@@ -28,7 +29,7 @@ def draught_laden_state(
     ).dropna()
     crossings = events.select("gate", "mmsi", "timestamp", "direction", F.col("laden").alias("laden_by_direction"))
     return (
-        as_of_join(crossings, draughts, "mmsi", "timestamp", ["draught_m"], max_age_seconds)
+        as_of_join(materialize(crossings), draughts, "mmsi", "timestamp", ["draught_m"], max_age_seconds)
         .join(register, "mmsi", "left")
         .select(
             "gate",

@@ -8,6 +8,7 @@ from tidegate.functions.csv_fields import split_fields
 from tidegate.functions.values import evaluate_once, finite, parse_decimal, parse_integer, sort_key
 from tidegate.operators.cleaning import usable_reports
 from tidegate.operators.joins import broadcast_if_small
+from tidegate.sources.storage import materialize
 
 REPORT_KEY = ["gate", "mmsi", "observed_at"]
 REPORT_VALUES = ["latitude", "longitude", "vessel_class", "capacity_dwt"]
@@ -40,7 +41,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     texts = {name: F.col(f"{name}_text") for name in _PARSERS}
     fields = (
         split.where(F.col("line_no") != 1)
-        .join(broadcast_if_small(_headers(split)), "file_path", "left")
+        .join(broadcast_if_small(materialize(_headers(split))), "file_path", "left")
         .withColumns({f"{name}_text": F.nullif(F.get("fields", f"{name}_place"), F.lit("")) for name in _PARSERS})
     )
     typed = evaluate_once(fields, **{name: parse(texts[name]) for name, parse in _PARSERS.items()})

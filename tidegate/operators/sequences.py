@@ -163,7 +163,7 @@ def as_of_join(
 
     They are null if that fact is older than `max_age_seconds` or there is none. Of several facts at
     one time the greatest wins, by `columns` in turn. Both sides are merged into one sequence, so
-    no pairs of rows and facts are formed.
+    no pairs of rows and facts are formed. Both are read twice.
     """
     packed = facts.select(key, time, F.struct(time, *columns).alias("_fact"))
     merged = rows.unionByName(packed, allowMissingColumns=True).withColumn("_is_row", F.isnull("_fact"))

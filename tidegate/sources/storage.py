@@ -42,8 +42,7 @@ def partition_folder(table: str, **values: object) -> str:
     return "/".join([table, *names])
 
 
-def read_files(spark: SparkSession, paths: list[str], form: str, schema: StructType, **options: object) -> DataFrame:
-    """Open files of any format, with partition columns typed and placed as in `schema`."""
+def _read_files(spark: SparkSession, paths: list[str], form: str, schema: StructType, **options: object) -> DataFrame:
     # By default Spark lists each folder in a task of its own, which costs more than the listing.
     tasks = spark.sparkContext.defaultParallelism
     with _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
@@ -51,8 +50,8 @@ def read_files(spark: SparkSession, paths: list[str], form: str, schema: StructT
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Open a Parquet table, which must exist."""
-    return read_files(spark, [path], "parquet", schema)
+    """Open an existing Parquet table, with partition columns typed and placed as in `schema`."""
+    return _read_files(spark, [path], "parquet", schema)
 
 
 def read_partitions(
@@ -60,7 +59,11 @@ def read_partitions(
 ) -> DataFrame:
     """Open those of the folders or glob patterns that exist, without listing the rest of the table."""
     present = [folder for folder in folders if files.any_match(spark, folder)]
-    return read_files(spark, present, form, schema, basePath=path) if present else no_rows(spark, schema)
+    if not present:
+        return no_rows(spark, schema)
+    # Spark would look for a stream's commit log under a pattern, and log a stack trace for not finding it.
+    with _unless_set(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", True):
+        return _read_files(spark, present, form, schema, basePath=path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -144,6 +147,11 @@ class UpsertTable:
         self._apply()
         return read_table(self.spark, self._staged, rows.schema)
 
+    def rebuild(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that do not depend on it, and so need no staging."""
+        self._recover()
+        replace_table(in_sized_files(rows, self.partition_by), self.path, self.partition_by)
+
     def _recover(self) -> None:
         if files.exists(self.spark, self._note) and files.read_text(self.spark, self._note) != "applied":
             self._apply()

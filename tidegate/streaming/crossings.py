@@ -11,11 +11,11 @@ from tidegate.sources import storage
 from tidegate.sources.crossing_dataset import PARTITIONS
 from tidegate.streaming.job import BatchwiseJob
 from tidegate.streaming.monitors import GateJob
-from tidegate.streaming.settling import Clock, too_late
+from tidegate.streaming.settling import Clock
 
 
 class LiveCrossings(GateJob):
-    """The crossing events of all reports that are not too late. Those that are go to `late`.
+    """The crossing events of all reports that are not too late, partitioned by gate and day.
 
     The state has the reports that others may still slip in front of, and one earlier report per
     track. That one never expires, since a pair may span a gap of any length.
@@ -23,12 +23,8 @@ class LiveCrossings(GateJob):
 
     partition_by = tuple(PARTITIONS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        storage.replace_table(batch.where(too_late()), f"{self.folder}/late/part={batch_id}")
-        super().process(batch, batch_id)
-
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return located_reports(batch.where(~too_late()), self.gates)
+        return located_reports(batch, self.gates)
 
     def evaluate(self, state: DataFrame, clock: Clock) -> DataFrame:
         return as_events(side_changes(state)).withColumn("settled", F.col("timestamp") < clock.observed)

@@ -85,6 +85,7 @@ class PositionsWithMetadata(SettlingJob):
     A stream-to-stream join would pair every position of a shared id with a day of its metadata.
     """
 
+    follows_observed_at = False
     max_age_seconds = DAY
     _POSITION = ("message_id", "mmsi", "observed_at")
     _PARTICULARS = ("metadata_id", "ship_type", "length_m", "draught_m")

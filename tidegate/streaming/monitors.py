@@ -38,7 +38,7 @@ class ActivityWindows(GateJob):
         window = F.window("observed_at", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
         speed = available("sog")
         return (
-            at_listed_gates(batch.where(~too_late()), self.gates)
+            at_listed_gates(batch, self.gates)
             .groupBy("gate", window, "mmsi")
             .agg(F.count("*").alias("reports"), F.sum(speed).alias("sog_sum"), F.count(speed).alias("sog_count"))
         )
@@ -64,8 +64,7 @@ class GateVisits(GateJob):
     max_gap_seconds = VISIT_GAP_SECONDS
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        punctual = at_listed_gates(batch.where(~too_late()), self.gates)
-        return spans(punctual, TRACK, "observed_at", self.max_gap_seconds)
+        return spans(at_listed_gates(batch, self.gates), TRACK, "observed_at", self.max_gap_seconds)
 
     def evaluate(self, state: DataFrame, clock: Clock) -> DataFrame:
         closed = seconds_between("ended_at", clock.observed) > self.max_gap_seconds
@@ -82,6 +81,7 @@ class SilenceAlerts(GateJob):
     The state has each gate's latest unbroken spell of arrivals.
     """
 
+    follows_observed_at = False
     max_silence_seconds = 3 * HOUR
 
     def prepare(self, batch: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The frame shared by jobs in event time: results are provisional until later input cannot alter them.
+"""The frame shared by the stateful jobs: results are provisional until later input cannot alter them.
 
 Spark's event-time watermark does not suit AIS. It follows the senders' clocks, so one transponder
 that runs ahead would have everyone else's reports dropped as late. It also withholds open results,
@@ -7,18 +7,20 @@ clock instead, and keep what is still open in a table, so that each micro-batch
 skew-proof batch query over the new rows and that table. Its cost does not grow with history.
 """
 
+import json
 from abc import abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import MICROS, MINUTE, add_seconds, seconds_between
+from tidegate.functions.clock import FIRST_SECOND, MICROS, MINUTE, add_seconds, seconds_between
 from tidegate.operators.lateness import LATE_SECONDS
 from tidegate.sources import files, storage
 from tidegate.streaming.job import BatchwiseJob
 
 DISORDER_SECONDS = 10 * MINUTE
+_LONG_AGO = FIRST_SECOND * MICROS
 
 
 def too_late() -> Column:
@@ -45,8 +47,12 @@ class SettlingJob(BatchwiseJob):
     settled rows to `part=n`, over the provisional rows of the batch before, and its own provisional
     rows to `part=n+1`. It reads one of two state tables and writes the other. A batch that is run
     again therefore finds the same input and overwrites the same output.
+
+    Rows that could alter settled results are set aside in the table `late`: those that land further
+    out of order and, if the job `follows_observed_at`, those that are `too_late`.
     """
 
+    follows_observed_at = True
     partition_by: tuple[str, ...] = ()
 
     def __init__(self, folder: str, disorder_seconds: int = DISORDER_SECONDS):
@@ -71,27 +77,27 @@ class SettlingJob(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before, after = (f"{self.folder}/state/{number % 2}" for number in (batch_id - 1, batch_id))
-        state = self.prepare(batch)
-        if batch_id > 0:
+        now, arrived = json.loads(files.read_text(spark, f"{before}/clock")) if batch_id else (_LONG_AGO, _LONG_AGO)
+
+        arrival = F.unix_micros("received_at")
+        late = (arrival < arrived) | too_late() if self.follows_observed_at else arrival < arrived
+        now, late_rows = batch.agg(F.greatest(F.max(arrival), F.lit(now)), F.count_if(late)).first()
+        if late_rows:
+            storage.replace_table(batch.where(late), f"{self.folder}/late/part={batch_id}")
+        arrived = max(arrived, now - self.disorder_seconds * MICROS)
+        clock = Clock(F.timestamp_micros(F.lit(now)), F.timestamp_micros(F.lit(arrived)))
+
+        state = self.prepare(batch.where(~late))
+        if batch_id:
             state = state.union(storage.read_table(spark, f"{before}/rows", state.schema))
-        now = self._advance(batch, files.read_text(spark, f"{before}/clock") if batch_id > 0 else "")
-        latest = F.timestamp_micros(F.lit(now).cast("long"))
-        clock = Clock(latest, add_seconds(latest, -self.disorder_seconds))
+        provisional = self._publish(storage.materialize(self.evaluate(state, clock)), batch_id)
+        storage.replace_table(self.retain(state, provisional, clock).select(*state.columns), f"{after}/rows")
+        files.write_text(spark, f"{after}/clock", json.dumps([now, arrived]))
 
-        results = storage.materialize(self.evaluate(state, clock))
+    def _publish(self, results: DataFrame, batch_id: int) -> DataFrame:
+        """Write the settled and the provisional results, and return the latter."""
         settled, provisional = (results.where(test).drop("settled") for test in ("settled", "NOT settled"))
         for part, rows in enumerate((settled, provisional), start=batch_id):
-            if self.partition_by:
-                rows = storage.in_sized_files(rows, self.partition_by)
-            storage.replace_table(rows, f"{self.results_path}/part={part}", self.partition_by)
-        storage.replace_table(self.retain(state, provisional, clock).select(*state.columns), f"{after}/rows")
-        files.write_text(spark, f"{after}/clock", "" if now is None else str(now))
-
-    def _advance(self, batch: DataFrame, previous: str) -> int | None:
-        """The latest arrival in epoch microseconds. Fails rather than let a straggler spoil results."""
-        first, last = batch.agg(*(F.unix_micros(end("received_at")) for end in (F.min, F.max))).first()
-        if not previous:
-            return last
-        if first is not None and first < int(previous) - self.disorder_seconds * MICROS:
-            raise ValueError(f"Rows landed more than {self.disorder_seconds} s out of their order of arrival")
-        return int(previous) if last is None else max(int(previous), last)
+            arranged = storage.in_sized_files(rows, self.partition_by) if self.partition_by else rows
+            storage.replace_table(arranged, f"{self.results_path}/part={part}", self.partition_by)
+        return provisional
