@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import equator_gates, values
-from tests.comparing import stated
+from tests.comparing import assert_same_rows, stated
+from tidegate.jobs.fleets import add_to_sketches
 from tidegate.operators import sketches
 from tidegate.plans import network, quality
+from tidegate.sources.tables import Tables
 
 
 @pytest.fixture
@@ -31,6 +33,13 @@ def test_daily_and_weekly_vessels(spark, tables, reports):
         assert (of_day, of_week) == pytest.approx((len(fleets[gate, day]), len(week)), rel=0.05, abs=2)
 
 
+def test_overlapping_batches_add_up_to_the_sketches_of_all_reports(spark, odd_tables, tmp_path):
+    given = Tables(spark, odd_tables)
+    for batch in ("mmsi < 12", "mmsi > 5"):
+        stored = add_to_sketches(given.telemetry.where(batch), given.gates, f"{tmp_path}/sketches")
+    assert_same_rows(sketches.distinct_vessels(stored), network.approx_distinct_vessels(spark, odd_tables))
+
+
 def test_fleet_overlap(spark, tables, reports):
     fleets = defaultdict(set)
     for gate, _, mmsi in reports:

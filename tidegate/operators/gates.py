@@ -81,9 +81,10 @@ def locate(reports: DataFrame, gates: DataFrame) -> DataFrame:
 
 
 def signed_distances(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    """Every report of a listed gate with its distance from the line and the name of its side."""
-    reports = telemetry.select("gate", "mmsi", "observed_at", "latitude", "longitude")
-    return locate(reports, gates).drop("laden").withColumn("side", side(F.col("distance_nm")))
+    """Every report of a listed gate, unchanged, with its distance from the line and the name of its side."""
+    distance = finite(distance_from_line(position())).alias("distance_nm")
+    measured = bind_gates(telemetry, gates).select("gate", "mmsi", "observed_at", "latitude", "longitude", distance)
+    return measured.withColumn("side", side(F.col("distance_nm")))
 
 
 def gate_metadata(gates: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
 from tidegate.plans.inputs import Inputs
+from tidegate.session import unless_set
 from tidegate.sources import arrivals
 from tidegate.streaming import crossings, feed, monitors
 from tidegate.streaming.job import StreamJob
@@ -79,4 +80,6 @@ def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_arrival_health(spark: SparkSession, folder: str) -> DataFrame:
     """What arrived of each gate in every completed hour, and how much of it was late or broken."""
     inputs = Inputs(spark, folder)
-    return _replayed(monitors.ArrivalHealth(inputs.gates, inputs.scratch("health")), inputs.telemetry)
+    # The state is a few rows per gate, and every partition of it writes files in every batch.
+    with unless_set(spark, "spark.sql.shuffle.partitions", 4):
+        return _replayed(monitors.ArrivalHealth(inputs.gates, inputs.scratch("health")), inputs.telemetry)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate.jobs.fleets import add_to_sketches
 from tidegate.operators import network, sketches
 from tidegate.plans.inputs import Inputs
-from tidegate.sources import storage
 
 
 def _legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +52,8 @@ def gate_closure_detours(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small sketch per gate and day, and estimate daily and weekly fleets from the sketches."""
     inputs = Inputs(spark, folder)
-    path = inputs.scratch("sketches")
-    daily = sketches.daily_vessel_sketches(inputs.telemetry, inputs.gates)
-    storage.replace_table(daily, path)
-    return sketches.distinct_vessels(storage.read_table(spark, path, daily.schema))
+    stored = add_to_sketches(inputs.telemetry, inputs.gates, f"{inputs.scratch('fleets')}/sketches")
+    return sketches.distinct_vessels(stored)
 
 
 def approx_fleet_overlap(spark: SparkSession, folder: str) -> DataFrame:

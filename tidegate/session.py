@@ -1,6 +1,7 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""Sessions and their settings. The command line builds one here; the library works with any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or return the running one. Leave `master` out under spark-submit."""
     builder = SparkSession.builder.appName("tidegate").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Use another default for one setting for a while. A value that the user has chosen stands."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

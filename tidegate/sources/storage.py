@@ -1,13 +1,13 @@
 """Ways to write Parquet tables that make a job safe to run again."""
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegate.session import unless_set
 from tidegate.sources import files
 
 ROWS_PER_FILE = 10_000_000
@@ -17,19 +17,6 @@ _DATA_FILE_PREFIX = "part-"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Use another default for one setting for a while. A value that the user has chosen stands."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -45,7 +32,7 @@ def partition_folder(table: str, **values: object) -> str:
 def _read_files(spark: SparkSession, paths: list[str], form: str, schema: StructType, **options: object) -> DataFrame:
     # By default Spark lists each folder in a task of its own, which costs more than the listing.
     tasks = spark.sparkContext.defaultParallelism
-    with _unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+    with unless_set(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         return spark.read.load(paths, form, schema, **options).select(*schema.names)
 
 
@@ -62,7 +49,7 @@ def read_partitions(
     if not present:
         return no_rows(spark, schema)
     # Spark would look for a stream's commit log under a pattern, and log a stack trace for not finding it.
-    with _unless_set(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", True):
+    with unless_set(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", True):
         return _read_files(spark, present, form, schema, basePath=path)
 
 
@@ -82,7 +69,7 @@ def in_sized_files(rows: DataFrame, cluster_by: Sequence[str] = (), sort_by: Seq
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], form: str, **options: object) -> None:
     # Every file has a fixed cost, so many small partitions must not be coalesced into one task.
     smallest_task = "16k" if partition_by else "1m"
-    with _unless_set(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
+    with unless_set(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
         rows.write.save(path, form, "overwrite", list(partition_by), maxRecordsPerFile=ROWS_PER_FILE, **options)
 
 
