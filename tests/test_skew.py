@@ -50,6 +50,12 @@ def test_a_crowded_second_is_collapsed_before_the_shuffle_and_keeps_its_crossing
     assert values(events.where("mmsi = 0"), "direction") == ["outbound", "outbound"]
 
 
+def test_the_repeats_of_one_row_are_made_by_several_tasks(spark):
+    made = skew.repeated(spark.range(3), F.col("id") * 400_001).withColumn("task", F.spark_partition_id())
+    assert values(made.groupBy("id").count(), "id", "count") == [(1, 400_001), (2, 800_002)]
+    assert made.where("id = 2").select("task").distinct().count() >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     "name", ["daily_flux", "enriched_observations", "arrival_lateness", "late_data_restatement", "buffered_crossings"]
 )

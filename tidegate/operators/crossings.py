@@ -17,7 +17,7 @@ from tidegate.functions.values import sort_key
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors, with_energy
 from tidegate.operators.gates import locate
 from tidegate.operators.sequences import Order, with_previous
-from tidegate.operators.skew import Skew, measure_skew
+from tidegate.operators.skew import Skew, measure_skew, repeated
 
 # The id comes first because Spark's sort compares a prefix of the first key before whole rows.
 TRACK = ("mmsi", "gate")
@@ -45,9 +45,8 @@ def side_changes(located: DataFrame, also_by: Sequence[str] = (), skew: Skew | N
     `also_by` names further columns that tell tracks apart. `skew` is measured unless it is given.
     """
     skew = skew or measure_skew(located)
-    if skew.crowded_seconds:
-        # Copies are neighbours on one side, so dropping them changes no crossing.
-        located = located.distinct()
+    # Copies are neighbours on one side, so their number changes no crossing.
+    located = skew.collapsed(located, "observed_at").drop("copies")
     order = Order((*TRACK, *also_by), "observed_at", _TIES, _slices(skew))
     changed = opposite_sides(F.col("previous.distance_nm"), F.col("distance_nm"))
     return with_previous(located, order, ["observed_at", *_POSITION, "distance_nm"], keep=changed)
@@ -85,20 +84,12 @@ def enriched_observations(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     """Every report with its distance, that of the track's report before, and the seconds between."""
     located = locate(telemetry.select(*TRACK, "observed_at", *_POSITION), gates).drop("laden")
     skew = measure_skew(located)
+    reports, looked_up = skew.collapsed(located, "observed_at"), ["observed_at", "distance_nm"]
+    paired = with_previous(reports.drop("copies"), Order(TRACK, "observed_at", _POSITION, _slices(skew)), looked_up)
     if skew.crowded_seconds:
-        # Each input split counts its own copies, so no count exceeds what one task has read.
-        located = located.withColumn("split", F.spark_partition_id())
-        located = located.groupBy(*located.columns).agg(F.count("*").alias("copies"))
-
-    order = Order(TRACK, "observed_at", _POSITION, _slices(skew))
-    paired = with_previous(located, order, ["observed_at", "distance_nm"])
-    if skew.crowded_seconds:
-        itself = F.struct("observed_at", "distance_nm")
-        paired = (
-            paired.repartition(paired.sparkSession.sparkContext.defaultParallelism, "split", "mmsi")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .withColumn("previous", F.when(F.col("copy") == 1, F.col("previous")).otherwise(itself))
-        )
+        # A report's further copies each follow one just like themselves.
+        further = repeated(reports, F.col("copies") - 1).drop("copies")
+        paired = paired.unionByName(further.withColumn("previous", F.struct(*looked_up)))
     return paired.select(
         "gate",
         "mmsi",

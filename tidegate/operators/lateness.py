@@ -15,13 +15,8 @@ LATE_SECONDS = 2 * HOUR
 
 def arrival_lateness(telemetry: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Per gate and day: reports that came early, late, or after a newer one of the same track."""
-    times = (*TRACK, "received_at", "observed_at")
     skew = measure_skew(telemetry, "received_at")
-    if skew.crowded_seconds:
-        arrivals = telemetry.groupBy(*times).agg(F.count("*").alias("copies"))
-    else:
-        arrivals = telemetry.select(*times, F.lit(1).alias("copies"))
-
+    arrivals = skew.collapsed(telemetry.select(*TRACK, "received_at", "observed_at"), "received_at")
     slices = skew.slices("received_at", band=time_bucket("observed_at", MINUTE))
     # Of reports that arrive together the older sorts first, so that they never overtake each other.
     order = Order(TRACK, "received_at", ("observed_at",), slices)

@@ -18,6 +18,7 @@ SMALL_INPUT_BYTES = 128 * 2**20
 
 _SAMPLED_PER_SLICE = 128
 _MOST_HEAVY_IDS = 1_000
+_REPEATS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -25,12 +26,23 @@ class Skew:
     """`widths` has the slice width in seconds of each id that is too heavy for slices of a day.
 
     In the `crowded_seconds` one id alone fills a slice, as a stuck clock or a flood of copies does.
-    No cut in time divides those. Callers collapse the copies, and `slices` cuts the rest another way.
+    No cut in time divides those. `collapsed` reduces the copies, and `slices` cuts the rest another way.
     """
 
     widths: dict[int, int] = field(default_factory=dict)
     crowded_seconds: tuple[int, ...] = ()
 
+    def _is_crowded(self, time: str) -> Column:
+        return F.unix_seconds(time).isin(*self.crowded_seconds)
+
+    def collapsed(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows with the number of `copies` that each stands for: 1, except in crowded seconds."""
+        singly = rows.withColumn("copies", F.lit(1))
+        if not self.crowded_seconds:
+            return singly
+        crowded = self._is_crowded(time)
+        return singly.where(~crowded).union(rows.where(crowded).groupBy(*rows.columns).count())
+
     def slices(self, time: str, band: Column) -> Column:
         """Each row's slice. `band` must never decrease along the order of rows with equal times."""
         if not self.widths:
@@ -43,7 +55,7 @@ class Skew:
             width = F.when(F.col("mmsi").isin(ids), seconds).otherwise(width)
         if not self.crowded_seconds:
             return time_bucket(time, width)
-        crowded = (width == 1) & F.unix_seconds(time).isin(*self.crowded_seconds)
+        crowded = (width == 1) & self._is_crowded(time)
         return F.struct(time_bucket(time, width), F.when(crowded, F.struct(time, band.isNull(), band)))
 
 
@@ -72,3 +84,15 @@ def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
         widths={mmsi: max(1, _SAMPLED_PER_SLICE >> (count - 1).bit_length()) for mmsi, count, _ in busiest},
         crowded_seconds=tuple(second for _, count, second in busiest if count > _SAMPLED_PER_SLICE),
     )
+
+
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row that many times. A row's repeats are shared out, so that no task makes too many."""
+    first, last = F.col("_first"), F.least(F.col("_first") + _REPEATS_AT_ONCE - 1, times)
+    return (
+        rows.where(times > 0)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(_REPEATS_AT_ONCE))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, first)
+        .withColumn("_number", F.explode(F.sequence(first, last)))
+        .select(*rows.columns)
+    )
