@@ -82,6 +82,9 @@ def test_the_bounds_hold_for_fleets_far_larger_than_the_sketches(spark):
     reports, gates = parts.toDF("gate", "mmsi", "observed_at"), equator_gates(spark, "g", "h")
     daily = sketches.distinct_vessels(sketches.daily_vessel_sketches(reports, gates))
     assert values(daily, "vessels_day") == pytest.approx([100_000, 200_000, 250_000], rel=0.05)
+    doubled = reports.union(reports).repartition(7)
+    assert_same_rows(sketches.distinct_vessels(sketches.daily_vessel_sketches(doubled, gates)), daily)
+    assert_same_rows(sketches.fleet_overlap(doubled, gates), sketches.fleet_overlap(reports, gates))
     (overlap,) = values(sketches.fleet_overlap(reports, gates), "either_vessels", "shared_vessels")
     assert overlap == pytest.approx((250_000, 50_000), abs=12_500)
     ((mmsi, estimate),) = values(sketches.heavy_vessel_ids(reports, gates), "mmsi", "estimated_reports")

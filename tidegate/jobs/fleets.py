@@ -1,10 +1,9 @@
 """A table of small daily sketches, from which fleets are counted without reading telemetry again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegate.operators.flux import GATE_DAY
-from tidegate.operators.sketches import daily_vessel_sketches
+from tidegate.operators.sketches import daily_vessel_sketches, merged_sketch
 from tidegate.sources.storage import UpsertTable
 
 
@@ -15,5 +14,5 @@ def add_to_sketches(batch: DataFrame, gates: DataFrame, path: str) -> DataFrame:
     """
     new = daily_vessel_sketches(batch, gates)
     table = UpsertTable(batch.sparkSession, path, new.schema)
-    table.write(table.read().union(new).groupBy(*GATE_DAY).agg(F.hll_union_agg("sketch").alias("sketch")))
+    table.write(table.read().union(new).groupBy(*GATE_DAY).agg(merged_sketch().alias("sketch")))
     return table.read()

@@ -12,7 +12,9 @@ from tidegate.operators.network import CROSSING_HISTORY
 from tidegate.operators.sequences import as_of_join, with_previous
 from tidegate.sources.storage import materialize
 
+# Shares of the design draught: from which a ship counts as laden, and up to which it carries only ballast.
 LADEN_DRAUGHT_SHARE = 0.75
+BALLAST_DRAUGHT_SHARE = 0.6
 
 
 def laden_by_draught() -> Column:
@@ -20,27 +22,69 @@ def laden_by_draught() -> Column:
     return F.col("draught_m") >= LADEN_DRAUGHT_SHARE * positive("design_draught_m")
 
 
-def draught_laden_state(
+def with_draughts(
     events: DataFrame, metadata: DataFrame, register: DataFrame, max_age_seconds: int = 48 * HOUR
 ) -> DataFrame:
-    """Judge each crossing laden by the vessel's latest reported draught, else by its direction."""
+    """Add the `draught_m` that each crossing vessel last reported, if recently, and its `design_draught_m`."""
     draughts = metadata.select(
         "mmsi", F.col("reported_at").alias("timestamp"), positive("draught_m").alias("draught_m")
     ).dropna()
-    crossings = events.select("gate", "mmsi", "timestamp", "direction", F.col("laden").alias("laden_by_direction"))
-    return (
-        as_of_join(materialize(crossings), draughts, "mmsi", "timestamp", ["draught_m"], max_age_seconds)
-        .join(register, "mmsi", "left")
-        .select(
-            "gate",
-            "mmsi",
-            "timestamp",
-            "direction",
-            "draught_m",
-            "laden_by_direction",
-            F.coalesce(laden_by_draught(), "laden_by_direction").alias("laden"),
-            F.when(laden_by_draught().isNull(), "direction").otherwise("draught").alias("laden_method"),
-        )
+    sounded = as_of_join(materialize(events), draughts, "mmsi", "timestamp", ["draught_m"], max_age_seconds)
+    return sounded.join(register.select("mmsi", "design_draught_m"), "mmsi", "left")
+
+
+def draught_laden_state(sounded: DataFrame) -> DataFrame:
+    """Call each crossing of `with_draughts` laden by its draught where that is known, else by its direction."""
+    return sounded.select(
+        "gate",
+        "mmsi",
+        "timestamp",
+        "direction",
+        "draught_m",
+        F.col("laden").alias("laden_by_direction"),
+        F.coalesce(laden_by_draught(), "laden").alias("laden"),
+        F.when(laden_by_draught().isNull(), "direction").otherwise("draught").alias("laden_method"),
+    )
+
+
+def laden_direction_audit(sounded: DataFrame, min_compared: int = 20, clear_share: float = 0.7) -> DataFrame:
+    """Per gate: whether the draughts of `with_draughts` bear out its `laden_direction`.
+
+    Every laden figure rests on that setting, and nothing else would show that it is reversed.
+    """
+    agrees, share = laden_by_draught() == F.col("laden"), F.col("agreeing_share")
+    verdict = (
+        F.when(F.col("compared") < min_compared, "too_few")
+        .when(share >= clear_share, "confirmed")
+        .when(1 - share >= clear_share, "reversed")
+        .otherwise("both_ways")
+    )
+    counts = sounded.groupBy("gate").agg(
+        F.count("*").alias("crossings"),
+        F.count(agrees).alias("compared"),
+        F.avg(agrees.cast("int")).alias("agreeing_share"),
+    )
+    return counts.withColumn("verdict", verdict)
+
+
+def cargo_flux(sounded: DataFrame) -> DataFrame:
+    """Daily energy on board by how deep the ships of `with_draughts` lay, beside the estimate from capacity.
+
+    A load is taken to grow evenly from ballast draught to design draught, in either direction of
+    travel. Without a draught, a ship is full if it goes the laden way and else empty.
+    """
+    depth = F.col("draught_m") / positive("design_draught_m")
+    load = (
+        F.when(depth.isNull(), F.col("laden").cast("double"))
+        .when(depth <= BALLAST_DRAUGHT_SHARE, 0.0)
+        .otherwise(F.least((depth - BALLAST_DRAUGHT_SHARE) / (1 - BALLAST_DRAUGHT_SHARE), F.lit(1.0)))
+    )
+    energy = F.zeroifnull("energy_gj")
+    return sounded.groupBy(*GATE_DAY).agg(
+        F.count("*").alias("crossings"),
+        F.count(depth).alias("with_draught"),
+        exact_sum(energy * F.col("laden").cast("double")).cast("double").alias("capacity_energy_gj"),
+        exact_sum(energy * load).cast("double").alias("cargo_energy_gj"),
     )
 
 

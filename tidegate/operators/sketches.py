@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which every task builds before anything is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import utc_date
@@ -10,16 +10,23 @@ from tidegate.operators.sequences import with_previous
 from tidegate.operators.tracks import CLEAN_TRACK, VISIT_GAP_SECONDS, seconds_since_previous
 from tidegate.sources.storage import materialize
 
-# 2^14 registers take 8 KB and give a standard error of 0.8 percent.
-_REGISTER_BITS = 14
+# A theta sketch keeps the 2^14 least hashes of a fleet, 128 KB at most. It is exact up to that many
+# vessels and has a standard error of 0.8 percent beyond. Unlike HyperLogLog's, its estimate does not
+# depend on the order in which rows and sketches were merged.
+_SKETCH_BITS = 14
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 _RANK_ACCURACY = 2_000
 
 
+def merged_sketch() -> Column:
+    """The aggregate that unites the fleets in a group's `sketch` column."""
+    return F.theta_union_agg("sketch", _SKETCH_BITS)
+
+
 def daily_vessel_sketches(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    """A HyperLogLog `sketch` of the vessel ids seen at each listed gate on each day."""
+    """A `sketch` of the vessel ids seen at each listed gate on each day."""
     by_day = at_listed_gates(telemetry, gates).groupBy("gate", utc_date("observed_at").alias("event_date"))
-    return by_day.agg(F.hll_sketch_agg("mmsi", _REGISTER_BITS).alias("sketch"))
+    return by_day.agg(F.theta_sketch_agg("mmsi", _SKETCH_BITS).alias("sketch"))
 
 
 def distinct_vessels(sketches: DataFrame) -> DataFrame:
@@ -27,12 +34,12 @@ def distinct_vessels(sketches: DataFrame) -> DataFrame:
     own_day = F.col("age") == 0
     return (
         sketches.groupingSets([GATE_DAY, ["event_date"]], *GATE_DAY)
-        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .agg(merged_sketch().alias("sketch"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .groupBy("gate", F.date_add("event_date", "age").alias("event_date"))
         .agg(
-            F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("vessels_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vessels_7d"),
+            F.max(F.when(own_day, F.theta_sketch_estimate("sketch"))).alias("vessels_day"),
+            F.theta_sketch_estimate(merged_sketch()).alias("vessels_7d"),
         )
         .where(F.col("vessels_day").isNotNull())
         .withColumn("vessels_7d", F.greatest("vessels_day", "vessels_7d"))
@@ -40,10 +47,10 @@ def distinct_vessels(sketches: DataFrame) -> DataFrame:
 
 
 def fleet_overlap(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    """The vessels seen at either and at both gates of every pair, from one theta sketch per gate."""
+    """The vessels seen at either and at both gates of every pair, from one sketch per gate."""
     by_gate = at_listed_gates(telemetry, gates).groupBy("gate")
-    fleets = materialize(by_gate.agg(F.theta_sketch_agg("mmsi", _REGISTER_BITS).alias("fleet")))
-    either = F.theta_sketch_estimate(F.theta_union("fleet_a", "fleet_b", _REGISTER_BITS))
+    fleets = materialize(by_gate.agg(F.theta_sketch_agg("mmsi", _SKETCH_BITS).alias("fleet")))
+    either = F.theta_sketch_estimate(F.theta_union("fleet_a", "fleet_b", _SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("fleet_a", "fleet_b"))
     return (
         gate_pairs(fleets, "gate_a", "gate_b")

@@ -66,5 +66,4 @@ def crossing_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def draught_laden_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each crossing's laden flag, refined by the draught that the vessel last reported."""
-    inputs = Inputs(spark, folder)
-    return cargo.draught_laden_state(inputs.events(), inputs.vessel_metadata, inputs.vessel_register)
+    return cargo.draught_laden_state(Inputs(spark, folder).events_with_draughts())

@@ -53,6 +53,11 @@ def capacity_filled_flux(spark: SparkSession, folder: str) -> DataFrame:
     return cargo.capacity_filled_flux(inputs.events(), inputs.vessel_register)
 
 
+def draught_cargo_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy on board by how deep the ships lay, beside the upper estimate from capacity."""
+    return cargo.cargo_flux(Inputs(spark, folder).events_with_draughts())
+
+
 def flow_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each day's capacity in either direction is above or below that of the week before."""
     inputs = Inputs(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tidegate.operators import cleaning, trends
+from tidegate.operators import cargo, cleaning, trends
 from tidegate.operators.crossings import crossing_events
 from tidegate.operators.gates import locate
 from tidegate.operators.refined_crossings import buffered_crossings
@@ -21,6 +21,10 @@ class Inputs(Tables):
         """The crossing events."""
         return crossing_events(self.telemetry, self.gates)
 
+    def events_with_draughts(self) -> DataFrame:
+        """The crossing events with each vessel's latest and design draught."""
+        return cargo.with_draughts(self.events(), self.vessel_metadata, self.vessel_register)
+
     def calendar(self) -> DataFrame:
         """Every listed gate on every day that the telemetry spans."""
         return trends.gate_calendar(self.telemetry, self.gates)

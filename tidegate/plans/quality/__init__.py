@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.operators import audits, coverage, lateness, sketches
+from tidegate.operators import audits, cargo, coverage, lateness, sketches
 from tidegate.plans.inputs import Inputs
 
 
@@ -62,6 +62,11 @@ def geodesic_side_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.geodesic_audit(inputs.clean(), inputs.gates)
 
 
+def laden_direction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gate's laden direction checked against the draughts of the ships that crossed it."""
+    return cargo.laden_direction_audit(Inputs(spark, folder).events_with_draughts())
+
+
 def vessel_class_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Each vessel's reported class checked against the register."""
     inputs = Inputs(spark, folder)
