@@ -1,11 +1,13 @@
 """Geometry on the sphere, at 60 nautical miles to a degree of arc."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NM_PER_DEGREE = 60.0
+_HALF_DEGREE = math.radians(0.5)
 
 
 class Point(NamedTuple):
@@ -49,11 +51,11 @@ def grid_cell(degrees: Column, cells_per_degree: float) -> Column:
 
 def great_circle_nm(a: Point, b: Point) -> Column:
     """Distance by the haversine formula, which stays accurate for points metres apart."""
-    north = F.sin(F.radians(b.lat - a.lat) / 2)
-    east = F.sin(F.radians(b.lon - a.lon) / 2)
+    north = F.sin((b.lat - a.lat) * _HALF_DEGREE)
+    east = F.sin((b.lon - a.lon) * _HALF_DEGREE)
     haversine = north**2 + F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat)) * east**2
-    known = (a.lat + a.lon + b.lat + b.lon).isNotNull()
-    return F.when(known, F.degrees(2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))) * NM_PER_DEGREE)
+    # Between opposite ends of the earth, rounding can push the haversine above 1.
+    return F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2)) * (NM_PER_DEGREE / _HALF_DEGREE)
 
 
 def _east_north(origin: Point, target: Point) -> tuple[Column, Column]:

@@ -58,18 +58,17 @@ def streamlines(
         F.col("cell_x").alias("seed_x"),
         ((F.col("cell_y") + 0.5) / cells_per_degree).alias("latitude"),
         ((F.col("cell_x") + 0.5) / cells_per_degree).alias("longitude"),
-    ).withColumn("points", F.array(F.struct(lat, lon)))
+    )
     # A line that has left the field finds no velocity, and its remaining points are null.
-    for _ in range(steps):
-        lines = (
-            _in_cells(lines, cells_per_degree)
-            .join(lookup, ["event_date", *_CELL], "left")
-            .withColumns(moved)
-            .withColumn("points", F.concat("points", F.array(F.struct(lat, lon))))
-            .select(*lines.columns)
-        )
-    points = lines.select("event_date", "seed_y", "seed_x", F.posexplode("points").alias("step", "point"))
-    return points.select("event_date", "seed_y", "seed_x", "step", "point.*").where(lat.isNotNull())
+    for step in range(steps):
+        lines = lines.withColumns({f"lat_{step}": lat, f"lon_{step}": lon})
+        with_velocity = _in_cells(lines, cells_per_degree).join(lookup, ["event_date", *_CELL], "left")
+        lines = with_velocity.withColumns(moved).select(*lines.columns)
+
+    points = [(F.col(f"lat_{step}"), F.col(f"lon_{step}")) for step in range(steps)] + [(lat, lon)]
+    numbered = (value for step, at in enumerate(points) for value in (F.lit(step), *at))
+    as_rows = F.stack(F.lit(len(points)), *numbered).alias("step", "latitude", "longitude")
+    return lines.select("event_date", "seed_y", "seed_x", as_rows).where(lat.isNotNull())
 
 
 def density_pyramid(reports: DataFrame, max_zoom: int = 6) -> DataFrame:

@@ -7,7 +7,7 @@ from tidegate.functions.clock import HOUR, utc_date
 from tidegate.functions.geometry import Point, great_circle_nm, point, position
 from tidegate.functions.hexagons import hex_cell, hex_centre, shortest_edge_nm
 from tidegate.operators.sequences import with_previous
-from tidegate.operators.tracks import CLEAN_TRACK, MAX_KNOTS, knots_between, seconds_since_previous
+from tidegate.operators.tracks import CLEAN_TRACK, FIX, MAX_KNOTS, knots_between, seconds_since_previous
 
 
 def _back_along_leg(share: Column) -> Point:
@@ -32,7 +32,7 @@ def hex_flow(reports: DataFrame, resolution: int = 6, max_gap_seconds: int = HOU
     step, steps = F.col("step"), F.col("steps")
     reached, left = _back_along_leg(step / steps), _back_along_leg((step + 1) / steps)
     walked = (
-        with_previous(reports, CLEAN_TRACK, ["observed_at", "latitude", "longitude"])
+        with_previous(reports, CLEAN_TRACK, FIX)
         .withColumn("steps", F.when(sailed, needed))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.zeroifnull(steps - 1))))
         .select(

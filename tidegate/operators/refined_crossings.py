@@ -14,12 +14,13 @@ from tidegate.operators.gates import bind_gates, fraction_along_line
 from tidegate.operators.sequences import Order, with_previous
 from tidegate.operators.tracks import (
     CLEAN_TRACK,
+    FIX,
     MAX_KNOTS,
     NEAR_LINE_NM,
     VISIT_GAP_SECONDS,
+    is_spike,
     knots_between,
     seconds_since_previous,
-    without_spikes,
 )
 
 
@@ -32,6 +33,15 @@ def _outside(located: DataFrame, buffer_nm: float | Column) -> DataFrame:
     return located.where(F.abs("distance_nm") > buffer_nm)
 
 
+def _well_clear(buffer_nm: float) -> Column:
+    """Whether a report and both its neighbours lie beyond the buffer on one side.
+
+    Such a report is part of no crossing. Most are like that, so dropping them shrinks later shuffles.
+    """
+    three = [F.zeroifnull(name) for name in ("previous.distance_nm", "distance_nm", "next.distance_nm")]
+    return (F.least(*three) > buffer_nm) | (F.greatest(*three) < -buffer_nm)
+
+
 def _share_before_line() -> Column:
     before = F.col("previous.distance_nm")
     return F.try_divide(before, before - F.col("distance_nm"))
@@ -75,7 +85,11 @@ def interpolated_crossings(located: DataFrame, gates: DataFrame) -> DataFrame:
 
 def hardened_events(located: DataFrame, gates: DataFrame, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
     """Crossing events without those due to spikes, jitter, long gaps or ships beyond the gate's ends."""
-    changes = _side_changes(_outside(without_spikes(located), NEAR_LINE_NM), ["latitude", "longitude"])
+    # A neighbour within reach is no spike, so it will still be a neighbour once the spikes are gone.
+    steady = (knots_between("previous", None) <= MAX_KNOTS) & (knots_between(None, "next") <= MAX_KNOTS)
+    matters = ~(_well_clear(NEAR_LINE_NM) & steady) & ~is_spike()
+    deciding = with_previous(located, CLEAN_TRACK, [*FIX, "distance_nm"], matters, and_next=True)
+    changes = _side_changes(_outside(deciding.select(*located.columns), NEAR_LINE_NM), ["latitude", "longitude"])
     believable = (
         (seconds_since_previous() <= VISIT_GAP_SECONDS)
         & (knots_between("previous", None) <= MAX_KNOTS)
@@ -98,12 +112,8 @@ def rule_sweep(
     def per_gap_limit(rows: DataFrame) -> DataFrame:
         return rows.withColumn("max_gap_hours", F.explode(F.lit(list(gap_limits_hours))))
 
-    # A report that lies well clear on one side, as both its neighbours do, is part of no crossing
-    # under any buffer. Most are like that, and dropping them first spares a copy per buffer.
-    three = [F.zeroifnull(name) for name in ("previous.distance_nm", "distance_nm", "next.distance_nm")]
-    clear = (F.least(*three) > max(buffers_nm)) | (F.greatest(*three) < -max(buffers_nm))
-    deciding = with_previous(located, CLEAN_TRACK, ["distance_nm"], ~clear, and_next=True).select(*located.columns)
-
+    matters = ~_well_clear(max(buffers_nm))
+    deciding = with_previous(located, CLEAN_TRACK, ["distance_nm"], matters, and_next=True).select(*located.columns)
     by_buffer = replace(CLEAN_TRACK, keys=(*CLEAN_TRACK.keys, "buffer_nm"))
     changes = _side_changes(_outside(per_buffer(deciding), F.col("buffer_nm")), order=by_buffer)
     rule = ["gate", "buffer_nm", "max_gap_hours"]

@@ -11,7 +11,7 @@ from tidegate.functions.workers import ship_with_tasks
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import Order, with_previous
-from tidegate.operators.tracks import MAX_KNOTS, VESSEL_HISTORY, seconds_since_previous
+from tidegate.operators.tracks import FIX, MAX_KNOTS, VESSEL_HISTORY, seconds_since_previous
 from tidegate.sources.storage import materialize
 
 ship_with_tasks(__name__)
@@ -32,7 +32,7 @@ def judge_ids(reports: DataFrame, slack_nm: float = 1.0, min_jumps: int = 5, mov
     jump = great_circle_nm(position("previous"), position()) > reach_nm
     jumps = F.col("impossible_moves")
     return (
-        with_previous(reports, VESSEL_HISTORY, ["observed_at", "latitude", "longitude"], F.isnotnull("previous"))
+        with_previous(reports, VESSEL_HISTORY, FIX, keep=F.isnotnull("previous"))
         .groupBy("mmsi")
         .agg(F.count("*").alias("moves"), F.count_if(jump).alias("impossible_moves"))
         .withColumn("suspect", (jumps >= min_jumps) & (jumps * moves_per_jump >= F.col("moves")))

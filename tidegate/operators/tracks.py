@@ -14,6 +14,7 @@ from tidegate.operators.sequences import Order, PairRule, runs, with_previous
 
 CLEAN_TRACK = Order(TRACK, "observed_at")
 VESSEL_HISTORY = Order(("mmsi",), "observed_at", ties=("gate",))
+FIX = ("observed_at", "latitude", "longitude")
 
 MAX_KNOTS = 50.0
 UNDER_WAY_KNOTS = 3.0
@@ -38,18 +39,15 @@ def knots_between(earlier: str | None, later: str | None) -> Column:
     return F.try_divide(great_circle_nm(position(earlier), position(later)), hours_between(*times))
 
 
-def _with_neighbours(reports: DataFrame, keep: Column) -> DataFrame:
-    return with_previous(reports, CLEAN_TRACK, ["observed_at", "latitude", "longitude"], keep, and_next=True)
-
-
-def _is_spike(max_knots: float) -> Column:
+def is_spike(max_knots: float = MAX_KNOTS) -> Column:
+    """Whether no ship could reach and leave a report in time, while its `previous` and `next` fit each other."""
     out_and_back = (knots_between("previous", None) > max_knots) & (knots_between(None, "next") > max_knots)
     return (out_and_back & (knots_between("previous", "next") <= max_knots)).eqNullSafe(True)
 
 
 def position_spikes(reports: DataFrame, max_knots: float = MAX_KNOTS) -> DataFrame:
-    """Single fixes that no ship could reach and leave in time, between two that fit each other."""
-    return _with_neighbours(reports, _is_spike(max_knots)).select(
+    """The single wild fixes, with the speeds that they imply."""
+    return with_previous(reports, CLEAN_TRACK, FIX, is_spike(max_knots), and_next=True).select(
         "gate",
         "mmsi",
         "observed_at",
@@ -58,11 +56,6 @@ def position_spikes(reports: DataFrame, max_knots: float = MAX_KNOTS) -> DataFra
     )
 
 
-def without_spikes(reports: DataFrame, max_knots: float = MAX_KNOTS) -> DataFrame:
-    """All reports but the `position_spikes`."""
-    return _with_neighbours(reports, ~_is_spike(max_knots)).select(*reports.columns)
-
-
 def _run_bounds() -> list[Column]:
     first, last = F.col("first.observed_at"), F.col("last.observed_at")
     return [F.col("gate"), F.col("mmsi"), first.alias("started_at"), last.alias("ended_at")]
@@ -132,7 +125,7 @@ def resample(reports: DataFrame, tick_seconds: int = 15 * MINUTE, max_gap_second
         return F.when(between, start + share * (end - start)).otherwise(end).alias(name)
 
     return (
-        with_previous(reports, CLEAN_TRACK, ["observed_at", "latitude", "longitude"], first_tick <= last_tick)
+        with_previous(reports, CLEAN_TRACK, FIX, first_tick <= last_tick)
         .withColumn("tick", F.explode(F.sequence(first_tick, last_tick)))
         .withColumn("tick_at", F.timestamp_seconds(F.col("tick") * tick_seconds))
         .select("gate", "mmsi", "tick_at", at_tick("latitude"), at_tick("longitude"), between.alias("interpolated"))
