@@ -32,12 +32,16 @@ def run(spark, odd_tables):
     return command
 
 
-def test_merge_refresh_report_and_publish(spark, odd_tables, run, tmp_path):
+def test_merge_refresh_replay_report_and_publish(spark, odd_tables, run, tmp_path):
     dataset = f"{tmp_path}/dataset"
     run("merge-batch", "telemetry gates", dataset=dataset)
     run("refresh-gate", "telemetry gates", dataset=dataset, gate="007")
     assert_same_rows(read_crossings(spark, dataset), stated(odd_tables, "crossing_events"))
 
+    run("replay-gates", "telemetry gates", dataset=dataset, out=tmp_path / "replay")
+    unchanged = spark.read.parquet(f"{tmp_path}/replay/comparison").where("old_crossings = new_crossings")
+    assert unchanged.count() == stated(odd_tables, "daily_flux").num_rows
+
     run("daily-reports", dataset=dataset, out=tmp_path / "reports")
     documents = [json.loads((tmp_path / "reports" / name).read_text()) for name in data_files(tmp_path / "reports")]
     assert len(documents) == stated(odd_tables, "network_total").num_rows

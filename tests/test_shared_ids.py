@@ -3,12 +3,13 @@
 from itertools import groupby, pairwise
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import equator_gates, report, telemetry, values
 from tests.comparing import assert_same_rows, stated
 from tidegate.operators import shared_ids
-from tidegate.operators.cleaning import clean_reports
+from tidegate.operators.cleaning import distinct_fixes
 from tidegate.operators.crossings import crossing_events
 from tidegate.operators.gates import locate
 from tidegate.plans.tracks import shared_id_track_split
@@ -20,27 +21,32 @@ def ship(longitude: float, knots_north: float, crosses_at: float, hours: np.ndar
     return [report(hour, knots_north * (hour - crosses_at) / 60, **motion) for hour in hours.tolist()]
 
 
-def test_interleaved_ships_are_told_apart_also_across_several_midnights(spark):
+@pytest.mark.parametrize("group_size", [shared_ids.REPORTS_PER_GROUP, 4_000])
+def test_ships_that_report_in_the_same_seconds_are_told_apart_over_many_periods(spark, monkeypatch, group_size):
+    monkeypatch.setattr(shared_ids, "REPORTS_PER_GROUP", group_size)
     reports = [
         *ship(0.50, 12, 24.02, np.arange(22.00, 26, 0.1)),
-        *ship(0.51, -10, 23.99, np.arange(22.03, 26, 0.1)),
+        *ship(0.51, -10, 23.99, np.arange(22.00, 26, 0.1)),
         *ship(0.90, 0.5, 50.01, np.arange(-5.04, 80, 0.25)),
     ]
     given, gates = telemetry(spark, reports), equator_gates(spark)
-    located = locate(clean_reports(given, gates), gates)
+    located = locate(distinct_fixes(given, gates), gates)
     assert crossing_events(given, gates).count() > 50
 
-    split = shared_ids.split_tracks(located, located.select("mmsi").distinct())
-    tracks = split.groupBy("track_started_at", "longitude").agg(F.collect_list("crossing").alias("crossings"))
-    assert tracks.select("track_started_at").distinct().count() == 3
+    split = shared_ids.split_tracks(located)
+    tracks = split.groupBy("track_id", "longitude").agg(F.collect_list("crossing").alias("crossings"))
+    assert tracks.select("track_id").distinct().count() == 3
     assert values(tracks, "longitude", "crossings") == [(0.5, ["outbound"]), (0.51, ["inbound"]), (0.9, ["outbound"])]
 
 
 def test_every_report_of_a_suspect_lies_on_one_track_that_a_ship_could_sail(spark, tables):
     split = shared_id_track_split(spark, tables).toArrow()
-    of_suspects = "SELECT gate, mmsi, observed_at FROM clean_reports JOIN shared_id_suspects USING (mmsi) WHERE suspect"
+    fixes = """SELECT DISTINCT gate, mmsi, observed_at, latitude, longitude
+               FROM located_reports JOIN shared_id_suspects USING (mmsi)
+               WHERE suspect AND abs(latitude) <= 90 AND abs(longitude) <= 180"""
+    expected = stated(tables, "shared_id_suspects", fixes)
     assert split.num_rows > 0
-    assert_same_rows(split.select(["gate", "mmsi", "observed_at"]), stated(tables, "shared_id_suspects", of_suspects))
+    assert_same_rows(split.select(expected.column_names), expected)
 
     rows = sorted(zip(*split.to_pydict().values()), key=lambda row: row[:4])
     for _, track in groupby(rows, key=lambda row: row[:3]):

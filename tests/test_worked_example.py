@@ -96,6 +96,12 @@ def test_the_pages_show_the_known_figures(spark, folder):
     assert malacca == pytest.approx((32.214 / 45.212, 9.5003, 107.0164), abs=1e-4)
 
 
+@pytest.mark.parametrize(("view", "column"), [("table", "observed_energy_gj"), ("flat", "energy_gj")])
+def test_a_page_can_be_printed(spark, folder, capsys, view, column):
+    assert main(["page", view, "--site", f"{folder}/site", "--day", "2026-07-16"], spark) == 0
+    assert json.loads(capsys.readouterr().out)[column] == 12_690_000
+
+
 def test_a_fresh_site_has_no_drift_and_a_stale_one_fails_the_check(spark, folder, capsys):
     published = data_files(folder / "site")
     assert main(["check-site", "--dataset", f"{folder}/dataset", "--site", f"{folder}/site"], spark) == 0

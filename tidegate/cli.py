@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
 from tidegate.jobs import crossings, dimensions, incremental, observations, publishing
+from tidegate.operators import map_layers
 from tidegate.plans import REPORT_DAY
 from tidegate.plans.catalog import all_queries
 from tidegate.session import build_session
-from tidegate.sources import arrivals, files, storage
+from tidegate.sources import arrivals, files, site, storage
 from tidegate.sources.crossing_dataset import read_crossings
 from tidegate.sources.tables import default_gates
 from tidegate.streaming import feed, monitors
@@ -27,6 +28,7 @@ _TELEMETRY_STREAMS = {
     "health": monitors.ArrivalHealth,
 }
 _FEED_STREAMS = {"distinct-positions": feed.DistinctObservations, "draughts": feed.PositionsWithMetadata}
+_MAP_LAYERS = {"globe": map_layers.globe_layer, "flat": map_layers.flat_layer}
 
 _ARGUMENTS = {
     "--csv": {"required": True, "help": "folder with a <gate>.csv per gate"},
@@ -52,6 +54,7 @@ _ARGUMENTS = {
     "--every": {"default": "5 minutes", "help": "time between micro-batches (default: %(default)s)"},
     "--drain": {"action": "store_true", "help": "process what has landed, then stop"},
     "--aggregates-only": {"action": "store_true", "help": "publish no vessel ids or times"},
+    "view": {"choices": ["table", *_MAP_LAYERS]},
     "job": {"choices": [*_TELEMETRY_STREAMS, *_FEED_STREAMS]},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -69,6 +72,14 @@ def _metadata(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.read_table(spark, args.metadata, schemas.VESSEL_METADATA)
 
 
+def _print_per_gate(rows: DataFrame) -> int:
+    """Print a result that has at most one row per gate, and return the number of rows."""
+    gates = rows.collect()
+    for gate in gates:
+        print(json.dumps(gate.asDict(), separators=(",", ":")))
+    return len(gates)
+
+
 def daily_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the crossing dataset from CSV, and print one day's JSON report."""
     report = args.report or f"{args.dataset}/_report.json"
@@ -86,6 +97,13 @@ def merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     incremental.merge_batch(_telemetry(spark, args), _gates(spark, args), args.dataset)
 
 
+def replay_gates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive all history under revised gates into a new dataset, and store its flux beside the present."""
+    present, replay = read_crossings(spark, args.dataset), f"{args.out}/crossings"
+    compared = crossings.replay_with_registry(_telemetry(spark, args), present, _gates(spark, args), replay)
+    storage.replace_table(compared, f"{args.out}/comparison")
+
+
 def feed_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the crossing dataset from landed feed messages, and store its daily flux."""
     messages = storage.read_table(spark, args.messages, schemas.FEED_MESSAGES)
@@ -108,12 +126,19 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
         publishing.publish_dataset(args.dataset, _gates(spark, args), args.site)
 
 
+def page(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print what a page shows on one day, from the published files, as a JSON line per gate."""
+    day_flux = publishing.published_flux(spark, args.site, args.day)
+    if args.view == "table":
+        _print_per_gate(map_layers.flux_table(day_flux))
+    else:
+        _print_per_gate(_MAP_LAYERS[args.view](day_flux, site.read_gate_metadata(spark, args.site)))
+
+
 def check_site(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print the gates for which the site is stale, and fail if there are any."""
     events = read_crossings(spark, args.dataset, [args.day])
-    stale = publishing.published_drift(args.site, events, _gates(spark, args), args.day).collect()
-    for gate in stale:
-        print(json.dumps(gate.asDict(), separators=(",", ":")))
+    stale = _print_per_gate(publishing.published_drift(args.site, events, _gates(spark, args), args.day))
     return 1 if stale else 0
 
 
@@ -185,9 +210,11 @@ _COMMANDS = {
     daily_flux: "--csv --dataset --day --gates --report",
     refresh_gate: "--telemetry --dataset --gate --gates",
     merge_batch: "--telemetry --dataset --gates",
+    replay_gates: "--telemetry --dataset --out --gates",
     feed_flux: "--messages --regions --register --dataset --out --gates",
     daily_reports: "--dataset --out",
     publish: "--dataset --site --gates --aggregates-only",
+    page: "view --site --day",
     check_site: "--dataset --site --day --gates",
     archive: "--telemetry --out",
     clean: "--telemetry --out --quarantine --gates",

@@ -61,6 +61,13 @@ def clean_reports(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     return _finished(survivors, "observed_at", *_DETAILS, "copies")
 
 
+def distinct_fixes(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
+    """Like `clean_reports`, but different positions at one time all stay: under a shared id they are ships."""
+    keys = [*_KEY, "latitude", "longitude"]
+    survivors = _least_per_group(_candidates(telemetry, gates, _DETAILS), keys, ["received_at"], _DETAILS)
+    return _finished(survivors, "observed_at", *_DETAILS)
+
+
 def clean_tracks(telemetry: DataFrame, gates: DataFrame, up_to: str | None = None) -> DataFrame:
     """The `clean_reports`, laid out by vessel and day so that track operators need not shuffle again.
 

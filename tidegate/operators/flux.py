@@ -10,6 +10,8 @@ from tidegate.functions.values import exact_sum, petajoule_text
 from tidegate.operators.energy import UNKNOWN_CARGO
 
 GATE_DAY = ["gate", "event_date"]
+
+# The columns of the daily flux, in the order in which reports and pages show them.
 MEASURES = (
     "observed_crossings",
     "inbound_crossings",

@@ -5,9 +5,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import DAY, HOUR, MICROS, MINUTE
+from tidegate.functions.clock import HOUR, MICROS, MINUTE
 from tidegate.functions.geometry import NM_PER_DEGREE, great_circle_nm, opposite_sides, position, side
 from tidegate.functions.workers import ship_with_tasks
+from tidegate.operators.crossings import TRACK
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import Order, with_previous
@@ -22,8 +23,10 @@ FIX_ERROR_NM = 0.1
 MANOEUVRE_KNOTS = 8.0
 LOST_AFTER_SECONDS = 30 * MINUTE
 
-_SENDER = ["mmsi", "gate", "particulars"]
-_MOTION = ["micros", "latitude", "longitude", "east_knots", "north_knots"]
+REPORTS_PER_GROUP = 50_000
+
+_SENDER = [*TRACK, "lot", "period"]
+_FIX_COLUMNS = ["particulars", "micros", "latitude", "longitude", "east_knots", "north_knots"]
 
 
 def judge_ids(reports: DataFrame, slack_nm: float = 1.0, min_jumps: int = 5, moves_per_jump: int = 5) -> DataFrame:
@@ -50,80 +53,104 @@ def _chain(reports: pd.DataFrame) -> pd.DataFrame:
 
     A report that `leads` then stands for its track, until another follows it or it is lost.
     """
-    reports = reports.sort_values("micros", ignore_index=True)
-    micros, lat, lon, east_knots, north_knots = (reports[name].to_numpy() for name in _MOTION)
+    reports = reports.sort_values(["particulars", "micros", "node"], ignore_index=True)
+    particulars, micros, lat, lon, east_knots, north_knots = (reports[name].to_numpy() for name in _FIX_COLUMNS)
     velocity = np.nan_to_num(east_knots + 1j * north_knots)
     leeway_knots = np.where(np.isnan(east_knots), MAX_KNOTS, MANOEUVRE_KNOTS)
     piece, tips = reports["piece"].to_numpy(copy=True), np.empty(0, dtype=int)
 
     for now, (follows, leads) in enumerate(zip(reports["follows"], reports["leads"])):
-        tips = tips[micros[tips] >= micros[now] - LOST_AFTER_SECONDS * MICROS]
+        alike = particulars[tips] == particulars[now]
+        tips = tips[alike & (micros[tips] >= micros[now] - LOST_AFTER_SECONDS * MICROS)]
         if follows and len(tips):
             hours = (micros[now] - micros[tips]) / (HOUR * MICROS)
             east = ((lon[now] - lon[tips] + 180) % 360 - 180) * np.cos(np.radians(lat[now]))
             moved = NM_PER_DEGREE * (east + 1j * (lat[now] - lat[tips]))
             miss = np.abs(moved - velocity[tips] * hours)
             excess = np.maximum(miss - leeway_knots[tips] * hours, np.abs(moved) - MAX_KNOTS * hours)
-            best = np.where(excess <= FIX_ERROR_NM, miss, np.inf).argmin()
-            if excess[best] <= FIX_ERROR_NM:
+            plausible = (excess <= FIX_ERROR_NM) & (hours > 0)
+            if plausible.any():
+                best = np.where(plausible, miss, np.inf).argmin()
                 piece[now], tips = piece[tips[best]], np.delete(tips, best)
         if leads:
             tips = np.append(tips, now)
     return reports.assign(piece=piece)
 
 
-def _chained_by(reports: DataFrame, period: Column) -> DataFrame:
-    return reports.groupBy(*_SENDER, period).applyInPandas(_chain, reports.schema)
+def _chained_by(reports: DataFrame, stretch: Column) -> DataFrame:
+    return reports.groupBy(*_SENDER, stretch).applyInPandas(_chain, reports.schema)
 
 
-def split_tracks(located: DataFrame, shared_ids: DataFrame) -> DataFrame:
-    """Sort the cleaned reports of shared ids into tracks that a single ship could have sailed.
+def _as_nodes(located: DataFrame) -> DataFrame:
+    """Each report as a `piece` of its own, with the length in microseconds of its sender's `period`.
 
-    Reports of one class and capacity are chained by dead reckoning, a day at a time, which bounds a
-    group by the seconds of a day. The pieces are then chained across each midnight in the same way.
-    A report comes back with its track's `track_started_at` and the `crossing` it completes, if any.
+    A period holds at most `REPORTS_PER_GROUP` reports, going by the sender's busiest second. If that
+    second alone holds more, the reports are also dealt out into lots by their hash.
     """
-    micros, day = F.col("micros"), DAY * MICROS
-    reports = located.join(broadcast_if_small(materialize(shared_ids.select("mmsi"))), "mmsi", "left_semi").select(
-        "mmsi",
-        "gate",
-        F.to_json(F.struct("vessel_class", "capacity_dwt")).alias("particulars"),
+    per_second = located.groupBy(*TRACK, F.unix_seconds("observed_at")).count()
+    peaks = materialize(per_second.groupBy(*TRACK).agg(F.max("count").alias("peak")))
+    node = F.xxhash64("observed_at", "latitude", "longitude")
+    lot = F.pmod(node, F.ceil(F.col("peak") / REPORTS_PER_GROUP))
+    return located.join(broadcast_if_small(peaks), list(TRACK)).select(
+        *TRACK,
+        lot.alias("lot"),
+        (F.greatest(F.floor(REPORTS_PER_GROUP / F.col("peak")), F.lit(1)) * MICROS).alias("period"),
+        F.xxhash64("vessel_class", "capacity_dwt").alias("particulars"),
         F.unix_micros("observed_at").alias("micros"),
         "latitude",
         "longitude",
         (F.col("sog") * F.sin(F.radians("cog"))).alias("east_knots"),
         (F.col("sog") * F.cos(F.radians("cog"))).alias("north_knots"),
         "distance_nm",
-        F.unix_micros("observed_at").alias("piece"),
+        node.alias("node"),
+        node.alias("piece"),
         F.lit(True).alias("follows"),
         F.lit(True).alias("leads"),
     )
-    chained = materialize(_chained_by(reports, F.floor(micros / day)))
-    pieces = chained.groupBy(*_SENDER, "piece").agg(
-        F.min(F.struct(*_MOTION)).alias("head"), F.max(F.struct(*_MOTION)).alias("tail")
-    )
 
-    midnight = F.round(micros / day)
+
+def _whole_tracks(chained: DataFrame) -> DataFrame:
+    """Chain the tails and heads of pieces across the ends of periods, and give each `piece` its `track_id`."""
+    place = F.col("micros") / F.col("period")
+    border = F.round(place)
+    ends = F.array(F.min(F.struct(*_FIX_COLUMNS)), F.max(F.struct(*_FIX_COLUMNS)))
     loose_ends = (
-        pieces.select(*_SENDER, "piece", F.posexplode(F.array("head", "tail")).alias("end", "report"))
-        .select(*_SENDER, "piece", "report.*", (F.col("end") == 0).alias("follows"), (F.col("end") == 1).alias("leads"))
-        .where(F.abs(micros - midnight * day) <= LOST_AFTER_SECONDS * MICROS)
-        .where(F.col("follows") == (micros >= midnight * day))
+        chained.groupBy(*_SENDER, "piece")
+        .agg(ends.alias("ends"))
+        .select(*_SENDER, "piece", F.posexplode("ends").alias("end", "report"))
+        .withColumns({"node": F.col("piece"), "follows": F.col("end") == 0, "leads": F.col("end") == 1})
+        .select(*_SENDER, "report.*", "node", "piece", "follows", "leads")
+        .where(F.abs(place - border) * F.col("period") <= LOST_AFTER_SECONDS * MICROS)
+        .where(F.col("follows") == (place >= border))
     )
-    joints = _chained_by(loose_ends, midnight).where(F.col("follows") & (F.col("piece") != micros))
-    edges = joints.select("mmsi", "gate", micros.alias("node"), F.col("piece").alias("other"))
-    starts = connected_components(edges, block=[F.floor(F.col("node") / (100 * day))], within=["mmsi", "gate"])
+    joints = _chained_by(loose_ends, border).where("piece != node").withColumnRenamed("piece", "other")
+    tracks = connected_components(joints, block=[F.col("lot"), F.floor(place / 32)], within=TRACK)
+    return tracks.withColumnsRenamed({"node": "piece", "component": "track_id"})
 
-    tracked = chained.join(starts.withColumnRenamed("node", "piece"), ["mmsi", "gate", "piece"], "left").select(
+
+def reports_of_suspects(telemetry: DataFrame, judged: DataFrame) -> DataFrame:
+    """The reports of the ids that `judge_ids` suspects."""
+    return telemetry.join(broadcast_if_small(materialize(judged.where("suspect").select("mmsi"))), "mmsi", "left_semi")
+
+
+def split_tracks(located: DataFrame) -> DataFrame:
+    """Sort the distinct fixes of shared ids into tracks that a single ship could have sailed.
+
+    Fixes of one class and capacity are chained by dead reckoning within periods of bounded size, and
+    the pieces are then chained from period to period. Every fix comes back, with its `track_id` and
+    the direction of the `crossing` that it completes on that track, if any.
+    """
+    chained = materialize(_chained_by(_as_nodes(materialize(located)), F.floor(F.col("micros") / F.col("period"))))
+    tracked = chained.join(_whole_tracks(chained), [*TRACK, "piece"], "left").select(
         "gate",
         "mmsi",
-        F.timestamp_micros(F.coalesce("component", "piece")).alias("track_started_at"),
-        F.timestamp_micros(micros).alias("observed_at"),
+        F.coalesce("track_id", "piece").alias("track_id"),
+        F.timestamp_micros("micros").alias("observed_at"),
         "latitude",
         "longitude",
         "distance_nm",
     )
     distance = F.col("distance_nm")
     crossing = F.when(opposite_sides(F.col("previous.distance_nm"), distance), side(distance))
-    paired = with_previous(tracked, Order(("track_started_at", "mmsi", "gate"), "observed_at"), ["distance_nm"])
+    paired = with_previous(tracked, Order(("track_id", *TRACK), "observed_at"), ["distance_nm"])
     return paired.select(*tracked.columns, crossing.alias("crossing"))

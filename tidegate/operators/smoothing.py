@@ -28,6 +28,7 @@ from tidegate.operators.tracks import CLEAN_TRACK, VISIT_GAP_SECONDS
 ship_with_tasks(__name__)
 
 _NO_EFFECT = np.eye(2, 8).ravel().tolist()
+_BY_TIME = [*TRACK, "_slice", "observed_at"]
 
 
 class Noise(NamedTuple):
@@ -121,56 +122,67 @@ def _run_filter(steps: DataFrame, order: list[str], keep: list[str], noise: Nois
     return steps.sortWithinPartitions(*order).select(*needed).mapInArrow(run, schema)
 
 
-def smoothed_distances(
-    located: DataFrame, noise: Noise = Noise(), max_gap_seconds: int = VISIT_GAP_SECONDS
-) -> DataFrame:
-    """The filtered distance from the line and the speed across it after each cleaned report."""
+def _hours_in_passage(earlier: Column, later: str) -> Column:
+    seconds = seconds_between(earlier, later)
+    return F.when(seconds <= VISIT_GAP_SECONDS, seconds / HOUR)
 
-    def hours_in_passage(earlier: Column, later: str) -> Column:
-        seconds = seconds_between(earlier, later)
-        return F.when(seconds <= max_gap_seconds, seconds / HOUR)
 
-    def day_steps(reports: DataFrame, opening_effect: Column) -> DataFrame:
-        before = F.lag("observed_at").over(in_day)
-        hours = hours_in_passage(before, "observed_at")
-        return reports.withColumns(
-            {"hours": hours, "opens": before.isNull(), "given": F.when(before.isNull(), opening_effect)}
-        )
+def _day_steps(reports: DataFrame, opening_effect: Column) -> DataFrame:
+    """Reports as steps of the filter, with one stretch for each day of a track."""
+    before = F.lag("observed_at").over(CLEAN_TRACK.within_slice())
+    opens, hours = before.isNull(), _hours_in_passage(before, "observed_at")
+    return reports.withColumns({"hours": hours, "opens": opens, "given": F.when(opens, opening_effect)})
 
-    track_day, in_day = [*TRACK, "_slice"], CLEAN_TRACK.within_slice()
-    by_time = [*track_day, "observed_at"]
-    reports = CLEAN_TRACK.sliced(located.select(*TRACK, "observed_at", "distance_nm"))
 
-    # A day's combined effect matters only if its last passage can run on past midnight.
-    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs_on = utc_date(add_seconds("last_at", max_gap_seconds)) > F.col("_slice")
-    closes = F.col("observed_at") == F.col("last_at")
+def _day_effects(reports: DataFrame, noise: Noise) -> DataFrame:
+    """Each track-day's first report, its last time, and the combined `effect` of all but the first.
+
+    That effect matters only if the day's last passage can run on past midnight. Otherwise the
+    reports in between are skipped, and the next day's fresh start makes the filter forget it.
+    """
+    whole_day = CLEAN_TRACK.within_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends = {
         "first_at": F.first("observed_at").over(whole_day),
         "first_nm": F.first("distance_nm").over(whole_day),
         "last_at": F.last("observed_at").over(whole_day),
     }
-    after_first = day_steps(reports, F.lit(_NO_EFFECT)).withColumns(ends).where(runs_on | F.col("opens") | closes)
-    days = _run_filter(after_first, by_time, [*by_time, *ends], noise, whole=True).where(closes)
+    runs_on = utc_date(add_seconds("last_at", VISIT_GAP_SECONDS)) > F.col("_slice")
+    closes = F.col("observed_at") == F.col("last_at")
+    steps = _day_steps(reports, F.lit(_NO_EFFECT)).withColumns(ends).where(runs_on | F.col("opens") | closes)
+    return _run_filter(steps, _BY_TIME, [*_BY_TIME, *ends], noise, whole=True).where(closes)
+
 
+def _resumptions(days: DataFrame, noise: Noise) -> DataFrame:
+    """The state after the first report of each day that continues a passage, as a map `resumed` by gate."""
     day_before = F.lag("last_at").over(Window.partitionBy(*TRACK).orderBy("_slice"))
-    track_steps = (
+    is_rest, by_part = F.col("is_rest"), [*TRACK, "_slice", "is_rest"]
+    steps = (
         days.withColumn("before", day_before)
         .withColumn("is_rest", F.explode(F.lit([False, True])))
         .withColumns(
             {
-                "hours": hours_in_passage(F.col("before"), "first_at"),
+                "hours": _hours_in_passage(F.col("before"), "first_at"),
                 "distance_nm": F.col("first_nm"),
-                "opens": F.isnull("before") & ~F.col("is_rest"),
-                "given": F.when(F.col("is_rest"), F.col("effect")),
+                "opens": F.isnull("before") & ~is_rest,
+                "given": F.when(is_rest, F.col("effect")),
             }
         )
     )
-    by_part = [*track_day, "is_rest"]
-    openings = _run_filter(track_steps, by_part, by_part, noise, whole=True).where(~F.col("is_rest"))
+    # Keyed by vessel and day, as cleaned tracks are laid out, this joins them without another shuffle.
+    return (
+        _run_filter(steps, by_part, [*by_part, "hours"], noise, whole=True)
+        .where(~is_rest & F.isnotnull("hours"))
+        .groupBy("mmsi", "_slice")
+        .agg(F.map_from_entries(F.collect_list(F.struct("gate", "effect"))).alias("resumed"))
+    )
 
-    resumed = day_steps(reports.join(openings, track_day, "left"), F.col("effect"))
-    return _run_filter(resumed, by_time, [*TRACK, "observed_at"], noise, whole=False).select(
+
+def smoothed_distances(located: DataFrame, noise: Noise = Noise()) -> DataFrame:
+    """The filtered distance from the line and the speed across it after each cleaned report."""
+    reports = CLEAN_TRACK.sliced(located.select(*TRACK, "observed_at", "distance_nm"))
+    with_states = reports.join(_resumptions(_day_effects(reports, noise), noise), ["mmsi", "_slice"], "left")
+    steps = _day_steps(with_states, F.try_element_at("resumed", F.col("gate")))
+    return _run_filter(steps, _BY_TIME, [*TRACK, "observed_at"], noise, whole=False).select(
         "gate",
         "mmsi",
         "observed_at",

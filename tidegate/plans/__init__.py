@@ -6,4 +6,5 @@ folder; call the function in `tidegate.jobs` or `tidegate.streaming` to choose t
 
 from datetime import date
 
+# The day that reports and pages show unless they are given another.
 REPORT_DAY = date(2026, 7, 17)

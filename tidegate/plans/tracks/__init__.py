@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.clock import HOUR
 from tidegate.operators import shared_ids, smoothing, tracks
-from tidegate.operators.cleaning import last_clean_reports
+from tidegate.operators.cleaning import distinct_fixes, last_clean_reports
 from tidegate.operators.gates import locate
 from tidegate.plans.inputs import Inputs
 
@@ -54,5 +54,5 @@ def shared_id_suspects(spark: SparkSession, folder: str) -> DataFrame:
 def shared_id_track_split(spark: SparkSession, folder: str) -> DataFrame:
     """The reports of suspect ids, sorted into single-ship tracks, with the crossings of those."""
     inputs = Inputs(spark, folder)
-    suspects = shared_ids.judge_ids(inputs.clean()).where("suspect")
-    return shared_ids.split_tracks(inputs.located("capacity_dwt"), suspects)
+    reports = shared_ids.reports_of_suspects(inputs.telemetry, shared_ids.judge_ids(inputs.clean()))
+    return shared_ids.split_tracks(locate(distinct_fixes(reports, inputs.gates), inputs.gates))
