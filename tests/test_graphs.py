@@ -46,7 +46,7 @@ def test_port_scores_are_the_stationary_distribution(spark, tables):
     assert dict(port_importance_rank(spark, tables).collect()) == pytest.approx(expected, abs=1e-11)
 
 
-def test_a_graph_too_large_for_one_task_is_ranked_by_joins(spark, monkeypatch):
+def test_a_graph_too_large_to_broadcast_is_ranked_all_the_same(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     links = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (3, 0, 2)]
     edges = table(spark, "source long, target long, weight long", links)
@@ -54,6 +54,13 @@ def test_a_graph_too_large_for_one_task_is_ranked_by_joins(spark, monkeypatch):
     assert dict(ranked.collect()) == pytest.approx(stationary(list(range(5)), links, damping=0.3), abs=1e-6)
 
 
+def test_a_long_one_way_chain_into_a_loop_reaches_its_fixed_point(spark):
+    links = [*((node, node + 1, 1) for node in range(24)), (24, 20, 5), (24, 24, 1)]
+    edges = table(spark, "source long, target long, weight long", links)
+    ranked = graphs.page_rank(spark.range(26).toDF("node"), edges)
+    assert dict(ranked.collect()) == pytest.approx(stationary(list(range(26)), links), abs=1e-12)
+
+
 def test_detours_are_the_fastest_routes_without_the_closed_gate(spark, tables):
     links = stated(tables, "gate_to_gate_flows").to_pylist()
     hours = {(link["from_gate"], link["to_gate"]): link["median_hours"] for link in links}

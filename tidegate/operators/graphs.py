@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.functions.workers import ship_with_tasks
-from tidegate.operators.joins import fits_broadcast
+from tidegate.operators.joins import broadcast_if_small
 from tidegate.sources.storage import materialize
 
 ship_with_tasks(__name__)
 
-_HOPS_PER_PASS = 3
+_HOPS_PER_PASS = 10
+# Keeps the weights of an extrapolation finite when successive changes are all but parallel.
+_RIDGE = 1e-14
 
 
 def _least_reachable(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,48 +73,64 @@ def connected_components(edges: DataFrame, block: Sequence[Column], within: Sequ
     return links.withColumnRenamed("other", "component")
 
 
-def _visits_in_one_task(nodes: DataFrame, shares: DataFrame, hops: int) -> DataFrame:
-    def walk(rows: pd.DataFrame) -> pd.DataFrame:
-        names, ends = np.unique(rows[["source", "target"]].to_numpy(), return_inverse=True)
-        share, visits = rows["share"].to_numpy(), np.ones(len(names))
-        for _ in range(hops):
-            visits = 1 + np.bincount(ends[:, 1], share * visits[ends[:, 0]], len(names))
-        return pd.DataFrame({"node": names, "visits": visits})
+def _hops(estimate: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each `node` with its estimate of visits, `after_0`, and the estimates after each hop of one pass."""
+    own = F.col("source") == F.col("target")
+    for hop in range(_HOPS_PER_PASS):
+        so_far = (F.max(F.when(own, F.col(name))).alias(name) for name in estimate.columns[1:])
+        arriving = 1 + F.sum(F.col("share") * F.col(f"after_{hop}"))
+        passed_on = estimate.withColumnRenamed("node", "source").join(shares, "source")
+        estimate = passed_on.groupBy(F.col("target").alias("node")).agg(*so_far, arriving.alias(f"after_{hop + 1}"))
+    return estimate
 
-    every_node = shares.union(nodes.select("node", "node", F.lit(0.0)))
-    return every_node.groupBy().applyInPandas(walk, nodes.withColumn("visits", F.lit(1.0)).schema.toNullable())
 
+def _extrapolated(hops: DataFrame) -> tuple[Column, float]:
+    """The best estimate that a pass allows, and the share of all visits by which its last hop changed it.
 
-def _visits_by_joins(nodes: DataFrame, shares: DataFrame, hops: int) -> DataFrame:
-    starts = visits = nodes.withColumn("visits", F.lit(1.0))
-    for hop in range(1, hops + 1):
-        passed_on = shares.join(visits.withColumnRenamed("node", "source"), "source")
-        arriving = passed_on.select("target", F.col("share") * F.col("visits"))
-        visits = starts.union(arriving).groupBy("node").agg(F.sum("visits").alias("visits"))
-        if hop % _HOPS_PER_PASS == 0:
-            visits = materialize(visits)
-    return visits
+    This is reduced rank extrapolation: the estimates are mixed so that their changes cancel as far as
+    they can. Where that does not help, the last estimate stands, so a pass always gains its own hops.
+    """
+    estimates = [F.col(name) for name in hops.columns[1:]]
+    changes = [after - before for before, after in pairwise(estimates)]
+    rows, cols = np.triu_indices(len(changes))
+    gram = np.empty((len(changes), len(changes)))
+    products = hops.agg(*(F.zeroifnull(F.sum(changes[row] * changes[col])) for row, col in zip(rows, cols)))
+    gram[rows, cols] = gram[cols, rows] = products.first()
+    if not gram[-1, -1]:
+        return estimates[-1], 0.0
+    weights = np.linalg.solve(gram / gram.trace() + _RIDGE * np.eye(len(changes)), np.ones(len(changes)))
+
+    def mixed(columns: list[Column]) -> Column:
+        return sum(column * float(weight) for column, weight in zip(columns, weights / weights.sum()))
+
+    options = [(estimates[-1], changes[-1]), (mixed(estimates[1:]), mixed(changes))]
+    total, *sizes = hops.agg(F.sum(F.abs(estimates[-1])), *(F.sum(F.abs(change)) for _, change in options)).first()
+    return options[np.argmin(sizes)][0], min(sizes) / total
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The stationary `score` of each `node` for a walk along links (`source`, `target`, `weight`).
 
     Every jump restarts the walk uniformly, so the scores are the visits expected between two jumps,
-    scaled to sum to 1. What that series lacks after n hops shrinks like `damping` to the n, which
-    gives the hops needed for `tolerance`. A graph that is checked to be small is walked in one task,
-    rather than with a shuffle per hop.
+    scaled to sum to 1. A hop is one join and one aggregation, and shrinks the error by `damping` at
+    least. That bounds the hops needed for `tolerance`; extrapolating usually saves most of them.
     """
-    hops = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
     links = materialize(links)
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
     share = damping * F.col("weight") / F.col("leaving")
     shares = links.join(leaving, "source").select("source", "target", share.alias("share"))
-    if fits_broadcast(nodes) and fits_broadcast(links):
-        visits = _visits_in_one_task(nodes, shares, hops)
-    else:
-        visits = _visits_by_joins(nodes, materialize(shares), hops)
-    visits = materialize(visits)
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+    # An empty link to itself carries each node, and its earlier estimates, through a hop.
+    shares = broadcast_if_small(materialize(shares.union(nodes.select("node", "node", F.lit(0.0)))))
+
+    negligible = tolerance * (1 - damping) / 2
+    visits = nodes.select("node", F.lit(1.0).alias("after_0"))
+    for _ in range(math.ceil(math.log(negligible, damping) / _HOPS_PER_PASS)):
+        hops = materialize(_hops(visits, shares))
+        estimate, change = _extrapolated(hops)
+        visits = hops.select("node", estimate.alias("after_0"))
+        if change <= negligible:
+            break
+    return visits.select("node", (F.col("after_0") / visits.agg(F.sum("after_0")).scalar()).alias("score"))
 
 
 def cheapest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
