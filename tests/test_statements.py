@@ -5,7 +5,6 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.java_gateway import ensure_callback_server_started
 
 from tests.comparing import STATEMENTS, assert_same_rows, stated
 from tidegate.jobs.crossings import NoCrossingsError
@@ -21,8 +20,8 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     def run(name: str, folder: str) -> pa.Table:
         return QUERIES[name](spark.newSession(), folder).toArrow()
 
-    # Streams start this on first use, which is not safe from two threads at once.
-    ensure_callback_server_started(spark.sparkContext._gateway)
+    # PySpark sets up `foreachBatch` on first use, which is not safe from two threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
