@@ -121,6 +121,20 @@ class TestIncrementalMerge:
         self.merge(spark, self.LATE, tmp_path)
         self.assert_complete(spark, tmp_path)
 
+    def test_a_straggler_has_only_its_own_track_derived_again(self, spark, tmp_path, monkeypatch):
+        others = [report(hours, (-1) ** hours / 10, mmsi=99) for hours in range(120)]
+        self.merge(spark, self.FIRST + others, tmp_path)
+        derived, side_changes = set(), incremental.side_changes
+
+        def watched(tracks, **options):
+            derived.update(values(tracks, "mmsi"))
+            return side_changes(tracks, **options)
+
+        monkeypatch.setattr(incremental, "side_changes", watched)
+        assert self.merge(spark, self.LATE, tmp_path) == [("g", 18, 1, 0), ("g", 21, 0, 1)]
+        assert derived == {1}
+        assert read_crossings(spark, str(tmp_path)).where("mmsi = 99").count() == 119
+
     def test_batches_in_any_order_give_the_events_of_all_reports(self, spark, odd_tables, tmp_path):
         given = Tables(spark, odd_tables)
         turn = F.pmod(F.xxhash64(F.dayofyear("observed_at")), 3)

@@ -1,8 +1,8 @@
 """Keep crossings current batch by batch, however late and in whatever order reports arrive.
 
 A new report can change the events of its own day, and those of its track's next day with reports,
-whose first report may now follow a different one. Only such days are derived again, and only at the
-gates that the batch names.
+whose first report may now follow a different one. Only those days of that track are derived again,
+so a straggler does not send everyone else's reports of its day through another shuffle.
 """
 
 from collections.abc import Iterable
@@ -18,10 +18,12 @@ from tidegate.functions.clock import utc_date
 from tidegate.operators.crossings import TRACK, as_events, last_reports, located_reports, side_changes
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors
 from tidegate.operators.flux import GATE_DAY
+from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.skew import measure_skew
 from tidegate.sources import files, storage
 from tidegate.sources.crossing_dataset import read_crossings, write_partitions
 
+_TRACK_DAY = [*TRACK, "event_date"]
 _LEDGER = "batch_week date, gate string, added long, retracted long"
 
 
@@ -34,69 +36,71 @@ class Revision(NamedTuple):
 
 
 class ReportHistory:
-    """All located reports so far by day, and an index with the last report of each track and day.
+    """All located reports so far by day, and a digest of the few among them that matter later.
 
-    A batch is filed under a hash of its content, so filing it again overwrites it with itself.
+    The digest has each report that `crosses` a line, and the last report of each track and day. A
+    batch is filed under a hash of its content, so filing it again overwrites it with itself.
     Distances are stored, so a changed gate calls for a new history.
     """
 
     def __init__(self, folder: str, gates: DataFrame, factors: Factors = DEFAULT_FACTORS):
         self.gates, self.factors = gates, factors
-        self._reports, self._day_ends = f"{folder}/reports", f"{folder}/day_ends"
+        self._reports, self._digest = f"{folder}/reports", f"{folder}/digest"
 
     def add(self, batch: DataFrame) -> Revision:
-        """File a batch of telemetry, and derive again what it may have changed."""
+        """File a batch of telemetry, and derive again what it may have changed.
+
+        The events of the revision can be read until the next batch is added.
+        """
         located = located_reports(batch, self.gates).withColumn("event_date", utc_date("observed_at"))
-        gates, days = self._file(located)
-        ends = self._index(self._reports_of(days, like=located))
-
-        known = files.entries(batch.sparkSession, self._reports)
-        other_days = {date.fromisoformat(name.partition("=")[2]) for name in known}.difference(days)
-        if later_days := [day for day in other_days if days and day > min(days)]:
-            days = days + _following_days(located, ends.where(F.col("event_date").isin(later_days)))
-        days = sorted(days)
-
-        at_gates, on_days = F.col("gate").isin(gates), F.col("event_date").isin(days)
-        reports = self._reports_of(days, like=located).where(at_gates)
-        tracks = reports.unionByName(_forerunners(ends.where(at_gates & ~on_days), days), allowMissingColumns=True)
-        events = as_events(side_changes(tracks, skew=measure_skew(reports)), self.factors)
-        return Revision(days, at_gates & on_days, events.where(on_days))
-
-    def _file(self, located: DataFrame) -> tuple[list[str], list[date]]:
-        """Store the reports, and return their distinct gates and days."""
+        at_gates, crosses = F.col("gate").isin(self._file(located)), F.col("crosses")
+        schema = StructType(list(located.schema)).add("crosses", "boolean")
+        digest = storage.UpsertTable(batch.sparkSession, self._digest, schema, ["event_date"])
+        known = digest.read()
+
+        ends = storage.materialize(_day_ends_in_reach(located, known.where(at_gates & ~crosses).drop("crosses")))
+        days = ends.where("revised").agg(F.sort_array(F.collect_set("event_date"))).first()[0]
+        on_days = F.col("event_date").isin(days)
+        revised = broadcast_if_small(ends.where("revised").select(*_TRACK_DAY))
+
+        reports = self._reports_of(days, like=located).where(at_gates).join(revised, _TRACK_DAY, "left_semi")
+        unaffected = known.where(on_days).join(revised, _TRACK_DAY, "left_anti")
+        written = digest.write(unaffected.unionByName(_digest_of(reports, ends)))
+        return Revision(days, at_gates & on_days, as_events(written.where(at_gates & crosses), self.factors))
+
+    def _file(self, located: DataFrame) -> list[str]:
+        """Store the reports, and return their distinct gates."""
         checksum = F.sum(F.xxhash64(*located.columns).cast("decimal(38)"))
-        name, gates, days = located.agg(
-            F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate"), F.collect_set("event_date")
-        ).first()
+        name, gates = located.agg(F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate")).first()
         filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
         storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
-        return gates, days
-
-    def _index(self, whole_days: DataFrame) -> DataFrame:
-        """Renew the index for some days from all their reports, and return the whole index."""
-        ends = last_reports(whole_days, ["event_date"])
-        storage.replace_partitions(storage.in_sized_files(ends, ["event_date"]), self._day_ends, ["event_date"])
-        return storage.read_table(ends.sparkSession, self._day_ends, ends.schema)
+        return gates
 
     def _reports_of(self, days: list[date], like: DataFrame) -> DataFrame:
         folders = (storage.partition_folder(self._reports, event_date=day) for day in days)
         return storage.read_partitions(like.sparkSession, self._reports, like.schema, folders)
 
 
-def _following_days(new_reports: DataFrame, ends: DataFrame) -> list[date]:
-    """Those days of `ends` on which some track goes on after a day with new reports."""
-    track_day = [*TRACK, "event_date"]
-    new = new_reports.select(*track_day, F.lit(True).alias("new")).distinct()
-    follows_new = F.lag("new").over(Window.partitionBy(*TRACK).orderBy("event_date"))
-    marked = new.union(ends.select(*track_day, F.lit(False))).withColumn("follows_new", follows_new)
-    return marked.where("follows_new AND NOT new").agg(F.collect_set("event_date")).first()[0]
+def _day_ends_in_reach(new_reports: DataFrame, known_ends: DataFrame) -> DataFrame:
+    """The last report of each track-day that must be `revised`, and of each that leads up to such a day."""
+    tracks = broadcast_if_small(new_reports.select(*TRACK).distinct())
+    known = known_ends.join(tracks, list(TRACK), "left_semi").withColumn("new", F.lit(False))
+    ends = last_reports(known.unionByName(new_reports.withColumn("new", F.lit(True))), ["event_date"], new=F.max("new"))
+    by_day = Window.partitionBy(*TRACK).orderBy("event_date")
+    return (
+        ends.withColumn("revised", F.col("new") | F.lag("new", default=False).over(by_day))
+        .withColumn("leads_up", F.lead("new").over(by_day))
+        .where("revised OR leads_up")
+        .drop("new", "leads_up")
+    )
 
 
-def _forerunners(ends: DataFrame, days: list[date]) -> DataFrame:
-    """Each track's last day-end before each of the days, so that older history is never shuffled."""
-    next_day = F.get(F.filter(F.lit(days).cast("array<date>"), lambda day: day > F.col("event_date")), 0)
-    leading = ends.withColumn("next_day", next_day).dropna(subset="next_day")
-    return last_reports(leading, ["next_day"]).drop("next_day")
+def _digest_of(reports: DataFrame, ends: DataFrame) -> DataFrame:
+    """The digest of the revised track-days, from all their reports and the `_day_ends_in_reach`."""
+    tracks = reports.withColumn("revised", F.lit(True)).unionByName(ends.where("NOT revised"), allowMissingColumns=True)
+    changes = side_changes(tracks, skew=measure_skew(reports)).where("revised").select(*reports.columns)
+    day_ends = ends.where("revised").drop("revised").withColumn("crosses", F.lit(False))
+    return changes.withColumn("crosses", F.lit(True)).unionByName(day_ends, allowMissingColumns=True)
 
 
 def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
@@ -111,7 +115,7 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
         raise ValueError(f"{dataset} was not built by merging batches, so its earlier reports are unknown")
     revision = ReportHistory(history, gates, factors).add(batch)
 
-    fresh = storage.materialize(revision.events)
+    fresh = revision.events
     stored = read_crossings(spark, dataset, revision.days).where(revision.in_scope)
     surplus = F.col("now") - F.col("before")
     changes = storage.materialize(

@@ -70,13 +70,16 @@ def crossing_events(telemetry: DataFrame, gates: DataFrame, factors: Factors = D
     return as_events(side_changes(located_reports(telemetry, gates)), factors)
 
 
-def last_reports(located: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
-    """Each track's last report in the rule's order: all that later reports need to know of the past."""
+def last_reports(located: DataFrame, also_by: Sequence[str] = (), **measures: Column) -> DataFrame:
+    """Each track's last report in the rule's order: all that later reports need to know of the past.
+
+    `measures` are further aggregates over the track's reports.
+    """
     last = F.max(sort_key(["observed_at"], [*_POSITION, "distance_nm"]))
     return (
         located.groupBy(*TRACK, *also_by)
-        .agg(last.alias("last"))
-        .select(*TRACK, *also_by, "last.observed_at", "last.latitude", "last.longitude", "last.distance_nm")
+        .agg(last.alias("last"), *(measure.alias(name) for name, measure in measures.items()))
+        .select(*TRACK, *also_by, "last.observed_at", "last.latitude", "last.longitude", "last.distance_nm", *measures)
     )
 
 
