@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 
 from tests.building import data_files
@@ -32,7 +33,7 @@ def run(spark, odd_tables):
     return command
 
 
-def test_merge_refresh_replay_report_and_publish(spark, odd_tables, run, tmp_path):
+def test_merge_refresh_replay_report_and_publish(spark, odd_tables, run, tmp_path, capsys):
     dataset = f"{tmp_path}/dataset"
     run("merge-batch", "telemetry gates", dataset=dataset)
     run("refresh-gate", "telemetry gates", dataset=dataset, gate="007")
@@ -46,8 +47,23 @@ def test_merge_refresh_replay_report_and_publish(spark, odd_tables, run, tmp_pat
     documents = [json.loads((tmp_path / "reports" / name).read_text()) for name in data_files(tmp_path / "reports")]
     assert len(documents) == stated(odd_tables, "network_total").num_rows
 
-    run("publish --aggregates-only", dataset=dataset, site=tmp_path / "site")
+    run("publish --aggregates-only", "gates", dataset=dataset, site=tmp_path / "site")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/site/flux.parquet"), stated(odd_tables, "aggregate_only_publish"))
+    for view, name in [("table", "published_flux_table"), ("flat", "flat_map_layer")]:
+        run(f"page {view} --aggregates-only", site=tmp_path / "site")
+        shown = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+        assert_same_rows(pa.Table.from_pylist(shown), stated(odd_tables, name))
+
+
+def test_one_day_is_refreshed_with_the_factors_of_a_file(spark, odd_tables, run, tmp_path):
+    dataset, factors = tmp_path / "dataset", tmp_path / "factors.json"
+    factors.write_text(json.dumps({"crude_tanker": ["bitumen", 40.2]}))
+    run("refresh-days --days 1 --last-day 2026-07-17", "telemetry gates", dataset=dataset, factors=factors)
+    expected = """SELECT mmsi, (capacity_dwt * 40.2)::DOUBLE AS energy_gj FROM crossing_events
+                  WHERE event_date = '2026-07-17' AND vessel_class = 'crude_tanker'"""
+    found = read_crossings(spark, str(dataset)).where("commodity = 'bitumen'").select("mmsi", "energy_gj")
+    assert not found.isEmpty()
+    assert_same_rows(found, stated(odd_tables, "crossing_events", expected))
 
 
 def test_clean_and_backfill(spark, odd_tables, run, tmp_path):
@@ -62,6 +78,9 @@ def test_feed_commands(spark, odd_tables, run, tmp_path, capsys):
     (summary,) = stated(odd_tables, "capture_summary").to_pylist()
     assert json.loads(capsys.readouterr().out) == {**summary, "out": f"{tmp_path}/capture/results"}
 
+    run("capture --drain --box -89 -88 10 11", "messages", out=tmp_path / "elsewhere")
+    assert json.loads(capsys.readouterr().out)["observations_in_bbox"] == 0
+
     run("feed-flux", "messages regions register gates", dataset=tmp_path / "dataset", out=tmp_path / "flux")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/flux"), stated(odd_tables, "feed_daily_flux"))
 

@@ -47,6 +47,20 @@ def test_a_refresh_drops_the_gates_empty_days_and_touches_no_other_gate(spark, t
     assert data_files(tmp_path / "gate=h") == others
 
 
+def test_refreshing_days_pairs_with_older_reports_and_touches_no_other_day(spark, tmp_path):
+    gates, dataset = equator_gates(spark), str(tmp_path)
+    reports = [report(-900, 0.1), report(-800, -0.1), report(30, 0.1), report(48, -0.1)]
+    crossings.rebuild_crossings(telemetry(spark, reports), gates, dataset)
+    before = data_files(tmp_path)
+    # The late report moves the outbound crossing from 18 July to the first second of the 17th.
+    with_late = telemetry(spark, [*reports, report(0, 0.1, delay_hours=90)])
+    for _ in range(2):
+        crossings.refresh_days(with_late, gates, dataset, count=2, last_day=date(2026, 7, 18))
+        assert values(read_crossings(spark, dataset), "timestamp") == [at(-800), at(0), at(48)]
+    rewritten = {Path(name).parent.name for name, _ in before.items() ^ data_files(tmp_path).items()}
+    assert rewritten == {"event_date=2026-07-17", "event_date=2026-07-18"}
+
+
 def test_a_replay_refuses_a_dataset_that_is_in_use(spark, tmp_path):
     reports, gates = telemetry(spark, there_and_back()), equator_gates(spark)
     present = crossings.rebuild_crossings(reports, gates, str(tmp_path))

@@ -8,8 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
+from tidegate.functions.geometry import Box
 from tidegate.jobs import crossings, dimensions, incremental, observations, publishing
 from tidegate.operators import map_layers
+from tidegate.operators.energy import DEFAULT_FACTORS, Cargo, Factors
+from tidegate.operators.feed import GULF_OF_FINLAND
+from tidegate.operators.gates import gate_metadata
 from tidegate.plans import REPORT_DAY
 from tidegate.plans.catalog import all_queries
 from tidegate.session import build_session
@@ -50,10 +54,21 @@ _ARGUMENTS = {
     "--report": {"help": "file for the JSON report (default: <dataset>/_report.json)"},
     "--gate": {"required": True, "help": "name of the gate"},
     "--day": {"type": date.fromisoformat, "default": REPORT_DAY, "help": "UTC day (default: %(default)s)"},
+    "--days": {"type": int, "default": crossings.OPEN_DAYS, "help": "number of days (default: %(default)s)"},
+    "--last-day": {"type": date.fromisoformat, "help": "last UTC day (default: the latest observed)"},
+    "--factors": {"help": "JSON file that maps each vessel class to [commodity, GJ per tonne]"},
+    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
+    "--box": {
+        "type": float,
+        "nargs": 4,
+        "metavar": Box._fields,
+        "default": GULF_OF_FINLAND,
+        "help": "the waters to keep (default: the Gulf of Finland)",
+    },
     "--seconds": {"type": float, "default": feed.CAPTURE_SECONDS, "help": "how long to capture (default: 60)"},
     "--every": {"default": "5 minutes", "help": "time between micro-batches (default: %(default)s)"},
     "--drain": {"action": "store_true", "help": "process what has landed, then stop"},
-    "--aggregates-only": {"action": "store_true", "help": "publish no vessel ids or times"},
+    "--aggregates-only": {"action": "store_true", "help": "the site has no vessel ids or times"},
     "view": {"choices": ["table", *_MAP_LAYERS]},
     "job": {"choices": [*_TELEMETRY_STREAMS, *_FEED_STREAMS]},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -64,6 +79,12 @@ def _gates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.read_table(spark, args.gates, schemas.GATES) if args.gates else default_gates(spark)
 
 
+def _factors(spark: SparkSession, args: argparse.Namespace) -> Factors:
+    if not args.factors:
+        return DEFAULT_FACTORS
+    return {name: Cargo(*cargo) for name, cargo in json.loads(files.read_text(spark, args.factors)).items()}
+
+
 def _telemetry(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.read_table(spark, args.telemetry, schemas.TELEMETRY)
 
@@ -83,18 +104,26 @@ def _print_per_gate(rows: DataFrame) -> int:
 def daily_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the crossing dataset from CSV, and print one day's JSON report."""
     report = args.report or f"{args.dataset}/_report.json"
-    crossings.run_daily_flux(args.csv, _gates(spark, args), args.dataset, args.day, report)
+    gates, factors = _gates(spark, args), _factors(spark, args)
+    crossings.run_daily_flux(args.csv, gates, args.dataset, args.day, report, factors, args.multiline)
     print(files.read_text(spark, report), end="")
 
 
 def refresh_gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive one gate again, leaving the other gates alone."""
-    crossings.refresh_gate(_telemetry(spark, args), _gates(spark, args), args.dataset, args.gate)
+    gates, factors = _gates(spark, args), _factors(spark, args)
+    crossings.refresh_gate(_telemetry(spark, args), gates, args.dataset, args.gate, factors)
+
+
+def refresh_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive some days again at all gates, leaving the other days alone."""
+    gates, factors = _gates(spark, args), _factors(spark, args)
+    crossings.refresh_days(_telemetry(spark, args), gates, args.dataset, args.days, args.last_day, factors)
 
 
 def merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one batch of telemetry into the crossing dataset."""
-    incremental.merge_batch(_telemetry(spark, args), _gates(spark, args), args.dataset)
+    incremental.merge_batch(_telemetry(spark, args), _gates(spark, args), args.dataset, _factors(spark, args))
 
 
 def replay_gates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,13 +151,15 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the crossing dataset for the map and table pages."""
     if args.aggregates_only:
         publishing.publish_aggregates(publishing.stored_events(spark, args.dataset), args.site)
+        site.write_gate_metadata(gate_metadata(_gates(spark, args)), args.site)
     else:
         publishing.publish_dataset(args.dataset, _gates(spark, args), args.site)
 
 
 def page(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print what a page shows on one day, from the published files, as a JSON line per gate."""
-    day_flux = publishing.published_flux(spark, args.site, args.day)
+    read_flux = publishing.aggregate_flux if args.aggregates_only else publishing.published_flux
+    day_flux = read_flux(spark, args.site, args.day)
     if args.view == "table":
         _print_per_gate(map_layers.flux_table(day_flux))
     else:
@@ -182,8 +213,8 @@ def estimate_capacity(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land the feed's positions inside the default box as CSV, and print a JSON summary."""
-    job = feed.Capture(args.out)
+    """Land the feed's positions inside a box as CSV, and print a JSON summary."""
+    job = feed.Capture(args.out, Box(*args.box))
     job.run(arrivals.read_stream(spark, args.messages, schemas.FEED_MESSAGES), None if args.drain else args.seconds)
     print(files.read_text(spark, job.summary_path), end="")
 
@@ -207,14 +238,15 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS = {
-    daily_flux: "--csv --dataset --day --gates --report",
-    refresh_gate: "--telemetry --dataset --gate --gates",
-    merge_batch: "--telemetry --dataset --gates",
+    daily_flux: "--csv --dataset --day --gates --factors --report --multiline",
+    refresh_gate: "--telemetry --dataset --gate --gates --factors",
+    refresh_days: "--telemetry --dataset --days --last-day --gates --factors",
+    merge_batch: "--telemetry --dataset --gates --factors",
     replay_gates: "--telemetry --dataset --out --gates",
     feed_flux: "--messages --regions --register --dataset --out --gates",
     daily_reports: "--dataset --out",
     publish: "--dataset --site --gates --aggregates-only",
-    page: "view --site --day",
+    page: "view --site --day --aggregates-only",
     check_site: "--dataset --site --day --gates",
     archive: "--telemetry --out",
     clean: "--telemetry --out --quarantine --gates",
@@ -223,7 +255,7 @@ _COMMANDS = {
     upsert_vessels: "--metadata --out",
     learn_capacity: "--metadata --register --model",
     estimate_capacity: "--metadata --model --out",
-    capture: "--messages --out --seconds --drain",
+    capture: "--messages --out --box --seconds --drain",
     stream: "job --landing --out --gates --every --drain",
     query: "name --tables --out",
 }

@@ -53,12 +53,13 @@ class ReportHistory:
         The events of the revision can be read until the next batch is added.
         """
         located = located_reports(batch, self.gates).withColumn("event_date", utc_date("observed_at"))
-        at_gates, crosses = F.col("gate").isin(self._file(located)), F.col("crosses")
+        filed, gates = self._file(located)
+        at_gates, crosses = F.col("gate").isin(gates), F.col("crosses")
         schema = StructType(list(located.schema)).add("crosses", "boolean")
         digest = storage.UpsertTable(batch.sparkSession, self._digest, schema, ["event_date"])
         known = digest.read()
 
-        ends = storage.materialize(_day_ends_in_reach(located, known.where(at_gates & ~crosses).drop("crosses")))
+        ends = storage.materialize(_day_ends_in_reach(filed, known.where(at_gates & ~crosses).drop("crosses")))
         days = ends.where("revised").agg(F.sort_array(F.collect_set("event_date"))).first()[0]
         on_days = F.col("event_date").isin(days)
         revised = broadcast_if_small(ends.where("revised").select(*_TRACK_DAY))
@@ -68,13 +69,16 @@ class ReportHistory:
         written = digest.write(unaffected.unionByName(_digest_of(reports, ends)))
         return Revision(days, at_gates & on_days, as_events(written.where(at_gates & crosses), self.factors))
 
-    def _file(self, located: DataFrame) -> list[str]:
-        """Store the reports, and return their distinct gates."""
+    def _file(self, located: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Store the reports. Returns them as stored, which are cheaper to read again, and their gates."""
         checksum = F.sum(F.xxhash64(*located.columns).cast("decimal(38)"))
-        name, gates = located.agg(F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate")).first()
+        name, gates, days = located.agg(
+            F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate"), F.collect_set("event_date")
+        ).first()
         filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
         storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
-        return gates
+        folders = (storage.partition_folder(self._reports, event_date=day, batch=name) for day in days)
+        return storage.read_partitions(located.sparkSession, self._reports, located.schema, folders), gates
 
     def _reports_of(self, days: list[date], like: DataFrame) -> DataFrame:
         folders = (storage.partition_folder(self._reports, event_date=day) for day in days)
@@ -115,8 +119,7 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
         raise ValueError(f"{dataset} was not built by merging batches, so its earlier reports are unknown")
     revision = ReportHistory(history, gates, factors).add(batch)
 
-    fresh = revision.events
-    stored = read_crossings(spark, dataset, revision.days).where(revision.in_scope)
+    fresh, stored = revision.events, read_crossings(spark, dataset, revision.days).where(revision.in_scope)
     surplus = F.col("now") - F.col("before")
     changes = storage.materialize(
         fresh.withColumn("is_fresh", F.lit(True))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, HOUR, MINUTE, day_start, seconds_between, utc_date
-from tidegate.functions.geometry import WORLD, great_circle_nm, opposite_sides, position
+from tidegate.functions.geometry import WORLD, great_circle_nm, grid_cell, opposite_sides, position
 from tidegate.operators.cleaning import clean_tracks, usable_reports
 from tidegate.operators.crossings import crossing_events, located_reports, side_changes
 from tidegate.operators.flux import GATE_DAY
@@ -18,6 +18,9 @@ from tidegate.operators.tracks import (
 )
 from tidegate.operators.trends import baseline, daily_crossings, gate_calendar
 
+# A moving vessel that is silent for longer than this has gone unheard.
+GAP_SECONDS = 30 * MINUTE
+
 
 def _dated(reports: DataFrame) -> DataFrame:
     return reports.withColumn("event_date", utc_date("observed_at"))
@@ -79,11 +82,16 @@ def flow_or_coverage(coverage: DataFrame, drop_below: float = 0.5, surge_above:
     )
 
 
-def observation_gaps(located: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
+def _intervals_under_way(reports: DataFrame, *also: str) -> DataFrame:
+    """The reports that follow one of a moving vessel within a visit; `previous` has its time and `also`."""
+    under_way = (seconds_since_previous() <= VISIT_GAP_SECONDS) & (F.col("previous.sog") >= UNDER_WAY_KNOTS)
+    return with_previous(reports, CLEAN_TRACK, ["observed_at", "sog", *also], keep=under_way)
+
+
+def observation_gaps(located: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """How often moving vessels went unheard during a visit, and how often they crossed meanwhile."""
     seconds = seconds_since_previous()
-    under_way = (seconds <= VISIT_GAP_SECONDS) & (F.col("previous.sog") >= UNDER_WAY_KNOTS)
-    intervals = with_previous(located, CLEAN_TRACK, ["observed_at", "sog", "distance_nm"], keep=under_way)
+    intervals = _intervals_under_way(located, "distance_nm")
     is_gap = seconds > gap_seconds
     crossed = opposite_sides(F.col("previous.distance_nm"), F.col("distance_nm"))
     return (
@@ -99,6 +107,32 @@ def observation_gaps(located: DataFrame, gap_seconds: int = 30 * MINUTE) -> Data
     )
 
 
+def reception_grid(reports: DataFrame, cells_per_degree: int = 16, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """How often moving vessels went unheard after a cleaned report in each map cell.
+
+    Many vessels with gaps in a cell point to the receivers, and a single one to its transponder.
+    """
+    last_heard = position("previous")
+    is_gap = seconds_since_previous() > gap_seconds
+    return (
+        _intervals_under_way(reports, "latitude", "longitude")
+        .groupBy(
+            grid_cell(last_heard.lat, cells_per_degree).alias("cell_y"),
+            grid_cell(last_heard.lon, cells_per_degree).alias("cell_x"),
+            "mmsi",
+        )
+        .agg(F.count("*").alias("intervals"), F.count_if(is_gap).alias("gaps"))
+        .groupBy("cell_y", "cell_x")
+        .agg(
+            F.sum("intervals").alias("intervals"),
+            F.sum("gaps").alias("gaps"),
+            F.count("*").alias("vessels"),
+            F.count_if(F.col("gaps") > 0).alias("vessels_with_gaps"),
+        )
+        .withColumn("gap_share", F.col("gaps") / F.col("intervals"))
+    )
+
+
 def crossing_confidence(telemetry: DataFrame, gates: DataFrame, long_gap_seconds: int = HOUR) -> DataFrame:
     """Each day's crossings, counted by how believable the two reports behind each of them are."""
     seconds = seconds_since_previous()

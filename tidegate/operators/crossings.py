@@ -6,12 +6,13 @@ unbounded, and sees no crossing through a report that is exactly on the line or
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate import schemas
-from tidegate.functions.clock import utc_date, whole_seconds_between
+from tidegate.functions.clock import day_start, utc_date, whole_seconds_between
 from tidegate.functions.geometry import opposite_sides, side
 from tidegate.functions.values import sort_key
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors, with_energy
@@ -83,6 +84,22 @@ def last_reports(located: DataFrame, also_by: Sequence[str] = (), **measures: Co
     )
 
 
+def crossing_events_between(
+    telemetry: DataFrame, gates: DataFrame, first_day: date, last_day: date, factors: Factors = DEFAULT_FACTORS
+) -> DataFrame:
+    """The `crossing_events` of a range of UTC days, both included.
+
+    Later reports are filtered in the scan, and earlier ones are reduced to one per track before they
+    are shuffled. A pair whose first report is months older still counts.
+    """
+    start, end = day_start(F.lit(first_day)), day_start(F.date_add(F.lit(last_day), 1))
+    time = F.col("observed_at")
+    located = located_reports(telemetry.where(time < end), gates)
+    reports = located.where(time >= start)
+    tracks = reports.unionByName(last_reports(located.where(time < start)), allowMissingColumns=True)
+    return as_events(side_changes(tracks, skew=measure_skew(reports)), factors)
+
+
 def enriched_observations(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     """Every report with its distance, that of the track's report before, and the seconds between."""
     located = locate(telemetry.select(*TRACK, "observed_at", *_POSITION), gates).drop("laden")

@@ -28,21 +28,25 @@ def on_day(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(F.col("event_date") == F.lit(day.isoformat()).cast("date"))
 
 
-def daily_flux(events: DataFrame) -> DataFrame:
+def daily_flux(events: DataFrame, crossings: Column | int = 1) -> DataFrame:
     """Crossings, capacity and laden energy for each gate and day that has an event.
 
-    A sum with nothing to add is null, as on a day when only ships in ballast passed.
+    A sum with nothing to add is null, as on a day when only ships in ballast passed. `crossings`
+    is the number of events that a row stands for, as in `anonymous_flux`.
     """
 
+    def counted(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, crossings)))
+
     def if_laden(name: str) -> Column:
         return F.when(F.col("laden"), F.col(name))
 
     return events.groupBy(*GATE_DAY).agg(
-        F.count("*").alias("observed_crossings"),
-        F.count_if(F.col("direction") == "inbound").alias("inbound_crossings"),
-        F.count_if(F.col("direction") == "outbound").alias("outbound_crossings"),
+        counted(F.lit(True)).alias("observed_crossings"),
+        counted(F.col("direction") == "inbound").alias("inbound_crossings"),
+        counted(F.col("direction") == "outbound").alias("outbound_crossings"),
         F.sum("capacity_dwt").alias("observed_capacity_dwt"),
-        F.count_if("laden").alias("laden_crossings"),
+        counted(F.col("laden")).alias("laden_crossings"),
         F.sum(if_laden("capacity_dwt")).alias("laden_capacity_dwt"),
         F.round(exact_sum(if_laden("energy_gj"))).cast("long").alias("observed_energy_gj"),
     )

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegate import schemas
 from tidegate.jobs import incremental, observations
-from tidegate.jobs.crossings import rebuild_crossings
+from tidegate.jobs.crossings import rebuild_crossings, refresh_days
 from tidegate.operators import cargo, energy, gates, refined_crossings
 from tidegate.plans.inputs import Inputs
-from tidegate.sources import arrivals, crossing_dataset
+from tidegate.sources import arrivals, crossing_dataset, storage
 
 
 def signed_gate_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +48,15 @@ def crossings_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_weekly(batches, inputs.gates, inputs.scratch("crossings"))
 
 
+def recent_days_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the telemetry, and derive its latest week of events from the archive, as a nightly run does."""
+    inputs = Inputs(spark, folder)
+    archive, dataset = inputs.scratch("archive"), inputs.scratch("crossings")
+    observations.archive_telemetry(inputs.telemetry, archive)
+    refresh_days(storage.read_table(spark, archive, schemas.TELEMETRY), inputs.gates, dataset)
+    return crossing_dataset.read_crossings(spark, dataset)
+
+
 def buffered_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Crossings of a band around the line, which jitter cannot add to."""
     return Inputs(spark, folder).buffered_crossings()

@@ -64,6 +64,12 @@ def flow_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return trends.flow_vs_baseline(inputs.events(), inputs.calendar())
 
 
+def intraday_flow_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a day's crossings so far keep pace with the week before, hour by hour."""
+    inputs = Inputs(spark, folder)
+    return trends.intraday_pace(inputs.events(), inputs.calendar())
+
+
 def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Spells of days in which a gate's flow collapsed, and the shortfall."""
     return trends.disruption_episodes(Inputs(spark, folder).daily_crossings())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs.fleets import add_to_sketches
-from tidegate.operators import network, sketches
+from tidegate.operators import destinations, network, sketches
 from tidegate.plans.inputs import Inputs
 
 
@@ -34,6 +34,13 @@ def port_importance_rank(spark: SparkSession, folder: str) -> DataFrame:
     return network.port_importance(port_calls(spark, folder), Inputs(spark, folder).ports)
 
 
+def declared_destination_flux(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gate's weekly laden flux by the port that the ships said they were bound for."""
+    inputs = Inputs(spark, folder)
+    declared = destinations.declared_ports(inputs.vessel_metadata, inputs.ports)
+    return destinations.destination_flux(inputs.events(), declared)
+
+
 def gate_to_gate_flows(spark: SparkSession, folder: str) -> DataFrame:
     """How much traffic goes from each gate to the next, and how long it takes."""
     return network.gate_flows(_legs(spark, folder))

@@ -22,6 +22,11 @@ def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.observation_gaps(Inputs(spark, folder).located("sog"))
 
 
+def reception_gap_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The map cells in which moving vessels go unheard, to tell blind spots from silent transponders."""
+    return coverage.reception_grid(Inputs(spark, folder).clean("sog"))
+
+
 def crossing_confidence(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each daily count rests on believable pairs of reports."""
     inputs = Inputs(spark, folder)
