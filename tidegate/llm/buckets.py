@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import runs, sort_order
-from tidegate.operators.joins import broadcast_if_small
 
 BLOCKS = "bucket long, records int, block binary"
 TEXT_BYTES_PER_BUCKET = 4 << 20
@@ -79,7 +78,7 @@ class Buckets:
         for span in self._spans()[1:]:
             blocks = self._relay(blocks, combine, span)
         if details is not None:
-            blocks = blocks.join(broadcast_if_small(details), "bucket", "left")
+            blocks = blocks.join(details, "bucket", "left")
         partition = (F.col("bucket") % self.partitions).cast("int")
         dealt = blocks.repartitionById(self.partitions, partition) if whole else blocks.hint("rebalance", "bucket")
         return dealt.sortWithinPartitions("bucket")
