@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CRO
     # Both joins read this one shuffle of the texts.
     texts = corpus.texts().repartition("key")
     blocks = texts.join(pieces.hint("merge"), "key").mapInArrow(steps.send_pieces, BLOCKS)
-    found = buckets.shuffle(blocks).mapInArrow(steps.sort_pieces, "key long, start long, end long")
+    found = steps.text_buckets.shuffle(blocks).mapInArrow(steps.sort_pieces, "key long, start long, end long")
     spans = found.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     cut = texts.join(spans.hint("merge"), "key", "left").mapInArrow(_cut, schema)
