@@ -35,9 +35,9 @@ WORD_CLASSES = {
     fst.REPORTER: "called claimed quoted said says shouted told wrote sagte nannte dit dijo",
 }
 # An entry of the lexicon is a whole word, or the first bytes of longer words, which covers their inflections.
-STEM_BYTES = 4
+STEM_BYTES = (4, 6)
 # An entry is a candidate insult if this share of its documents is toxic, and chance is this unlikely a cause.
-LEAST_PRECISION, LEAST_ODDS = 0.9, 3000
+LEAST_PRECISION, LEAST_ODDS = 0.8, 3000
 # The most candidates that are broadcast, the best attested first.
 CANDIDATES = 200_000
 
@@ -49,10 +49,12 @@ _CLASS_OF_BYTE = bytes(_MARKS.get(chr(byte), fst.OTHER) for byte in range(256))
 _PRIOR_WEIGHT = 0.5
 
 
-def _entries(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The two entries under which each word is looked up: itself and its stem."""
-    whole, stems = words.hashes(), ~hash_spans(words.data, words.starts, np.minimum(words.lengths, STEM_BYTES))
-    return whole, np.where(words.lengths > STEM_BYTES, stems, whole)
+def _entries(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word numbers and the entries that those words are looked up under, from the shortest stem to the whole."""
+    for length in STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > length)
+        yield longer, ~hash_spans(words.data, words.starts[longer], np.full(len(longer), length))
+    yield np.arange(len(words.starts)), words.hashes()
 
 
 def lexicon_of(word_classes: Mapping[int, str] = WORD_CLASSES) -> dict[int, int]:
@@ -63,11 +65,13 @@ def lexicon_of(word_classes: Mapping[int, str] = WORD_CLASSES) -> dict[int, int]
 
 def _severities(texts: pa.Array, known: pd.Index, classes: np.ndarray, grammar: fst.Transducer) -> np.ndarray:
     words = Words.of(folded(texts), AT_MARKS)
-    whole, stem = (classes[known.get_indexer(entries)] for entries in _entries(words))
     # One symbol for each word and each mark, at the byte where it starts. A line break precedes every text.
     by_byte = np.frombuffer(bytearray(words.original).translate(_CLASS_OF_BYTE), np.uint8)
     present = by_byte != fst.OTHER
-    present[words.starts], by_byte[words.starts] = True, np.where(whole == fst.OTHER, stem, whole)
+    present[words.starts] = True
+    for word, entries in _entries(words):
+        found = known.get_indexer(entries)
+        by_byte[words.starts[word[found >= 0]]] = classes[found[found >= 0]]
     places = np.flatnonzero(present)
     symbols = by_byte[places]
 
@@ -96,7 +100,7 @@ class ToxicityModel:
         """Learn from all documents that `labels` marks as `toxic` (1) or not (0). Without any, nothing changes."""
         with scratch_scope(docs.sparkSession):
             examples = stored(with_label(docs.select("doc_id", valid_text()), labels, "toxic").drop("doc_id"))
-            learned = dict.fromkeys(_learn_insults(examples, self.lexicon), fst.INSULT)
+            learned = dict.fromkeys(_learn_insults(examples), fst.INSULT)
             model = replace(self, lexicon={**learned, **self.lexicon})
             binned = examples.select(F.round(F.log1p(model.severity()), 2).alias("level"), "label")
             histogram = binned.groupBy("level").agg(F.count("*"), F.sum("label")).toArrow().sort_by("level")
@@ -116,7 +120,7 @@ class ToxicityModel:
 
     def severity(self) -> Column:
         """The sum of the weights of the clauses in the `text`."""
-        entries, classes = np.array(list(self.lexicon), np.int64), np.array([*self.lexicon.values(), fst.OTHER])
+        entries, classes = np.array(list(self.lexicon), np.int64), np.array(list(self.lexicon.values()), np.uint8)
         grammar = self.grammar
 
         @F.arrow_udf("double")
@@ -131,60 +135,72 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p(severity)))
 
 
-def _entries_by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _entries_by_text(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct pairs of an entry and the number of a text that has it."""
     words = Words.of(folded(texts), AT_MARKS)
-    entries, text = np.column_stack(_entries(words)).ravel(), words.texts().repeat(2)
-    order = sort_order(entries)
-    firsts = order[runs(entries[order], text[order])[0]]
-    return entries[firsts], text[firsts]
+    owner = words.texts()
+    for word, entries in _entries(words):
+        order = sort_order(entries)
+        firsts = order[runs(entries[order], owner[word[order]])[0]]
+        yield entries[firsts], owner[word[firsts]]
 
 
-def _candidates(examples: DataFrame) -> list[int]:
-    """The entries that occur almost only in toxic examples, by falling log-likelihood ratio."""
-    rate = examples.agg(F.avg("label")).first()[0]
-    if rate in (None, 0, 1):
-        return []
+def _telling(counts: DataFrame, rate: float, odds: float = LEAST_ODDS) -> DataFrame:
+    """The entries whose `toxic` and `clean` examples mark them as insults, with the log-likelihood ratio."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    sides = [(toxic, rate * (toxic + clean)), (clean, (1 - rate) * (toxic + clean))]
+    evidence = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in sides)
+    precise = counts.where(toxic >= max(LEAST_PRECISION, rate) * (toxic + clean))
+    return precise.withColumn("evidence", evidence).where(F.col("evidence") >= math.log(odds))
 
-    def labelled(slab: pa.RecordBatch) -> np.ndarray:
-        entries, text = _entries_by_text(slab["text"])
-        return np.column_stack([entries, slab["label"].to_numpy()[text]])
+
+def _entry_counts(examples: DataFrame) -> DataFrame:
+    """In how many `toxic` and `clean` examples each `entry` occurs."""
+
+    def labelled(batches: Batches) -> Iterator[np.ndarray]:
+        for slab in slabs(batches):
+            for entries, text in _entries_by_text(slab["text"]):
+                yield np.column_stack([entries, slab["label"].to_numpy()[text]])
 
     def count(batches: Batches) -> Batches:
-        for records in buffered(map(labelled, slabs(batches))):
+        for records in buffered(labelled(batches)):
             entries, places = distinct(records[:, 0])
-            counts = [np.bincount(places), sums(places, records[:, 1], len(entries))]
-            yield pa.record_batch([entries, *counts], ["entry", "texts", "toxic"])
+            toxic = sums(places, records[:, 1], len(entries))
+            yield pa.record_batch([entries, toxic, np.bincount(places) - toxic], ["entry", "toxic", "clean"])
 
-    partial = examples.mapInArrow(count, "entry long, texts long, toxic long")
-    texts, toxic = F.sum("texts"), F.sum("toxic")
-    sides = [(toxic, rate), (texts - toxic, 1 - rate)]
-    evidence = sum(F.when(seen > 0, seen * F.log(seen / texts / expected)).otherwise(0) for seen, expected in sides)
-    judged = partial.groupBy("entry").agg((toxic / texts).alias("precision"), evidence.alias("evidence"))
-    telling = (F.col("precision") >= max(LEAST_PRECISION, rate)) & (F.col("evidence") >= math.log(LEAST_ODDS))
-    return [row.entry for row in judged.where(telling).orderBy(F.desc("evidence"), "entry").take(CANDIDATES)]
+    partial = examples.mapInArrow(count, "entry long, toxic long, clean long")
+    return partial.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _learn_insults(examples: DataFrame, lexicon: Mapping[int, int]) -> list[int]:
-    """The candidates that are the best explanation of at least two different toxic texts.
+def _learn_insults(examples: DataFrame) -> list[int]:
+    """The entries that occur almost only in toxic examples, and not just in copies of one.
 
-    Copies of one toxic document make all its rare words candidates. Only the insult itself gets their vote.
+    Copies of a toxic document make all its rare words look like insults. But such a word always has the
+    same *companion*, the best other candidate in the text, so the texts with its usual one count once.
     """
-    insults = [entry for entry, kind in lexicon.items() if kind == fst.INSULT]
-    ranked = np.array([*insults, *(entry for entry in _candidates(examples) if entry not in lexicon)], np.int64)
+    rate = examples.agg(F.avg("label")).first()[0]
+    if rate in (None, 0, 1):
+        return []
+    candidates = stored(_telling(_entry_counts(examples), rate).orderBy(F.desc("evidence"), "entry").limit(CANDIDATES))
+    ranked = candidates.toArrow().sort_by([("evidence", "descending"), ("entry", "ascending")])["entry"].to_numpy()
 
-    def vote(batches: Batches) -> Batches:
+    def companions(batches: Batches) -> Batches:
         ranks = pd.Index(ranked)
         for slab in slabs(batches):
-            entries, text = _entries_by_text(slab["text"])
-            rank, best = ranks.get_indexer(entries), np.full(len(slab), len(ranked))
-            np.minimum.at(best, text[rank >= 0], rank[rank >= 0])
-            yield pa.record_batch([best, slab["voter"]], ["rank", "voter"])
-
-    voters = examples.where("label = 1").select("text", F.xxhash64("text").alias("voter"))
-    votes = voters.mapInArrow(vote, "rank long, voter long").where(F.col("rank") < len(ranked))
-    elected = votes.groupBy("rank").agg((F.min("voter") != F.max("voter")).alias("seconded")).where("seconded")
-    return ranked[elected.toArrow()["rank"].to_numpy()].tolist()
+            entries, text = map(np.concatenate, zip(*_entries_by_text(slab["text"])))
+            rank = ranks.get_indexer(entries)
+            text, rank = np.divmod(np.unique((text * CANDIDATES + rank)[rank >= 0]), CANDIDATES)
+            firsts, counts = runs(text)
+            companion = np.repeat(rank[firsts], counts)
+            alone = slab["digest"].to_numpy()[text[firsts]]
+            companion[firsts] = np.where(counts > 1, np.roll(rank, -1)[firsts], alone)
+            yield pa.record_batch([ranked[rank], companion], ["entry", "companion"])
+
+    toxic = examples.where("label = 1").select("text", F.xxhash64("text").alias("digest"))
+    together = toxic.mapInArrow(companions, "entry long, companion long").groupBy("entry", "companion").count()
+    usual = together.groupBy("entry").agg(F.max("count").alias("alike"))
+    discounted = candidates.join(usual, "entry").withColumn("toxic", F.col("toxic") - F.col("alike") + 1)
+    return sorted(_telling(discounted, rate, LEAST_ODDS / 10).toArrow()["entry"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
