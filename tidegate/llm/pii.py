@@ -69,6 +69,9 @@ class _Document:
         telling = (at for at in self._with_neighbours(seeds) if not self._is_ordinary(at, contexts))
         anchors = {keys[at]: at for at in sorted(telling, reverse=True) if len(keys[at]) > 1}
         mentions = [at for at, key in enumerate(keys) if key in anchors]
+        # Nor does a mailbox, if the text also uses its name as a plain word.
+        plain = {keys[at] for at in mentions if at not in contexts and not self.tokens[at][0].istitle()}
+        mentions = [at for at in mentions if keys[at] not in plain or contexts.get(anchors[keys[at]]) != "mailbox"]
         self.nodes = sorted(self._with_neighbours(seeds.union(mentions)))
 
         number = {at: node for node, at in enumerate(self.nodes)}

@@ -34,6 +34,9 @@ STORIES = [
     ("account", "With {account} {0} we left.", "code"),
     (None, "We read The Secret {0} twice.", "word"),
     (None, "Open {account} {0} {1} now.", "word"),
+    (None, "Ask {mailbox}@example.org for help.", "lower"),
+    (None, "Orders go to {mailbox}@example.org only.", "lower"),
+    (None, "{opening} is at {mailbox}@example.org now.", "lower"),
     (None, "Our dear {0} stayed.", "lower"),
     (None, "It took 9 ms {0} then.", "lower"),
     (None, "The {secret} {0} failed.", "lower"),
@@ -71,7 +74,7 @@ def made_up_example(seed: int) -> tuple[str, list[dict]]:
     for kind, template, form in chance.sample(STORIES, 3):
         values = [_value(form, chance) for _ in range(1 + ("{1}" in template))]
         cues = {cue: chance.choice(words) for cue, words in CUES.items()}
-        sentences.append(template.format(*values, mailbox=values[0].lower(), **cues))
+        sentences.append(template.format(*values, mailbox=values[0].lower(), opening=values[0].title(), **cues))
         sentences += (chance.choice(MENTIONS).format(chance.choice(values)) for _ in range(chance.choice([0, 1, 2, 6])))
         entities += ((kind, written) for value in values if kind for written in {value, value.lower()})
     chance.shuffle(sentences)
