@@ -57,6 +57,20 @@ def test_observations_without_class_and_capacity_still_count(spark):
     assert values(flux, "laden_crossings", "laden_capacity_dwt", "observed_energy_gj") == [(1, None, None)]
 
 
+@pytest.mark.parametrize(
+    ("definition", "complaint"),
+    [
+        (("h", 0.0, 0.0, 0.0, 1.0, "Outbound"), "laden direction"),
+        (("h", 0.0, 0.0, 91.0, 1.0, "inbound"), "out of range"),
+        (("h", 0.0, None, 0.0, 1.0, "inbound"), "missing coordinate"),
+        (("g", 0.0, 0.0, 0.0, 1.0, "outbound"), "more than one definition"),
+    ],
+)
+def test_an_unsound_registry_is_refused(spark, definition, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        crossing_events(telemetry(spark, []), equator_gates(spark).union(table(spark, schemas.GATES, [definition])))
+
+
 def test_a_zero_length_gate_is_refused_even_without_reports(spark):
     gates = table(spark, schemas.GATES, [("dot", 26.5, 56.2, 26.5, 56.2, "outbound")])
     with pytest.raises(ValueError, match="'dot' has zero length"):

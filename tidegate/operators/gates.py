@@ -4,6 +4,8 @@ A gate is a directed line. Distances are measured in a flat plane fitted at the
 and are positive on the outbound side, which is the left when looking from start to end.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,47 @@ from tidegate.operators.joins import broadcast_if_small
 
 DIRECTIONS = ("inbound", "outbound")
 _ENDPOINTS = ("start_lat", "start_lon", "end_lat", "end_lon")
+_FAULTS = {
+    "no_name": "no name",
+    "repeated_name": "more than one definition",
+    "missing_coordinate": "a missing coordinate",
+    "out_of_range": "a coordinate out of range",
+    "zero_length": "zero length: its endpoints coincide",
+    "bad_direction": "a laden direction other than 'inbound' or 'outbound'",
+}
+
+# The number of gates in each registry that has passed its checks. A DataFrame never changes, so once is enough.
+_checked: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def _zero_length() -> Column:
     return (F.col("start_lat") == F.col("end_lat")) & (F.col("start_lon") == F.col("end_lon"))
 
 
+def _fault() -> Column:
+    """The first thing that is wrong with a gate's definition, if any."""
+    missing = F.array_contains(F.array(*(finite(name).isNull() for name in _ENDPOINTS)), True)
+    on_earth = WORLD.contains(point("start_lat", "start_lon")) & WORLD.contains(point("end_lat", "end_lon"))
+    return (
+        F.when(missing, "missing_coordinate")
+        .when(~on_earth, "out_of_range")
+        .when(_zero_length(), "zero_length")
+        .when(~F.col("laden_direction").isin(*DIRECTIONS).eqNullSafe(True), "bad_direction")
+    )
+
+
+def check_registry(gates: DataFrame) -> int:
+    """The number of gates. Raises ValueError unless each has its own name and a sound definition."""
+    if gates not in _checked:
+        fault = F.when(F.isnull("gate"), "no_name").when(F.count("*") > 1, "repeated_name").otherwise(F.min(_fault()))
+        judged = gates.groupBy("gate").agg(fault.alias("fault"))
+        count, first = judged.agg(F.count("*"), F.min(F.when(F.isnotnull("fault"), F.struct("*")))).first()
+        if first:
+            raise ValueError(f"Gate {first.gate!r} has {_FAULTS[first.fault]}")
+        _checked[gates] = count
+    return _checked[gates]
+
+
 def _midpoint() -> Point:
     return Point((F.col("start_lat") + F.col("end_lat")) / 2, (F.col("start_lon") + F.col("end_lon")) / 2)
 
@@ -52,18 +89,16 @@ def fraction_along_line(at: Point) -> Column:
 
 def at_listed_gates(reports: DataFrame, gates: DataFrame) -> DataFrame:
     """The rows whose `gate` is in the registry, by exact name."""
-    return reports.join(broadcast_if_small(gates.select("gate")), "gate", "left_semi")
+    return reports.join(broadcast_if_small(gates.select("gate"), _checked.get(gates)), "gate", "left_semi")
 
 
 def bind_gates(reports: DataFrame, gates: DataFrame) -> DataFrame:
     """Pair the rows of listed gates with their own gate's definition and plane.
 
-    Raises ValueError if any gate's endpoints coincide, since such a gate has no sides.
+    Raises ValueError if the registry fails `check_registry`.
     """
-    degenerate = gates.where(_zero_length()).select("gate").first()
-    if degenerate:
-        raise ValueError(f"Gate {degenerate.gate!r} has zero length: its endpoints coincide")
-    return reports.join(broadcast_if_small(_with_plane(gates.select(*schemas.GATES.names))), "gate")
+    count = check_registry(gates)
+    return reports.join(broadcast_if_small(_with_plane(gates.select(*schemas.GATES.names)), count), "gate")
 
 
 def locate(reports: DataFrame, gates: DataFrame) -> DataFrame:
@@ -115,17 +150,7 @@ def gate_pairs(gates: DataFrame, first: str, second: str) -> DataFrame:
 
 def judge_revisions(revisions: DataFrame) -> DataFrame:
     """Add a `verdict` to each proposed edit: 'ok', or the first thing that is wrong with it."""
-    missing = F.array_contains(F.array(*(finite(name).isNull() for name in _ENDPOINTS)), True)
-    on_earth = WORLD.contains(point("start_lat", "start_lon")) & WORLD.contains(point("end_lat", "end_lon"))
-    return revisions.withColumn(
-        "verdict",
-        F.when(F.col("retired"), "ok")
-        .when(missing, "missing_coordinate")
-        .when(~on_earth, "out_of_range")
-        .when(_zero_length(), "zero_length")
-        .when(F.col("laden_direction").isin(*DIRECTIONS), "ok")
-        .otherwise("bad_direction"),
-    )
+    return revisions.withColumn("verdict", F.coalesce(F.when(F.col("retired"), "ok"), _fault(), F.lit("ok")))
 
 
 def revised_registry(gates: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -11,6 +11,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return len(rows.select(F.lit(True)).take(BROADCAST_ROWS + 1)) <= BROADCAST_ROWS
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its size allows; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if its size allows; otherwise the join shuffles as usual.
+
+    A known bound on the number of rows, `at_most`, saves counting them if it is small enough.
+    """
+    known_small = at_most is not None and at_most <= BROADCAST_ROWS
+    return F.broadcast(rows) if known_small or fits_broadcast(rows) else rows
