@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import at, equator_gates, values
+from tests.building import equator_gates, values
 from tests.comparing import assert_same_rows, stated
-from tidegate.operators import cleaning, crossings, joins, lateness, skew
+from tidegate.operators import crossings, joins, skew
 from tidegate.plans.catalog import all_queries
+from tidegate.sources.tables import Tables
 
 QUERIES = all_queries()
 
@@ -34,13 +35,29 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 1_000)
 
 
-@pytest.mark.parametrize("seconds", ["id * 7919 % 86400", "id % 300", "5"], ids=["all day", "burst", "stuck clock"])
-def test_a_heavy_id_is_cut_into_slices_of_bounded_size(spark, tiny_tasks, seconds):
+HEAVY_DAYS = {
+    "all day": "id * 7919 % 86400",
+    "burst": "id % 300",
+    "stuck clock": "5",
+    "two stuck clocks": "5 + id % 2 * 40000",
+    "one burst in a busy day": "if(id < 900, 77, id * 7919 % 86400)",
+}
+
+
+@pytest.mark.parametrize("seconds", HEAVY_DAYS.values(), ids=HEAVY_DAYS)
+def test_a_heavy_id_is_cut_into_slices_of_bounded_size_and_number(spark, tiny_tasks, seconds):
     reports = one_day_of_reports(spark, seconds)
     measured = skew.measure_skew(reports)
-    assert list(measured.widths) == [0]
-    sizes = reports.groupBy("mmsi", measured.slices("observed_at", F.round("latitude", 4))).count()
-    assert sizes.agg(F.max("count")).first()[0] <= 1_100
+    assert values(measured.days, "mmsi") == [0]
+    sizes = measured.sliced(reports, "observed_at", F.round("latitude", 4)).where("mmsi = 0").groupBy("_slice").count()
+    largest, slices = sizes.agg(F.max("count"), F.count("*")).first()
+    assert largest <= 1_100 and slices <= (4_100 if measured.has_crowds else 100)
+
+
+def test_any_number_of_heavy_ids_is_found(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10)
+    reports = spark.range(30_000).selectExpr("id % 1500 AS mmsi", "'g' AS gate", "timestamp_seconds(id) AS observed_at")
+    assert skew.measure_skew(reports).days.count() == 1_500
 
 
 def test_a_crowded_second_is_collapsed_before_the_shuffle_and_keeps_its_crossings(spark, tiny_tasks, capsys):
@@ -60,9 +77,9 @@ def test_the_repeats_of_one_row_are_made_by_several_tasks(spark):
     "name", ["daily_flux", "enriched_observations", "arrival_lateness", "late_data_restatement", "buffered_crossings"]
 )
 def test_narrow_slices_and_collapsed_copies_change_no_result(spark, odd_tables, monkeypatch, name):
-    whole_hours = tuple(int(at(hour).timestamp()) for hour in range(-200, 100))
-    for module in (cleaning, crossings, lateness):
-        monkeypatch.setattr(module, "measure_skew", lambda *_: skew.Skew({900: 1, 1: 1350}, whole_hours))
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    assert skew.measure_skew(Tables(spark, odd_tables).telemetry).has_crowds
     assert_same_rows(QUERIES[name](spark, odd_tables), stated(odd_tables, name))
 
 
@@ -84,6 +101,11 @@ def test_the_daily_flux_scans_once_reads_only_what_it_needs_and_stays_in_the_jvm
     assert "BroadcastHashJoin" in plan and "Python" not in plan
 
 
+def test_coverage_reads_the_telemetry_once_more_than_its_stored_summary_did(spark, sample_tables, capsys):
+    QUERIES["coverage_daily"](spark, sample_tables).explain("formatted")
+    assert capsys.readouterr().out.count("telemetry.parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["buffered_crossings", "gate_passages", "position_spikes", "flow_field_grid"])
 def test_cleaning_shares_its_shuffle_with_what_follows(spark, sample_tables, capsys, name):
     assert plan_of(QUERIES[name](spark, sample_tables), capsys).count("Exchange hashpartitioning") == 2

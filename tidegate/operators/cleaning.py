@@ -8,7 +8,7 @@ from tidegate.functions.geometry import WORLD, position
 from tidegate.functions.values import finite, sort_key
 from tidegate.operators.gates import at_listed_gates
 from tidegate.operators.joins import broadcast_if_small
-from tidegate.operators.skew import measure_skew
+from tidegate.operators.skew import Skew, measure_skew
 
 # The values that AIS sends for 'not available'. Valid ones lie from 0 up to just below these.
 NOT_AVAILABLE = {"sog": 102.3, "cog": 360.0}
@@ -68,21 +68,23 @@ def distinct_fixes(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     return _finished(survivors, "observed_at", *_DETAILS)
 
 
-def clean_tracks(telemetry: DataFrame, gates: DataFrame, up_to: str | None = None) -> DataFrame:
+def clean_tracks(
+    telemetry: DataFrame, gates: DataFrame, up_to: str | None = None, skew: Skew | None = None
+) -> DataFrame:
     """The `clean_reports`, laid out by vessel and day so that track operators need not shuffle again.
 
     Besides the position they have `sog`, `cog`, `vessel_class` and `capacity_dwt`, as far as the one
     named in `up_to`. Later columns cannot affect earlier ones, so they need not be read at all.
 
-    An id whose days are too heavy for a task is deduplicated beforehand, by aggregation. That leaves
-    it one report per gate and second, however many it had.
+    A day of an id that is too heavy for a task is deduplicated beforehand, by aggregation. That leaves
+    it one report per gate and second, however many it had. `skew` is measured unless it is given.
     """
     details = _DETAILS[: _DETAILS.index(up_to) + 1] if up_to else []
-    candidates = _candidates(telemetry, gates, details)
-    if heavy_ids := list(measure_skew(telemetry).widths):
-        heavy = F.col("mmsi").isin(heavy_ids)
-        thinned = _least_per_group(candidates.where(heavy), _KEY, _DECIDING, details).drop("copies")
-        candidates = candidates.where(~heavy).unionByName(thinned)
+    candidates, skew = _candidates(telemetry, gates, details), skew or measure_skew(telemetry)
+    if skew.days is not None:
+        marked, heavy = skew.with_cuts(candidates, "observed_at"), F.isnotnull("_cuts")
+        thinned = _least_per_group(marked.where(heavy), _KEY, _DECIDING, details).drop("copies")
+        candidates = marked.where(~heavy).select(*thinned.columns).unionByName(thinned)
 
     day = utc_date("observed_at")
     order = ["observed_at", *_DECIDING, *map(F.asc_nulls_last, details)]

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import DAY, HOUR, MINUTE, day_start, seconds_between, utc_date
+from tidegate.functions.clock import DAY, HOUR, MINUTE, day_start, seconds_between, time_bucket, utc_date
 from tidegate.functions.geometry import WORLD, great_circle_nm, grid_cell, opposite_sides, position
-from tidegate.operators.cleaning import clean_tracks, usable_reports
 from tidegate.operators.crossings import crossing_events, located_reports, side_changes
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.sequences import with_previous
@@ -17,6 +16,7 @@ from tidegate.operators.tracks import (
     seconds_since_previous,
 )
 from tidegate.operators.trends import baseline, daily_crossings, gate_calendar
+from tidegate.sources.storage import materialize
 
 # A moving vessel that is silent for longer than this has gone unheard.
 GAP_SECONDS = 30 * MINUTE
@@ -44,17 +44,27 @@ def _reception(usable: DataFrame) -> DataFrame:
 
 
 def daily_coverage(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
-    """Each gate's crossings on every day, beside its reports, vessels, hours heard and longest silence."""
-    clean = _dated(clean_tracks(telemetry, gates))
-    raw = _dated(telemetry).groupBy(*GATE_DAY).agg(F.count("*").alias("raw_reports"))
-    heard = clean.groupBy(*GATE_DAY).agg(
-        F.count("*").alias("clean_reports"), F.count_distinct("mmsi").alias("vessels")
+    """Each gate's crossings on every day, beside its reports, vessels, hours heard and longest silence.
+
+    One pass over the telemetry gives the crossings. Another condenses each track's hour to its number of
+    reports and the distinct times with a position, before the shuffle, and all the rest follows from that.
+    """
+    usable_time = F.when(WORLD.contains(position()), F.col("observed_at"))
+    hours = materialize(
+        _dated(telemetry)
+        .groupBy(*GATE_DAY, "mmsi", time_bucket("observed_at", HOUR).alias("hour"))
+        .agg(F.count("*").alias("reports"), F.collect_set(usable_time).alias("times"))
+    )
+    counts = hours.groupBy(*GATE_DAY).agg(
+        F.sum("reports").alias("raw_reports"),
+        F.sum(F.size("times")).alias("clean_reports"),
+        F.count_distinct(F.when(F.size("times") > 0, F.col("mmsi"))).alias("vessels"),
     )
+    calendar = gate_calendar(hours.select(day_start("event_date").alias("observed_at")), gates)
     return (
-        daily_crossings(crossing_events(telemetry, gates), gate_calendar(telemetry, gates))
-        .join(raw, GATE_DAY, "left")
-        .join(heard, GATE_DAY, "left")
-        .join(_reception(_dated(usable_reports(telemetry, gates))), GATE_DAY, "left")
+        daily_crossings(crossing_events(telemetry, gates), calendar)
+        .join(counts, GATE_DAY, "left")
+        .join(_reception(hours.withColumn("observed_at", F.explode("times"))), GATE_DAY, "left")
         .fillna({"longest_silence_seconds": DAY})
         .fillna(0)
     )

@@ -26,8 +26,8 @@ _POSITION = ("latitude", "longitude")
 _TIES = (*_POSITION, "vessel_class", "capacity_dwt")
 
 
-def _slices(skew: Skew) -> Column:
-    return skew.slices("observed_at", band=F.rint(F.col("latitude") * 10_000))
+def _sliced(reports: DataFrame, skew: Skew) -> DataFrame:
+    return skew.sliced(reports.drop("copies"), "observed_at", band=F.rint(F.col("latitude") * 10_000))
 
 
 def located_reports(telemetry: DataFrame, gates: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -40,21 +40,24 @@ def located_reports(telemetry: DataFrame, gates: DataFrame, also: Sequence[str]
     return locate(complete.select(*TRACK, "observed_at", *_TIES, *also), gates)
 
 
-def side_changes(located: DataFrame, also_by: Sequence[str] = (), skew: Skew | None = None) -> DataFrame:
+def side_changes(
+    located: DataFrame, also_by: Sequence[str] = (), skew: Skew | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """The located reports that complete a crossing, each with the report before it as `previous`.
 
-    `also_by` names further columns that tell tracks apart. `skew` is measured unless it is given.
+    `also_by` names further columns that tell tracks apart, and `carry` further ones for `previous`.
+    `skew` is measured unless it is given.
     """
     skew = skew or measure_skew(located)
     # Copies are neighbours on one side, so their number changes no crossing.
-    located = skew.collapsed(located, "observed_at").drop("copies")
-    order = Order((*TRACK, *also_by), "observed_at", _TIES, _slices(skew))
+    reports = _sliced(skew.collapsed(located, "observed_at"), skew)
+    order = Order((*TRACK, *also_by), "observed_at", _TIES, F.col("_slice"))
     changed = opposite_sides(F.col("previous.distance_nm"), F.col("distance_nm"))
-    return with_previous(located, order, ["observed_at", *_POSITION, "distance_nm"], keep=changed)
+    return with_previous(reports, order, ["observed_at", *_POSITION, "distance_nm", *carry], keep=changed)
 
 
-def as_events(changes: DataFrame, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
-    """Turn the reports that complete crossings into rows of the crossing dataset."""
+def as_events(changes: DataFrame, factors: Factors = DEFAULT_FACTORS, also: Sequence[str] = ()) -> DataFrame:
+    """Turn the reports that complete crossings into rows of the crossing dataset, and `also`."""
     described = changes.withColumns(
         {
             "timestamp": F.col("observed_at"),
@@ -63,12 +66,14 @@ def as_events(changes: DataFrame, factors: Factors = DEFAULT_FACTORS) -> DataFra
             "laden_method": F.lit("direction"),
         }
     )
-    return with_energy(described, factors).select(*schemas.CROSSINGS.names)
+    return with_energy(described, factors).select(*schemas.CROSSINGS.names, *also)
 
 
-def crossing_events(telemetry: DataFrame, gates: DataFrame, factors: Factors = DEFAULT_FACTORS) -> DataFrame:
+def crossing_events(
+    telemetry: DataFrame, gates: DataFrame, factors: Factors = DEFAULT_FACTORS, skew: Skew | None = None
+) -> DataFrame:
     """One event each time a vessel changes sides at a listed gate, described by the later report."""
-    return as_events(side_changes(located_reports(telemetry, gates)), factors)
+    return as_events(side_changes(located_reports(telemetry, gates), skew=skew), factors)
 
 
 def last_reports(located: DataFrame, also_by: Sequence[str] = (), **measures: Column) -> DataFrame:
@@ -105,8 +110,8 @@ def enriched_observations(telemetry: DataFrame, gates: DataFrame) -> DataFrame:
     located = locate(telemetry.select(*TRACK, "observed_at", *_POSITION), gates).drop("laden")
     skew = measure_skew(located)
     reports, looked_up = skew.collapsed(located, "observed_at"), ["observed_at", "distance_nm"]
-    paired = with_previous(reports.drop("copies"), Order(TRACK, "observed_at", _POSITION, _slices(skew)), looked_up)
-    if skew.crowded_seconds:
+    paired = with_previous(_sliced(reports, skew), Order(TRACK, "observed_at", _POSITION, F.col("_slice")), looked_up)
+    if skew.has_crowds:
         # A report's further copies each follow one just like themselves.
         further = repeated(reports, F.col("copies") - 1).drop("copies")
         paired = paired.unionByName(further.withColumn("previous", F.struct(*looked_up)))

@@ -8,7 +8,7 @@ from tidegate.functions.values import sort_key
 from tidegate.operators.crossings import TRACK, as_events, located_reports, side_changes
 from tidegate.operators.flux import GATE_DAY, daily_flux
 from tidegate.operators.sequences import Order, with_running_max
-from tidegate.operators.skew import measure_skew
+from tidegate.operators.skew import Skew, measure_skew
 
 LATE_SECONDS = 2 * HOUR
 
@@ -17,9 +17,9 @@ def arrival_lateness(telemetry: DataFrame, late_seconds: int = LATE_SECONDS) ->
     """Per gate and day: reports that came early, late, or after a newer one of the same track."""
     skew = measure_skew(telemetry, "received_at")
     arrivals = skew.collapsed(telemetry.select(*TRACK, "received_at", "observed_at"), "received_at")
-    slices = skew.slices("received_at", band=time_bucket("observed_at", MINUTE))
+    arrivals = skew.sliced(arrivals, "received_at", band=time_bucket("observed_at", MINUTE))
     # Of reports that arrive together the older sorts first, so that they never overtake each other.
-    order = Order(TRACK, "received_at", ("observed_at",), slices)
+    order = Order(TRACK, "received_at", ("observed_at",), F.col("_slice"))
     delay = whole_seconds_between("observed_at", "received_at")
     copies = F.col("copies")
     return (
@@ -35,7 +35,7 @@ def arrival_lateness(telemetry: DataFrame, late_seconds: int = LATE_SECONDS) ->
     )
 
 
-def _first_release_events(located: DataFrame, release_delay_seconds: int) -> DataFrame:
+def _first_release_events(located: DataFrame, release_delay_seconds: int, skew: Skew) -> DataFrame:
     """Each day's events as they stood at its release, for all days in one pass.
 
     A release sees the day's own reports that had arrived by then. Of earlier days it needs just one
@@ -62,7 +62,7 @@ def _first_release_events(located: DataFrame, release_delay_seconds: int) -> Dat
         .select(*TRACK, "release", "report.observed_at", "report.distance_nm")
     )
     visible = punctual.unionByName(forerunners, allowMissingColumns=True)
-    return as_events(side_changes(visible, also_by=["release"], skew=measure_skew(punctual)))
+    return as_events(side_changes(visible, also_by=["release"], skew=skew))
 
 
 def restated_days(telemetry: DataFrame, gates: DataFrame, release_delay_seconds: int = HOUR) -> DataFrame:
@@ -76,8 +76,9 @@ def restated_days(telemetry: DataFrame, gates: DataFrame, release_delay_seconds:
         )
 
     located = located_reports(telemetry, gates, also=["received_at"])
-    first = figures(_first_release_events(located, release_delay_seconds), "first")
-    final = figures(as_events(side_changes(located.drop("received_at"))), "final")
+    skew = measure_skew(telemetry)
+    first = figures(_first_release_events(located, release_delay_seconds, skew), "first")
+    final = figures(as_events(side_changes(located.drop("received_at"), skew=skew)), "final")
     return (
         first.join(final, GATE_DAY, "full")
         .fillna(0)

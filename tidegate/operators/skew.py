@@ -1,89 +1,96 @@
-"""Measure how unevenly raw reports are spread over vessel ids, to find those whose days overload a task.
+"""Measure how unevenly raw reports are spread over vessel ids, to cut the days that would overload a task.
 
 What is measured here steers partitioning only, never a result.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, time_bucket, utc_date
-from tidegate.sources import files
+from tidegate.operators.joins import BROADCAST_ROWS
+from tidegate.sources import files, storage
 
 ROWS_PER_SLICE = 500_000
 # No more than Spark gives a single task to read.
 SMALL_INPUT_BYTES = 128 * 2**20
 
 _SAMPLED_PER_SLICE = 128
-_MOST_HEAVY_IDS = 1_000
 _REPEATS_AT_ONCE = 50_000
+_TRACK_DAY = ["mmsi", "gate", "_day"]
 
 
 @dataclass(frozen=True)
 class Skew:
-    """`widths` has the slice width in seconds of each id that is too heavy for slices of a day.
+    """`days` has a row for each `mmsi`, `gate` and `_day` that is too heavy for one slice, if there are any.
 
-    In the `crowded_seconds` one id alone fills a slice, as a stuck clock or a flood of copies does.
-    No cut in time divides those. `collapsed` reduces the copies, and `slices` cuts the rest another way.
+    Its `_cuts` are the seconds at which further slices begin, `most_cuts` at most. Its `_crowds` are the
+    seconds that alone are too heavy, as with a stuck clock or a flood of copies. No cut in time divides
+    those: `collapsed` reduces the copies, and `sliced` cuts the rest another way.
     """
 
-    widths: dict[int, int] = field(default_factory=dict)
-    crowded_seconds: tuple[int, ...] = ()
+    days: DataFrame | None = None
+    most_cuts: int = 0
+    has_crowds: bool = False
 
-    def _is_crowded(self, time: str) -> Column:
-        return F.unix_seconds(time).isin(*self.crowded_seconds)
+    def with_cuts(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows with the `_cuts` and `_crowds` of their day, which are null unless it is heavy."""
+        return rows.withColumn("_day", time_bucket(time, DAY)).join(self.days, _TRACK_DAY, "left")
 
     def collapsed(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows with the number of `copies` that each stands for: 1, except in crowded seconds."""
-        singly = rows.withColumn("copies", F.lit(1))
-        if not self.crowded_seconds:
-            return singly
-        crowded = self._is_crowded(time)
-        return singly.where(~crowded).union(rows.where(crowded).groupBy(*rows.columns).count())
-
-    def slices(self, time: str, band: Column) -> Column:
-        """Each row's slice. `band` must never decrease along the order of rows with equal times."""
-        if not self.widths:
-            return utc_date(time)
-        ids_by_width = defaultdict(list)
-        for mmsi, seconds in self.widths.items():
-            ids_by_width[seconds].append(mmsi)
-        width = F.lit(DAY)
-        for seconds, ids in ids_by_width.items():
-            width = F.when(F.col("mmsi").isin(ids), seconds).otherwise(width)
-        if not self.crowded_seconds:
-            return time_bucket(time, width)
-        crowded = (width == 1) & self._is_crowded(time)
-        return F.struct(time_bucket(time, width), F.when(crowded, F.struct(time, band.isNull(), band)))
+        if not self.has_crowds:
+            return rows.withColumn("copies", F.lit(1))
+        marked, crowded = self.with_cuts(rows, time), _in_crowd(time)
+        singly = marked.where(~crowded).select(*rows.columns, F.lit(1).alias("copies"))
+        return singly.union(marked.where(crowded).groupBy(*rows.columns).count())
+
+    def sliced(self, rows: DataFrame, time: str, band: Column) -> DataFrame:
+        """The rows with their `_slice`. `band` must never decrease along the order of rows with equal times."""
+        if self.days is None:
+            return rows.withColumn("_slice", utc_date(time))
+        # A binary search, one projection per step, counts the cuts that a row has passed.
+        placed, passed = self.with_cuts(rows, time).withColumn("_passed", F.lit(0)), F.col("_passed")
+        for step in (1 << bit for bit in reversed(range(self.most_cuts.bit_length()))):
+            reached = F.get("_cuts", passed + step - 1) <= time_bucket(time, 1)
+            placed = placed.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
+        within_second = [F.when(_in_crowd(time), F.struct(time, band.isNull(), band))] if self.has_crowds else []
+        return placed.select(*rows.columns, F.struct("_day", "_passed", *within_second).alias("_slice"))
+
+
+def _in_crowd(time: str) -> Column:
+    return F.array_contains("_crowds", time_bucket(time, 1)).eqNullSafe(True)
 
 
 def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
-    """Find the heavy ids in a thin sample, and size their slices by their busiest second.
+    """Find the heavy days of every track in a thin sample, and cut each at the quantiles of its times.
 
-    Small inputs are not sampled. Ids beyond the thousand heaviest keep slices of a day.
+    A burst so gets narrow slices and the rest of its day wide ones. Small inputs are not sampled.
     """
     if files.input_bytes(reports) <= SMALL_INPUT_BYTES:
         return Skew()
-    busiest = (
+    full, count, second = min(_SAMPLED_PER_SLICE, ROWS_PER_SLICE), F.col("count"), F.col("second")
+    day = Window.partitionBy(*_TRACK_DAY)
+    so_far = F.sum(count).over(day.orderBy(second))
+    # A slice begins where the day's running total passes a multiple of half a slice, and after a busy second.
+    opens = F.floor(2 * so_far / full) > F.floor(2 * (so_far - count) / full)
+    cuts = F.sequence(second, second + (4 * count > full).cast("long"))
+    days = storage.materialize(
         reports.select("mmsi", "gate", time)
-        .sample(min(1.0, _SAMPLED_PER_SLICE / ROWS_PER_SLICE), seed=0)
-        .groupBy("mmsi", "gate", F.unix_seconds(time).alias("second"))
+        .sample(full / ROWS_PER_SLICE, seed=0)
+        .groupBy("mmsi", "gate", time_bucket(time, DAY).alias("_day"), time_bucket(time, 1).alias("second"))
         .count()
-        .groupBy("mmsi", "gate", F.floor(F.col("second") / DAY))
-        .agg(F.sum("count").alias("of_day"), F.max(F.struct("count", "second")).alias("peak"))
-        .where(F.col("of_day") > _SAMPLED_PER_SLICE)
-        .groupBy("mmsi")
-        .agg(F.max("peak").alias("peak"), F.max("of_day").alias("of_day"))
-        .orderBy(F.desc("of_day"), "mmsi")
-        .select("mmsi", "peak.*")
-        .take(_MOST_HEAVY_IDS)
-    )
-    return Skew(
-        widths={mmsi: max(1, _SAMPLED_PER_SLICE >> (count - 1).bit_length()) for mmsi, count, _ in busiest},
-        crowded_seconds=tuple(second for _, count, second in busiest if count > _SAMPLED_PER_SLICE),
+        .withColumn("opens", opens & (F.sum(count).over(day) > full))
+        .where("opens")
+        .groupBy(*_TRACK_DAY)
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(cuts))).alias("_cuts"),
+            F.collect_list(F.when(count > full, second)).alias("_crowds"),
+        )
     )
+    total, most, crowds = days.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts")), F.max(F.size("_crowds")) > 0).first()
+    return Skew(F.broadcast(days) if total <= BROADCAST_ROWS else days, most, crowds) if total else Skew()
 
 
 def repeated(rows: DataFrame, times: Column) -> DataFrame:

@@ -1,11 +1,14 @@
 """The derived inputs that many queries start from."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from tidegate.operators import cargo, cleaning, trends
 from tidegate.operators.crossings import crossing_events
 from tidegate.operators.gates import locate
 from tidegate.operators.refined_crossings import buffered_crossings
+from tidegate.operators.skew import Skew, measure_skew
 from tidegate.sources.files import scratch_folder
 from tidegate.sources.tables import Tables
 
@@ -17,9 +20,14 @@ class Inputs(Tables):
         """A new folder for what a query stores."""
         return scratch_folder(self.spark, label)
 
+    @cached_property
+    def skew(self) -> Skew:
+        """The telemetry's heavy days, measured once however many layers a query derives."""
+        return measure_skew(self.telemetry)
+
     def events(self) -> DataFrame:
         """The crossing events."""
-        return crossing_events(self.telemetry, self.gates)
+        return crossing_events(self.telemetry, self.gates, skew=self.skew)
 
     def events_with_draughts(self) -> DataFrame:
         """The crossing events with each vessel's latest and design draught."""
@@ -35,7 +43,7 @@ class Inputs(Tables):
 
     def clean(self, up_to: str | None = None) -> DataFrame:
         """The cleaned reports: their positions, and the further columns `up_to` the one named."""
-        return cleaning.clean_tracks(self.telemetry, self.gates, up_to)
+        return cleaning.clean_tracks(self.telemetry, self.gates, up_to, self.skew)
 
     def located(self, up_to: str | None = None) -> DataFrame:
         """The cleaned reports with their distance from their gate."""
