@@ -14,13 +14,14 @@ from tidegate.sources.gate_csv import read_gate_csv, write_gate_csv
 from tidegate.sources.tables import Tables
 
 
-def test_telemetry_survives_csv_unchanged(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_telemetry_survives_csv_unchanged(spark, odd_tables, tmp_path, multiline):
     given = Tables(spark, odd_tables)
     fraction = F.when(F.col("mmsi") == 1, F.expr("observed_at + INTERVAL 0.25 SECONDS"))
     reports = given.telemetry.withColumn("observed_at", F.coalesce(fraction, "observed_at"))
     write_gate_csv(reports, str(tmp_path))
     expected = at_listed_gates(reports, given.gates).select("gate", *schemas.GATE_CSV.names)
-    found = read_gate_csv(spark, str(tmp_path), given.gates, multiline=True)
+    found = read_gate_csv(spark, str(tmp_path), given.gates, multiline)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
 
 
@@ -33,6 +34,24 @@ def test_csv_columns_are_found_by_name_and_unlisted_files_are_ignored(spark, tmp
     assert values(found, "gate", "mmsi", "latitude", "capacity_dwt") == [("g", 1, 0.1, None), ("h", 2, 0.2, 70)]
 
 
+def test_a_large_file_is_split_among_tasks_while_one_with_quoted_line_breaks_is_read_whole(spark, tmp_path):
+    header, line = "observed_at,mmsi,latitude,longitude,vessel_class\n", "2026-07-17T01:00:00Z,1,0.1,0.5,"
+    (tmp_path / "g.csv").write_text(header + f"{line}tug\n" * 5_000)
+    (tmp_path / "h [1].csv").write_text(f'{header}{line}"two\nlines"\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    found = read_gate_csv(session, str(tmp_path), equator_gates(session, "g", "h [1]"))
+    counts = values(found.groupBy("gate", "vessel_class").count(), "gate", "vessel_class", "count")
+    assert counts == [("g", "tug", 5_000), ("h [1]", "two\nlines", 1)]
+    assert len(found.inputFiles()) > 9 and not any(name.endswith(".csv") for name in found.inputFiles())
+
+
+def test_a_csv_value_of_the_wrong_type_fails_the_job(spark, tmp_path):
+    (tmp_path / "g.csv").write_text("observed_at,mmsi,latitude,longitude\n2026-07-17T01:00:00Z,1,north,0.5\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_gate_csv(spark, str(tmp_path), equator_gates(spark))
+
+
 def test_csv_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "g.csv").write_text("observed_at,mmsi,lat,lon\n")
     with pytest.raises(ValueError, match="no column 'latitude'"):

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system client."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -59,6 +60,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> object:
+    """Read a small JSON document; None if it is absent, or was left empty by a writer that stopped."""
+    return json.loads(read_text(spark, path) or "null") if exists(spark, path) else None
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Read the first bytes of a file of any size."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def modified_micros(spark: SparkSession, path: str) -> int:
+    """When a file was last written, by the clock of its file system."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime() * 1000
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that the rows are read from; enormous where Spark does not know it."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

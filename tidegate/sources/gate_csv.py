@@ -1,16 +1,22 @@
 """Telemetry as headed CSV, with one `<gate>.csv` for each gate: a file, or a folder of part files."""
 
 import csv
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegate import schemas
 from tidegate.functions.clock import instant_text
 from tidegate.operators.joins import broadcast_if_small
-from tidegate.sources import storage
+from tidegate.sources import files, storage
 
 _REQUIRED = ("observed_at", "mmsi", "latitude", "longitude")
 _DIALECT = {
@@ -20,65 +26,78 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_GATE_IN_PATH = re.compile(r"/gate=(?P<partition>[^/]+)/[^/]+\Z|/(?P<name>[^/]+)\.csv(/[^/]+)?\Z")
+_HEADER_BYTES = 1 << 14
+_HEADER_READERS = 32
 
 # An empty field is null whatever this is. Naming some other text keeps `""` an empty string.
 _UNUSED_NULL_TEXT = "\x00"
 
 
-def _uri_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _gate_of(file_uri: Column) -> Column:
+def _gate_of(path: str) -> str:
     """The gate in `gate=<gate>/<part>`, `<gate>.csv/<part>` or `<gate>.csv`."""
-    path = _uri_decoded(file_uri)
-    in_partition = F.nullif(F.regexp_extract(path, r"/gate=([^/]+)/[^/]+\z", 1), F.lit(""))
-    return F.coalesce(_uri_decoded(in_partition), F.regexp_extract(path, r"/([^/]+)\.csv(/[^/]+)?\z", 1))
-
-
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty `file` with its `gate` and `header`, which is empty if no line names a column."""
-    file = F.col("_metadata.file_path").alias("file")
-    listing = spark.read.options(**_FILES).load(folder, "binaryFile").where("length > 0").select(file)
-    candidates = (
-        spark.read.options(**_FILES)
-        .text(folder)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").contains(_REQUIRED[0]))
-        .select(file, "value", F.monotonically_increasing_id().alias("number"))
-    )
-    first = candidates.groupBy("file").agg(F.min_by("value", "number").alias("header"))
-    return listing.join(first, "file", "left").fillna("").withColumn("gate", _gate_of(F.col("file")))
-
-
-def _read_layout(spark: SparkSession, folder: str, header: str, paths: list[str], multiline: bool) -> DataFrame:
-    """Read the files that share a header. Spark applies a schema by position, so it follows the header."""
-    names = next(csv.reader([header.removeprefix("\ufeff")]))
-    if missing := [name for name in _REQUIRED if name not in names]:
-        raise ValueError(f"{paths[0]} has no column {missing[0]!r}")
-    known = {field.name: field for field in schemas.GATE_CSV}
-    layout = [known.pop(name, StructField(f"unused_{place}", StringType())) for place, name in enumerate(names)]
-
-    reader = spark.read.options(**_FILES, **_DIALECT, nullValue=_UNUSED_NULL_TEXT, multiLine=multiline)
-    file = F.col("_metadata.file_path")
-    rows = reader.csv(folder, StructType(layout), mode="FAILFAST").where(file.isin(paths))
-    absent = {name: F.lit(None).cast(field.dataType) for name, field in known.items()}
-    return rows.withColumns({**absent, "file": file}).select("file", *schemas.GATE_CSV.names)
+    found = _GATE_IN_PATH.search(path)
+    return found["name"] or unquote(found["partition"])
+
+
+def _column_names(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The names in a file's first line that is not blank; none for an empty file."""
+    start = files.read_start(spark, path, _HEADER_BYTES).decode("utf-8-sig", "replace")
+    names = tuple(next(csv.reader(filter(str.strip, start.splitlines())), ()))
+    if missing := [name for name in _REQUIRED if names and name not in names]:
+        raise ValueError(f"{path} has no column {missing[0]!r}")
+    return names
+
+
+def _parse(spark: SparkSession, headers: Mapping[str, tuple[str, ...]], multiline: bool) -> DataFrame:
+    """The rows of the files with these URIs, with their `file`. Line by line, a broken one is marked `suspect`."""
+    layouts, parts = defaultdict(list), []
+    for uri, names in headers.items():
+        layouts[names].append(unquote(uri))
+    options = {"multiLine": multiline, "mode": "FAILFAST" if multiline else "PERMISSIVE", "nullValue": _UNUSED_NULL_TEXT}
+    for names, paths in layouts.items():
+        # Spark applies a schema by position, so it follows the header.
+        known = {field.name: field for field in schemas.GATE_CSV}
+        layout = StructType([known.pop(name, StructField(f"_{at}", StringType())) for at, name in enumerate(names)])
+        rows = storage.read_files(spark, paths, layout.add("_corrupt_record", "string"), "csv", **_DIALECT, **options)
+        absent = {name: F.lit(None).cast(field.dataType) for name, field in known.items()}
+        suspect = F.isnotnull("_corrupt_record") | F.isnull("observed_at")
+        marked = rows.withColumns({**absent, "file": F.col("_metadata.file_path"), "suspect": suspect})
+        parts.append(marked.select("file", "suspect", *schemas.GATE_CSV.names))
+    return reduce(DataFrame.union, parts)
 
 
 def read_gate_csv(spark: SparkSession, folder: str, gates: DataFrame, multiline: bool = False) -> DataFrame:
-    """Read the files of the listed gates, finding columns by their header names.
+    """Parse the files of the listed gates once, into scratch Parquet, finding columns by their header names.
 
-    A value of the wrong type fails the job. Label, class and capacity may be absent. `multiline`
-    allows line breaks within quoted fields, at the price of reading each file in a single task.
+    A large file is split among many tasks. A file that does not parse line by line is read again in one
+    task, which allows line breaks within quoted fields; `multiline` reads all files so from the start.
+    A value of the wrong type fails the job. Label, class and capacity may be absent.
     """
-    headers = storage.materialize(_headers(spark, folder).join(gates, "gate", "left_semi"))
-    # These are file names only, like the listing that Spark itself keeps to plan a scan.
-    layouts = headers.groupBy("header").agg(F.collect_list("file")).collect()
-    if not layouts:
+    # These are file names only: the listing that Spark itself keeps to plan a scan.
+    uris = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv").inputFiles()
+    listed = {row.gate for row in gates.select("gate").collect()}
+    gate_of = {uri: gate for uri in uris if (gate := _gate_of(unquote(uri))) in listed}
+    with ThreadPoolExecutor(_HEADER_READERS) as readers:
+        found = readers.map(partial(_column_names, spark), map(unquote, gate_of))
+        headers = {uri: names for uri, names in zip(gate_of, found) if names}
+    if not headers:
         return storage.no_rows(spark, StructType([schemas.TELEMETRY["gate"], *schemas.GATE_CSV]))
-    parts = (_read_layout(spark, folder, header, paths, multiline) for header, paths in layouts)
-    rows = reduce(DataFrame.union, parts).join(broadcast_if_small(headers), "file")
+
+    # A scan writes a URI without an authority with one slash, where the listing has three.
+    named = pa.table({"uri": list(gate_of), "gate": list(gate_of.values())})
+    names = spark.createDataFrame(named).withColumn("file", F.regexp_replace("uri", r"^(\w+):///", "$1:/"))
+
+    def staged(some: Mapping[str, tuple[str, ...]], whole: bool) -> DataFrame:
+        rows = _parse(spark, some, whole).join(broadcast_if_small(names, len(gate_of)), "file", "left")
+        gate = F.coalesce("gate", F.raise_error(F.concat(F.lit("No gate is known for "), "file"))).alias("gate")
+        suspect = F.when(F.col("suspect"), F.col("uri")).alias("suspect")
+        return storage.materialize(rows.select(gate, *schemas.GATE_CSV.names, F.xxhash64("uri").alias("file"), suspect))
+
+    rows = staged(headers, multiline)
+    suspects = rows.where(F.isnotnull("suspect")).select("suspect", "file").distinct()
+    if again := {} if multiline else {uri: headers[uri] for uri, _ in suspects.collect()}:
+        rows = rows.join(broadcast_if_small(suspects, len(again)), "file", "left_anti").unionByName(staged(again, True))
     return rows.select("gate", *schemas.GATE_CSV.names)
 
 

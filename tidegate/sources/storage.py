@@ -14,6 +14,7 @@ ROWS_PER_FILE = 10_000_000
 
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_GLOB_CHARACTERS = re.compile(r"[*?\\{}\[\]]")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,6 +41,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _read_files(spark, [path], "parquet", schema)
 
 
+def read_files(
+    spark: SparkSession, paths: Iterable[str], schema: StructType, form: str = "parquet", **options: object
+) -> DataFrame:
+    """Open exactly these existing files or folders, whatever characters their names have."""
+    literal = [_GLOB_CHARACTERS.sub(r"\\\g<0>", path) for path in paths]
+    return _read_files(spark, literal, form, schema, **options) if literal else no_rows(spark, schema)
+
+
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, folders: Iterable[str], form: str = "parquet"
 ) -> DataFrame:
@@ -69,7 +78,7 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], form: st
     # Every file has a fixed cost, so many small partitions must not be coalesced into one task.
     smallest_task = "16k" if partition_by else "1m"
     with unless_set(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", smallest_task):
-        rows.write.save(path, form, "overwrite", list(partition_by), maxRecordsPerFile=ROWS_PER_FILE, **options)
+        rows.write.save(path, form, "overwrite", list(partition_by), **{"maxRecordsPerFile": ROWS_PER_FILE, **options})
 
 
 def replace_table(
@@ -86,9 +95,9 @@ def replace_table(
     _overwrite(rows, path, partition_by, form, partitionOverwriteMode="static", **options)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: object) -> None:
     """Replace the partitions that occur in `rows`, and leave the others' files alone."""
-    _overwrite(rows, path, partition_by, "parquet", partitionOverwriteMode="dynamic")
+    _overwrite(rows, path, partition_by, "parquet", partitionOverwriteMode="dynamic", **options)
 
 
 class UpsertTable:
