@@ -185,4 +185,6 @@ def write_odd_tables(folder: Path, seed: int = 0, empty: bool = False) -> str:
     fixed = {"gates": GATES, "gate_revisions": REVISIONS, "sea_regions": REGIONS, "ports": PORTS}
     for name, rows in {**(dict.fromkeys(growing, ()) if empty else growing), **fixed}.items():
         pq.write_table(arrow_table(getattr(schemas, name.upper()), rows), folder / f"{name}.parquet")
+    shared = pq.read_table(folder / "telemetry.parquet").drop_columns(["vessel_class", "capacity_dwt"])
+    pq.write_table(shared, folder / "shared_id_reports.parquet")
     return str(folder)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.building import equator_gates, report, telemetry, values
 from tests.comparing import assert_same_rows, stated
-from tidegate.operators import shared_ids
+from tidegate.operators import shared_ids, successors
 from tidegate.operators.cleaning import distinct_fixes
 from tidegate.operators.crossings import crossing_events
 from tidegate.operators.gates import locate
-from tidegate.plans.tracks import shared_id_track_split
+from tidegate.plans.tracks import shared_id_daily_crossings, shared_id_track_split
 
 
 def ship(longitude: float, knots_north: float, crosses_at: float, hours: np.ndarray) -> list[dict]:
@@ -21,9 +21,15 @@ def ship(longitude: float, knots_north: float, crosses_at: float, hours: np.ndar
     return [report(hour, knots_north * (hour - crosses_at) / 60, **motion) for hour in hours.tolist()]
 
 
-@pytest.mark.parametrize("group_size", [shared_ids.REPORTS_PER_GROUP, 4_000])
-def test_ships_that_report_in_the_same_seconds_are_told_apart_over_many_periods(spark, monkeypatch, group_size):
-    monkeypatch.setattr(shared_ids, "REPORTS_PER_GROUP", group_size)
+def split_of(spark, reports: list[dict]):
+    gates = equator_gates(spark)
+    return shared_ids.split_tracks(locate(distinct_fixes(telemetry(spark, reports), gates), gates))
+
+
+@pytest.mark.parametrize(("group_size", "period"), [(successors.FIXES_PER_GROUP, successors.PERIOD_SECONDS), (7, 600)])
+def test_ships_that_report_in_the_same_seconds_are_told_apart_at_any_group_size(spark, monkeypatch, group_size, period):
+    monkeypatch.setattr(successors, "FIXES_PER_GROUP", group_size)
+    monkeypatch.setattr(successors, "PERIOD_SECONDS", period)
     reports = [
         *ship(0.50, 12, 24.02, np.arange(22.00, 26, 0.1)),
         *ship(0.51, -10, 23.99, np.arange(22.00, 26, 0.1)),
@@ -39,6 +45,39 @@ def test_ships_that_report_in_the_same_seconds_are_told_apart_over_many_periods(
     assert values(tracks, "longitude", "crossings") == [(0.5, ["outbound"]), (0.51, ["inbound"]), (0.9, ["outbound"])]
 
 
+@pytest.mark.parametrize("burst", [500, 60_000])
+def test_a_burst_of_stray_fixes_changes_no_other_ships_track(spark, burst):
+    ships = [*ship(0.5, 12, 2.02, np.arange(0, 4, 0.1)), *ship(0.6, -10, 1.99, np.arange(0, 4, 0.1))]
+    places = np.random.default_rng(0).uniform(5, 6, (burst, 2)).tolist()
+    strays = [report(-240, latitude, longitude=longitude) for latitude, longitude in places]
+    tracks = split_of(spark, ships + strays).where("longitude < 1").groupBy("track_id")
+    assert values(tracks.agg(F.count("*").alias("n"), F.count("crossing").alias("c")), "n", "c") == [(40, 1)] * 2
+
+
+def test_a_thousand_ships_under_one_id_keep_their_crossings(spark):
+    chance, reports = np.random.default_rng(0), []
+    for longitude in chance.uniform(-1, 1, 1_000).tolist():
+        knots, hours = float(chance.choice([-1, 1]) * chance.uniform(8, 20)), np.cumsum(chance.uniform(0.03, 0.1, 30))
+        reports += ship(longitude, knots, float(chance.uniform(hours[3], hours[-3])), hours)
+    split = split_of(spark, reports)
+    tracks = split.groupBy("track_id").agg(F.count_distinct("longitude").alias("ships"), F.count("crossing").alias("n"))
+    crossings, pure = tracks.agg(F.sum("n"), F.count_if((F.col("ships") == 1) & (F.col("n") == 1))).first()
+    assert crossings == pytest.approx(1_000, abs=10) and pure >= 900
+
+
+def test_a_ship_is_followed_across_the_180th_meridian_and_at_a_report_every_two_seconds(spark):
+    noise = np.random.default_rng(0).normal(0, 0.002 / 60, 300).tolist()
+    east = [(179.98 + 12 * step / 1800 / 60 + 180) % 360 - 180 for step in range(300)]
+    reports = [report(step / 1800, 0.1 + noise[step], longitude=east[step], sog=12.0, cog=90.0) for step in range(300)]
+    assert max(values(split_of(spark, reports).groupBy("track_id").count(), "count")) >= 295
+
+
+def test_most_collected_reports_of_shared_ids_lie_on_long_tracks(spark, sample_tables):
+    days = shared_id_daily_crossings(spark, sample_tables)
+    fixes, strays, tracks = days.agg(F.sum("fixes"), F.sum("stray_fixes"), F.sum("tracks")).first()
+    assert strays < 0.2 * fixes and fixes - strays > 15 * tracks
+
+
 def test_every_report_of_a_suspect_lies_on_one_track_that_a_ship_could_sail(spark, tables):
     split = shared_id_track_split(spark, tables).toArrow()
     fixes = """SELECT DISTINCT gate, mmsi, observed_at, latitude, longitude

@@ -1,33 +1,18 @@
 """Vessel ids that several ships use at once: finding them, and telling the ships apart."""
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import HOUR, MICROS, MINUTE
-from tidegate.functions.geometry import NM_PER_DEGREE, great_circle_nm, opposite_sides, position, side
-from tidegate.functions.workers import ship_with_tasks
+from tidegate.functions.clock import HOUR, utc_date
+from tidegate.functions.geometry import great_circle_nm, opposite_sides, position, side
 from tidegate.operators.crossings import TRACK
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import Order, with_previous
+from tidegate.operators.successors import CHOICES, likely_successors
 from tidegate.operators.tracks import FIX, MAX_KNOTS, VESSEL_HISTORY, seconds_since_previous
 from tidegate.sources.storage import materialize
 
-ship_with_tasks(__name__)
-
-# A ship is expected where its last speed and course lead, give or take the error of a fix and what
-# it may have changed since. It is given up when it has not been heard for a while.
-FIX_ERROR_NM = 0.1
-MANOEUVRE_KNOTS = 8.0
-LOST_AFTER_SECONDS = 30 * MINUTE
-
-REPORTS_PER_GROUP = 50_000
-
-_SENDER = [*TRACK, "lot", "period"]
-_FIX_COLUMNS = ["particulars", "micros", "latitude", "longitude", "east_knots", "north_knots"]
-
 
 def judge_ids(reports: DataFrame, slack_nm: float = 1.0, min_jumps: int = 5, moves_per_jump: int = 5) -> DataFrame:
     """Count each id's moves between cleaned reports, and suspect it if many are too fast for one ship."""
@@ -48,84 +33,18 @@ def with_crossing_counts(ids: DataFrame, events: DataFrame) -> DataFrame:
     return ids.join(counts, "mmsi", "left").fillna({"crossings": 0})
 
 
-def _chain(reports: pd.DataFrame) -> pd.DataFrame:
-    """Let each report that `follows` take over the `piece` of the open track that predicts it best.
-
-    A report that `leads` then stands for its track, until another follows it or it is lost.
-    """
-    reports = reports.sort_values(["particulars", "micros", "node"], ignore_index=True)
-    particulars, micros, lat, lon, east_knots, north_knots = (reports[name].to_numpy() for name in _FIX_COLUMNS)
-    velocity = np.nan_to_num(east_knots + 1j * north_knots)
-    leeway_knots = np.where(np.isnan(east_knots), MAX_KNOTS, MANOEUVRE_KNOTS)
-    piece, tips = reports["piece"].to_numpy(copy=True), np.empty(0, dtype=int)
-
-    for now, (follows, leads) in enumerate(zip(reports["follows"], reports["leads"])):
-        alike = particulars[tips] == particulars[now]
-        tips = tips[alike & (micros[tips] >= micros[now] - LOST_AFTER_SECONDS * MICROS)]
-        if follows and len(tips):
-            hours = (micros[now] - micros[tips]) / (HOUR * MICROS)
-            east = ((lon[now] - lon[tips] + 180) % 360 - 180) * np.cos(np.radians(lat[now]))
-            moved = NM_PER_DEGREE * (east + 1j * (lat[now] - lat[tips]))
-            miss = np.abs(moved - velocity[tips] * hours)
-            excess = np.maximum(miss - leeway_knots[tips] * hours, np.abs(moved) - MAX_KNOTS * hours)
-            plausible = (excess <= FIX_ERROR_NM) & (hours > 0)
-            if plausible.any():
-                best = np.where(plausible, miss, np.inf).argmin()
-                piece[now], tips = piece[tips[best]], np.delete(tips, best)
-        if leads:
-            tips = np.append(tips, now)
-    return reports.assign(piece=piece)
-
-
-def _chained_by(reports: DataFrame, stretch: Column) -> DataFrame:
-    return reports.groupBy(*_SENDER, stretch).applyInPandas(_chain, reports.schema)
-
-
-def _as_nodes(located: DataFrame) -> DataFrame:
-    """Each report as a `piece` of its own, with the length in microseconds of its sender's `period`.
-
-    A period holds at most `REPORTS_PER_GROUP` reports, going by the sender's busiest second. If that
-    second alone holds more, the reports are also dealt out into lots by their hash.
-    """
-    per_second = located.groupBy(*TRACK, F.unix_seconds("observed_at")).count()
-    peaks = materialize(per_second.groupBy(*TRACK).agg(F.max("count").alias("peak")))
-    node = F.xxhash64("observed_at", "latitude", "longitude")
-    lot = F.pmod(node, F.ceil(F.col("peak") / REPORTS_PER_GROUP))
-    return located.join(broadcast_if_small(peaks), list(TRACK)).select(
-        *TRACK,
-        lot.alias("lot"),
-        (F.greatest(F.floor(REPORTS_PER_GROUP / F.col("peak")), F.lit(1)) * MICROS).alias("period"),
-        F.xxhash64("vessel_class", "capacity_dwt").alias("particulars"),
-        F.unix_micros("observed_at").alias("micros"),
-        "latitude",
-        "longitude",
-        (F.col("sog") * F.sin(F.radians("cog"))).alias("east_knots"),
-        (F.col("sog") * F.cos(F.radians("cog"))).alias("north_knots"),
-        "distance_nm",
-        node.alias("node"),
-        node.alias("piece"),
-        F.lit(True).alias("follows"),
-        F.lit(True).alias("leads"),
-    )
+def _links(choices: DataFrame) -> DataFrame:
+    """At most one successor and one predecessor per fix. Each proposes in turn to its free choices."""
 
+    def cheapest(links: DataFrame, end: str) -> DataFrame:
+        best = F.min(F.struct("cost", "node", "other", "block"))
+        return links.groupBy(end).agg(best.alias("link")).select("link.*")
 
-def _whole_tracks(chained: DataFrame) -> DataFrame:
-    """Chain the tails and heads of pieces across the ends of periods, and give each `piece` its `track_id`."""
-    place = F.col("micros") / F.col("period")
-    border = F.round(place)
-    ends = F.array(F.min(F.struct(*_FIX_COLUMNS)), F.max(F.struct(*_FIX_COLUMNS)))
-    loose_ends = (
-        chained.groupBy(*_SENDER, "piece")
-        .agg(ends.alias("ends"))
-        .select(*_SENDER, "piece", F.posexplode("ends").alias("end", "report"))
-        .withColumns({"node": F.col("piece"), "follows": F.col("end") == 0, "leads": F.col("end") == 1})
-        .select(*_SENDER, "report.*", "node", "piece", "follows", "leads")
-        .where(F.abs(place - border) * F.col("period") <= LOST_AFTER_SECONDS * MICROS)
-        .where(F.col("follows") == (place >= border))
-    )
-    joints = _chained_by(loose_ends, border).where("piece != node").withColumnRenamed("piece", "other")
-    tracks = connected_components(joints, block=[F.col("lot"), F.floor(place / 32)], within=TRACK)
-    return tracks.withColumnsRenamed({"node": "piece", "component": "track_id"})
+    accepted = materialize(cheapest(cheapest(choices, "node"), "other"))
+    for _ in range(CHOICES - 1):
+        free = choices.join(accepted, "node", "left_anti").join(accepted, "other", "left_anti")
+        accepted = accepted.union(materialize(cheapest(cheapest(free, "node"), "other")))
+    return accepted
 
 
 def reports_of_suspects(telemetry: DataFrame, judged: DataFrame) -> DataFrame:
@@ -136,21 +55,47 @@ def reports_of_suspects(telemetry: DataFrame, judged: DataFrame) -> DataFrame:
 def split_tracks(located: DataFrame) -> DataFrame:
     """Sort the distinct fixes of shared ids into tracks that a single ship could have sailed.
 
-    Fixes of one class and capacity are chained by dead reckoning within periods of bounded size, and
-    the pieces are then chained from period to period. Every fix comes back, with its `track_id` and
-    the direction of the `crossing` that it completes on that track, if any.
+    Fixes of one class and capacity are linked by dead reckoning, and a track is a chain of links. Every
+    fix comes back, with its `track_id` and the direction of the `crossing` that it completes there, if any.
     """
-    chained = materialize(_chained_by(_as_nodes(materialize(located)), F.floor(F.col("micros") / F.col("period"))))
-    tracked = chained.join(_whole_tracks(chained), [*TRACK, "piece"], "left").select(
-        "gate",
-        "mmsi",
-        F.coalesce("track_id", "piece").alias("track_id"),
-        F.timestamp_micros("micros").alias("observed_at"),
-        "latitude",
-        "longitude",
-        "distance_nm",
+    fixes = materialize(
+        located.select(
+            "gate",
+            "mmsi",
+            "observed_at",
+            "latitude",
+            "longitude",
+            "distance_nm",
+            F.xxhash64(*TRACK, "observed_at", "latitude", "longitude").alias("node"),
+            F.xxhash64(*TRACK, "vessel_class", "capacity_dwt").alias("sender"),
+            F.unix_micros("observed_at").alias("micros"),
+            (F.col("sog") * F.sin(F.radians("cog"))).alias("east_knots"),
+            (F.col("sog") * F.cos(F.radians("cog"))).alias("north_knots"),
+        )
+    )
+    choices = materialize(likely_successors(fixes.drop(*TRACK, "observed_at", "distance_nm")))
+    tracks = connected_components(_links(choices), block=[F.col("block")])
+    track_id, distance = F.coalesce("component", "node").alias("track_id"), F.col("distance_nm")
+    tracked = fixes.join(tracks, "node", "left").select(
+        "gate", "mmsi", track_id, "observed_at", "latitude", "longitude", distance
     )
-    distance = F.col("distance_nm")
     crossing = F.when(opposite_sides(F.col("previous.distance_nm"), distance), side(distance))
     paired = with_previous(tracked, Order(("track_id", *TRACK), "observed_at"), ["distance_nm"])
     return paired.select(*tracked.columns, crossing.alias("crossing"))
+
+
+def daily_ship_crossings(split: DataFrame, min_fixes: int = 3) -> DataFrame:
+    """Per gate and day, what `split_tracks` found. Fixes on tracks shorter than `min_fixes` count as strays."""
+    lengths = split.groupBy("track_id").agg((F.count("*") >= min_fixes).alias("is_ship"))
+    is_ship, crossing = F.col("is_ship"), F.col("crossing")
+    return (
+        split.join(lengths, "track_id")
+        .groupBy("gate", utc_date("observed_at").alias("event_date"))
+        .agg(
+            F.count("*").alias("fixes"),
+            F.count_if(~is_ship).alias("stray_fixes"),
+            F.count_distinct(F.when(is_ship, F.col("track_id"))).alias("tracks"),
+            F.count_if(is_ship & (crossing == "inbound")).alias("inbound_crossings"),
+            F.count_if(is_ship & (crossing == "outbound")).alias("outbound_crossings"),
+        )
+    )

@@ -7,6 +7,7 @@ from tidegate.operators import shared_ids, smoothing, tracks
 from tidegate.operators.cleaning import distinct_fixes, last_clean_reports
 from tidegate.operators.gates import locate
 from tidegate.plans.inputs import Inputs
+from tidegate.sources.storage import materialize
 
 
 def gate_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,10 @@ def shared_id_track_split(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     reports = shared_ids.reports_of_suspects(inputs.telemetry, shared_ids.judge_ids(inputs.clean()))
     return shared_ids.split_tracks(locate(distinct_fixes(reports, inputs.gates), inputs.gates))
+
+
+def shared_id_daily_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gate's daily crossings by the ships behind the separately collected reports of shared ids."""
+    inputs = Inputs(spark, folder)
+    split = shared_ids.split_tracks(locate(distinct_fixes(inputs.shared_id_reports, inputs.gates), inputs.gates))
+    return shared_ids.daily_ship_crossings(materialize(split))

@@ -40,6 +40,11 @@ class Tables:
         """Position reports as collected for each gate."""
         return self._read("telemetry", schemas.TELEMETRY)
 
+    @cached_property
+    def shared_id_reports(self) -> DataFrame:
+        """Position reports of ids that several ships send at once, as telemetry without class or capacity."""
+        return self._read("shared_id_reports", schemas.TELEMETRY)
+
     @cached_property
     def telemetry_lines(self) -> DataFrame:
         """The numbered lines of CSV files that were delivered afterwards."""
