@@ -5,6 +5,8 @@ whose first report may now follow a different one. Only those days of that track
 so a straggler does not send everyone else's reports of its day through another shuffle.
 """
 
+import hashlib
+import json
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -15,13 +17,14 @@ from pyspark.sql.types import StructType
 
 from tidegate import schemas
 from tidegate.functions.clock import utc_date
+from tidegate.jobs.digest import Digest
 from tidegate.operators.crossings import TRACK, as_events, last_reports, located_reports, side_changes
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.skew import measure_skew
 from tidegate.sources import files, storage
-from tidegate.sources.crossing_dataset import read_crossings, write_partitions
+from tidegate.sources.crossing_dataset import history_folder, read_crossings, write_partitions
 
 _TRACK_DAY = [*TRACK, "event_date"]
 _LEDGER = "batch_week date, gate string, added long, retracted long"
@@ -36,59 +39,69 @@ class Revision(NamedTuple):
 
 
 class ReportHistory:
-    """All located reports so far by day, and a digest of the few among them that matter later.
+    """All located reports so far by day, and the `Digest` of the few among them that matter later.
 
-    The digest has each report that `crosses` a line, and the last report of each track and day. A
-    batch is filed under a hash of its content, so filing it again overwrites it with itself.
-    Distances are stored, so a changed gate calls for a new history.
+    A batch is filed under a hash of its content, so filing it again overwrites it with itself. What is
+    stored depends on the gates and the factors, so a history raises ValueError if it is opened with others.
     """
 
     def __init__(self, folder: str, gates: DataFrame, factors: Factors = DEFAULT_FACTORS):
-        self.gates, self.factors = gates, factors
-        self._reports, self._digest = f"{folder}/reports", f"{folder}/digest"
+        self.folder, self.gates, self.factors = folder, gates, factors
+        self._reports = f"{folder}/reports"
+        spark, path = gates.sparkSession, f"{folder}/_rules"
+        cargoes = hashlib.sha256(json.dumps(dict(factors), sort_keys=True).encode()).hexdigest()
+        rules = [gates.agg(_fingerprint(schemas.GATES.names)).first()[0], cargoes]
+        if not files.exists(spark, self._reports):
+            files.write_text(spark, path, json.dumps(rules))
+        elif files.read_json(spark, path) != rules:
+            raise ValueError(f"{folder} was built with other gates or factors; merge the batches into a new folder")
 
     def add(self, batch: DataFrame) -> Revision:
         """File a batch of telemetry, and derive again what it may have changed.
 
         The events of the revision can be read until the next batch is added.
         """
+        spark = batch.sparkSession
         located = located_reports(batch, self.gates).withColumn("event_date", utc_date("observed_at"))
-        filed, gates = self._file(located)
-        at_gates, crosses = F.col("gate").isin(gates), F.col("crosses")
-        schema = StructType(list(located.schema)).add("crosses", "boolean")
-        digest = storage.UpsertTable(batch.sparkSession, self._digest, schema, ["event_date"])
-        known = digest.read()
+        name, count, gates, own_days = located.agg(
+            _fingerprint(located.columns), F.count("*"), F.collect_set("gate"), F.collect_set("event_date")
+        ).first()
+        if not count:
+            return Revision([], F.lit(False), storage.no_rows(spark, schemas.CROSSINGS))
+        filed, at_gates = self._file(located, name, own_days), F.col("gate").isin(gates)
+        digest = Digest(spark, f"{self.folder}/digest", StructType(list(located.schema)).add("crosses", "boolean"))
 
-        ends = storage.materialize(_day_ends_in_reach(filed, known.where(at_gates & ~crosses).drop("crosses")))
-        days = ends.where("revised").agg(F.sort_array(F.collect_set("event_date"))).first()[0]
-        on_days = F.col("event_date").isin(days)
-        revised = broadcast_if_small(ends.where("revised").select(*_TRACK_DAY))
+        tracks = broadcast_if_small(filed.select(*TRACK).distinct(), at_most=count)
+        known = digest.day_ends_from(min(own_days)).where(at_gates).join(tracks, list(TRACK), "left_semi")
+        ends = storage.materialize(_day_ends_in_reach(filed, known))
+        days, count = ends.where("revised").agg(F.sort_array(F.collect_set("event_date")), F.count("*")).first()
+        revised = broadcast_if_small(ends.where("revised").select(*_TRACK_DAY), at_most=count)
 
         reports = self._reports_of(days, like=located).where(at_gates).join(revised, _TRACK_DAY, "left_semi")
-        unaffected = known.where(on_days).join(revised, _TRACK_DAY, "left_anti")
-        written = digest.write(unaffected.unionByName(_digest_of(reports, ends)))
-        return Revision(days, at_gates & on_days, as_events(written.where(at_gates & crosses), self.factors))
-
-    def _file(self, located: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Store the reports. Returns them as stored, which are cheaper to read again, and their gates."""
-        checksum = F.sum(F.xxhash64(*located.columns).cast("decimal(38)"))
-        name, gates, days = located.agg(
-            F.concat_ws("_", F.count("*"), checksum), F.collect_set("gate"), F.collect_set("event_date")
-        ).first()
+        unaffected = digest.of_days(days).join(revised, _TRACK_DAY, "left_anti")
+        written = digest.replace_days(unaffected.unionByName(_digest_of(reports, ends)), days)
+        events = as_events(written.where(at_gates & F.col("crosses")), self.factors)
+        return Revision(days, at_gates & F.col("event_date").isin(days), events)
+
+    def _file(self, located: DataFrame, name: str, days: list[date]) -> DataFrame:
+        """Store the reports, and return them as stored, which are cheaper to read again."""
         filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
         storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
-        folders = (storage.partition_folder(self._reports, event_date=day, batch=name) for day in days)
-        return storage.read_partitions(located.sparkSession, self._reports, located.schema, folders), gates
+        return self._reports_of(days, located, batch=name)
 
-    def _reports_of(self, days: list[date], like: DataFrame) -> DataFrame:
-        folders = (storage.partition_folder(self._reports, event_date=day) for day in days)
+    def _reports_of(self, days: list[date], like: DataFrame, **within: str) -> DataFrame:
+        folders = (storage.partition_folder(self._reports, event_date=day, **within) for day in days)
         return storage.read_partitions(like.sparkSession, self._reports, like.schema, folders)
 
 
+def _fingerprint(columns: list[str]) -> Column:
+    """An aggregate that tells tables apart, whatever the order of their rows."""
+    return F.concat_ws("_", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38)")))
+
+
 def _day_ends_in_reach(new_reports: DataFrame, known_ends: DataFrame) -> DataFrame:
     """The last report of each track-day that must be `revised`, and of each that leads up to such a day."""
-    tracks = broadcast_if_small(new_reports.select(*TRACK).distinct())
-    known = known_ends.join(tracks, list(TRACK), "left_semi").withColumn("new", F.lit(False))
+    known = known_ends.withColumn("new", F.lit(False))
     ends = last_reports(known.unionByName(new_reports.withColumn("new", F.lit(True))), ["event_date"], new=F.max("new"))
     by_day = Window.partitionBy(*TRACK).orderBy("event_date")
     return (
@@ -113,12 +126,21 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
     Only partitions whose events differ are rewritten. They are derived from the history kept in
     `_history`, never from the dataset itself, so a stopped merge is repaired by running it again.
     Returns the events `added` and `retracted` for each gate and day that changed.
+
+    Raises ValueError if the dataset was built in another way, or with other gates or factors.
     """
-    spark, history = batch.sparkSession, f"{dataset}/_history"
-    if files.entries(spark, dataset) and not files.exists(spark, history):
+    return _merge(batch, _history_of(dataset, gates, factors), dataset)
+
+
+def _history_of(dataset: str, gates: DataFrame, factors: Factors = DEFAULT_FACTORS) -> ReportHistory:
+    spark, folder = gates.sparkSession, history_folder(dataset)
+    if files.entries(spark, dataset) and not files.exists(spark, folder):
         raise ValueError(f"{dataset} was not built by merging batches, so its earlier reports are unknown")
-    revision = ReportHistory(history, gates, factors).add(batch)
+    return ReportHistory(folder, gates, factors)
+
 
+def _merge(batch: DataFrame, history: ReportHistory, dataset: str) -> DataFrame:
+    spark, revision = batch.sparkSession, history.add(batch)
     fresh, stored = revision.events, read_crossings(spark, dataset, revision.days).where(revision.in_scope)
     surplus = F.col("now") - F.col("before")
     changes = storage.materialize(
@@ -142,8 +164,9 @@ def merge_batch(batch: DataFrame, gates: DataFrame, dataset: str, factors: Facto
 def merge_weekly(batches: Iterable[tuple[date, DataFrame]], gates: DataFrame, dataset: str) -> DataFrame:
     """Merge weekly batches into a new dataset in turn, and account for each gate's events per batch."""
     ledger = storage.no_rows(gates.sparkSession, StructType.fromDDL(_LEDGER))
+    history = _history_of(dataset, gates)
     for week, batch in batches:
-        changes = gates.select("gate").join(merge_batch(batch, gates, dataset), "gate", "left").fillna(0)
+        changes = gates.select("gate").join(_merge(batch, history, dataset), "gate", "left").fillna(0)
         ledger = ledger.union(changes.select(F.lit(week), "gate", "added", "retracted"))
     so_far = Window.partitionBy("gate").orderBy("batch_week")
     return (

@@ -9,6 +9,7 @@ from tidegate.functions.clock import utc_date
 from tidegate.operators import cleaning, deliveries
 from tidegate.operators.crossings import enriched_observations
 from tidegate.sources import storage
+from tidegate.sources.archive import Archive
 
 _REPORT = [*deliveries.REPORT_KEY, *deliveries.REPORT_VALUES]
 _OBSERVATION_TABLE = StructType([schemas.TELEMETRY[name] for name in _REPORT]).add("observed_date", "date")
@@ -25,10 +26,7 @@ def archive_telemetry(telemetry: DataFrame, archive: str) -> DataFrame:
 
     Pass whole days: each chunk that occurs is replaced, so a repeated run adds nothing.
     """
-    chunked = telemetry.withColumn("chunk_date", utc_date("received_at"))
-    arranged = storage.in_sized_files(chunked, ["chunk_date"], ["gate", "mmsi", "observed_at"])
-    storage.replace_partitions(arranged, archive, ["chunk_date"])
-    return archive_manifest(storage.read_table(telemetry.sparkSession, archive, chunked.schema))
+    return archive_manifest(Archive(telemetry.sparkSession, archive).store(telemetry))
 
 
 def archive_manifest(archived: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate import schemas
 from tidegate.jobs import incremental, observations
-from tidegate.jobs.crossings import rebuild_crossings, refresh_days
+from tidegate.jobs.crossings import rebuild_crossings, refresh_from_archive
 from tidegate.operators import cargo, energy, gates, refined_crossings
 from tidegate.plans.inputs import Inputs
-from tidegate.sources import arrivals, crossing_dataset, storage
+from tidegate.sources import arrivals, crossing_dataset
 
 
 def signed_gate_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +52,7 @@ def recent_days_replay(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     archive, dataset = inputs.scratch("archive"), inputs.scratch("crossings")
     observations.archive_telemetry(inputs.telemetry, archive)
-    refresh_days(storage.read_table(spark, archive, schemas.TELEMETRY), inputs.gates, dataset)
+    refresh_from_archive(archive, inputs.gates, dataset)
     return crossing_dataset.read_crossings(spark, dataset)
 
 
