@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.building import at, equator_gates, report, table, telemetry, values
+from tests.building import at, data_files, equator_gates, report, table, telemetry, values
+from tests.comparing import assert_same_rows
 from tidegate import schemas
+from tidegate.jobs import publishing
 from tidegate.sources import arrivals
+from tidegate.sources.crossing_dataset import read_crossings
 from tidegate.streaming import feed, monitors
 from tidegate.streaming.crossings import LiveCrossings, LiveDailyFlux
 from tidegate.streaming.job import BatchwiseJob, StreamJob
@@ -54,6 +57,62 @@ def test_a_provisional_crossing_is_moved_by_a_report_that_slips_in_front(spark,
     assert values(deliver(job, telemetry(spark, [report(900, -0.1)])), "timestamp") == [at(1), at(9), at(900)]
 
 
+def test_the_live_crossings_are_a_dataset_that_can_be_published(spark, tmp_path):
+    gates, folder = equator_gates(spark), f"{tmp_path}/site"
+    job = LiveCrossings(gates, str(tmp_path))
+    deliver(job, telemetry(spark, [report(0, 0.1), report(1, -0.1), report(24.5, 0.1)]))
+    # This moves the second crossing back over midnight, which leaves 18 July without any.
+    deliver(job, telemetry(spark, [report(23.5, 0.1, delay_hours=1.5), report(60, -0.1)]))
+    assert values(publishing.publish_dataset(job.results_path, gates, folder), "published_crossings") == [3]
+    events = read_crossings(spark, job.results_path)
+    assert values(events, "timestamp") == [at(1), at(23.5), at(60)]
+    assert publishing.published_drift(folder, events, gates, at(0).date()).isEmpty()
+    assert len(data_files(f"{job.results_path}/gate=g/event_date=2026-07-17")) == 1
+
+
+CLOCKED_JOBS = [LiveCrossings, monitors.ActivityWindows, monitors.GateVisits, monitors.SilenceAlerts]
+CLOCKED_JOBS += [monitors.ArrivalHealth, feed.PositionsWithMetadata]
+
+
+@pytest.mark.parametrize("kind", CLOCKED_JOBS)
+def test_a_backlog_that_is_cut_into_overlapping_files_loses_nothing_even_with_a_stop(spark, tmp_path, kind):
+    turns = [range(first, 90, 8) for first in (4, 0)]
+    if kind is feed.PositionsWithMetadata:
+        bodies = [("location", {"lat": 60, "lon": 25}), ("metadata", {"draught": 80})]
+        parts = [feed_messages(spark, *((h, name, h, body) for h in hours)) for hours, (name, body) in zip(turns, bodies)]
+        whole, cut = (kind(f"{tmp_path}/{name}") for name in ("whole", "cut"))
+    else:
+        parts = [telemetry(spark, [report(hour, hour % 3 - 0.5) for hour in hours]) for hours in turns]
+        whole, cut = (kind(equator_gates(spark), f"{tmp_path}/{name}") for name in ("whole", "cut"))
+    landing, schema, batches, process = f"{tmp_path}/landing", parts[0].schema, [], cut.process
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
+
+    def stop_once(rows: DataFrame, batch_id: int) -> None:
+        process(rows, batch_id)
+        batches.append(batch_id)
+        if batches == [0, 1]:
+            raise InterruptedError
+
+    cut.process = stop_once
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        arrivals.drain(cut.writer(arrivals.read_stream(spark, landing, schema, batch_bytes=1)))
+    arrivals.drain(cut.writer(arrivals.read_stream(spark, landing, schema, batch_bytes=1)))
+    arrivals.drain(whole.writer(arrivals.read_stream(spark, landing, schema)))
+    assert batches == [0, 1, 1] and whole.results(spark).count() > 5 and not Path(f"{cut.folder}/late").exists()
+    assert_same_rows(cut.results(spark), whole.results(spark))
+
+
+def test_the_clock_of_a_cut_stream_moves_on_once_the_backlog_is_in(spark, tmp_path):
+    job, landing = monitors.ArrivalHealth(equator_gates(spark), str(tmp_path)), f"{tmp_path}/landing"
+    for hours in ([1, 10], [2, 11]):
+        telemetry(spark, [report(hour, 0.1) for hour in hours]).coalesce(1).write.mode("append").parquet(landing)
+        arrivals.drain(job.writer(arrivals.read_stream(spark, landing, schemas.TELEMETRY, batch_bytes=1)))
+    assert values(job.results(spark), "hour_start") == [at(1), at(10), at(11)]
+    assert values(spark.read.parquet(f"{tmp_path}/late"), "received_at") == [at(2)]
+    assert values(spark.read.parquet(f"{job.state_folder(1)}/rows"), "hour_start") == [at(10), at(11)]
+
+
 def test_a_day_whose_crossings_are_all_retracted_leaves_the_flux_table(spark, tmp_path):
     job = LiveDailyFlux(equator_gates(spark), str(tmp_path))
     first = deliver(job, telemetry(spark, [report(1, -0.1), report(50, 0.1), report(100, -0.1)]))

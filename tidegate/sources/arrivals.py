@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,12 +13,24 @@ from tidegate.functions.clock import day_start, utc_date, week_start
 REPLAY_BATCHES = 3
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """Stream a folder in which Parquet files land. A backlog is taken `batch_bytes` at a time."""
+def read_stream(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """Stream a folder in which Parquet files land. A backlog is one batch, unless `batch_bytes` cuts it.
+
+    The cuts follow the files, not the rows' arrival. A cut stream therefore tells when each row's file
+    `landed_at`, from which a job that keeps a clock knows how long to wait for the rest of the backlog.
+    """
     # Spark streams from a single file only if it is named by a pattern, such as a choice of one.
     parent, _, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent or '.'}/{{{name}}}" if name.endswith(".parquet") else path
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    if batch_bytes is None:
+        return spark.readStream.schema(schema).parquet(pattern)
+    rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return rows.withColumn("landed_at", F.col("_metadata.file_modification_time"))
+
+
+def latest_arrival(rows: DataFrame) -> Column:
+    """The greatest `received_at`, as a scalar subquery."""
+    return rows.agg(F.max("received_at")).scalar()
 
 
 def received_before(rows: DataFrame, day: date) -> DataFrame:

@@ -4,38 +4,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate import schemas
+from tidegate.functions.clock import utc_date
 from tidegate.jobs.incremental import ReportHistory
-from tidegate.operators.crossings import as_events, last_reports, located_reports, side_changes
+from tidegate.operators.crossings import TRACK, as_events, last_reports, located_reports, side_changes
 from tidegate.operators.flux import daily_flux
 from tidegate.sources import storage
-from tidegate.sources.crossing_dataset import PARTITIONS
+from tidegate.sources.crossing_dataset import PARTITIONS, read_crossings, write_partitions
 from tidegate.streaming.job import BatchwiseJob
 from tidegate.streaming.monitors import GateJob
 from tidegate.streaming.settling import Clock
 
 
 class LiveCrossings(GateJob):
-    """The crossing events of all reports that are not too late, partitioned by gate and day.
+    """Keeps `results` equal to the crossing dataset of all reports that are not too late.
 
-    The state has the reports that others may still slip in front of, and one earlier report per
-    track. That one never expires, since a pair may span a gap of any length.
-    """
+    The state has the reports that others may still slip in front of, and one earlier report per track.
+    That one never expires, since a pair may span a gap of any length, so the state grows with the fleet.
+    Tracks without an open report are only copied along.
 
-    partition_by = tuple(PARTITIONS)
+    A batch rewrites the days that are still open, from a copy of their settled events in the state. So a
+    day has few files when it closes, and a batch that stops while it writes loses nothing.
+    """
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return located_reports(batch, self.gates)
+        return located_reports(batch, self.gates).withColumn("open", F.lit(True))
 
     def evaluate(self, state: DataFrame, clock: Clock) -> DataFrame:
-        return as_events(side_changes(state)).withColumn("settled", F.col("timestamp") < clock.observed)
+        events = as_events(side_changes(_by_activity(state)[0]))
+        return events.withColumn("settled", F.col("timestamp") < clock.observed)
 
     def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
-        in_place = F.col("observed_at") < clock.observed
-        return state.where(~in_place).unionByName(last_reports(state.where(in_place)), allowMissingColumns=True)
+        (active, dormant), in_place = _by_activity(state), F.col("observed_at") < clock.observed
+        ends = last_reports(active.where(in_place)).withColumn("open", F.lit(False))
+        return active.where(~in_place).unionByName(dormant).unionByName(ends, allowMissingColumns=True)
+
+    def publish(self, results: DataFrame, clock: Clock, batch_id: int) -> DataFrame:
+        spark = results.sparkSession
+        before, after = (f"{self.state_folder(number)}/events" for number in (batch_id - 1, batch_id))
+        on_open_day = F.col("event_date") >= utc_date(clock.observed)
+        schema = results.withColumn("on_open_day", on_open_day).schema
+        shown = storage.read_files(spark, [before] if batch_id else [], schema).where("on_open_day")
+        events = shown.where("settled").drop("on_open_day").unionByName(results)
+        storage.replace_table(events.withColumn("on_open_day", on_open_day), after)
+
+        events = storage.read_table(spark, after, schemas.CROSSINGS)
+        emptied = shown.select(*PARTITIONS).subtract(events.select(*PARTITIONS).distinct()).collect()
+        write_partitions(events, self.results_path, emptied)
+        return results.where("NOT settled")
 
     def results(self, spark: SparkSession) -> DataFrame:
-        folders = [f"{self.results_path}/part=*/gate=*/event_date=*"]
-        return storage.read_partitions(spark, self.results_path, schemas.CROSSINGS, folders)
+        return read_crossings(spark, self.results_path)
+
+
+def _by_activity(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the tracks that have an open report, and those of the other tracks."""
+    reports, ends = state.where("open"), state.where("NOT open")
+    heard = reports.select(*TRACK).distinct()
+    return reports.unionByName(ends.join(heard, list(TRACK), "left_semi")), ends.join(heard, list(TRACK), "left_anti")
 
 
 class LiveDailyFlux(BatchwiseJob):

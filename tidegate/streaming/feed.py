@@ -1,18 +1,20 @@
 """Jobs over the stream of feed messages: capture, deduplication and the join with metadata."""
 
 import json
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tidegate import schemas
-from tidegate.functions.clock import DAY, seconds_between, utc_date
+from tidegate.functions.clock import DAY, HOUR, seconds_between, time_bucket, utc_date
 from tidegate.functions.geometry import Box
 from tidegate.operators import feed
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import as_of_join
+from tidegate.session import unless_set
 from tidegate.sources import files, observation_csv, storage
 from tidegate.sources.arrivals import drain
 from tidegate.streaming.job import BatchwiseJob, StreamJob
@@ -20,6 +22,8 @@ from tidegate.streaming.settling import Clock, SettlingJob
 
 CAPTURE_SECONDS = 60
 
+_MOST_SKIPPED_GAPS = 15
+
 
 class Capture(StreamJob):
     """Lands the decoded positions inside a box as CSV, each message exactly once."""
@@ -52,11 +56,24 @@ class Capture(StreamJob):
         return observation_csv.read_observations(spark, self.results_path)
 
 
+def _during(hours: list[int]) -> Column:
+    """A filter that Parquet can apply, and that passes these hours. It skips the widest gaps between them."""
+    hours = sorted(hours)
+    gaps = sorted((gap for gap in pairwise(hours) if gap[1] > gap[0] + 1), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*hours[:1], *hours[-1:], *(hour for gap in gaps[:_MOST_SKIPPED_GAPS] for hour in gap)])
+    time, within = F.col("observed_at"), F.lit(False)
+    for first, last in zip(edges[::2], edges[1::2]):
+        start, end = (F.timestamp_seconds(F.lit(hour * HOUR)) for hour in (first, last + 1))
+        within |= (time >= start) & (time < end)
+    return within
+
+
 class DistinctObservations(BatchwiseJob):
     """Lands each decoded position once, as Parquet partitioned by `observed_date`.
 
     Copies may arrive any time apart, so no watermark could bound a deduplication state. A batch is
     instead matched against the stored rows of its own seconds, which also makes a repeat of it harmless.
+    Files are sorted by time, so the scan skips the pages that lie outside the batch's hours.
     """
 
     _STORED = StructType(list(schemas.OBSERVATIONS)).add("observed_date", "date")
@@ -64,15 +81,17 @@ class DistinctObservations(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = feed.decode_locations(batch).withColumn("observed_date", utc_date("observed_at"))
         arrived = storage.materialize(dated.select(*self._STORED.names).distinct())
-        days = arrived.agg(F.collect_set(F.col("observed_date").cast("string"))).first()[0]
-        folders = (storage.partition_folder(self.results_path, observed_date=day) for day in days)
+        hour = F.struct(time_bucket("observed_at", HOUR), F.col("observed_date").cast("string"))
+        count, hours = arrived.agg(F.count("*"), F.collect_set(hour)).first()
+        folders = {storage.partition_folder(self.results_path, observed_date=day) for _, day in hours}
         of_days = storage.read_partitions(batch.sparkSession, self.results_path, self._STORED, folders)
-        seconds = broadcast_if_small(arrived.select("observed_at").distinct())
-        stored = of_days.join(seconds, "observed_at", "left_semi")
+        seconds = broadcast_if_small(arrived.select("observed_at").distinct(), min(count, len(hours) * HOUR))
+        stored = of_days.where(_during([hour for hour, _ in hours])).join(seconds, "observed_at", "left_semi")
 
         same = [arrived[name].eqNullSafe(stored[name]) for name in schemas.OBSERVATIONS.names]
         new = storage.in_sized_files(arrived.join(stored, same, "left_anti"), ["observed_date"], ["observed_at"])
-        new.write.mode("append").partitionBy("observed_date").parquet(self.results_path)
+        with unless_set(batch.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+            new.write.mode("append").partitionBy("observed_date").parquet(self.results_path)
 
     def results(self, spark: SparkSession) -> DataFrame:
         return storage.read_table(spark, self.results_path, self._STORED).drop("observed_date")

@@ -1,19 +1,15 @@
 """Live views of each gate: its activity, the visits of vessels, and the health of its feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tidegate import schemas
-from tidegate.functions.clock import HOUR, MINUTE, seconds_between, whole_seconds_between
+from tidegate.functions.clock import HOUR, MINUTE, add_seconds, floor_time, seconds_between, whole_seconds_between
 from tidegate.functions.geometry import WORLD, position
 from tidegate.operators.cleaning import available
 from tidegate.operators.crossings import TRACK
 from tidegate.operators.gates import at_listed_gates
 from tidegate.operators.sequences import merge_spans, spans
 from tidegate.operators.tracks import VISIT_GAP_SECONDS
-from tidegate.sources import storage
-from tidegate.streaming.job import StreamJob
 from tidegate.streaming.settling import DISORDER_SECONDS, Clock, SettlingJob, too_late
 
 
@@ -107,36 +103,29 @@ class SilenceAlerts(GateJob):
         return spells.withColumn("settled", (F.col("resumed_at") <= arrived).eqNullSafe(True))
 
 
-class ArrivalHealth(StreamJob):
-    """One row per gate and hour of arrival, once that hour is over: what came, and how late or broken.
+class ArrivalHealth(GateJob):
+    """One row per gate and hour of arrival, the running hour included: what came, and how late or broken.
 
-    These windows are in arrival time, which no sender can disturb, so a watermark closes them exactly.
+    The state has the rows of the hours that are still open.
     """
 
-    def __init__(self, gates: DataFrame, folder: str, disorder_seconds: int = DISORDER_SECONDS):
-        super().__init__(folder)
-        self.gates, self.disorder_seconds = gates, disorder_seconds
+    follows_observed_at = False
 
-    def hourly(self, reports: DataFrame) -> DataFrame:
-        """The aggregation itself, which takes a batch as well as a stream."""
+    def prepare(self, batch: DataFrame) -> DataFrame:
         delay = whole_seconds_between("observed_at", "received_at")
-        measures = {
-            "reports": F.count("*"),
-            "too_late": F.count_if(too_late()),
-            "clock_ahead": F.count_if(delay < 0),
-            "bad_positions": F.count_if(~WORLD.contains(position()).eqNullSafe(True)),
-            "max_delay_seconds": F.max(delay),
-        }
-        return (
-            reports.groupBy("gate", F.window("received_at", "1 hour"))
-            .agg(*(measure.alias(name) for name, measure in measures.items()))
-            .select("gate", F.col("window.start").alias("hour_start"), *measures)
+        hours = at_listed_gates(batch, self.gates).groupBy("gate", floor_time("received_at", HOUR).alias("hour_start"))
+        return hours.agg(
+            F.count("*").alias("reports"),
+            F.count_if(too_late()).alias("too_late"),
+            F.count_if(delay < 0).alias("clock_ahead"),
+            F.count_if(~WORLD.contains(position()).eqNullSafe(True)).alias("bad_positions"),
+            F.max(delay).alias("max_delay_seconds"),
         )
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        listed = at_listed_gates(stream, self.gates).withWatermark("received_at", f"{self.disorder_seconds} seconds")
-        return self.hourly(listed).writeStream.format("parquet").option("path", self.results_path)
+    def evaluate(self, state: DataFrame, clock: Clock) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("reports", "too_late", "clock_ahead", "bad_positions"))
+        hours = state.groupBy("gate", "hour_start").agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        return hours.withColumn("settled", add_seconds("hour_start", HOUR) <= clock.arrived)
 
-    def results(self, spark: SparkSession) -> DataFrame:
-        schema = self.hourly(storage.no_rows(spark, schemas.TELEMETRY)).schema
-        return storage.read_table(spark, self.results_path, schema)
+    def retain(self, state: DataFrame, provisional: DataFrame, clock: Clock) -> DataFrame:
+        return provisional

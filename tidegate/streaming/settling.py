@@ -4,7 +4,7 @@ Spark's event-time watermark does not suit AIS. It follows the senders' clocks,
 that runs ahead would have everyone else's reports dropped as late. It also withholds open results,
 and keyed state would bring a shared id's whole batch to one task. These jobs follow the *arrival*
 clock instead, and keep what is still open in a table, so that each micro-batch is an ordinary,
-skew-proof batch query over the new rows and that table. Its cost does not grow with history.
+skew-proof batch query over the new rows and that table. Its cost follows those two alone.
 """
 
 import json
@@ -40,6 +40,27 @@ class Clock(NamedTuple):
         return add_seconds(self.arrived, -LATE_SECONDS)
 
 
+class Progress(NamedTuple):
+    """How far a job has come, in microseconds.
+
+    Files that had landed by `waited_for` may overlap in any way, so `arrived` stands still until all of
+    them are in. Files come in the order in which they landed, so that is when a later one shows up.
+    """
+
+    now: int = _LONG_AGO
+    arrived: int = _LONG_AGO
+    waited_for: int = _LONG_AGO
+
+    def advanced(self, disorder_seconds: int) -> "Progress":
+        """With `arrived` as close to `now` as the disorder allows."""
+        return self._replace(arrived=max(self.arrived, self.now - disorder_seconds * MICROS))
+
+    @property
+    def clock(self) -> Clock:
+        """The same as columns."""
+        return Clock(F.timestamp_micros(F.lit(self.now)), F.timestamp_micros(F.lit(self.arrived)))
+
+
 class SettlingJob(BatchwiseJob):
     """A job over a stream that arrives in `received_at` order, give or take `disorder_seconds`.
 
@@ -53,7 +74,6 @@ class SettlingJob(BatchwiseJob):
     """
 
     follows_observed_at = True
-    partition_by: tuple[str, ...] = ()
 
     def __init__(self, folder: str, disorder_seconds: int = DISORDER_SECONDS):
         super().__init__(folder)
@@ -76,28 +96,45 @@ class SettlingJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before, after = (f"{self.folder}/state/{number % 2}" for number in (batch_id - 1, batch_id))
-        now, arrived = json.loads(files.read_text(spark, f"{before}/clock")) if batch_id else (_LONG_AGO, _LONG_AGO)
-
-        arrival = F.unix_micros("received_at")
-        late = (arrival < arrived) | too_late() if self.follows_observed_at else arrival < arrived
-        now, late_rows = batch.agg(F.greatest(F.max(arrival), F.lit(now)), F.count_if(late)).first()
-        if late_rows:
-            storage.replace_table(batch.where(late), f"{self.folder}/late/part={batch_id}")
-        arrived = max(arrived, now - self.disorder_seconds * MICROS)
-        clock = Clock(F.timestamp_micros(F.lit(now)), F.timestamp_micros(F.lit(arrived)))
+        before, after = self.state_folder(batch_id - 1), self.state_folder(batch_id)
+        progress = Progress(*files.read_json(spark, f"{before}/clock")) if batch_id else Progress()
+        admitted, progress = self._admit(batch, batch_id, progress)
 
-        state = self.prepare(batch.where(~late))
+        state = self.prepare(admitted)
         if batch_id:
             state = state.union(storage.read_table(spark, f"{before}/rows", state.schema))
-        provisional = self._publish(storage.materialize(self.evaluate(state, clock)), batch_id)
-        storage.replace_table(self.retain(state, provisional, clock).select(*state.columns), f"{after}/rows")
-        files.write_text(spark, f"{after}/clock", json.dumps([now, arrived]))
+        provisional = self.publish(storage.materialize(self.evaluate(state, progress.clock)), progress.clock, batch_id)
+        storage.replace_table(self.retain(state, provisional, progress.clock).select(*state.columns), f"{after}/rows")
+        files.write_text(spark, f"{after}/clock", json.dumps(progress))
+
+    def state_folder(self, batch_id: int) -> str:
+        """Where a batch leaves its state."""
+        return f"{self.folder}/state/{batch_id % 2}"
+
+    def _admit(self, batch: DataFrame, batch_id: int, progress: Progress) -> tuple[DataFrame, Progress]:
+        """Set the late rows aside. Returns the others, and the progress after the batch."""
+        spark, is_cut = batch.sparkSession, "landed_at" in batch.columns
+        arrival, caught_up = F.unix_micros("received_at"), progress.advanced(self.disorder_seconds)
+        landed_since = F.unix_micros("landed_at") > progress.waited_for if is_cut else F.lit(False)
+        late = arrival < F.when(landed_since, caught_up.arrived).otherwise(progress.arrived)
+        if self.follows_observed_at:
+            late |= too_late()
+        now = F.greatest(F.max(arrival), F.lit(progress.now))
+        now, late_rows, backlog_is_in = batch.agg(now, F.count_if(late), F.max(landed_since)).first()
+        if late_rows:
+            storage.replace_table(batch.where(late).drop("landed_at"), f"{self.folder}/late/part={batch_id}")
+
+        if not is_cut:
+            progress = progress._replace(now=now).advanced(self.disorder_seconds)
+        elif backlog_is_in:
+            marker = f"{self.state_folder(batch_id)}/waiting"
+            files.write_text(spark, marker, "")
+            progress = caught_up._replace(waited_for=files.modified_micros(spark, marker))
+        return batch.where(~late).drop("landed_at"), progress._replace(now=now)
 
-    def _publish(self, results: DataFrame, batch_id: int) -> DataFrame:
+    def publish(self, results: DataFrame, clock: Clock, batch_id: int) -> DataFrame:
         """Write the settled and the provisional results, and return the latter."""
         settled, provisional = (results.where(test).drop("settled") for test in ("settled", "NOT settled"))
         for part, rows in enumerate((settled, provisional), start=batch_id):
-            arranged = storage.in_sized_files(rows, self.partition_by) if self.partition_by else rows
-            storage.replace_table(arranged, f"{self.results_path}/part={part}", self.partition_by)
+            storage.replace_table(rows, f"{self.results_path}/part={part}")
         return provisional
