@@ -7,7 +7,7 @@ volume of telemetry.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import HOUR, time_bucket, utc_date
+from tidegate.functions.clock import HOUR, day_start, time_bucket, utc_date
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.gates import DIRECTIONS, gate_pairs
 
@@ -46,15 +46,17 @@ def flow_vs_baseline(events: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def intraday_pace(events: DataFrame, calendar: DataFrame) -> DataFrame:
+def intraday_pace(events: DataFrame, calendar: DataFrame, as_of: Column) -> DataFrame:
     """Each day's crossings up to the end of every UTC `hour`, set against the same hours of the week before.
 
     A day that is still running can be judged by this, which its total against whole days cannot.
+    Hours that had not ended by the instant `as_of`, such as the latest arrival, have no row.
     """
     hour = F.pmod(time_bucket("timestamp", HOUR), 24).cast("int").alias("hour")
     so_far = F.sum(F.zeroifnull("count")).over(Window.partitionBy(*GATE_DAY).orderBy("hour"))
     return (
         calendar.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(time_bucket(day_start("event_date"), HOUR) + F.col("hour") < time_bucket(as_of, HOUR))
         .join(events.groupBy(*GATE_DAY, hour).count(), [*GATE_DAY, "hour"], "left")
         .select(*GATE_DAY, "hour", so_far.alias("crossings_so_far"))
         .withColumn("usual_so_far", baseline("crossings_so_far", "gate", "hour"))

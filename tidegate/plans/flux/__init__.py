@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate.jobs.crossings import write_daily_reports
 from tidegate.operators import cargo, flux, refined_crossings, trends
 from tidegate.plans.inputs import Inputs
+from tidegate.sources.arrivals import latest_arrival
 from tidegate.sources.crossing_dataset import write_crossings
 
 
@@ -67,7 +68,7 @@ def flow_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def intraday_flow_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a day's crossings so far keep pace with the week before, hour by hour."""
     inputs = Inputs(spark, folder)
-    return trends.intraday_pace(inputs.events(), inputs.calendar())
+    return trends.intraday_pace(inputs.events(), inputs.calendar(), latest_arrival(inputs.telemetry))
 
 
 def disruption_episodes(spark: SparkSession, folder: str) -> DataFrame:
