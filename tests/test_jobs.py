@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tests.building import at, data_files, equator_gates, report, table, telemetry, values
 from tests.comparing import assert_same_rows, stated
 from tidegate import schemas
-from tidegate.jobs import crossings, dimensions, incremental, observations, publishing
+from tidegate.jobs import compaction, crossings, dimensions, incremental, observations, publishing
 from tidegate.operators.cleaning import clean_reports
 from tidegate.operators.crossings import crossing_events
+from tidegate.operators.energy import Cargo
 from tidegate.operators.flux import MEASURES
 from tidegate.plans.crossings import partition_inventory
 from tidegate.plans.flux import daily_report_json
-from tidegate.sources import crossing_dataset, site
+from tidegate.sources import crossing_dataset, site, storage
 from tidegate.sources.crossing_dataset import read_crossings
 from tidegate.sources.tables import Tables
 
@@ -61,6 +62,78 @@ def test_refreshing_days_pairs_with_older_reports_and_touches_no_other_day(spark
     assert rewritten == {"event_date=2026-07-17", "event_date=2026-07-18"}
 
 
+def test_the_nightly_refresh_ignores_reports_from_the_future_and_opens_no_old_chunk(spark, tmp_path):
+    gates, archive, dataset = equator_gates(spark), f"{tmp_path}/archive", f"{tmp_path}/dataset"
+
+    def night(*reports: dict) -> list:
+        observations.archive_telemetry(telemetry(spark, reports), archive)
+        crossings.refresh_from_archive(archive, gates, dataset, count=2)
+        return values(read_crossings(spark, dataset), "mmsi", "timestamp")
+
+    future = [report(1100, 0.1, gate="unlisted"), report(1100, 0.1, delay_hours=-1099, mmsi=9)]
+    assert night(report(-900, -0.1), report(-900, -0.1, mmsi=2), report(1, 0.1), *future) == [(1, at(1))]
+    # The old chunk's files are deliberately corrupted, so that opening one would fail.
+    for path in Path(archive).glob(f"chunk_date={at(-900).date()}/*.parquet"):
+        path.write_text("unreadable")
+    assert night(report(100, 0.1, mmsi=2), report(101, -0.1)) == [(1, at(1)), (1, at(101)), (2, at(100))]
+    # An old chunk that is archived anew counts again.
+    assert night(report(-900, -0.1), report(-900, 0.1, mmsi=2)) == [(1, at(1)), (1, at(101))]
+
+
+class TestCompaction:
+    @pytest.fixture
+    def events(self, spark, tmp_path):
+        """Three appends of the same events, to 17 and 18 July at two gates."""
+        reports = there_and_back("{a}[b]*") + [{**row, "vessel_class": None} for row in there_and_back()]
+        once = storage.materialize(crossing_events(telemetry(spark, reports), equator_gates(spark, "g", "{a}[b]*")))
+        for _ in range(3):
+            once.write.mode("append").partitionBy(*crossing_dataset.PARTITIONS).parquet(str(tmp_path))
+        return once.union(once).union(once)
+
+    @staticmethod
+    def compact(spark, folder: Path, **options) -> list[tuple]:
+        rows = compaction.compact_dataset(spark, str(folder), date(2026, 7, 18), **options).where("gate != 'g'")
+        return [row[1:] for row in values(rows, "event_date", "files_before", "files_after", "crossings")]
+
+    def test_closed_days_get_the_files_that_their_size_needs_and_then_stay_as_they_are(self, spark, tmp_path, events):
+        open_files = data_files(tmp_path / "gate=g/event_date=2026-07-18")
+        size = max(values(crossing_dataset.partition_sizes(spark, str(tmp_path)), "partition_bytes"))
+        assert self.compact(spark, tmp_path, target_bytes=1) == [(3, 3, 3), (3, 3, 3)]
+        assert self.compact(spark, tmp_path, target_bytes=size * 2 // 3) == [(3, 2, 3), (3, 3, 3)]
+        assert self.compact(spark, tmp_path) == [(2, 1, 3), (3, 3, 3)]
+        compacted = data_files(tmp_path)
+        assert self.compact(spark, tmp_path) == [(1, 1, 3), (3, 3, 3)]
+        assert data_files(tmp_path) == compacted and data_files(tmp_path / "gate=g/event_date=2026-07-18") == open_files
+        assert_same_rows(read_crossings(spark, str(tmp_path)), events)
+
+    def test_a_run_that_stops_with_a_partition_gone_is_completed_by_the_next(self, spark, tmp_path, events, monkeypatch):
+        def stop_half_way(rows, dataset, *_, **__):
+            storage.replace_table(rows.drop("gate", "event_date").limit(0), f"{dataset}/gate=g/event_date=2026-07-17")
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, "replace_partitions", stop_half_way)
+            self.compact(spark, tmp_path)
+        assert self.compact(spark, tmp_path) == [(1, 1, 3), (3, 3, 3)]
+        assert_same_rows(read_crossings(spark, str(tmp_path)), events)
+
+
+def test_captured_csv_is_read_by_its_header_and_reaches_the_headline(spark, tmp_path):
+    (tmp_path / "capture").mkdir()
+    fixes = [(7, 17, 1, -0.1), (7, 17, 2, 0.1), (8, 17, 1, -0.1), (8, 17, 2, 0.1), (8, 18, 1, 0.1)]
+    lines = [f"{mmsi},0.5,{lat},2026-07-{day}T0{hour}:00:00Z,," for mmsi, day, hour, lat in fixes]
+    (tmp_path / "capture/any.csv").write_text("\n".join(["mmsi,longitude,latitude,observed_at,cog,sog", *lines]))
+    regions = table(spark, schemas.SEA_REGIONS, [("waters", -1.0, 1.0, 0.0, 1.0, "g")])
+    register = table(spark, schemas.VESSEL_REGISTER, [(7, "lng_carrier", 100_000, None)])
+    folders = f"{tmp_path}/dataset", f"{tmp_path}/site"
+    for _ in range(2):
+        days = publishing.publish_capture(f"{tmp_path}/capture", regions, register, equator_gates(spark), *folders)
+        assert values(days, "published_crossings", "status") == [
+            (0, "0 gates · 0.0 PJ observed on 2026-07-18"),
+            (2, "1 gates · 4.8 PJ observed on 2026-07-17"),
+        ]
+
+
 def test_a_replay_refuses_a_dataset_that_is_in_use(spark, tmp_path):
     reports, gates = telemetry(spark, there_and_back()), equator_gates(spark)
     present = crossings.rebuild_crossings(reports, gates, str(tmp_path))
@@ -116,12 +189,12 @@ class TestIncrementalMerge:
         before = data_files(tmp_path)
         assert self.merge(spark, self.LATE, tmp_path) == [("g", 18, 1, 0), ("g", 21, 0, 1)]
         self.assert_complete(spark, tmp_path)
-        after, history = data_files(tmp_path), data_files(tmp_path / "_history")
+        after, history = data_files(tmp_path), data_files(tmp_path / "_history/reports")
         rewritten = {str(Path(name).parent) for name, _ in before.items() ^ after.items()}
         assert rewritten == {"gate=g/event_date=2026-07-18", "gate=g/event_date=2026-07-21"}
 
         assert self.merge(spark, self.LATE, tmp_path) == []
-        assert data_files(tmp_path) == after and len(data_files(tmp_path / "_history")) == len(history)
+        assert data_files(tmp_path) == after and len(data_files(tmp_path / "_history/reports")) == len(history)
 
     def test_a_merge_that_stops_while_writing_is_repaired_by_running_it_again(self, spark, tmp_path, monkeypatch):
         def stop_half_way(events, dataset, emptied):
@@ -156,6 +229,32 @@ class TestIncrementalMerge:
             incremental.merge_batch(given.telemetry.where(turn == number), given.gates, str(tmp_path))
         assert_same_rows(read_crossings(spark, str(tmp_path)), stated(odd_tables, "crossing_events"))
 
+    def test_refreshes_and_other_gates_or_factors_are_refused(self, spark, tmp_path):
+        self.merge(spark, self.FIRST, tmp_path)
+        before, reports = data_files(tmp_path), telemetry(spark, self.LATE)
+        gates, dataset = equator_gates(spark, "g", "h"), str(tmp_path)
+        for refresh in (crossings.refresh_days, lambda *given: crossings.refresh_gate(*given, "g")):
+            with pytest.raises(ValueError, match="would undo a refresh"):
+                refresh(reports, gates, dataset)
+        with pytest.raises(ValueError, match="other gates or factors"):
+            incremental.merge_batch(reports, gates.withColumn("end_lon", F.lit(-1.0)), dataset)
+        with pytest.raises(ValueError, match="other gates or factors"):
+            incremental.merge_batch(reports, gates, dataset, {"crude_tanker": Cargo("tar", 1.0)})
+        assert data_files(tmp_path) == before
+
+    def test_old_days_are_opened_only_for_a_batch_that_reaches_back_to_them(self, spark, tmp_path, monkeypatch):
+        batches = [[report(-2000, -0.1), report(-1900, 0.1, mmsi=2)], [report(1, 0.1, mmsi=3)], [report(30, 0.1)]]
+        batches += [[report(-1950, -0.1, mmsi=2), report(-1800, -0.1, mmsi=2)], [report(50, 0.1, mmsi=2)]]
+        opened, read = [], storage._read_files
+        monkeypatch.setattr(storage, "_read_files", lambda *given, **more: opened.extend(given[1]) or read(*given, **more))
+        for number, batch in enumerate(batches):
+            opened.clear()
+            self.merge(spark, batch, tmp_path)
+            assert number != 2 or not any("event_date=2026-04" in path for path in opened)
+        expected = crossing_events(telemetry(spark, sum(batches, [])), equator_gates(spark))
+        assert expected.count() == 4
+        assert_same_rows(read_crossings(spark, str(tmp_path)), expected)
+
     def test_a_dataset_without_its_history_is_refused(self, spark, tmp_path):
         crossings.rebuild_crossings(telemetry(spark, self.FIRST), equator_gates(spark), str(tmp_path))
         with pytest.raises(ValueError, match="earlier reports are unknown"):

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark import cloudpickle
 
 from tidegate.functions import hexagons
-from tidegate.operators import graphs, shared_ids, smoothing
+from tidegate.operators import graphs, smoothing, successors
 from tidegate.plans.catalog import all_queries
 
 
@@ -19,6 +19,6 @@ def test_the_list_of_queries_is_current():
 
 
 def test_code_that_runs_in_tasks_loads_without_the_package():
-    kernels = [hexagons._index, graphs._least_reachable, shared_ids._chain, smoothing._accumulate, smoothing.Noise()]
+    kernels = [hexagons._index, graphs._least_reachable, successors._search, smoothing._accumulate, smoothing.Noise()]
     load = "import pickle, sys; sys.modules['tidegate'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(kernels), check=True, timeout=120)

@@ -35,7 +35,7 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("given", ["sample_tables", "odd_tables", "empty_tables"])
 def test_query_matches_its_statement(request, results, given, name):
     result = results[name, given]
-    if (name, given) == ("site_publish", "empty_tables"):
+    if name in ("site_publish", "capture_to_site_job") and given == "empty_tables":
         assert isinstance(result.exception(), NoCrossingsError)
     else:
         assert_same_rows(result.result(), stated(request.getfixturevalue(given), name))

@@ -16,24 +16,35 @@ from tidegate.sources import site
 from tidegate.sources.gate_csv import read_gate_csv
 from tidegate.sources.tables import default_gates
 
-# Made-up tracks with known totals. Per vessel: id, class, capacity, day of July 2026, and its
-# reports as "time latitude longitude side-label".
-TRACKS = {
+# The worked example of FIXTURES.md, section 2, whose totals are known.
+HEADER = "observed_at,mmsi,latitude,longitude,signed_gate_distance_nm,vessel_class,capacity_dwt"
+REPORTS = {
     "strait_of_hormuz": [
-        (100000001, "crude_tanker", 300000, 16, "23:40 26.563 56.215 -1.2; 23:48 26.579 56.231 0.8"),
-        (100000002, "crude_tanker", 320000, 17, "01:00 26.561 56.210 -1.5; 01:05 26.566 56.216 -0.7"),
-        (100000002, "crude_tanker", 320000, 17, "01:12 26.581 56.234 0.9"),
-        (100000003, "product_tanker", 115000, 17, "04:20 26.584 56.237 1.1; 04:35 26.564 56.213 -1.0"),
-        (100000004, "lng_carrier", 180000, 17, "08:55 26.559 56.208 -1.8; 09:07 26.578 56.230 0.6"),
-        (100000005, "crude_tanker", 305000, 17, "14:40 26.586 56.240 1.4; 14:51 26.562 56.211 -1.3"),
-        (100000006, "product_tanker", 520000, 17, "20:05 26.560 56.209 -1.6; 20:16 26.580 56.233 0.7"),
-        (100000007, "crude_tanker", 310000, 18, "02:10 26.583 56.236 1.0; 02:23 26.565 56.214 -0.8"),
+        "2026-07-16T23:40:00Z,100000001,26.563,56.215,-1.2,crude_tanker,300000",
+        "2026-07-16T23:48:00Z,100000001,26.579,56.231,0.8,crude_tanker,300000",
+        "2026-07-17T01:00:00Z,100000002,26.561,56.210,-1.5,crude_tanker,320000",
+        "2026-07-17T01:05:00Z,100000002,26.566,56.216,-0.7,crude_tanker,320000",
+        "2026-07-17T01:12:00Z,100000002,26.581,56.234,0.9,crude_tanker,320000",
+        "2026-07-17T04:20:00Z,100000003,26.584,56.237,1.1,product_tanker,115000",
+        "2026-07-17T04:35:00Z,100000003,26.564,56.213,-1.0,product_tanker,115000",
+        "2026-07-17T08:55:00Z,100000004,26.559,56.208,-1.8,lng_carrier,180000",
+        "2026-07-17T09:07:00Z,100000004,26.578,56.230,0.6,lng_carrier,180000",
+        "2026-07-17T14:40:00Z,100000005,26.586,56.240,1.4,crude_tanker,305000",
+        "2026-07-17T14:51:00Z,100000005,26.562,56.211,-1.3,crude_tanker,305000",
+        "2026-07-17T20:05:00Z,100000006,26.560,56.209,-1.6,product_tanker,520000",
+        "2026-07-17T20:16:00Z,100000006,26.580,56.233,0.7,product_tanker,520000",
+        "2026-07-18T02:10:00Z,100000007,26.583,56.236,1.0,crude_tanker,310000",
+        "2026-07-18T02:23:00Z,100000007,26.565,56.214,-0.8,crude_tanker,310000",
     ],
     "strait_of_malacca": [
-        (200000001, "crude_tanker", 280000, 17, "01:00 2.44 101.23 -6.0; 01:12 2.58 101.42 7.0"),
-        (200000002, "product_tanker", 90000, 17, "04:00 2.56 101.40 5.0; 04:11 2.46 101.25 -4.0"),
-        (200000003, "lng_carrier", 160000, 17, "09:00 2.43 101.22 -7.0; 09:10 2.55 101.44 6.0"),
-        (200000004, "crude_tanker", 300000, 17, "15:00 2.45 101.26 -4.0; 15:12 2.57 101.41 6.0"),
+        "2026-07-17T01:00:00Z,200000001,2.44,101.23,-6.0,crude_tanker,280000",
+        "2026-07-17T01:12:00Z,200000001,2.58,101.42,7.0,crude_tanker,280000",
+        "2026-07-17T04:00:00Z,200000002,2.56,101.40,5.0,product_tanker,90000",
+        "2026-07-17T04:11:00Z,200000002,2.46,101.25,-4.0,product_tanker,90000",
+        "2026-07-17T09:00:00Z,200000003,2.43,101.22,-7.0,lng_carrier,160000",
+        "2026-07-17T09:10:00Z,200000003,2.55,101.44,6.0,lng_carrier,160000",
+        "2026-07-17T15:00:00Z,200000004,2.45,101.26,-4.0,crude_tanker,300000",
+        "2026-07-17T15:12:00Z,200000004,2.57,101.41,6.0,crude_tanker,300000",
     ],
 }
 TOTALS = {
@@ -47,12 +58,8 @@ def folder(spark, tmp_path_factory) -> Path:
     """A folder with the `csv` input, and the `dataset` and `site` that the jobs made of it."""
     root = tmp_path_factory.mktemp("example")
     (root / "csv").mkdir()
-    for gate, tracks in TRACKS.items():
-        lines = ["observed_at,mmsi,latitude,longitude,signed_gate_distance_nm,vessel_class,capacity_dwt"]
-        for mmsi, vessel_class, capacity, day, reports in tracks:
-            for time, lat, lon, label in map(str.split, reports.split(";")):
-                lines.append(f"2026-07-{day}T{time}:00Z,{mmsi},{lat},{lon},{label},{vessel_class},{capacity}")
-        (root / "csv" / f"{gate}.csv").write_text("\n".join(lines))
+    for gate, lines in REPORTS.items():
+        (root / "csv" / f"{gate}.csv").write_text("\n".join([HEADER, *lines]))
     assert main(["daily-flux", "--csv", f"{root}/csv", "--dataset", f"{root}/dataset"], spark) == 0
     assert main(["publish", "--dataset", f"{root}/dataset", "--site", f"{root}/site"], spark) == 0
     return root
@@ -102,6 +109,12 @@ def test_a_page_can_be_printed(spark, folder, capsys, view, column):
     assert json.loads(capsys.readouterr().out)[column] == 12_690_000
 
 
+@pytest.mark.parametrize(("day", "headline"), [("2026-07-17", "2 gates · 77.4"), ("2026-07-01", "0 gates · 0.0")])
+def test_the_headline_can_be_printed(spark, folder, capsys, day, headline):
+    assert main(["page", "total", "--site", f"{folder}/site", "--day", day], spark) == 0
+    assert json.loads(capsys.readouterr().out)["status"] == f"{headline} PJ observed on {day}"
+
+
 def test_a_fresh_site_has_no_drift_and_a_stale_one_fails_the_check(spark, folder, capsys):
     published = data_files(folder / "site")
     assert main(["check-site", "--dataset", f"{folder}/dataset", "--site", f"{folder}/site"], spark) == 0

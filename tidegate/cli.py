@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
 from tidegate.functions.geometry import Box
-from tidegate.jobs import crossings, dimensions, incremental, observations, publishing
+from tidegate.jobs import compaction, crossings, dimensions, incremental, observations, publishing
 from tidegate.operators import map_layers
 from tidegate.operators.energy import DEFAULT_FACTORS, Cargo, Factors
 from tidegate.operators.feed import GULF_OF_FINLAND
@@ -22,6 +22,7 @@ from tidegate.sources.crossing_dataset import read_crossings
 from tidegate.sources.tables import default_gates
 from tidegate.streaming import feed, monitors
 from tidegate.streaming.crossings import LiveCrossings, LiveDailyFlux
+from tidegate.streaming.settling import DISORDER_SECONDS, SettlingJob
 
 _TELEMETRY_STREAMS = {
     "crossings": LiveCrossings,
@@ -37,6 +38,8 @@ _MAP_LAYERS = {"globe": map_layers.globe_layer, "flat": map_layers.flat_layer}
 _ARGUMENTS = {
     "--csv": {"required": True, "help": "folder with a <gate>.csv per gate"},
     "--telemetry": {"required": True, "help": "table of position reports"},
+    "--archive": {"required": True, "help": "folder of the raw archive"},
+    "--capture": {"required": True, "help": "folder of captured CSV: `results` in the output of `capture`"},
     "--messages": {"required": True, "help": "folder in which feed messages land"},
     "--lines": {"required": True, "help": "table of the lines of delivered CSV files"},
     "--metadata": {"required": True, "help": "table of vessel metadata reports"},
@@ -55,9 +58,11 @@ _ARGUMENTS = {
     "--gate": {"required": True, "help": "name of the gate"},
     "--day": {"type": date.fromisoformat, "default": REPORT_DAY, "help": "UTC day (default: %(default)s)"},
     "--days": {"type": int, "default": crossings.OPEN_DAYS, "help": "number of days (default: %(default)s)"},
-    "--last-day": {"type": date.fromisoformat, "help": "last UTC day (default: the latest observed)"},
+    "--last-day": {"type": date.fromisoformat, "help": "last UTC day (default: that of the latest report)"},
+    "--open-day": {"type": date.fromisoformat, "required": True, "help": "first UTC day that may still grow"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "size to aim for (default: 128 MiB)"},
     "--factors": {"help": "JSON file that maps each vessel class to [commodity, GJ per tonne]"},
-    "--multiline": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
+    "--multiline": {"action": "store_true", "help": "expect line breaks in quoted fields, and split no file"},
     "--box": {
         "type": float,
         "nargs": 4,
@@ -67,9 +72,11 @@ _ARGUMENTS = {
     },
     "--seconds": {"type": float, "default": feed.CAPTURE_SECONDS, "help": "how long to capture (default: 60)"},
     "--every": {"default": "5 minutes", "help": "time between micro-batches (default: %(default)s)"},
+    "--batch-bytes": {"type": int, "help": "most input per micro-batch (default: all that has landed)"},
+    "--disorder": {"type": int, "default": DISORDER_SECONDS, "help": "seconds by which rows may land out of order"},
     "--drain": {"action": "store_true", "help": "process what has landed, then stop"},
     "--aggregates-only": {"action": "store_true", "help": "the site has no vessel ids or times"},
-    "view": {"choices": ["table", *_MAP_LAYERS]},
+    "view": {"choices": ["table", "total", *_MAP_LAYERS]},
     "job": {"choices": [*_TELEMETRY_STREAMS, *_FEED_STREAMS]},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -93,11 +100,16 @@ def _metadata(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return storage.read_table(spark, args.metadata, schemas.VESSEL_METADATA)
 
 
+def _regions_and_register(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    regions = storage.read_table(spark, args.regions, schemas.SEA_REGIONS)
+    return regions, storage.read_table(spark, args.register, schemas.VESSEL_REGISTER)
+
+
 def _print_per_gate(rows: DataFrame) -> int:
     """Print a result that has at most one row per gate, and return the number of rows."""
     gates = rows.collect()
     for gate in gates:
-        print(json.dumps(gate.asDict(), separators=(",", ":")))
+        print(json.dumps(gate.asDict(), separators=(",", ":"), default=str))
     return len(gates)
 
 
@@ -121,6 +133,17 @@ def refresh_days(spark: SparkSession, args: argparse.Namespace) -> None:
     crossings.refresh_days(_telemetry(spark, args), gates, args.dataset, args.days, args.last_day, factors)
 
 
+def refresh_recent(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Derive the latest days again from the archive, without opening its old chunks."""
+    gates, factors = _gates(spark, args), _factors(spark, args)
+    crossings.refresh_from_archive(args.archive, gates, args.dataset, args.days, args.last_day, factors)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the crossing dataset's closed days, in place."""
+    compaction.compact_dataset(spark, args.dataset, args.open_day, args.file_bytes)
+
+
 def merge_batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one batch of telemetry into the crossing dataset."""
     incremental.merge_batch(_telemetry(spark, args), _gates(spark, args), args.dataset, _factors(spark, args))
@@ -136,9 +159,7 @@ def replay_gates(spark: SparkSession, args: argparse.Namespace) -> None:
 def feed_flux(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the crossing dataset from landed feed messages, and store its daily flux."""
     messages = storage.read_table(spark, args.messages, schemas.FEED_MESSAGES)
-    regions = storage.read_table(spark, args.regions, schemas.SEA_REGIONS)
-    register = storage.read_table(spark, args.register, schemas.VESSEL_REGISTER)
-    flux = crossings.run_feed_flux(messages, regions, register, _gates(spark, args), args.dataset)
+    flux = crossings.run_feed_flux(messages, *_regions_and_register(spark, args), _gates(spark, args), args.dataset)
     storage.replace_table(flux, args.out)
 
 
@@ -156,8 +177,17 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
         publishing.publish_dataset(args.dataset, _gates(spark, args), args.site)
 
 
+def publish_capture(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the crossing dataset from captured CSV, and publish it."""
+    tables = *_regions_and_register(spark, args), _gates(spark, args)
+    publishing.publish_capture(args.capture, *tables, args.dataset, args.site)
+
+
 def page(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print what a page shows on one day, from the published files, as a JSON line per gate."""
+    """Print what a page shows on one day, from the published files, as a JSON line per gate or one in total."""
+    if args.view == "total":
+        _print_per_gate(publishing.published_headline(spark, args.site, args.day, args.aggregates_only))
+        return
     read_flux = publishing.aggregate_flux if args.aggregates_only else publishing.published_flux
     day_flux = read_flux(spark, args.site, args.day)
     if args.view == "table":
@@ -225,7 +255,9 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job, schema = _FEED_STREAMS[args.job](args.out), schemas.FEED_MESSAGES
     else:
         job, schema = _TELEMETRY_STREAMS[args.job](_gates(spark, args), args.out), schemas.TELEMETRY
-    writer = job.writer(arrivals.read_stream(spark, args.landing, schema))
+    if isinstance(job, SettlingJob):
+        job.disorder_seconds = args.disorder
+    writer = job.writer(arrivals.read_stream(spark, args.landing, schema, args.batch_bytes))
     if args.drain:
         arrivals.drain(writer)
     else:
@@ -241,11 +273,14 @@ _COMMANDS = {
     daily_flux: "--csv --dataset --day --gates --factors --report --multiline",
     refresh_gate: "--telemetry --dataset --gate --gates --factors",
     refresh_days: "--telemetry --dataset --days --last-day --gates --factors",
+    refresh_recent: "--archive --dataset --days --last-day --gates --factors",
+    compact: "--dataset --open-day --file-bytes",
     merge_batch: "--telemetry --dataset --gates --factors",
     replay_gates: "--telemetry --dataset --out --gates",
     feed_flux: "--messages --regions --register --dataset --out --gates",
     daily_reports: "--dataset --out",
     publish: "--dataset --site --gates --aggregates-only",
+    publish_capture: "--capture --regions --register --dataset --site --gates",
     page: "view --site --day --aggregates-only",
     check_site: "--dataset --site --day --gates",
     archive: "--telemetry --out",
@@ -256,7 +291,7 @@ _COMMANDS = {
     learn_capacity: "--metadata --register --model",
     estimate_capacity: "--metadata --model --out",
     capture: "--messages --out --box --seconds --drain",
-    stream: "job --landing --out --gates --every --drain",
+    stream: "job --landing --out --gates --every --batch-bytes --disorder --drain",
     query: "name --tables --out",
 }
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.jobs import observations
+from tidegate.jobs import observations, provenance
 from tidegate.jobs.crossings import run_feed_flux
 from tidegate.operators import feed
 from tidegate.plans.inputs import Inputs
@@ -74,6 +74,14 @@ def telemetry_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     return observations.merge_deliveries(inputs.telemetry_lines, inputs.gates, table, f"{out}/quarantine")
 
 
+def flux_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """One dataset from telemetry, deliveries and the feed, and the sources that each daily figure rests on."""
+    inputs = Inputs(spark, folder)
+    merged, from_feed = telemetry_backfill_merge(spark, folder), feed_gate_binding(spark, folder)
+    events = provenance.rebuild_with_sources(merged, from_feed, inputs.gates, inputs.scratch("crossings"))
+    return provenance.flux_by_source(events)
+
+
 def telemetry_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the raw telemetry by day of arrival, and list what each chunk holds."""
     inputs = Inputs(spark, folder)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import schemas
+from tidegate.jobs.publishing import publish_capture
 from tidegate.plans.inputs import Inputs
-from tidegate.session import unless_set
 from tidegate.sources import arrivals
 from tidegate.streaming import crossings, feed, monitors
 from tidegate.streaming.job import StreamJob
@@ -15,26 +15,32 @@ def _replayed(job: StreamJob, history: DataFrame) -> DataFrame:
     return job.results(history.sparkSession)
 
 
-def _capture_backlog(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, folder)
+def _capture_backlog(inputs: Inputs) -> tuple[feed.Capture, DataFrame]:
     capture = feed.Capture(inputs.scratch("capture"))
-    messages = arrivals.read_stream(spark, inputs.path("feed_messages"), schemas.FEED_MESSAGES)
-    summary = capture.run(messages, seconds=None)
-    return capture.results(spark), summary
+    messages = arrivals.read_stream(inputs.spark, inputs.path("feed_messages"), schemas.FEED_MESSAGES)
+    return capture, capture.run(messages, seconds=None)
 
 
 def live_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the feed, land the positions inside the default box as CSV, and read them back."""
-    observations, _ = _capture_backlog(spark, folder)
-    return observations
+    capture, _ = _capture_backlog(Inputs(spark, folder))
+    return capture.results(spark)
 
 
 def capture_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many observations such a capture lands, from how many vessels."""
-    _, summary = _capture_backlog(spark, folder)
+    _, summary = _capture_backlog(Inputs(spark, folder))
     return summary
 
 
+def capture_to_site_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry such a capture through the crossing job to the site, and read each day's headline from there."""
+    inputs = Inputs(spark, folder)
+    capture, _ = _capture_backlog(inputs)
+    tables = inputs.sea_regions, inputs.vessel_register, inputs.gates
+    return publish_capture(capture.results_path, *tables, inputs.scratch("crossings"), inputs.scratch("site"))
+
+
 def stream_feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's positions, landed once each although some are delivered twice."""
     inputs = Inputs(spark, folder)
@@ -78,8 +84,6 @@ def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_arrival_health(spark: SparkSession, folder: str) -> DataFrame:
-    """What arrived of each gate in every completed hour, and how much of it was late or broken."""
+    """What arrived of each gate in every hour, and how much of it was late or broken."""
     inputs = Inputs(spark, folder)
-    # The state is a few rows per gate, and every partition of it writes files in every batch.
-    with unless_set(spark, "spark.sql.shuffle.partitions", 4):
-        return _replayed(monitors.ArrivalHealth(inputs.gates, inputs.scratch("health")), inputs.telemetry)
+    return _replayed(monitors.ArrivalHealth(inputs.gates, inputs.scratch("health")), inputs.telemetry)

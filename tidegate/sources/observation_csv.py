@@ -1,10 +1,13 @@
 """Live observations as headed CSV, with times like 2026-07-17T01:00:00Z and nulls as empty fields."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidegate import schemas
 from tidegate.functions.clock import ISO_SECONDS
-from tidegate.sources import storage
+from tidegate.sources import files, storage
 
 DIALECT = {"header": True, "timeZone": "UTC", "timestampFormat": ISO_SECONDS}
 
@@ -15,5 +18,16 @@ def write_observations(observations: DataFrame, folder: str) -> None:
 
 
 def read_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of observations. Of one that a stream wrote, only committed files count."""
-    return spark.read.options(**DIALECT).csv(folder, schemas.OBSERVATIONS)
+    """Read a folder of observations. Of one that a stream wrote, only committed files count.
+
+    Columns are found by the names in the first file's header, and a file that orders them otherwise fails.
+    """
+    reader = spark.read.options(**DIALECT, enforceSchema=False)
+    usual = reader.csv(folder, schemas.OBSERVATIONS)
+    starts = (files.read_start(spark, unquote(uri), 4096).decode("utf-8-sig", "replace") for uri in usual.inputFiles())
+    names = next((start.splitlines()[0].split(",") for start in starts if start), schemas.OBSERVATIONS.names)
+    if names == schemas.OBSERVATIONS.names:
+        return usual
+    known = {field.name: field for field in schemas.OBSERVATIONS}
+    layout = StructType([known.get(name, StructField(name, StringType())) for name in names])
+    return reader.csv(folder, layout).select(*known)
