@@ -87,6 +87,15 @@ def test_an_upsert_that_stops_while_replacing_the_table_loses_nothing(spark, tmp
     assert_same_rows(upserted.read(), rows.withColumn("n", F.col("n") * 10))
 
 
+def test_only_what_this_run_made_can_be_released(spark, tmp_path):
+    rows = storage.materialize(spark.range(1))
+    path = Path(rows.inputFiles()[0].removeprefix("file://"))
+    assert path.exists()
+    storage.release(rows)
+    files.release_scratch(spark, str(tmp_path))
+    assert tmp_path.exists() and not path.exists()
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     kept = Path(files.scratch_folder(spark, "kept"))
     with files.scratch_scope(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.workers import ship_with_tasks
 from tidegate.operators.joins import broadcast_if_small
-from tidegate.sources.storage import materialize
+from tidegate.sources.storage import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -69,7 +69,8 @@ def connected_components(edges: DataFrame, block: Sequence[Column], within: Sequ
     schema = edges.select(*within, "node", "other").schema
     links = materialize(edges.groupBy(*within, *block).applyInPandas(contract, schema))
     while not _only_stars(links, within):
-        links = materialize(_star_pass(links, within))
+        earlier, links = links, materialize(_star_pass(links, within))
+        release(earlier)
     return links.withColumnRenamed("other", "component")
 
 
@@ -124,8 +125,11 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     negligible = tolerance * (1 - damping) / 2
     visits = nodes.select("node", F.lit(1.0).alias("after_0"))
+    earlier = []
     for _ in range(math.ceil(math.log(negligible, damping) / _HOPS_PER_PASS)):
         hops = materialize(_hops(visits, shares))
+        release(*earlier)
+        earlier = [hops]
         estimate, change = _extrapolated(hops)
         visits = hops.select("node", estimate.alias("after_0"))
         if change <= negligible:
@@ -141,6 +145,7 @@ def cheapest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
     """
     routes = origins.withColumns({"node": F.col("origin"), "cost": F.lit(0.0), "improved": F.lit(True)})
     onward = links.select(F.col("source").alias("node"), "target", F.col("cost").alias("step"))
+    earlier = []
     while True:
         extended = (
             routes.where("improved")
@@ -156,5 +161,7 @@ def cheapest_routes(links: DataFrame, origins: DataFrame) -> DataFrame:
             .groupBy("origin", "avoiding", "node")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(known_cost)).alias("improved"))
         )
+        release(*earlier)
+        earlier = [routes]
         if routes.where("improved").isEmpty():
             return routes.where("node != origin").drop("improved")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made: set[str] = set()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -25,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system that Spark takes it to be on."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under a folder, without markers and hidden files; none if it is absent."""
     system, location = _resolve(spark, folder)
@@ -100,6 +107,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     folder = f"{shared}/tidegate-{label}-{uuid.uuid4().hex}"
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
+    _made.add(folder)
     if (made := _made_in_scope.get()) is None:
         system.deleteOnExit(location)
     else:
@@ -107,6 +115,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def release_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time, provided that `scratch_folder` made it in this run."""
+    if folder in _made:
+        _made.remove(folder)
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made within the block at its end, as a job that never ends must."""
@@ -117,5 +133,4 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, location = _resolve(spark, folder)
-            system.delete(location, True)
+            release_scratch(spark, folder)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ ROWS_PER_FILE = 10_000_000
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _GLOB_CHARACTERS = re.compile(r"[*?\\{}\[\]]")
 
+_scratch_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -63,9 +66,17 @@ def read_partitions(
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, which cuts their lineage and outlives executors."""
-    path = f"{files.scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = files.scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(f"{folder}/table")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+    _scratch_of[written] = folder
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for rows in tables:
+        files.release_scratch(rows.sparkSession, _scratch_of.pop(rows))
 
 
 def in_sized_files(rows: DataFrame, cluster_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrame:
