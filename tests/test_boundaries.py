@@ -54,7 +54,8 @@ def test_the_sweep_includes_the_gap_limit_and_excludes_the_buffer(run):
 
 
 def test_a_crossing_is_confident_up_to_exactly_an_hour(run):
-    reports = passage(1, 9, takes=1) + passage(2, 9, takes=1 + SECOND) + passage(3, 9, takes=0) + passage(4, 9, reach=91)
+    reports = passage(1, 9, takes=1) + passage(2, 9, takes=1 + SECOND)
+    reports += passage(3, 9, takes=0) + passage(4, 9, reach=91)
     grades = ("bad_position", "too_fast", "long_gap", "confident", "confident_share")
     assert values(run("crossing_confidence", reports), *grades) == [(1, 1, 1, 1, 0.25)]
 
@@ -62,7 +63,7 @@ def test_a_crossing_is_confident_up_to_exactly_an_hour(run):
 def test_draught_decides_from_three_quarters_of_the_design_and_for_48_hours(run):
     readings = [(1, -39, 7.5), (2, 9, 7.0), (3, -39 - SECOND, 1.0)]
     tables = {
-        "vessel_metadata": [{"mmsi": n, "reported_at": at(hours), "draught_m": metres} for n, hours, metres in readings],
+        "vessel_metadata": [{"mmsi": n, "reported_at": at(hour), "draught_m": metres} for n, hour, metres in readings],
         "vessel_register": [(n, None, None, 10.0) for n in (1, 2, 3)],
     }
     reports = passage(1, 9) + passage(2, 9) + passage(3, 9)
@@ -91,7 +92,8 @@ def test_a_cargo_counts_once_until_its_ship_sails_in_ballast(run):
 
 
 def test_classes_are_taken_as_written_and_the_unlisted_ones_have_no_energy(run):
-    reports = passage(1, 9) + passage(2, 9, vessel_class="Crude_Tanker") + passage(3, 9, vessel_class=None, capacity_dwt=None)
+    reports = passage(1, 9) + passage(2, 9, vessel_class="Crude_Tanker")
+    reports += passage(3, 9, vessel_class=None, capacity_dwt=None)
     by_class = values(run("flux_by_vessel_class", reports), "vessel_class", "capacity_dwt")
     assert by_class == [(None, None), ("Crude_Tanker", 1000), ("crude_tanker", 1000)]
     totals = run("commodity_flux_rollup", reports + passage(4, 72, vessel_class="tug")).where("gate IS NULL")
@@ -130,9 +132,11 @@ def test_a_gate_that_follows_a_day_later_correlates_fully_and_two_days_are_too_f
 
 def test_metadata_needs_whole_numbers_and_loses_only_its_trailing_padding(run):
     # A made-up message.
-    body = {"timestamp": 1999, "type": 80.0, "refA": 9, "refB": -9, "refC": 0, "refD": 7, "draught": 1, "name": " @a@ @"}
+    sizes = {"refA": 9, "refB": -9, "refC": 0, "refD": 7, "draught": 1}
+    body = {"timestamp": 1999, "type": 80.0, "name": " @a@ @", **sizes}
     decoded = run("decode_vessel_metadata", [], feed_messages=[(1, "vessels-v2/7/metadata", json.dumps(body), at(0))])
-    assert values(decoded, "vessel_name", "ship_type", "length_m", "beam_m", "draught_m") == [(" @a", None, None, 7, 0.1)]
+    columns = ("vessel_name", "ship_type", "length_m", "beam_m", "draught_m")
+    assert values(decoded, *columns) == [(" @a", None, None, 7, 0.1)]
     assert values(decoded, "reported_at")[0].timestamp() == 1
 
 

@@ -36,7 +36,10 @@ def run(spark, odd_tables):
 def test_merge_refresh_replay_report_and_publish(spark, odd_tables, run, tmp_path, capsys):
     dataset = f"{tmp_path}/dataset"
     run("merge-batch", "telemetry gates", dataset=dataset)
-    run("refresh-gate", "telemetry gates", dataset=dataset, gate="007")
+    with pytest.raises(ValueError, match="would undo a refresh"):
+        run("refresh-gate", "telemetry gates", dataset=dataset, gate="007")
+    run("refresh-gate", "telemetry gates", dataset=f"{tmp_path}/one", gate="007")
+    assert_same_rows(read_crossings(spark, f"{tmp_path}/one"), read_crossings(spark, dataset).where("gate = '007'"))
     assert_same_rows(read_crossings(spark, dataset), stated(odd_tables, "crossing_events"))
 
     run("replay-gates", "telemetry gates", dataset=dataset, out=tmp_path / "replay")
@@ -105,3 +108,18 @@ def test_archive_stream_and_query(spark, odd_tables, run, tmp_path):
 
     run("query network_total", tables=odd_tables, out=tmp_path / "total")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/total"), stated(odd_tables, "network_total"))
+
+
+def test_the_nightly_commands_and_the_way_from_a_capture_to_the_headline(spark, odd_tables, run, tmp_path, capsys):
+    archive, dataset, site = (f"{tmp_path}/{name}" for name in ("archive", "dataset", "site"))
+    run("archive", "telemetry", out=archive)
+    run("refresh-recent", "gates", archive=archive, dataset=dataset)
+    run("compact --open-day 2026-07-26", dataset=dataset)
+    assert_same_rows(read_crossings(spark, dataset), stated(odd_tables, "recent_days_replay"))
+
+    run("capture --drain", "messages", out=tmp_path)
+    run("publish-capture", "regions register gates", capture=tmp_path / "results", dataset=dataset, site=site)
+    busiest = stated(odd_tables, "capture_to_site_job").sort_by("total_pj").to_pylist()[-1]
+    capsys.readouterr()
+    run("page total", site=site, day=busiest["event_date"])
+    assert json.loads(capsys.readouterr().out)["status"] == busiest["status"]

@@ -106,7 +106,7 @@ class TestCompaction:
         assert data_files(tmp_path) == compacted and data_files(tmp_path / "gate=g/event_date=2026-07-18") == open_files
         assert_same_rows(read_crossings(spark, str(tmp_path)), events)
 
-    def test_a_run_that_stops_with_a_partition_gone_is_completed_by_the_next(self, spark, tmp_path, events, monkeypatch):
+    def test_a_run_that_stops_with_a_partition_gone_is_completed_later(self, spark, tmp_path, events, monkeypatch):
         def stop_half_way(rows, dataset, *_, **__):
             storage.replace_table(rows.drop("gate", "event_date").limit(0), f"{dataset}/gate=g/event_date=2026-07-17")
             raise InterruptedError
@@ -246,7 +246,7 @@ class TestIncrementalMerge:
         batches = [[report(-2000, -0.1), report(-1900, 0.1, mmsi=2)], [report(1, 0.1, mmsi=3)], [report(30, 0.1)]]
         batches += [[report(-1950, -0.1, mmsi=2), report(-1800, -0.1, mmsi=2)], [report(50, 0.1, mmsi=2)]]
         opened, read = [], storage._read_files
-        monkeypatch.setattr(storage, "_read_files", lambda *given, **more: opened.extend(given[1]) or read(*given, **more))
+        monkeypatch.setattr(storage, "_read_files", lambda *args, **kw: opened.extend(args[1]) or read(*args, **kw))
         for number, batch in enumerate(batches):
             opened.clear()
             self.merge(spark, batch, tmp_path)

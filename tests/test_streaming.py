@@ -79,7 +79,8 @@ def test_a_backlog_that_is_cut_into_overlapping_files_loses_nothing_even_with_a_
     turns = [range(first, 90, 8) for first in (4, 0)]
     if kind is feed.PositionsWithMetadata:
         bodies = [("location", {"lat": 60, "lon": 25}), ("metadata", {"draught": 80})]
-        parts = [feed_messages(spark, *((h, name, h, body) for h in hours)) for hours, (name, body) in zip(turns, bodies)]
+        sent = [[(hour, name, hour, body) for hour in hours] for hours, (name, body) in zip(turns, bodies)]
+        parts = [feed_messages(spark, *messages) for messages in sent]
         whole, cut = (kind(f"{tmp_path}/{name}") for name in ("whole", "cut"))
     else:
         parts = [telemetry(spark, [report(hour, hour % 3 - 0.5) for hour in hours]) for hours in turns]

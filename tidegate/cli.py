@@ -60,7 +60,7 @@ _ARGUMENTS = {
     "--days": {"type": int, "default": crossings.OPEN_DAYS, "help": "number of days (default: %(default)s)"},
     "--last-day": {"type": date.fromisoformat, "help": "last UTC day (default: that of the latest report)"},
     "--open-day": {"type": date.fromisoformat, "required": True, "help": "first UTC day that may still grow"},
-    "--file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "size to aim for (default: 128 MiB)"},
+    "--file-bytes": {"type": int, "default": compaction.TARGET_FILE_BYTES, "help": "file size (default: 128 MiB)"},
     "--factors": {"help": "JSON file that maps each vessel class to [commodity, GJ per tonne]"},
     "--multiline": {"action": "store_true", "help": "expect line breaks in quoted fields, and split no file"},
     "--box": {

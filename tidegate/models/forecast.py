@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.operators.flux import GATE_DAY
+from tidegate.sources.storage import materialize
 
 # How many crossings it takes to outweigh the assumption that all weekdays are alike, and the
 # assumption that a gate keeps the rhythm of the whole network.
@@ -41,7 +42,7 @@ def weekday_profile(series: DataFrame) -> DataFrame:
 def backtest(series: DataFrame, held_out_days: int = 7) -> DataFrame:
     """Forecast the last days of `daily_crossings` from the earlier ones, beside what was observed."""
     age = F.datediff(F.max("event_date").over(Window.partitionBy("gate")), "event_date")
-    marked = series.withColumns({"held_out": age < held_out_days, "weekday": F.weekday("event_date")})
+    marked = materialize(series).withColumns({"held_out": age < held_out_days, "weekday": F.weekday("event_date")})
     return (
         marked.where("held_out")
         .join(weekday_profile(marked.where(~F.col("held_out"))), ["gate", "weekday"], "left")

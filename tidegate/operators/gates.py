@@ -49,7 +49,7 @@ def check_registry(gates: DataFrame) -> int:
     """The number of gates. Raises ValueError unless each has its own name and a sound definition."""
     if gates not in _checked:
         fault = F.when(F.isnull("gate"), "no_name").when(F.count("*") > 1, "repeated_name").otherwise(F.min(_fault()))
-        judged = gates.groupBy("gate").agg(fault.alias("fault"))
+        judged = gates.coalesce(1).groupBy("gate").agg(fault.alias("fault"))
         count, first = judged.agg(F.count("*"), F.min(F.when(F.isnotnull("fault"), F.struct("*")))).first()
         if first:
             raise ValueError(f"Gate {first.gate!r} has {_FAULTS[first.fault]}")

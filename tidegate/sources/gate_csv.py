@@ -54,7 +54,8 @@ def _parse(spark: SparkSession, headers: Mapping[str, tuple[str, ...]], multilin
     layouts, parts = defaultdict(list), []
     for uri, names in headers.items():
         layouts[names].append(unquote(uri))
-    options = {"multiLine": multiline, "mode": "FAILFAST" if multiline else "PERMISSIVE", "nullValue": _UNUSED_NULL_TEXT}
+    mode = "FAILFAST" if multiline else "PERMISSIVE"
+    options = {"multiLine": multiline, "mode": mode, "nullValue": _UNUSED_NULL_TEXT}
     for names, paths in layouts.items():
         # Spark applies a schema by position, so it follows the header.
         known = {field.name: field for field in schemas.GATE_CSV}
