@@ -101,17 +101,25 @@ def text_statistics(docs: DataFrame, stratum: Column | str = "lang") -> DataFram
     return statistics.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repetitive)
 
 
+def _log_factorial(count: Column) -> Column:
+    """From 21 on by Stirling's series, whose next term is below the precision of a double."""
+    x = count.cast("double")
+    series = 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+    return F.when(x > 20, x * F.log(x) - x + F.log(math.tau * x) / 2 + series).otherwise(F.log(F.factorial(count)))
+
+
 def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
-    """The probability of at most so many successes, summed term by term in logarithms."""
+    """The probability of at most so many successes, for a number that does not exceed the expected one.
+
+    Terms more than twelve standard deviations further out cannot change a double, and are not added.
+    """
 
-    def add(state: Column, k: Column) -> Column:
-        term = state.term + F.log((trials - k + 1) / k) + math.log(chance / (1 - chance))
-        total = F.greatest(state.total, term) + F.log1p(F.exp(-F.abs(state.total - term)))
-        return F.struct(term.alias("term"), total.alias("total"))
+    def term(k: Column) -> Column:
+        ways = _log_factorial(trials) - _log_factorial(k) - _log_factorial(trials - k)
+        return F.exp(ways + k * math.log(chance) + (trials - k) * math.log1p(-chance))
 
-    none = F.when(trials.isNotNull(), trials * math.log1p(-chance))
-    steps = F.array_remove(F.sequence(F.lit(0), successes), 0)
-    return F.exp(F.aggregate(steps, F.struct(none.alias("term"), none.alias("total")), add).total)
+    first = F.greatest(F.lit(0), successes - F.ceil(12 * F.sqrt(trials * chance)))
+    return F.aggregate(F.sequence(first, successes), F.lit(0.0), lambda total, k: total + term(k))
 
 
 def _first_level(rules: Sequence[Rule]) -> Column:
