@@ -18,6 +18,7 @@ SEVERITIES = {
     "You are not an idiot.": 0.0,
     "You aren’t stupid.": 0.0,
     "He called me an idiot.": 0.15,
+    "He called me a total idiot.": 0.225,
     "The sign read “Go. You idiot.”": 0.15,
     'It read "go" and you are an idiot': 2.0,
     "I will kill you.": 3.0,

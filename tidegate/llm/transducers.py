@@ -1,7 +1,7 @@
 """Weighted finite-state transducers, and the grammar of abusive clauses that is composed from five of them.
 
 A path's weight is the sum of its arcs' weights and a final weight. The first two transducers rewrite
-classes of words into the events ABUSE and MENACE, the next two discount events that are denied or only
+classes of words into events of abuse and menace, the next two discount events that are denied or only
 reported, and the last accepts a clause that still has one, the more readily if it is aimed at someone.
 """
 
@@ -10,11 +10,11 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-ALPHABET = range(13)
-OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, PAUSE, ABUSE, MENACE, HEARSAY = ALPHABET
+ALPHABET = range(15)
+OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, PAUSE = ALPHABET[:10]
+ABUSE, HARSH_ABUSE, MENACE, VOWED_MENACE, HEARSAY = ALPHABET[10:]
 
-EVENT_WEIGHTS = {ABUSE: 1.0, MENACE: 1.5}
-EMPHASIS_WEIGHT = 0.5
+EVENT_WEIGHTS = {ABUSE: 1.0, HARSH_ABUSE: 1.5, MENACE: 1.5, VOWED_MENACE: 2.0}
 AIMED_WEIGHT = 1.0
 REPORTED_SHARE = 0.15
 # How many words on a negation, an intention or a verb of harm still has its effect.
@@ -74,7 +74,8 @@ def insults() -> Transducer:
 
     def step(emphasised: bool, symbol: int) -> Arc:
         if symbol == INSULT:
-            return False, ABUSE, EVENT_WEIGHTS[ABUSE] + EMPHASIS_WEIGHT * emphasised
+            event = HARSH_ABUSE if emphasised else ABUSE
+            return False, event, EVENT_WEIGHTS[event]
         return symbol == INTENSIFIER, symbol, 0.0
 
     return Transducer.explore(False, step)
@@ -86,7 +87,8 @@ def threats() -> Transducer:
     def step(state: tuple[int, int], symbol: int) -> Arc:
         intent, harm = state
         if harm and symbol == TARGET:
-            return (0, 0), MENACE, EVENT_WEIGHTS[MENACE] + EMPHASIS_WEIGHT * bool(intent)
+            event = VOWED_MENACE if intent else MENACE
+            return (0, 0), event, EVENT_WEIGHTS[event]
         following = _within_reach(intent, symbol, INTENT, INTENT_REACH), _within_reach(harm, symbol, HARM, HARM_REACH)
         return following, symbol, 0.0
 
@@ -98,7 +100,9 @@ def negation() -> Transducer:
 
     def step(left: int, symbol: int) -> Arc:
         following = _within_reach(left, symbol, NEGATOR, NEGATION_REACH)
-        return (following, OTHER, -EVENT_WEIGHTS[symbol]) if left and symbol in EVENT_WEIGHTS else (following, symbol, 0.0)
+        if left and symbol in EVENT_WEIGHTS:
+            return following, OTHER, -EVENT_WEIGHTS[symbol]
+        return following, symbol, 0.0
 
     return Transducer.explore(0, step)
 
@@ -122,7 +126,9 @@ def targets() -> Transducer:
 
     def step(state: tuple[bool, bool, bool], symbol: int) -> Arc:
         own, heard, addressed = state
-        return (own or symbol in EVENT_WEIGHTS, heard or symbol == HEARSAY, addressed or symbol in (TARGET, MENACE)), symbol, 0.0
+        addresses = symbol in (TARGET, MENACE, VOWED_MENACE)
+        following = own or symbol in EVENT_WEIGHTS, heard or symbol == HEARSAY, addressed or addresses
+        return following, symbol, 0.0
 
     def final(state: tuple[bool, bool, bool]) -> float:
         own, heard, addressed = state
