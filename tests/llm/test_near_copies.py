@@ -32,12 +32,14 @@ def test_the_sample_corpus_has_exactly_its_groups(spark, sample_tables):
     assert bag(queries.near_copy_groups(spark, sample_tables)) == brute_force(sample_rows(sample_tables))
 
 
-def test_chains_borderline_pairs_and_short_texts(spark, tiny_buckets):
+def test_chains_borderline_pairs_and_short_texts(spark, tiny_buckets, monkeypatch):
+    monkeypatch.setattr(near_copies, "LINKS_PER_BLOCK", 300)
     words = prose(0, 400).split()
     texts = [" ".join(words[start : start + 60]) for start in range(0, 120, 8)]
     texts += [edited(prose(family, 40 * family), n % (family + 2), n) for family in (1, 2, 3) for n in range(40)]
     # Three of four shingles link, and two of three do not.
-    texts += ["a b c d e f g h", "A b c d e f G", "i j k l m n o", "i j k l m n", "one two", "ONE\ttwo", "one", "É", "é"]
+    texts += ["a b c d e f g h", "A b c d e f G", "i j k l m n o", "i j k l m n"]
+    texts += ["one two", "ONE\ttwo", "one", "É", "é"]
     rows = list(zip(random.Random(0).sample(range(-50, 999), len(texts)), texts))
     assert bag(near_copy_groups(documents(spark, rows), Similarity(common_levels=(2, 5)))) == brute_force(rows)
 

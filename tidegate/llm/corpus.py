@@ -1,5 +1,6 @@
 """What the operators need to know of a table of documents before they work on it."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,20 @@ from tidegate.operators.joins import broadcast_if_small
 from tidegate.session import unless_set
 from tidegate.sources.storage import materialize
 
+# The first frees a job's shuffle files when it ends. The others run a stage again in full if a task that was
+# lost with its executor divides its records differently the second time, as it may if its input is unordered.
+_WHILE_STORING = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them at once."""
-    with unless_set(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+    with ExitStack() as settings:
+        for key in _WHILE_STORING:
+            settings.enter_context(unless_set(rows.sparkSession, key, True))
         return materialize(rows)
 
 

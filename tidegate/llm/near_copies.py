@@ -15,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import mix, runs, sort_order, spread
@@ -24,6 +24,7 @@ from tidegate.llm.corpus import Corpus, stored
 from tidegate.llm.shingles import shared_shingles
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
+from tidegate.sources.storage import release
 
 LINKS_PER_BLOCK = 500_000
 # Once so few unconnected pairs remain per posting, they are all compared instead of choosing leaders again.
@@ -97,16 +98,13 @@ def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         return pa.array([blake2b(row.values.to_numpy(), digest_size=16).digest() for row in shingles], pa.binary())
 
     whole = stored(sets.where(F.size("shingles") == F.col("size")).select("key", digest("shingles").alias("digest")))
-    firsts = whole.groupBy("digest").agg(F.min("key").alias("other"))
-    copies = stored(_attach(whole, firsts, "digest").where("key != other").select("key", "other"))
+    # Joining to a stored summary, rather than to the aggregate itself, leaves Spark free to split a crowd.
+    firsts = stored(whole.groupBy("digest").agg(F.min("key").alias("other")))
+    copies = stored(whole.join(broadcast_if_small(firsts), "digest").where("key != other").select("key", "other"))
+    release(whole, firsts)
     return sets.join(broadcast_if_small(copies.select("key")), "key", "left_anti"), copies
 
 
-def _attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Join rows to a summary of their groups. Storing it first leaves Spark free to split a crowded group."""
-    return rows.join(broadcast_if_small(stored(summary)), key)
-
-
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     names = ["signature", "key", "size", "reach"]
 
@@ -141,10 +139,13 @@ def _contested(postings: DataFrame, components: DataFrame | None) -> DataFrame:
         F.max("reach").alias("most_reach"),
         (F.min("component") != F.max("component")).alias("divided"),
     )
-    joined = _attach(labelled, signatures.where("divided AND most_reach >= least_size"), "signature")
+    divided = stored(signatures.where("divided AND most_reach >= least_size"))
+    joined = labelled.join(broadcast_if_small(divided), "signature")
     pairs = F.when(F.col("component") != F.col("led"), F.col("members")).otherwise(0).alias("pairs")
     hopeful = joined.where("size <= most_reach AND reach >= least_size")
-    return stored(hopeful.select(*postings.columns, "component", "leader", pairs))
+    contested = stored(hopeful.select(*postings.columns, "component", "leader", pairs))
+    release(divided)
+    return contested
 
 
 def _unconnected_pairs(contested: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    block: Column = F.pmod(F.xxhash64("node"), F.lit(links.count() // LINKS_PER_BLOCK + 1))
+    block = F.pmod(F.xxhash64("node"), F.lit(links.count() // LINKS_PER_BLOCK + 1))
     return connected_components(links.withColumnRenamed("key", "node"), [block.alias("block")])
 
 
@@ -178,6 +179,7 @@ def _groups(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, DataFram
     sets, links = _distinct_sets(everything.where(F.size("shingles") > 0))
     postings = stored(_postings(sets, similarity))
     contested, components = _contested(postings, None), None
+    release(postings)
     last = False
     while True:
         led = contested.where("pairs > 0").select("key", F.col("leader").alias("other"))
@@ -189,7 +191,9 @@ def _groups(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, DataFram
         if last:
             break
         # A leader has now met every other component under its signature, and can leave it.
-        contested = _contested(contested.where("key != leader").select(*postings.columns), components)
+        earlier = contested
+        contested = _contested(earlier.where("key != leader").select(*postings.columns), components)
+        release(earlier)
         remaining, pairs = contested.agg(F.count("*"), F.sum(F.col("pairs").cast("double"))).first()
         if not pairs:
             break
