@@ -85,7 +85,8 @@ def test_a_sequence_gives_back_its_values_and_their_successors(tmp_path, count,
     chance = np.random.default_rng(count)
     values = np.sort(chance.integers(universe, size=count))
     write_words(f"{tmp_path}/words", EliasFano.encode(values))
-    sequence, targets = EliasFano(map_words(f"{tmp_path}/words")), np.append(values, chance.integers(universe, size=500))
+    sequence = EliasFano(map_words(f"{tmp_path}/words"))
+    targets = np.append(values, chance.integers(universe, size=500))
     assert sequence[np.arange(count)].tolist() == values.tolist()
     indexes, equal = sequence.successor(targets)
     assert indexes.tolist() == np.searchsorted(values, targets).tolist()

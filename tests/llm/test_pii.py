@@ -106,5 +106,6 @@ def test_odd_rows_and_an_empty_table(spark, tagger):
     assert find_personal_data(documents(spark, []), tagger).isEmpty()
     long = f"😀{'a' * 300_000} {'7' * 300_000} to 1.2.3.4@b.org"
     (row,) = find_personal_data(documents(spark, [long]), tagger, redact=True).collect()
-    assert [(span.kind, long[span.start : span.end]) for span in row.spans] == [("email", "1.2.3.4@b.org"), ("ip", "1.2.3.4")]
+    found = [(span.kind, long[span.start : span.end]) for span in row.spans]
+    assert found == [("email", "1.2.3.4@b.org"), ("ip", "1.2.3.4")]
     assert row.redacted.endswith("7 to [EMAIL]")

@@ -1,7 +1,7 @@
 """Removing repeated passages, against a dictionary of every window."""
 
-import hashlib
 import random
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -35,7 +35,7 @@ def removed_from(docs, **options) -> list[tuple]:
 
 def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_tables):
     cut = brute_force(sample_rows(sample_tables), 100)
-    expected = [(i, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for i, size, spans, kept in cut]
+    expected = [(i, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for i, size, spans, kept in cut]
     assert bag(queries.repeated_passages(spark, sample_tables)) == bag(expected)
 
 
@@ -43,7 +43,9 @@ def test_the_sample_corpus_loses_exactly_its_repeats(spark, sample_tables):
 def test_periodic_text_shared_passages_and_split_crowds(spark, tiny_buckets, window, crowd):
     chance, passage = random.Random(window), prose(0, 40)
     texts = [f"{prose(n, n)} {passage[: chance.randrange(90, 240)]}{prose(-n, 9)}" for n in range(1, 60)]
-    texts += [(f"{n}abcdefghijklmnopqrstuvwxyz"[:n] * 200)[: window + n + extra] for n in range(1, 28) for extra in (0, -1)]
+    periods = [f"{n}abcdefghijklmnopqrstuvwxyz"[:n] for n in range(1, 28)]
+    texts += [(period * 200)[: window + len(period)] for period in periods]
+    texts += [(period.upper() * 200)[: window + len(period) - 1] for period in periods]
     texts += ["".join(chance.choices("ab", k=3_000)), passage[:99], passage[:100], "é" * 300]
     rows = list(zip(chance.sample(range(-99, 999), len(texts)), texts))
     assert removed_from(documents(spark, rows), window=window, crowd=crowd) == bag(brute_force(rows, window))

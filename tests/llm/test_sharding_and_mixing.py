@@ -93,7 +93,8 @@ def test_the_mix_meets_all_margins_in_expectation_and_nearly_in_the_draw(spark):
     assert docs.agg(F.max(mixture.probability())).first()[0] == 1
     for name, wanted in targets.items():
         for weight, tolerance in [(mixture.probability(), 1e-6), (mixture.kept().cast("int"), 0.015)]:
-            assert dict(bag(docs.groupBy(name).agg(F.sum(tokens * weight) / budget))) == pytest.approx(wanted, abs=tolerance)
+            shares = dict(bag(docs.groupBy(name).agg(F.sum(tokens * weight) / budget)))
+            assert shares == pytest.approx(wanted, abs=tolerance)
 
 
 def test_a_scarce_source_gives_all_it_has_and_an_unnamed_one_nothing(spark):

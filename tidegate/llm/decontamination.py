@@ -94,7 +94,7 @@ class _Index:
 
     def _length_class(self, members: np.ndarray, lengths: np.ndarray, recall: float) -> _LengthClass:
         edits = self.edits[members]
-        sketcher = Sketcher.reaching(recall, int(lengths.min()), int(lengths.min()), int(edits.max()))
+        sketcher = Sketcher.reaching(recall, int(lengths.min()), int(edits.max()))
         keys = np.concatenate([keys for _, keys in sketcher.keys(self.symbols, self.bounds[members])], axis=1).ravel()
         order = sort_order(keys)
         items = members[order % len(members)].astype(np.int32)

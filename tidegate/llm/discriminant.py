@@ -26,11 +26,11 @@ BYTE_KINDS = {
     "stops": ".,;:",
     "line_breaks": "\n",
 }
-STATISTICS = ("words", "word_length", "short_words", "stuttered_words", "repeated_words", "repeated_triples", *BYTE_KINDS)
+WORD_SHARES = ("short_words", "stuttered_words", "repeated_words", "repeated_triples")
+STATISTICS = ("words", "word_length", *WORD_SHARES, *BYTE_KINDS)
 
-_KIND_OF_BYTE = bytes(
-    next((kind for kind, members in enumerate(BYTE_KINDS.values(), 1) if chr(byte) in members), 0) for byte in range(256)
-)
+_KIND_OF = {member: kind for kind, members in enumerate(BYTE_KINDS.values(), 1) for member in members}
+_KIND_OF_BYTE = bytes(_KIND_OF.get(chr(byte), 0) for byte in range(256))
 
 
 def _measure(texts: pa.Array) -> np.ndarray:
@@ -55,7 +55,8 @@ def _measure(texts: pa.Array) -> np.ndarray:
     ]
     kinds = np.frombuffer(words.original.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     marked = np.flatnonzero(kinds != 0)
-    byte_counts = [np.diff(np.searchsorted(marked[kinds[marked] == k + 1], words.offsets)) for k in range(len(BYTE_KINDS))]
+    of_kinds = (marked[kinds[marked] == kind] for kind in range(1, len(BYTE_KINDS) + 1))
+    byte_counts = [np.diff(np.searchsorted(places, words.offsets)) for places in of_kinds]
     shares = [*(word_counts / np.maximum(words.counts, 1)), *(byte_counts / np.diff(words.offsets))]
     word_length = (per_text(text, words.lengths) + 1) / (words.counts + 1)
     return np.column_stack([np.log1p(words.counts), np.log(word_length), *np.arcsin(np.sqrt(shares))])
@@ -73,7 +74,8 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             vectors = pa.FixedSizeListArray.from_arrays(_measure(slab["text"]).ravel(), len(STATISTICS))
             yield pa.record_batch([slab["doc_id"], vectors.cast(pa.list_(pa.float64()))], ["doc_id", "statistics"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, statistics array<double>")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(measure, "doc_id long, statistics array<double>")
 
 
 def _class_moments(examples: DataFrame, size: int) -> np.ndarray:

@@ -33,14 +33,14 @@ class Sketcher:
         return cls(width, coins, generator.integers(2 * width, size=(sample_size, walks, SAMPLES_PER_WALK)))
 
     @classmethod
-    def reaching(cls, recall: float, width: int, length: int, edits: int) -> "Sketcher":
+    def reaching(cls, recall: float, width: int, edits: int) -> "Sketcher":
         """A sketcher with enough walks to find that share of sequences after so many random edits.
 
         Recall is measured on simulated edits, for the one window that starts where the sequence does.
         Neighbouring windows add further chances. An unedited sequence is always found.
         """
         generator = np.random.default_rng([width, edits])
-        trials = [_edited_pair(length, edits, generator)[:, :width] for _ in range(_TRIALS)]
+        trials = [_edited_pair(width, edits, generator) for _ in range(_TRIALS)]
         symbols, starts = np.ravel(trials), np.arange(2 * _TRIALS) * width
         for sample_size in (3, 2, 1):
             walks = 1
@@ -50,7 +50,7 @@ class Sketcher:
                 if (keys[:, ::2] == keys[:, 1::2]).any(axis=0).mean() >= recall:
                     return sketcher
                 walks *= 2
-        raise ValueError(f"No sketch reaches a recall of {recall} for {edits} edits in {length} words")
+        raise ValueError(f"No sketch reaches a recall of {recall} for {edits} edits in {width} words")
 
     def keys(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Some of the starts at a time, with a column of keys for the window at each."""

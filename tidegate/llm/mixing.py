@@ -51,6 +51,10 @@ class Margin:
     targets: Mapping[str | None, float] | None = None
     exponent: float = 1.0
 
+    def weights(self, values: Sequence[str | None], tokens: np.ndarray) -> np.ndarray:
+        """The weights of these values, which have so many tokens."""
+        return tokens**self.exponent if self.targets is None else np.array([self.targets.get(v, 0.0) for v in values])
+
 
 def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
     """Divide a budget by weight. What a value lacks of its part goes to the others."""
@@ -129,9 +133,7 @@ class Mixture:
         targets = []
         for margin, known, code in zip(margins, keys, codes):
             available = np.bincount(code, sizes, len(known))
-            stated = margin.targets is not None
-            weights = np.array([margin.targets.get(key, 0.0) for key in known]) if stated else available**margin.exponent
-            targets.append(attainable(weights, available, share * sizes.sum()))
+            targets.append(attainable(margin.weights(known, available), available, share * sizes.sum()))
         factors, miss = rake(sizes, codes, targets, tolerance, most_sweeps)
         return cls(margins, [dict(zip(known, factor.tolist())) for known, factor in zip(keys, factors)], miss)
 
@@ -154,7 +156,11 @@ def _code(value: Column, keys: Sequence[str | None]) -> Column:
 
 def tempered_margins() -> list[Margin]:
     """Margins that even out sources strongly, languages mildly and keyword topics a little."""
-    return [Margin(F.col("source"), exponent=0.5), Margin(F.col("lang"), exponent=0.7), Margin(keyword_topic(), exponent=0.9)]
+    return [
+        Margin(F.col("source"), exponent=0.5),
+        Margin(F.col("lang"), exponent=0.7),
+        Margin(keyword_topic(), exponent=0.9),
+    ]
 
 
 def mix_corpus(docs: DataFrame, margins: Sequence[Margin], share: float, seed: int = 0) -> DataFrame:

@@ -24,6 +24,7 @@ from tidegate.llm.words import slabs
 
 LABELS = (None, "name", "secret", "account")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
+SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 TRAINING_DOCUMENTS = 5_000
 # The words that announce each kind of entity.
 CUES = {
@@ -193,5 +194,5 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, redact: bool = False) ->
                 columns["redacted"] = pa.array(map(redacted, slab["text"].to_pylist(), spans), pa.string())
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>" + ", redacted string" * redact
+    schema = f"doc_id long, spans {SPANS_TYPE}" + ", redacted string" * redact
     return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(tag, schema)

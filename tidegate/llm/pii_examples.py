@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegate.llm.pii import CUES, KEY_PREFIXES
+from tidegate.llm.pii import CUES, KEY_PREFIXES, SPANS_TYPE
 
 # Each story has a kind, or none for a look-alike, a sentence about {0} and {1}, and the form of those values.
 STORIES = [
@@ -92,4 +92,4 @@ def made_up_examples(spark: SparkSession, count: int = 300, first_seed: int = 0)
             yield pd.DataFrame(rows, columns=["doc_id", "text", "spans"])
 
     seeds = spark.range(first_seed, first_seed + count, numPartitions=count // 1000 + 1)
-    return seeds.mapInPandas(make, "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>")
+    return seeds.mapInPandas(make, f"doc_id long, text string, spans {SPANS_TYPE}")

@@ -6,7 +6,17 @@ The learned operators hold one fold of the documents out of training, so their r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.llm import decontamination, discriminant, mixing, near_copies, pii, quality_rules, repeats, sharding, toxicity
+from tidegate.llm import (
+    decontamination,
+    discriminant,
+    mixing,
+    near_copies,
+    pii,
+    quality_rules,
+    repeats,
+    sharding,
+    toxicity,
+)
 from tidegate.llm.language_model import LanguageModel
 from tidegate.llm.pii_examples import made_up_examples
 from tidegate.llm.pii_patterns import PATTERN_KINDS

@@ -210,7 +210,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CRO
     buckets, steps = corpus.buckets, _Steps(window, corpus.buckets)
 
     anchors = buckets.shuffle(corpus.texts().mapInArrow(steps.send_anchors, BLOCKS))
-    shared = stored(anchors.mapInArrow(steps.count_anchors, "anchor long, key long, start long, windows long, copies long"))
+    counted = "anchor long, key long, start long, windows long, copies long"
+    shared = stored(anchors.mapInArrow(steps.count_anchors, counted))
     crowds = shared.where(F.col("copies") > crowd).select("anchor", F.lit(True).alias("crowded"))
     marked = shared.join(broadcast_if_small(crowds), "anchor", "left")
     piece = F.struct("start", "windows", "anchor", F.col("crowded").isNotNull().alias("crowded"))
