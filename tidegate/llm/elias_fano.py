@@ -91,12 +91,15 @@ class EliasFano:
         within = np.flatnonzero(targets <= self._last)
         bucket, wanted = targets[within] >> self._low.width, targets[within] & (1 << self._low.width) - 1
         end = self._zero(bucket) - bucket
-        low, high = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) + 1 - bucket, 0), end.copy()
-        seeking = np.flatnonzero(low < high)
+        low = np.where(bucket > 0, self._zero(np.maximum(bucket - 1, 0)) + 1 - bucket, 0)
+        seeking = np.flatnonzero(low < end)
+        first, count, sought = low[seeking], (end - low)[seeking], wanted[seeking]
         while len(seeking):
-            middle = (low[seeking] + high[seeking]) >> 1
-            less = self._low[middle] < wanted[seeking]
-            low[seeking[less]], high[seeking[~less]] = middle[less] + 1, middle[~less]
-            seeking = seeking[low[seeking] < high[seeking]]
+            half = count >> 1
+            less = self._low[first + half] < sought
+            first += less * (half + 1)
+            count = count - less >> 1
+            low[seeking], going_on = first, np.flatnonzero(count > 0)
+            seeking, first, count, sought = seeking[going_on], first[going_on], count[going_on], sought[going_on]
         indexes[within], equal[within] = low, (low < end) & (self._low[low] == wanted)
         return indexes, equal

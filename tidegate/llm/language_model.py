@@ -97,10 +97,26 @@ def _summed(records: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _numbered(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word ids of the records in order, and the places among them of each record's u, v and w.
+
+    Common ids are small enough for a table, so only the few rare ones are sorted.
+    """
+    ids = records[:, 1:4].flatten()
+    rare = np.flatnonzero(ids >= _RARE)
+    rare_ids, rare_places = distinct(ids[rare])
+    ids[rare] = _EDGE
+    present = np.zeros(ids.max() + 1, bool)
+    present[ids] = True
+    places = (np.cumsum(present) - 1)[ids]
+    places[rare] = rare_places + np.count_nonzero(present)
+    return np.append(np.flatnonzero(present), rare_ids), places.reshape(-1, 3)
+
+
 def _encode_shard(records: np.ndarray, unigrams: _Unigrams, smoothing: Smoothing) -> np.ndarray:
     """The trie of one shard's counted trigrams."""
-    ids, numbers = distinct(records[:, 1:4].ravel())
-    (u, v, w), size = numbers.reshape(-1, 3).T, len(ids)
+    ids, places = _numbered(records)
+    (u, v, w), size = places.T, len(ids)
     pairs, pair = distinct(v * size + w)
     triples, triple = distinct(pair * size + u)
     contexts, context = distinct(pairs // size)
@@ -128,8 +144,7 @@ def _terms(trie: np.ndarray, records: np.ndarray, smoothing: Smoothing) -> np.nd
     """Per key among the records: its steps of score, its known rare words, and their sum of log10(c + 1)."""
     vocabulary, *sections = split_sections(trie)
     contexts, pairs, triples = map(Level, sections)
-    ids, places = distinct(records[:, 1:4].ravel())
-    places = places.reshape(-1, 3)
+    ids, places = _numbered(records)
     # Walking the trie in its own order keeps the searches within the processor's cache.
     order = sort_order(places[:, 1] * len(ids) + places[:, 2])
     places = places.take(order, axis=0)

@@ -39,15 +39,19 @@ class Level:
         return join_sections([*sequences, *map(PackedIntegers.encode, values)])
 
     def children(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The node with each label under each parent. Any of the three may be `ABSENT`."""
-        nodes = np.full(len(parents), ABSENT)
+        """The node with each label under each parent. Any of the three may be `ABSENT`.
+
+        Equal neighbours are looked up once, so sorted questions are answered fastest.
+        """
+        heads, repeats = runs(parents, labels)
+        parents, labels, nodes = parents[heads], labels[heads], np.full(len(heads), ABSENT)
         asked = np.flatnonzero((parents != ABSENT) & (labels != ABSENT))
         firsts, lengths = runs(parents[asked])
         contexts = parents[asked[firsts]]
         base, end = self._labels[self._pointers[contexts]], self._pointers[contexts + 1]
         found, equal = self._labels.successor(np.repeat(base, lengths) + labels[asked] + 1)
         nodes[asked] = np.where(equal & (found <= np.repeat(end, lengths)), found - 1, ABSENT)
-        return nodes
+        return np.repeat(nodes, repeats)
 
     def value(self, which: int, nodes: np.ndarray) -> np.ndarray:
         """One of the values of each node; 0 for an absent node."""
