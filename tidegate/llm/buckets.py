@@ -68,19 +68,20 @@ class Buckets:
         """Rows of `BLOCKS`. `combine` may pre-aggregate or reorder the records of each buffer."""
         return self._pack(chunks, combine, self._spans()[0])
 
-    def shuffle(
-        self, blocks: DataFrame, combine: Combiner | None = None, whole: bool = True, details: DataFrame | None = None
-    ) -> DataFrame:
-        """Sort blocks by bucket. Unless buckets must stay `whole`, Spark splits large ones among tasks.
+    def shuffle(self, blocks: DataFrame, combine: Combiner | None = None, split: DataFrame | None = None) -> DataFrame:
+        """Sort blocks by bucket. Each bucket goes whole to one task, unless `split` is given.
 
-        The columns of `details`, which has at most one row per `bucket`, are added to the blocks.
+        That table names the only buckets wanted, and among how many `tasks` each is shared. Its columns are
+        added to the blocks.
         """
         for span in self._spans()[1:]:
             blocks = self._relay(blocks, combine, span)
-        if details is not None:
-            blocks = blocks.join(details, "bucket", "left")
-        partition = (F.col("bucket") % self.partitions).cast("int")
-        dealt = blocks.repartitionById(self.partitions, partition) if whole else blocks.hint("rebalance", "bucket")
+        task = F.col("bucket")
+        if split is not None:
+            # The salt follows the sending task, so one that is run again sends its records the same way.
+            blocks = blocks.withColumn("sender", F.spark_partition_id()).join(split, "bucket")
+            task += F.hash(F.col("sender") % F.col("tasks"))
+        dealt = blocks.repartitionById(self.partitions, F.pmod(task, self.partitions).cast("int"))
         return dealt.sortWithinPartitions("bucket")
 
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -235,10 +235,10 @@ class LanguageModel:
                 # Each attempt of a task writes its own file, and only one that succeeded gets listed.
                 name, trie = f"{shard}-{uuid.uuid4().hex}.trie", _encode_shard(records, unigrams, smoothing)
                 write_words(f"{folder}/tries/{name}", trie)
-                yield pa.record_batch([[shard], [name], [trie.nbytes]], ["shard", "file", "bytes"])
+                yield pa.record_batch([[shard], [name], [records[:, 4].sum()]], ["shard", "file", "tokens"])
 
         blocks = shards.shuffle(docs.select("text").mapInArrow(count, BLOCKS), _summed)
-        return blocks.mapInArrow(build, "shard long, file string, bytes long")
+        return blocks.mapInArrow(build, "shard long, file string, tokens long")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known` in training, `base_score` and `score`.
@@ -294,9 +294,8 @@ class LanguageModel:
                     yield batch
 
             for shard, chunks in shards.stream(noting_files()):
-                # A shard without a file has no n-gram, and adds nothing.
-                trie = files[shard] and map_words(f"{folder}/tries/{files[shard]}")
-                for records in buffered(chunks if files[shard] else []):
+                trie = map_words(f"{folder}/tries/{files[shard]}")
+                for records in buffered(chunks):
                     terms = _terms(trie, records, smoothing)
                     yield np.column_stack([by_key.of(mix(terms[:, 0])), terms])
 
@@ -309,7 +308,9 @@ class LanguageModel:
             for records in by_key.unpack(batches):
                 yield pa.record_batch(list(totalled(records).T[1:]), ["key", "steps", "known", "logs"])
 
-        listed = spark.read.parquet(f"{folder}/shards").select(F.col("shard").alias("bucket"), "file")
-        asked = shards.shuffle(corpus.texts().mapInArrow(ask, BLOCKS), whole=False, details=broadcast_if_small(listed))
+        # A shard is asked about as often as it was trained, so a busy one is shared among more tasks.
+        tasks = F.greatest(F.round(F.col("tokens") * (by_key.count / max(1, self.tokens))).cast("long"), F.lit(1))
+        listed = spark.read.parquet(f"{folder}/shards").select("shard", "file", tasks).toDF("bucket", "file", "tasks")
+        asked = shards.shuffle(corpus.texts().mapInArrow(ask, BLOCKS), split=broadcast_if_small(listed))
         partial = asked.mapInArrow(lambda batches: by_key.pack(answers(batches), totalled), BLOCKS)
         return by_key.shuffle(partial, totalled).mapInArrow(total, "key long, steps long, known long, logs long")
