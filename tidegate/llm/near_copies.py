@@ -23,7 +23,7 @@ from tidegate.llm.buckets import buffered
 from tidegate.llm.corpus import Corpus, stored
 from tidegate.llm.shingles import shared_shingles
 from tidegate.operators.graphs import connected_components
-from tidegate.operators.joins import broadcast_if_small
+from tidegate.operators.joins import broadcast_if_small, fits_broadcast
 from tidegate.sources.storage import release
 
 LINKS_PER_BLOCK = 500_000
@@ -162,10 +162,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def side(name: str) -> DataFrame:
         return sets.select(F.col("key").alias(name), F.struct("size", "shingles").alias(f"{name}_set"))
 
-    both = pairs.distinct().join(side("key"), "key").join(side("other"), "other")
+    wanted = stored(pairs.distinct())
+    # Few pairs pick their sets in the scan, so that only those are shuffled.
+    few = fits_broadcast(wanted)
+    others = side("other").join(F.broadcast(wanted), "other", "left_semi") if few else side("other")
+    both = side("key").join(F.broadcast(wanted) if few else wanted, "key").join(others.hint("merge"), "other")
     overlap = F.size(F.array_intersect("key_set.shingles", "other_set.shingles")).cast("long")
     similar = overlap * (100 + percent) >= percent * (F.col("key_set.size") + F.col("other_set.size"))
-    return stored(both.where(similar).select("key", "other"))
+    links = stored(both.where(similar).select("key", "other"))
+    release(wanted)
+    return links
 
 
 def _components(links: DataFrame) -> DataFrame:
