@@ -78,5 +78,5 @@ class Corpus:
 
     def texts(self) -> DataFrame:
         """Only `key`, `doc_id` and `text`."""
-        keyed = self.rows.where(F.col(self.key).isNotNull())
-        return keyed.select(F.col(self.key).cast("long").alias("key"), F.col("doc_id").cast("long"), "text")
+        keyed, text = self.rows.where(F.col(self.key).isNotNull()), F.col("text").cast("string")
+        return keyed.select(F.col(self.key).cast("long").alias("key"), F.col("doc_id").cast("long"), text)

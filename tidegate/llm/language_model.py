@@ -31,7 +31,7 @@ from tidegate.llm.corpus import Corpus, stored
 from tidegate.llm.ngram_trie import ABSENT, Level, Vocabulary, join_sections, map_words, split_sections, write_words
 from tidegate.llm.words import Words, as_bytes, slabs
 from tidegate.operators.joins import broadcast_if_small
-from tidegate.sources.files import scratch_folder
+from tidegate.sources.files import qualified, scratch_folder
 
 COMMON_WORDS = 1_000_000
 
@@ -180,7 +180,8 @@ class LanguageModel:
         summary = spark.read.parquet(f"{folder}/summary").first()
         self.tokens, self.types, self.shard_count = summary.tokens, summary.types, summary.shards
         self.smoothing = Smoothing(summary.bigram_prior, summary.trigram_prior, summary.step)
-        self.folder = folder
+        # Without its scheme, a task would take the folder for one on its own machine.
+        self.folder = qualified(spark, folder)
         common = spark.read.parquet(f"{folder}/common").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
         hashes, counts = (column.to_numpy() for column in common.columns)
         self._common = spark.sparkContext.broadcast((hashes, counts, summary.texts, self.tokens, self.types))
@@ -256,7 +257,8 @@ class LanguageModel:
             "n_tokens",
             (F.col("common_known") + F.col("known")).alias("n_known"),
             (F.col("common_logs") + F.col("logs") * _UNIT - F.col("n_tokens") * scale).alias("base_score"),
-            (F.col("backed_off") + F.col("steps") * self.smoothing.step).alias("score"),
+            # Rounding could lift a text that is all but certain above probability 1.
+            F.least(F.lit(0.0), F.col("backed_off") + F.col("steps") * self.smoothing.step).alias("score"),
         )
 
     def _common_terms(self, corpus: Corpus) -> DataFrame:

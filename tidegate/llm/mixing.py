@@ -21,6 +21,7 @@ from tidegate.llm.words import WORD
 # A margin without stated targets tells this many values apart, and pools the smaller ones.
 NAMED_VALUES = 100
 # Strings that give a document's topic away, for a corpus that has no topic column. The first topic wins.
+# Some lack their first letter, to match in either case.
 TOPIC_KEYWORDS = {
     "technical": ["password", "token", "http"],
     "legal": ["icense", "opyright", "rights reserved"],
