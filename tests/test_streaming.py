@@ -76,7 +76,7 @@ CLOCKED_JOBS += [monitors.ArrivalHealth, feed.PositionsWithMetadata]
 
 @pytest.mark.parametrize("kind", CLOCKED_JOBS)
 def test_a_backlog_that_is_cut_into_overlapping_files_loses_nothing_even_with_a_stop(spark, tmp_path, kind):
-    turns = [range(first, 90, 8) for first in (4, 0)]
+    turns = [range(first, 90, 10) for first in (5, 0)]
     if kind is feed.PositionsWithMetadata:
         bodies = [("location", {"lat": 60, "lon": 25}), ("metadata", {"draught": 80})]
         sent = [[(hour, name, hour, body) for hour in hours] for hours, (name, body) in zip(turns, bodies)]
