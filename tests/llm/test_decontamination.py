@@ -60,7 +60,8 @@ def test_case_punctuation_odd_items_and_several_blocks(spark, monkeypatch):
 
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
-    items = table(spark, BENCHMARK, [(1, " ".join(ODD_ROWS[10][1].split()[-30:])), (2, prose(1, 20))])
+    long_item = edited(" ".join(ODD_ROWS[10][1].split()[-10_000:]), 1_900, 0)
+    items = table(spark, BENCHMARK, [(1, long_item), (2, prose(1, 20))])
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns
     assert bag(kept.select(*docs.columns[:4])) == bag(row for at, row in enumerate(ODD_ROWS) if at not in (0, 7, 10))

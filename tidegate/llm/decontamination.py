@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidegate.llm.arrays import mix, runs, sort_order, spread
+from tidegate.llm.arrays import mix, owners, runs, sort_order, spread
 from tidegate.llm.corpus import stored, unused_name, valid_text
 from tidegate.llm.edit_search import Sketcher, closest_passage
 from tidegate.llm.words import AT_MARKS, Words, folded, slabs
 
 # Items are indexed and sent to the executors in blocks of about this much text; each block is one pass.
 BLOCK_BYTES = 4 << 20
+# The walk distorts long sequences too much, so a longer item is looked for by its parts, of which at least one
+# is edited no more than the whole. It is still verified whole.
+PART_WORDS = 128
 
 _CLASS_RATIO = 1.25
 _LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "edits", "first_word", "end_word")]))
@@ -82,20 +85,24 @@ class _Index:
         # One bit for each class marks the hashes of the pairs of words in its items.
         self.pair_marks = np.zeros(16 << len(self.symbols).bit_length(), np.uint8)
         self.classes = []
-        pairs, worded = self._pair_slots(self.symbols), np.flatnonzero(words.counts)
-        sizes = np.floor(np.log(words.counts[worded]) / math.log(_CLASS_RATIO))
+        parts = -(-words.counts // PART_WORDS)
+        item, part, pairs = owners(parts), spread(0, parts), self._pair_slots(self.symbols)
+        starts, ends = (self.bounds[item] + words.counts[item] * (part + step) // parts[item] for step in (0, 1))
+        sizes = np.floor(np.log(ends - starts) / math.log(_CLASS_RATIO))
         for number, size in enumerate(np.unique(sizes)):
-            members = worded[sizes == size]
-            self.pair_marks[pairs[spread(self.bounds[members], words.counts[members] - 1)]] |= 1 << number % 8
-            self.classes.append(self._length_class(members, words.counts[members], tolerance.recall))
+            members, firsts, lengths = (column[sizes == size] for column in (item, starts, ends - starts))
+            self.pair_marks[pairs[spread(firsts, lengths - 1)]] |= 1 << number % 8
+            self.classes.append(self._length_class(members, firsts, lengths, tolerance))
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
         return mix(symbols[:-1], symbols[1:]) & len(self.pair_marks) - 1
 
-    def _length_class(self, members: np.ndarray, lengths: np.ndarray, recall: float) -> _LengthClass:
-        edits = self.edits[members]
-        sketcher = Sketcher.reaching(recall, int(lengths.min()), int(edits.max()))
-        keys = np.concatenate([keys for _, keys in sketcher.keys(self.symbols, self.bounds[members])], axis=1).ravel()
+    def _length_class(
+        self, members: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tolerance: Tolerance
+    ) -> _LengthClass:
+        edits = lengths * tolerance.percent // 100
+        sketcher = Sketcher.reaching(tolerance.recall, int(lengths.min()), int(edits.max()))
+        keys = np.concatenate([keys for _, keys in sketcher.keys(self.symbols, starts)], axis=1).ravel()
         order = sort_order(keys)
         items = members[order % len(members)].astype(np.int32)
         return _LengthClass(sketcher, keys[order], items, lengths.max(), (lengths - 1 - 2 * edits).min())
@@ -114,7 +121,7 @@ class _Index:
         closest: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for first, count in zip(*runs(items, text, np.cumsum(np.diff(starts, prepend=0) > lengths))):
             item, row, length = items[first], text[first], lengths[first]
-            begin = max(words.bounds[row], starts[first] - length)
+            begin = max(words.bounds[row], starts[first] - length - self.edits[item])
             end = min(words.bounds[row + 1], starts[first + count - 1] + 2 * length)
             pattern = self.symbols[self.bounds[item] : self.bounds[item + 1]].tolist()
             if passage := closest_passage(pattern, symbols[begin:end].tolist(), self.edits[item]):
