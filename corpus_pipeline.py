@@ -16,6 +16,7 @@ from tidegate.llm import decontamination, mixing, near_copies, sharding, toxicit
 from tidegate.llm.corpus import stored
 from tidegate.llm.queries import MIX_SHARE, SHARDS, read
 from tidegate.session import build_session
+from tidegate.sources.storage import release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next."""
-    docs = read(spark, sf_dir)
+    docs, earlier = read(spark, sf_dir), []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
+        release(*earlier)
+        earlier = [docs]
     return docs
 
 
