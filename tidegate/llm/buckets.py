@@ -119,7 +119,7 @@ class Buckets:
 
     def _encode(self, records: np.ndarray) -> bytes:
         raw = records.view(np.uint8)
-        packed = pa.compress((raw.T if self.numeric else raw).tobytes(), "zstd", asbytes=True)
+        packed = pa.compress(np.ascontiguousarray(raw.T if self.numeric else raw), "zstd", asbytes=True)
         return raw.shape[1].to_bytes(4) + packed
 
     def _decode(self, block: pa.Buffer, records: int) -> np.ndarray:
