@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, odd_documents, prose, sample_rows
-from tidegate.llm import near_copies, queries
+from tidegate.llm import near_copies, queries, tiles
 from tidegate.llm.near_copies import Similarity, drop_near_copies, near_copy_groups
 
 
@@ -57,6 +57,54 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 10 * 1_500
 
 
+def form_letters(count: int) -> list[str]:
+    """Texts of ten paragraphs, each in one of four wordings. Many share a signature, and few of them link."""
+    chance = random.Random(0)
+    return [" ".join(prose(4 * part + chance.randrange(4), 30) for part in range(10)) for _ in range(count)]
+
+
+def test_links_hidden_in_a_crowd_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 16)
+    monkeypatch.setattr(near_copies, "PAIRS_PER_POSTING", 10**9)
+    found = []
+
+    def counting(*arguments):
+        found.append(tiles.spanning_links(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(near_copies, "spanning_links", counting)
+    letters = form_letters(150)
+    reworded = [" ".join([prose(n % 4, 30), *text.split()[30:]]) for n, text in enumerate(letters[:40])]
+    rows = list(enumerate(letters + reworded))
+    assert bag(near_copy_groups(documents(spark, rows))) == brute_force(rows)
+    assert found[0].distinct().count() >= 10
+
+
+def test_a_crowd_that_misses_the_threshold_travels_by_block_rather_than_by_pair(spark, monkeypatch):
+    travelled, visits = [], tiles._visits
+
+    def counting(postings):
+        planned = visits(postings)
+        travelled.append(planned.count())
+        return planned
+
+    monkeypatch.setattr(tiles, "_visits", counting)
+    assert near_copy_groups(documents(spark, form_letters(3_000))).count() == 3_000
+    assert 0 < sum(travelled) < 40 * 3_000
+
+
+def test_a_tile_has_the_overlaps_of_its_sets_and_follows_chains_of_links(monkeypatch):
+    monkeypatch.setattr(tiles, "_COLUMNS_AT_ONCE", 7)
+    chance = random.Random(1)
+    sets = [chance.sample(range(-30, 30), size) for size in (0, 1, 5, 20, 20, 45)]
+    shared = tiles.overlaps(np.array(sum(sets, [])), np.array([len(own) for own in sets]))
+    assert all(shared[a, b] == shared[b, a] == len({*sets[a]} & {*sets[b]}) for a, b in combinations(range(6), 2))
+
+    linked = np.zeros((7, 7), bool)
+    linked[[6, 2, 5, 3], [2, 5, 0, 4]] = True
+    assert tiles.roots(linked | linked.T).tolist() == [0, 1, 0, 3, 3, 0, 0]
+
+
 @pytest.mark.parametrize("percent", [50, 75, 100])
 def test_similar_sets_always_share_a_signature_that_allows_their_sizes(percent):
     chance, similarity = np.random.default_rng(percent), Similarity(percent=percent, common_levels=(2, 3))

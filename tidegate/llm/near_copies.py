@@ -5,8 +5,9 @@ but a common token pairs far too many. So common tokens count only in combinatio
 the prefix is extended until a match is certain again (Wang et al., "Local Similarity Search for
 Unstructured Text"). Sets that share such a *signature* are verified on their shingles.
 
-Only groups are asked for, so a pair that is already connected is never looked at. That keeps the work
-for thousands of near copies in proportion to their number, and no link between two groups is lost.
+Only groups are asked for, so sets are first compared with one leader per signature. That keeps the work
+for thousands of near copies in proportion to their number. What the leaders leave unconnected is verified
+in `tiles`, so no link between two groups is lost.
 """
 
 from collections.abc import Iterator
@@ -22,12 +23,13 @@ from tidegate.llm.arrays import mix, runs, sort_order, spread
 from tidegate.llm.buckets import buffered
 from tidegate.llm.corpus import Corpus, stored
 from tidegate.llm.shingles import shared_shingles
+from tidegate.llm.tiles import blocks_needed, spanning_links
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small, fits_broadcast
 from tidegate.sources.storage import release
 
 LINKS_PER_BLOCK = 500_000
-# Once so few unconnected pairs remain per posting, they are all compared instead of choosing leaders again.
+# Once so few unconnected pairs remain per posting, they are verified in tiles instead of choosing leaders again.
 PAIRS_PER_POSTING = 8
 
 
@@ -135,6 +137,7 @@ def _contested(postings: DataFrame, components: DataFrame | None) -> DataFrame:
         F.max_by("key", merit).alias("leader"),
         F.max_by("component", merit).alias("led"),
         F.count("*").alias("members"),
+        blocks_needed().alias("blocks"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         (F.min("component") != F.max("component")).alias("divided"),
@@ -143,19 +146,11 @@ def _contested(postings: DataFrame, components: DataFrame | None) -> DataFrame:
     joined = labelled.join(broadcast_if_small(divided), "signature")
     pairs = F.when(F.col("component") != F.col("led"), F.col("members")).otherwise(0).alias("pairs")
     hopeful = joined.where("size <= most_reach AND reach >= least_size")
-    contested = stored(hopeful.select(*postings.columns, "component", "leader", pairs))
+    contested = stored(hopeful.select(*postings.columns, "component", "leader", "members", "blocks", pairs))
     release(divided)
     return contested
 
 
-def _unconnected_pairs(contested: DataFrame) -> DataFrame:
-    """Every pair that shares a signature, lies in two components, and whose sizes allow a link."""
-    others = contested.select("signature", F.struct("key", "size", "reach", "component").alias("other"))
-    pairs = contested.where("pairs > 0").join(others, "signature")
-    possible = pairs.where("component != other.component AND size <= other.reach AND other.size <= reach")
-    return possible.select("key", F.col("other.key").alias("other"))
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (`key`, `other`) whose sets are similar enough."""
 
@@ -186,10 +181,10 @@ def _groups(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, DataFram
     postings = stored(_postings(sets, similarity))
     contested, components = _contested(postings, None), None
     release(postings)
-    last = False
+    percent, last = similarity.percent, False
     while True:
         led = contested.where("pairs > 0").select("key", F.col("leader").alias("other"))
-        found = _verified(_unconnected_pairs(contested) if last else led, sets, similarity.percent)
+        found = spanning_links(contested, sets, percent) if last else _verified(led, sets, percent)
         fruitless = found.isEmpty()
         if components is None or not fruitless:
             links = links.union(found)
