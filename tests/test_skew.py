@@ -1,11 +1,13 @@
 """The measures against skew and large dimensions take effect, and change no result."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import equator_gates, values
 from tests.comparing import assert_same_rows, stated
-from tidegate.operators import crossings, joins, skew
+from tidegate.operators import crossings, joins, sequences, skew
 from tidegate.plans.catalog import all_queries
 from tidegate.sources.tables import Tables
 
@@ -67,6 +69,42 @@ def test_a_crowded_second_is_collapsed_before_the_shuffle_and_keeps_its_crossing
     assert values(events.where("mmsi = 0"), "direction") == ["outbound", "outbound"]
 
 
+def test_a_heavy_id_meets_a_large_lookup_without_gathering_in_one_task(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.files.minPartitionNum", 8)
+    rows = session.range(0, 9_000, 1, 6).selectExpr("if(id % 3 = 0, 0, nullif(id % 500 + 1, 7)) AS mmsi", "id")
+    lookup = session.range(402).selectExpr("id % 400 AS mmsi", "id AS entry")
+    joined = skew.join_lookup(rows, lookup)
+    assert_same_rows(joined, rows.join(lookup, "mmsi", "left"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("mmsi = 0").groupBy("task").count()
+    assert max(values(tasks, "count")) <= 2_000
+
+
+@pytest.mark.parametrize("seconds", [HEAVY_DAYS["burst"], HEAVY_DAYS["two stuck clocks"]], ids=["burst", "stuck"])
+def test_an_as_of_join_divides_a_heavy_id_and_keeps_its_answers(spark, tiny_tasks, monkeypatch, seconds):
+    largest, running_max = [], sequences.with_running_max
+
+    def measuring(rows, order, *rest):
+        largest.append(order.sliced(rows).groupBy("mmsi", "_slice").count().agg(F.max("count")).first()[0])
+        return running_max(rows, order, *rest)
+
+    monkeypatch.setattr(sequences, "with_running_max", measuring)
+    timed = spark.range(12_000).selectExpr("0L AS mmsi", f"timestamp_seconds({seconds}) AS time", "id")
+    facts = timed.where("id % 7 = 3 AND id % 30 < 20").withColumnRenamed("id", "level")
+    found = sequences.as_of_join(timed, facts, "mmsi", "time", ["level"], 4)
+
+    greatest = dict(values(facts, "time", "level"))
+
+    def latest(time):
+        recent = (time - timedelta(seconds=age) for age in range(5))
+        return next((greatest[then] for then in recent if then in greatest), None)
+
+    assert values(found, "id", "level") == [(number, latest(time)) for number, time in values(timed, "id", "time")]
+    assert largest[0] <= 1_100
+
+
 def test_the_repeats_of_one_row_are_made_by_several_tasks(spark):
     made = skew.repeated(spark.range(3), F.col("id") * 400_001).withColumn("task", F.spark_partition_id())
     assert values(made.groupBy("id").count(), "id", "count") == [(1, 400_001), (2, 800_002)]

@@ -10,6 +10,7 @@ from tidegate.operators.energy import DEFAULT_FACTORS, Factors, with_energy
 from tidegate.operators.flux import GATE_DAY
 from tidegate.operators.network import CROSSING_HISTORY
 from tidegate.operators.sequences import as_of_join, with_previous
+from tidegate.operators.skew import join_lookup
 from tidegate.sources.storage import materialize
 
 # Shares of the design draught: from which a ship counts as laden, and up to which it carries only ballast.
@@ -30,7 +31,7 @@ def with_draughts(
         "mmsi", F.col("reported_at").alias("timestamp"), positive("draught_m").alias("draught_m")
     ).dropna()
     sounded = as_of_join(materialize(events), draughts, "mmsi", "timestamp", ["draught_m"], max_age_seconds)
-    return sounded.join(register.select("mmsi", "design_draught_m"), "mmsi", "left")
+    return join_lookup(sounded, register.select("mmsi", "design_draught_m"))
 
 
 def draught_laden_state(sounded: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tidegate.operators.gates import gate_metadata, gate_pairs
 from tidegate.operators.graphs import cheapest_routes, page_rank
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import Order, runs, with_previous
+from tidegate.operators.skew import join_lookup
 from tidegate.operators.spatial import join_boxes, with_port
 from tidegate.operators.tracks import MAX_KNOTS, VESSEL_HISTORY, VISIT_GAP_SECONDS, within
 from tidegate.sources.storage import materialize
@@ -77,8 +78,7 @@ def voyages(calls: DataFrame) -> DataFrame:
 def port_flows(calls: DataFrame, register: DataFrame) -> DataFrame:
     """The origin and destination matrix: voyages, vessels, tonnage and mean hours between ports."""
     return (
-        voyages(calls)
-        .join(register, "mmsi", "left")
+        join_lookup(voyages(calls), register)
         .groupBy("from_port_id", "to_port_id")
         .agg(*_traffic("voyages"), F.avg("hours").alias("mean_hours"))
     )

@@ -12,10 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import MINUTE, seconds_between, time_bucket, utc_date
+from tidegate.functions.clock import seconds_between, time_bucket, utc_date
+from tidegate.operators.skew import measure_skew
 
 PairRule = Callable[[Column, Column], Column]
 
+# Into how many slices an as-of join can cut the rows of one instant, and likewise its facts.
+_BANDS = 256
+
 
 @dataclass(frozen=True)
 class Order:
@@ -163,14 +167,18 @@ def as_of_join(
 
     They are null if that fact is older than `max_age_seconds` or there is none. Of several facts at
     one time the greatest wins, by `columns` in turn. Both sides are merged into one sequence, so
-    no pairs of rows and facts are formed. Both are read twice.
+    no pairs of rows and facts are formed. Its slices follow the measured load, so that a burst or a
+    stuck clock is divided too. Both sides are read twice, and large ones are sampled first.
     """
     packed = facts.select(key, time, F.struct(time, *columns).alias("_fact"))
     merged = rows.unionByName(packed, allowMissingColumns=True).withColumn("_is_row", F.isnull("_fact"))
-    order = Order((key,), time, ("_is_row",), slices=time_bucket(time, 10 * MINUTE))
+    # At one instant the facts come before the rows. Within either, any order gives the same result.
+    band = F.col("_is_row").cast("int") * _BANDS + F.pmod(F.xxhash64(*merged.columns), F.lit(_BANDS))
+    sliced = measure_skew(merged, time, (key,)).sliced(merged, time, band)
+    order = Order((key,), time, ("_is_row",), slices=F.col("_slice"))
     recent = seconds_between(f"_latest.{time}", time) <= max_age_seconds
     return (
-        with_running_max(merged, order, F.col("_fact"), "_latest")
+        with_running_max(sliced, order, F.col("_fact"), "_latest")
         .where("_is_row")
         .select(*rows.columns, *(F.when(recent, F.col("_latest")[name]).alias(name) for name in columns))
     )

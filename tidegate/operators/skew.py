@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import DAY, time_bucket, utc_date
-from tidegate.operators.joins import BROADCAST_ROWS
+from tidegate.operators.joins import BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from tidegate.sources import files, storage
 
 ROWS_PER_SLICE = 500_000
@@ -18,12 +18,12 @@ SMALL_INPUT_BYTES = 128 * 2**20
 
 _SAMPLED_PER_SLICE = 128
 _REPEATS_AT_ONCE = 50_000
-_TRACK_DAY = ["mmsi", "gate", "_day"]
+_TRACK = ("mmsi", "gate")
 
 
 @dataclass(frozen=True)
 class Skew:
-    """`days` has a row for each `mmsi`, `gate` and `_day` that is too heavy for one slice, if there are any.
+    """`days` has a row for each value of the `keys` and `_day` that is too heavy for one slice, if there are any.
 
     Its `_cuts` are the seconds at which further slices begin, `most_cuts` at most. Its `_crowds` are the
     seconds that alone are too heavy, as with a stuck clock or a flood of copies. No cut in time divides
@@ -33,10 +33,11 @@ class Skew:
     days: DataFrame | None = None
     most_cuts: int = 0
     has_crowds: bool = False
+    keys: tuple[str, ...] = _TRACK
 
     def with_cuts(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows with the `_cuts` and `_crowds` of their day, which are null unless it is heavy."""
-        return rows.withColumn("_day", time_bucket(time, DAY)).join(self.days, _TRACK_DAY, "left")
+        return rows.withColumn("_day", time_bucket(time, DAY)).join(self.days, [*self.keys, "_day"], "left")
 
     def collapsed(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows with the number of `copies` that each stands for: 1, except in crowded seconds."""
@@ -63,7 +64,7 @@ def _in_crowd(time: str) -> Column:
     return F.array_contains("_crowds", time_bucket(time, 1)).eqNullSafe(True)
 
 
-def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
+def measure_skew(reports: DataFrame, time: str = "observed_at", keys: tuple[str, ...] = _TRACK) -> Skew:
     """Find the heavy days of every track in a thin sample, and cut each at the quantiles of its times.
 
     A burst so gets narrow slices and the rest of its day wide ones. Small inputs are not sampled.
@@ -71,26 +72,45 @@ def measure_skew(reports: DataFrame, time: str = "observed_at") -> Skew:
     if files.input_bytes(reports) <= SMALL_INPUT_BYTES:
         return Skew()
     full, count, second = min(_SAMPLED_PER_SLICE, ROWS_PER_SLICE), F.col("count"), F.col("second")
-    day = Window.partitionBy(*_TRACK_DAY)
+    day = Window.partitionBy(*keys, "_day")
     so_far = F.sum(count).over(day.orderBy(second))
     # A slice begins where the day's running total passes a multiple of half a slice, and after a busy second.
     opens = F.floor(2 * so_far / full) > F.floor(2 * (so_far - count) / full)
     cuts = F.sequence(second, second + (4 * count > full).cast("long"))
     days = storage.materialize(
-        reports.select("mmsi", "gate", time)
+        reports.select(*keys, time)
         .sample(full / ROWS_PER_SLICE, seed=0)
-        .groupBy("mmsi", "gate", time_bucket(time, DAY).alias("_day"), time_bucket(time, 1).alias("second"))
+        .groupBy(*keys, time_bucket(time, DAY).alias("_day"), time_bucket(time, 1).alias("second"))
         .count()
         .withColumn("opens", opens & (F.sum(count).over(day) > full))
         .where("opens")
-        .groupBy(*_TRACK_DAY)
+        .groupBy(*keys, "_day")
         .agg(
             F.sort_array(F.flatten(F.collect_list(cuts))).alias("_cuts"),
             F.collect_list(F.when(count > full, second)).alias("_crowds"),
         )
     )
     total, most, crowds = days.agg(F.sum(F.size("_cuts")), F.max(F.size("_cuts")), F.max(F.size("_crowds")) > 0).first()
-    return Skew(F.broadcast(days) if total <= BROADCAST_ROWS else days, most, crowds) if total else Skew()
+    return Skew(F.broadcast(days) if total <= BROADCAST_ROWS else days, most, crowds, keys) if total else Skew()
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str = "mmsi") -> DataFrame:
+    """A left join to a table that grows with the fleet, in which no id overloads a task.
+
+    A small lookup is broadcast. Of a large one only the heavy ids' entries are, so that their rows stay
+    where they lie, and the rest is shuffled. Adaptive execution would not split those rows if a later
+    step needs them by id.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, "left")
+    rows = storage.materialize(rows)
+    heavy = storage.materialize(rows.groupBy(key).count().where(F.col("count") > ROWS_PER_SLICE).select(key))
+    if heavy.isEmpty():
+        return rows.join(lookup, key, "left")
+    heavy = broadcast_if_small(heavy)
+    entries = broadcast_if_small(storage.materialize(lookup.join(heavy, key, "left_semi")))
+    in_place = rows.join(heavy, key, "left_semi").join(entries, key, "left")
+    return in_place.union(rows.join(heavy, key, "left_anti").join(lookup, key, "left"))
 
 
 def repeated(rows: DataFrame, times: Column) -> DataFrame:
