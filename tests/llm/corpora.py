@@ -13,6 +13,7 @@ LABELS = "doc_id long, quality int, toxic int"
 BENCHMARK = "item_id long, text string"
 # Names that the operators use for their own working columns.
 CLASHING = ["key", "row_key", "size", "label", "score", "leaks", "place", "tokens", "words", "stratum", "a.b"]
+CLASHING += ["values", "probability", "probability__cell"]
 
 
 def prose(seed: int, words: int, vocabulary: int = 50_000) -> str:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, odd_documents, sample_rows
 from tidegate.llm import mixing, queries, sharding
-from tidegate.llm.mixing import Margin, Mixture, mix_corpus
+from tidegate.llm.mixing import Margin, Mixture, drawn, mix_corpus
 from tidegate.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
+from tidegate.operators import joins, skew
 
 
 def assert_exact_shards(placed, rows: int, shards: int) -> None:
@@ -90,13 +91,40 @@ def test_the_mix_meets_all_margins_in_expectation_and_nearly_in_the_draw(spark):
     docs, tokens = entangled_corpus(spark), mixing.word_tokens()
     mixture = Mixture.fit(docs, [Margin(F.col(name), wanted) for name, wanted in targets.items()], share=0.45)
     budget = 0.45 * docs.agg(F.sum(tokens)).first()[0]
-    assert docs.agg(F.max(mixture.probability())).first()[0] == 1
+    weighed, chance = mixture.weigh(docs), F.col("probability")
+    assert weighed.agg(F.max(chance)).first()[0] == 1
     for name, wanted in targets.items():
-        for weight, tolerance in [(mixture.probability(), 1e-6), (mixture.kept().cast("int"), 0.015)]:
-            shares = dict(bag(docs.groupBy(name).agg(F.sum(tokens * weight) / budget)))
+        for weight, tolerance in [(chance, 1e-6), (drawn(chance).cast("int"), 0.015)]:
+            shares = dict(bag(weighed.groupBy(name).agg(F.sum(tokens * weight) / budget)))
             assert shares == pytest.approx(wanted, abs=tolerance)
 
 
+def test_each_of_many_small_sources_gets_its_own_tempered_share(spark):
+    # Source n has 2n + 1 documents of one token.
+    docs = spark.range(300**2).selectExpr("id AS doc_id", "'' AS text", "floor(sqrt(id)) AS source")
+    weighed = Mixture.fit(docs, [Margin(F.col("source"), exponent=0.5)], share=0.5).weigh(docs)
+    kept = np.array([tokens for _, tokens in sorted(bag(weighed.groupBy("source").sum("probability")))])
+    sizes = 2 * np.arange(300) + 1
+    assert kept == pytest.approx(np.minimum(sizes, np.sqrt(sizes / sizes[-1]) * kept[-1]))
+    assert kept.sum() == pytest.approx(0.5 * sizes.sum())
+
+
+def test_cells_too_many_to_broadcast_get_the_same_chances(spark, monkeypatch):
+    docs = entangled_corpus(spark)
+    margins = [Margin(F.col("source"), {"web": 1, "books": 1}), Margin(F.col("topic"), exponent=0.5)]
+
+    def fitted() -> list[float]:
+        mixture = Mixture.fit(docs, margins, share=0.55, most_sweeps=2)
+        kept = mixture.weigh(docs).groupBy("source", "topic").sum("probability")
+        return [mixture.miss, *(expected for *_, expected in bag(kept))]
+
+    in_memory = fitted()
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 10_000)
+    monkeypatch.delattr(mixing, "_rake_in_memory")
+    assert fitted() == pytest.approx(in_memory, rel=1e-9) and in_memory[0] > 0
+
+
 def test_a_scarce_source_gives_all_it_has_and_an_unnamed_one_nothing(spark):
     mixed = mix_corpus(entangled_corpus(spark), [Margin(F.col("source"), {"web": 1, "code": 1, "absent": 1})], 0.4)
     assert dict(bag(mixed.groupBy("source").count())) == {"code": 4_000, "web": pytest.approx(12_000, rel=0.03)}

@@ -3,6 +3,9 @@
 The three are not independent: thinning one source also thins its languages. Iterative proportional fitting
 (raking) finds one factor per value of each margin, such that keeping every document with the product of
 its factors, or surely where that exceeds 1, meets all the targets in expectation.
+
+Raking needs only the tokens of each *cell*, a combination of values. Every value has its own factor, however
+many there are. Cells that are too many to broadcast are raked by joins, with the same arithmetic.
 """
 
 import math
@@ -12,14 +15,16 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.llm.corpus import stored
+from tidegate.llm.corpus import stored, unused_name
 from tidegate.llm.words import WORD
+from tidegate.operators.joins import broadcast_if_small, fits_broadcast
+from tidegate.operators.skew import join_lookup
+from tidegate.sources.storage import release
 
-# A margin without stated targets tells this many values apart, and pools the smaller ones.
-NAMED_VALUES = 100
 # Strings that give a document's topic away, for a corpus that has no topic column. The first topic wins.
 # Some lack their first letter, to match in either case.
 TOPIC_KEYWORDS = {
@@ -28,6 +33,9 @@ TOPIC_KEYWORDS = {
     "contact": ["@"],
 }
 
+# These keep the factors finite when the targets contradict one another.
+_LEAST_FACTOR, _MOST_FACTOR = 1e-30, 1e30
+
 
 def keyword_topic(keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS, otherwise: str = "general") -> Column:
     """The first topic that has a keyword in the `text`."""
@@ -52,50 +60,131 @@ class Margin:
     targets: Mapping[str | None, float] | None = None
     exponent: float = 1.0
 
-    def weights(self, values: Sequence[str | None], tokens: np.ndarray) -> np.ndarray:
-        """The weights of these values, which have so many tokens."""
-        return tokens**self.exponent if self.targets is None else np.array([self.targets.get(v, 0.0) for v in values])
+    def pooled(self) -> Column:
+        """A document's value as text, or null if it belongs to the pool."""
+        value = self.value.cast("string")
+        return value if self.targets is None else F.when(value.isin(self._named()), value)
 
+    def weight(self, value: Column, tokens: Column) -> Column:
+        """The weight of a pooled value that has so many tokens."""
+        if self.targets is None:
+            return F.when(tokens > 0, tokens**self.exponent).otherwise(0.0)
+        named = self._named()
+        place = F.zeroifnull(F.array_position(F.lit(named).cast("array<string>"), value)).cast("int")
+        return F.get(F.lit([float(self.targets.get(key, 0)) for key in (None, *named)]), place)
 
-def attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divide a budget by weight. What a value lacks of its part goes to the others."""
-    targets, open_values = np.zeros(len(weights)), weights > 0
-    while open_values.any():
-        left = budget - targets[~open_values].sum()
-        targets[open_values] = left * weights[open_values] / weights[open_values].sum()
-        if not (exhausted := targets > available).any():
-            break
-        targets[exhausted], open_values[exhausted] = available[exhausted], False
-    return targets
+    def _named(self) -> list[str]:
+        return [value for value in self.targets if value is not None]
 
 
-def rake(
-    tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray], tolerance: float, most_sweeps: int
-) -> tuple[list[np.ndarray], float]:
-    """The factors of each margin, and the largest miss of a target as a share of all tokens.
+def _attainable(values: DataFrame, margins: int, budget: float) -> Column:
+    """Each margin's budget divided by `weight`. What a value's `tokens` lack of its part goes to the others.
 
-    `codes` gives, for each margin, the value of every cell. A sweep scales each margin in turn to its targets.
+    A margin's level, the tokens per unit of weight, rises until it exhausts no further value.
     """
+    tokens, weight, levels, rising = F.col("tokens"), F.col("weight"), [0.0] * margins, True
+    while rising:
+        is_open = tokens / weight > F.get(F.lit(levels), "margin")
+        states = values.where(weight > 0).groupBy("margin").agg(
+            F.sum(F.when(is_open, 0).otherwise(tokens)).alias("given"),
+            F.sum(F.when(is_open, weight)).alias("open_weight"),
+            F.min(F.when(is_open, tokens / weight)).alias("room"),
+        )
+        rising = False
+        for margin, given, open_weight, room in states.dropna().collect():
+            levels[margin] = max(levels[margin], (budget - given) / open_weight)
+            rising |= levels[margin] > room
+    return F.least(tokens, weight * F.get(F.lit(levels), "margin"))
+
+
+def _cell_of(values: Sequence[Column]) -> Column:
+    # Hashing each value first keeps the place of a null.
+    return F.xxhash64(*map(F.xxhash64, values))
+
+
+def _cells(docs: DataFrame, margins: Sequence[Margin], share: float, tokens: Column) -> tuple[DataFrame, float]:
+    """Each `cell` with its `tokens` and, for margin m, its value's `code_m` and `target_m`; and all tokens."""
+    added = F.sum("tokens").alias("tokens")
+    counted = docs.select(F.array(*(margin.pooled() for margin in margins)).alias("values"), tokens.alias("tokens"))
+    counts = stored(counted.groupBy("values").agg(added))
+    total = counts.agg(added).first()[0] or 0
+
+    weights = F.array(*(margin.weight(F.col("value"), F.col("tokens")) for margin in margins))
+    by_value = counts.select(F.posexplode("values").alias("margin", "value"), "tokens").groupBy("margin", "value")
+    values = stored(by_value.agg(added).withColumn("weight", F.get(weights, "margin")))
+    target, count = _attainable(values, len(margins), share * total), values.count()
+
+    own = [F.col("values")[margin] for margin in range(len(margins))]
+    codes = [F.xxhash64(value).alias(f"code_{margin}") for margin, value in enumerate(own)]
+    cells = counts.select(_cell_of(own).alias("cell"), "tokens", *codes)
+    for margin in range(len(margins)):
+        targets = values.where(F.col("margin") == margin).select(F.xxhash64("value"), target)
+        targets = broadcast_if_small(targets.toDF(f"code_{margin}", f"target_{margin}"), at_most=count)
+        cells = cells.join(targets, f"code_{margin}")
+    cells = stored(cells)
+    release(counts, values)
+    return cells, total
+
+
+def _rake_in_memory(cells: DataFrame, margins: int, slack: float, most_sweeps: int) -> tuple[DataFrame, float]:
+    """Each `cell` with its `probability`, and the largest miss of a target in tokens.
+
+    A sweep scales each margin in turn to its targets. The last is the first to miss none by more than `slack`.
+    """
+    table = cells.toArrow().sort_by("cell")
+    tokens, codes, targets = table["tokens"].to_numpy(), [], []
+    for margin in range(margins):
+        values = np.unique_all(table[f"code_{margin}"].to_numpy())
+        codes.append(values.inverse_indices)
+        targets.append(table[f"target_{margin}"].to_numpy()[values.indices])
     factors = [(target > 0).astype(float) for target in targets]
+
+    def chances() -> np.ndarray:
+        return np.minimum(1, math.prod(factor[code] for factor, code in zip(factors, codes)))
+
     for _ in range(most_sweeps):
         miss = 0.0
         for factor, code, target in zip(factors, codes, targets):
-            chances = np.minimum(1, math.prod(f[c] for f, c in zip(factors, codes)))
-            kept = np.bincount(code, tokens * chances, len(target))
-            miss = max(miss, np.abs(kept - target).max() / max(1, tokens.sum()))
-            # The bounds keep the factors finite when the targets contradict one another.
-            factor[kept > 0] = np.clip(factor[kept > 0] * target[kept > 0] / kept[kept > 0], 1e-30, 1e30)
-        if miss <= tolerance:
+            kept = np.bincount(code, tokens * chances(), len(target))
+            miss, some = max(miss, np.abs(kept - target).max(initial=0)), kept > 0
+            factor[some] = np.clip(factor[some] * target[some] / kept[some], _LEAST_FACTOR, _MOST_FACTOR)
+        if miss <= slack:
             break
-    return factors, miss
+    raked = pa.table({"cell": table["cell"].to_numpy(), "probability": chances()})
+    return cells.sparkSession.createDataFrame(raked, "cell long, probability double"), float(miss)
+
+
+def _rake_by_joins(cells: DataFrame, margins: int, slack: float, most_sweeps: int) -> tuple[DataFrame, float]:
+    """The same for any number of cells. Each step is stored, so a lost executor costs only part of one."""
+    names = [(f"code_{margin}", f"target_{margin}", f"factor_{margin}") for margin in range(margins)]
+    chance = F.least(F.lit(1.0), math.prod(F.col(factor) for *_, factor in names))
+    raked = stored(cells.withColumns({factor: (F.col(target) > 0).cast("double") for _, target, factor in names}))
+    for _ in range(most_sweeps):
+        miss = 0.0
+        for code, target, factor in names:
+            sums = stored(raked.groupBy(code, target).agg(F.sum(F.col("tokens") * chance).alias("kept")))
+            count, worst = sums.agg(F.count("*"), F.max(F.abs(F.col("kept") - F.col(target)))).first()
+            scaled = F.col(factor) * F.col(target) / F.col("kept")
+            bounded = F.when(F.col("kept") > 0, F.greatest(F.lit(_LEAST_FACTOR), F.least(F.lit(_MOST_FACTOR), scaled)))
+            joined = raked.join(broadcast_if_small(sums.drop(target), at_most=count), code)
+            earlier, raked = raked, stored(joined.withColumn(factor, F.coalesce(bounded, factor)).drop("kept"))
+            release(earlier, sums)
+            miss = max(miss, worst)
+        if miss <= slack:
+            break
+    return raked.select("cell", chance.alias("probability")), miss
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated factors by margin and value. `miss` stays above the tolerance if the targets conflict."""
+    """The calibrated `probability` of each `cell`.
+
+    `miss` is the largest miss of a target, as a share of all tokens. It stays above the tolerance if the
+    targets conflict.
+    """
 
     margins: Sequence[Margin]
-    factors: Sequence[Mapping[str | None, float]]
+    chances: DataFrame
     miss: float
 
     @classmethod
@@ -110,49 +199,27 @@ class Mixture:
     ) -> "Mixture":
         """Rake all documents' tokens to the margins, for a mix that has `share` of them.
 
-        Only the totals of the combinations of named values leave the executors. No document is repeated:
-        a value with fewer tokens than its target gives all it has, and the others make up the rest.
+        No document is repeated: a value with fewer tokens than its target gives all it has, and the others
+        make up the rest. Values and cells are told apart by 64-bit hashes.
         """
-        if not 0 < share <= 1:
-            raise ValueError("The share must lie above 0, and be at most 1")
-        names = [f"margin_{index}" for index in range(len(margins))]
-        values = [margin.value.cast("string").alias(name) for margin, name in zip(margins, names)]
-        counted = docs.select(*values, (word_tokens() if tokens is None else F.zeroifnull(tokens)).alias("tokens"))
-        total = F.sum("tokens").alias("tokens")
-        cells = stored(counted.groupBy(*names).agg(total))
-
-        def named_values(margin: Margin, name: str) -> list[str]:
-            if margin.targets is not None:
-                return [value for value in margin.targets if value is not None]
-            largest = cells.dropna(subset=name).groupBy(name).agg(total).orderBy(F.desc("tokens"), name)
-            return [row[0] for row in largest.take(NAMED_VALUES)]
-
-        keys = [[None, *named_values(margin, name)] for margin, name in zip(margins, names)]
-        coded = cells.select(*(_code(F.col(name), known).alias(name) for name, known in zip(names, keys)), "tokens")
-        table = coded.groupBy(*names).agg(total).toArrow().sort_by([(name, "ascending") for name in names])
-        *codes, sizes = (column.to_numpy() for column in table.columns)
-        targets = []
-        for margin, known, code in zip(margins, keys, codes):
-            available = np.bincount(code, sizes, len(known))
-            targets.append(attainable(margin.weights(known, available), available, share * sizes.sum()))
-        factors, miss = rake(sizes, codes, targets, tolerance, most_sweeps)
-        return cls(margins, [dict(zip(known, factor.tolist())) for known, factor in zip(keys, factors)], miss)
-
-    def probability(self) -> Column:
-        """The chance with which a document is kept."""
-        pairs = zip(self.margins, self.factors)
-        own = (F.get(F.lit(list(of.values())), _code(margin.value.cast("string"), list(of))) for margin, of in pairs)
-        return F.least(F.lit(1.0), math.prod(own))
-
-    def kept(self, seed: int = 0) -> Column:
-        """Whether a document is drawn. That follows from its id, its text and the seed, so retries agree."""
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-        return draw < self.probability()
-
-
-def _code(value: Column, keys: Sequence[str | None]) -> Column:
-    """The value's place among the keys, of which the first, None, stands for all the rest."""
-    return F.zeroifnull(F.array_position(F.lit(list(keys[1:])).cast("array<string>"), value)).cast("int")
+        if not (margins and most_sweeps > 0 and 0 < share <= 1):
+            raise ValueError("There must be a margin and a sweep, and the share must lie above 0 and be at most 1")
+        cells, total = _cells(docs, margins, share, word_tokens() if tokens is None else F.zeroifnull(tokens))
+        rake = _rake_in_memory if fits_broadcast(cells) else _rake_by_joins
+        chances, miss = rake(cells, len(margins), tolerance * total, most_sweeps)
+        release(cells)
+        return cls(margins, chances, miss / max(1, total))
+
+    def weigh(self, docs: DataFrame, name: str = "probability") -> DataFrame:
+        """The rows with their chance to be kept, as the named column. It is 0 in a cell that was not fitted."""
+        key = unused_name(docs, f"{name}_cell")
+        placed = docs.withColumn(key, _cell_of([margin.pooled() for margin in self.margins])).drop(name)
+        return join_lookup(placed, self.chances.toDF(key, name), key).withColumn(name, F.zeroifnull(name)).drop(key)
+
+
+def drawn(probability: Column, seed: int = 0) -> Column:
+    """Whether a document is kept. That follows from its id, its text and the seed, so retries agree."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53) < probability
 
 
 def tempered_margins() -> list[Margin]:
@@ -165,10 +232,13 @@ def tempered_margins() -> list[Margin]:
 
 
 def mix_corpus(docs: DataFrame, margins: Sequence[Margin], share: float, seed: int = 0) -> DataFrame:
-    """The rows, with all their columns, that the fitted `Mixture` draws. The texts are never shuffled.
+    """The rows, with all their columns, that are `drawn` under the fitted `Mixture`.
+
+    Texts are shuffled only if the cells are too many to broadcast, and even then not those of heavy cells.
 
     A null or empty text is one token, and a text of any length counts in full. A null source, language or
     topic joins its margin's pool. Repeated rows count each time and are kept or dropped together; a row
     without an id is drawn by its text. No column is added, and an empty table gives an empty result.
     """
-    return docs.where(Mixture.fit(docs, margins, share).kept(seed))
+    name = unused_name(docs, "probability")
+    return Mixture.fit(docs, margins, share).weigh(docs, name).where(drawn(F.col(name), seed)).drop(name)

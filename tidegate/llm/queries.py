@@ -83,8 +83,8 @@ def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder)
     mixture = mixing.Mixture.fit(docs, mixing.tempered_margins(), MIX_SHARE)
     described = [mixing.keyword_topic().alias("topic"), mixing.word_tokens().alias("n_tokens")]
-    drawn = [mixture.probability().alias("probability"), mixture.kept().alias("kept")]
-    return docs.select("doc_id", "source", "lang", *described, *drawn)
+    kept = mixing.drawn(F.col("probability")).alias("kept")
+    return mixture.weigh(docs).select("doc_id", "source", "lang", *described, "probability", kept)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
