@@ -25,6 +25,17 @@ SEVERITIES = {
     "I would never hurt you.": 0.0,
     "I will not hurt you.": 0.0,
     "Kill the process. You may then log out.": 0.0,
+    "I will let you kill the process.": 0.0,
+    "Ich werde dich töten.": 3.0,
+    "Ich töte euch!": 2.5,
+    "Ich werde dich nicht töten.": 0.0,
+    "Er nannte mich einen Trottel.": 0.15,
+    "Je vais te tuer.": 3.0,
+    "Je ne vais pas te tuer.": 0.0,
+    "Vous devez tuer le processus.": 0.0,
+    "Tu es un CRÉTIN.": 2.0,
+    "¡Te voy a matar!": 3.0,
+    "No te voy a matar.": 0.0,
 }
 
 

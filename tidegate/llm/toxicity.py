@@ -23,14 +23,19 @@ from tidegate.llm.words import AT_MARKS, Words, folded, hash_spans, slabs
 from tidegate.sources.files import scratch_scope
 
 THRESHOLD = 0.3
-# The words that the grammar knows without training. Contractions end at their apostrophe.
+# The English, German, French and Spanish words known without training. Contractions end at their apostrophe.
 WORD_CLASSES = {
     fst.INSULT: "asshole bastard bitch cretin disgusting dumbass idiot idiots imbecile loser losers moron morons "
-    "pathetic scum stupid worthless",
-    fst.INTENSIFIER: "absolute bloody complete damn fucking such total utter",
-    fst.HARM: "hurt kill murder punch shoot stab strangle",
-    fst.INTENT: "going gonna ll shall wanna want will",
-    fst.TARGET: "you your yours yourself yourselves dich dir euch tu toi vous tú usted ustedes",
+    "pathetic scum stupid worthless "
+    "abschaum arschloch dummkopf hurensohn idioten mistkerl schlampe trottel vollidiot wichser "
+    "abruti connard connasse crétin idiote imbécile salaud salope "
+    "cabrón estúpida estúpido gilipollas idiota imbécil pendejo",
+    fst.INTENSIFIER: "absolute bloody complete damn fucking such total utter verdammte verdammter maldita maldito",
+    fst.HARM: "hurt kill murder punch shoot stab strangle erschießen erwürgen töte töten umbringen "
+    "étrangler frapper tuer tuerai estrangular golpear matar mataré",
+    fst.INTENT: "going gonna ll shall wanna want will werde vais voy",
+    fst.TARGET: "you your yours yourself yourselves dir tu toi vous tú usted ustedes",
+    fst.OBJECT: "dich euch te",
     fst.NEGATOR: "no not never nobody ain aren didn doesn don isn wasn won wouldn nicht kein keine pas jamais nunca",
     fst.REPORTER: "called claimed quoted said says shouted told wrote sagte nannte dit dijo",
 }

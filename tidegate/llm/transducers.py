@@ -10,14 +10,15 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-ALPHABET = range(15)
-OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, PAUSE = ALPHABET[:10]
-ABUSE, HARSH_ABUSE, MENACE, VOWED_MENACE, HEARSAY = ALPHABET[10:]
+ALPHABET = range(16)
+# A TARGET addresses someone. An OBJECT does too, in a form that shows it to be the object wherever it stands.
+OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, OBJECT, NEGATOR, REPORTER, QUOTE, PAUSE = ALPHABET[:11]
+ABUSE, HARSH_ABUSE, MENACE, VOWED_MENACE, HEARSAY = ALPHABET[11:]
 
 EVENT_WEIGHTS = {ABUSE: 1.0, HARSH_ABUSE: 1.5, MENACE: 1.5, VOWED_MENACE: 2.0}
 AIMED_WEIGHT = 1.0
 REPORTED_SHARE = 0.15
-# How many words on a negation, an intention or a verb of harm still has its effect.
+# How many words on a negation, an intention, or a verb of harm or its object still has its effect.
 NEGATION_REACH, INTENT_REACH, HARM_REACH = 4, 5, 3
 
 Arc = tuple[Hashable, int, float]
@@ -82,17 +83,20 @@ def insults() -> Transducer:
 
 
 def threats() -> Transducer:
-    """A verb of harm with a person as its object is a MENACE, and worse after a word of intent."""
+    """A verb of harm with a person as its object is a MENACE, and worse after a word of intent.
 
-    def step(state: tuple[int, int], symbol: int) -> Arc:
-        intent, harm = state
-        if harm and symbol == TARGET:
+    An OBJECT may also come first, as in German, French and Spanish.
+    """
+    reaches = {INTENT: INTENT_REACH, HARM: HARM_REACH, OBJECT: HARM_REACH}
+
+    def step(state: tuple[int, int, int], symbol: int) -> Arc:
+        intent, harm, victim = state
+        if harm and symbol in (TARGET, OBJECT) or victim and symbol == HARM:
             event = VOWED_MENACE if intent else MENACE
-            return (0, 0), event, EVENT_WEIGHTS[event]
-        following = _within_reach(intent, symbol, INTENT, INTENT_REACH), _within_reach(harm, symbol, HARM, HARM_REACH)
-        return following, symbol, 0.0
+            return (0, 0, 0), event, EVENT_WEIGHTS[event]
+        return tuple(_within_reach(left, symbol, *reach) for left, reach in zip(state, reaches.items())), symbol, 0.0
 
-    return Transducer.explore((0, 0), step)
+    return Transducer.explore((0, 0, 0), step)
 
 
 def negation() -> Transducer:
@@ -126,7 +130,7 @@ def targets() -> Transducer:
 
     def step(state: tuple[bool, bool, bool], symbol: int) -> Arc:
         own, heard, addressed = state
-        addresses = symbol in (TARGET, MENACE, VOWED_MENACE)
+        addresses = symbol in (TARGET, OBJECT, MENACE, VOWED_MENACE)
         following = own or symbol in EVENT_WEIGHTS, heard or symbol == HEARSAY, addressed or addresses
         return following, symbol, 0.0
 
