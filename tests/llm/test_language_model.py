@@ -22,7 +22,7 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def brute_force(training: list[str], rows: list[tuple], smoothing: Smoothing, rare_up_to: int = 0) -> list[tuple]:
+def brute_force(training: list[str], rows: list[tuple], smoothing: Smoothing) -> list[tuple]:
     """Id, tokens, known tokens, base score and score."""
     counts = Counter()
     for text in training:
@@ -30,13 +30,11 @@ def brute_force(training: list[str], rows: list[tuple], smoothing: Smoothing, ra
         for u, v, w in zip(padded, padded[1:], padded[2:]):
             counts.update([w, (v, w), (u, v, w)])
     words = {word: count for word, count in counts.items() if isinstance(word, bytes)}
-    scale = sum(words.values()) + len(words) + 1
-    rare = [count for word, count in words.items() if word and count <= rare_up_to]
-    shared, results = (sum(rare) + len(rare) + 1) / (len(rare) + 1), []
+    scale, results = sum(words.values()) + len(words) + 1, []
     for doc_id, text, *_ in rows:
         tokens, score = tokens_of(text), 0.0
         for u, v, w in zip([b"", b"", *tokens], [b"", *tokens], tokens):
-            chance = (shared if w and counts[w] <= rare_up_to else counts[w] + 1) / scale
+            chance = (counts[w] + 1) / scale
             chance = (counts[v, w] + smoothing.bigram_prior * chance) / (counts[v] + smoothing.bigram_prior)
             if v:
                 chance = (counts[u, v, w] + smoothing.trigram_prior * chance) / (counts[u, v] + smoothing.trigram_prior)
@@ -66,11 +64,17 @@ def test_the_sample_corpus_scores_as_counted_and_better_than_by_single_words(spa
 
 def test_a_reopened_model_with_few_common_words_still_knows_every_word(spark, tiny_buckets, tmp_path):
     training = [prose(n, 100, vocabulary=20 * n) for n in range(1, 60)]
-    counts = sorted(Counter(" ".join(training).split()).values(), reverse=True)
     LanguageModel.train(documents(spark, training), f"file://{tmp_path}/model", FINE, common_words=50)
     rows = list(enumerate([*training[::6], *(prose(-n, 100, vocabulary=300 * n) for n in range(1, 9))]))
     scored = LanguageModel(spark, f"{tmp_path}/model").score(documents(spark, rows))
-    assert_close(bag(scored), brute_force(training, rows, FINE, rare_up_to=counts[50]), per_token=1e-8)
+    assert_close(bag(scored), brute_force(training, rows, FINE), per_token=1e-8)
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    training = [prose(n, 100, vocabulary=5 * n) for n in range(1, 60)]
+    docs, asked = documents(spark, training), documents(spark, [*training[::6], "never seen", prose(0, 100, 900)])
+    none, some, every = (bag(LanguageModel.train(docs, common_words=n).score(asked)) for n in (0, 50, 1_000))
+    assert none == some == every
 
 
 @pytest.mark.parametrize("training", [[row[1] for row in ODD_ROWS], ["a"], []], ids=["odd", "one word", "nothing"])

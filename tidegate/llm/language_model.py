@@ -4,6 +4,7 @@ Each order is smoothed towards the one below with a Dirichlet prior (MacKay and
 
     P(w | u v) = (c(u v w) + a P(w | v)) / (c(u v) + a)
     P(w | v)   = (c(v w)   + b P(w))     / (c(v)   + b)
+    P(w)       = (c(w) + 1) / (tokens + types + 1)
 
 In logarithms that is log P(w), less a back-off for each context, plus a gain for each n-gram that was
 seen. Every term belongs to one node of a trie, so shards can add up their terms without one another.
@@ -11,7 +12,8 @@ Trigrams are sharded by their last two words (Brants et al., "Large Language Mod
 Translation"), and a trie's levels are v, then w, then u. No n-gram is pruned.
 
 The counts of a bounded number of *common* words are broadcast. Each of the other, *rare* words has all its
-continuations in one shard, which so knows its count. For P(w), rare and unknown words share their mass.
+continuations in one shard, which so knows its count. In training, a join also brings that count to the shards
+where the word ends an n-gram. So every word has its own P(w), however many words are broadcast.
 """
 
 import uuid
@@ -39,6 +41,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # A word's id is 0 for the edge of a text, its rank from 1 if it is common, and else its hash with this bit set.
 _EDGE, _RARE = 0, 1 << 62
+# In place of u and v, this marks a record that is no trigram, but tells a shard the count of the rare word w.
+_UNIGRAM = -1
 # Partial sums of logarithms travel as whole multiples of this, so their order cannot change a score.
 _UNIT = 2.0**-32
 
@@ -57,15 +61,13 @@ class Smoothing:
 
 
 class _Unigrams:
-    """The common words in a task. `counts` and `probabilities` go by id, with one last entry for the rest."""
+    """The common words in a task. `counts` go by id, with a last 0 for the rest, whose counts the shards add."""
 
     def __init__(self, common: Broadcast):
         hashes, counts, texts, tokens, types = common.value
         self._ranks = pd.Index(hashes)
         self.counts = np.concatenate([[texts], counts, [0]])
-        rare_types = types - np.count_nonzero(self.counts)
-        self.probabilities = (self.counts + 1) / (tokens + types + 1)
-        self.probabilities[-1] *= 1 + (tokens - self.counts.sum()) / (rare_types + 1)
+        self.scale = tokens + types + 1
 
     def entries(self, ids: np.ndarray) -> np.ndarray:
         return np.minimum(ids, len(self.counts) - 1)
@@ -85,7 +87,16 @@ class _Unigrams:
         w, lengths = self.tokens(texts)
         v = np.roll(w, 1)
         u = np.roll(w, 2) * (v != _EDGE)
-        return np.column_stack([shards.of(mix(v, w * (v < _RARE))), u, v, w, np.repeat(values, lengths)])
+        return np.column_stack([_shard_of(v, w, shards), u, v, w, np.repeat(values, lengths)])
+
+
+def _shard_of(v: np.ndarray, w: np.ndarray, shards: Buckets) -> np.ndarray:
+    return shards.of(mix(v, w * (v < _RARE)))
+
+
+def _log_units(counts: np.ndarray) -> np.ndarray:
+    """log10(counts + 1) in whole units."""
+    return np.rint(np.log10(counts + 1) / _UNIT).astype(np.int64)
 
 
 def _summed(records: np.ndarray) -> np.ndarray:
@@ -113,8 +124,8 @@ def _numbered(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.flatnonzero(present), rare_ids), places.reshape(-1, 3)
 
 
-def _encode_shard(records: np.ndarray, unigrams: _Unigrams, smoothing: Smoothing) -> np.ndarray:
-    """The trie of one shard's counted trigrams."""
+def _encode_shard(records: np.ndarray, rare: np.ndarray, unigrams: _Unigrams, smoothing: Smoothing) -> np.ndarray:
+    """The trie of one shard's counted trigrams, given the counted `rare` words that they end in."""
     ids, places = _numbered(records)
     (u, v, w), size = places.T, len(ids)
     pairs, pair = distinct(v * size + w)
@@ -125,7 +136,8 @@ def _encode_shard(records: np.ndarray, unigrams: _Unigrams, smoothing: Smoothing
     context_counts = rare_counts + unigrams.counts[unigrams.entries(ids[contexts])]
 
     words = ids[pairs % size]
-    expected = smoothing.bigram_prior * unigrams.probabilities[unigrams.entries(words)]
+    word_counts = unigrams.counts[unigrams.entries(ids)] + sums(np.searchsorted(ids, rare[:, 3]), rare[:, 4], size)
+    expected = smoothing.bigram_prior * ((word_counts + 1) / unigrams.scale)[pairs % size]
     bigram = (pair_counts + expected) / (context_counts[context] + smoothing.bigram_prior)
     pair_gains = smoothing.quantised(pair_counts, expected)
     back_offs = smoothing.quantised(pair_counts * (words != _EDGE), smoothing.trigram_prior)
@@ -158,7 +170,7 @@ def _terms(trie: np.ndarray, records: np.ndarray, smoothing: Smoothing) -> np.nd
     rare = np.flatnonzero(counts)
     steps[rare] -= smoothing.quantised(counts[rare], smoothing.bigram_prior)
     keys, text = distinct(records[order, 4])
-    known, logs = np.bincount(text[rare], minlength=len(keys)), np.rint(np.log10(counts[rare] + 1) / _UNIT)
+    known, logs = np.bincount(text[rare], minlength=len(keys)), _log_units(counts[rare])
     return np.column_stack([keys, sums(text, steps, len(keys)), known, sums(text[rare], logs, len(keys))])
 
 
@@ -199,6 +211,7 @@ class LanguageModel:
         Tokens are the runs without ASCII white space, with A to Z lower-cased, and then one end. A null
         or empty text is an end alone, repeated rows count each time, and other columns are ignored. A
         model of no rows gives every text probability 1. Words are told apart by 62 bits of their hashes.
+        `common_words` bounds the broadcast, and changes no score.
         """
         spark = docs.sparkSession
         folder = folder or scratch_folder(spark, "language-model")
@@ -215,10 +228,30 @@ class LanguageModel:
         row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in summary.items()))
         row.write.parquet(f"{folder}/summary")
         model = cls(spark, folder)
-        stored(model._build(docs, shards)).write.parquet(f"{folder}/shards")
+        rare = counts.where(F.col("n") <= too_rare) if too_rare else None
+        stored(model._build(docs, rare, shards)).write.parquet(f"{folder}/shards")
         return model
 
-    def _build(self, docs: DataFrame, shards: Buckets) -> DataFrame:
+    def _rare_unigrams(self, docs: DataFrame, rare: DataFrame, shards: Buckets) -> DataFrame:
+        """Blocks with the count of each rare word, once for every shard that has a trigram ending in it."""
+        common = self._common
+
+        def ask(batches: Batches) -> Batches:
+            unigrams = _Unigrams(common)
+            for slab in slabs(batches):
+                ids, _ = unigrams.tokens(slab["text"])
+                at = np.flatnonzero(ids >= _RARE)
+                yield pa.record_batch([_shard_of(ids[at - 1], ids[at], shards), ids[at]], ["shard", "id"])
+
+        def tell(batches: Batches) -> Batches:
+            return shards.pack(np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches)
+
+        wanted = docs.select("text").mapInArrow(ask, "shard long, id long").repartition("id").distinct()
+        counts = rare.select(F.col("word").bitwiseAND(_RARE - 1).bitwiseOR(_RARE).alias("id"), "n")
+        marks = (F.lit(_UNIGRAM).cast("long").alias(name) for name in "uv")
+        return wanted.join(counts.hint("merge"), "id").select("shard", *marks, "id", "n").mapInArrow(tell, BLOCKS)
+
+    def _build(self, docs: DataFrame, rare: DataFrame | None, shards: Buckets) -> DataFrame:
         common, smoothing, folder = self._common, self.smoothing, self.folder
 
         def count(batches: Batches) -> Batches:
@@ -233,13 +266,17 @@ class LanguageModel:
                 records = next(buffers)
                 for more in buffers:
                     records = _summed(np.concatenate([records, more]))
+                told = records[:, 1] == _UNIGRAM
+                records, counts = records.compress(~told, axis=0), records[told]
                 # Each attempt of a task writes its own file, and only one that succeeded gets listed.
-                name, trie = f"{shard}-{uuid.uuid4().hex}.trie", _encode_shard(records, unigrams, smoothing)
+                name, trie = f"{shard}-{uuid.uuid4().hex}.trie", _encode_shard(records, counts, unigrams, smoothing)
                 write_words(f"{folder}/tries/{name}", trie)
                 yield pa.record_batch([[shard], [name], [records[:, 4].sum()]], ["shard", "file", "tokens"])
 
-        blocks = shards.shuffle(docs.select("text").mapInArrow(count, BLOCKS), _summed)
-        return blocks.mapInArrow(build, "shard long, file string, tokens long")
+        blocks = docs.select("text").mapInArrow(count, BLOCKS)
+        if rare is not None:
+            blocks = blocks.union(self._rare_unigrams(docs, rare, shards))
+        return shards.shuffle(blocks, _summed).mapInArrow(build, "shard long, file string, tokens long")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `n_tokens`, `n_known` in training, `base_score` and `score`.
@@ -252,30 +289,33 @@ class LanguageModel:
         sharded = self._sharded_terms(corpus)
         both = self._common_terms(corpus).join(sharded, "key", "left").fillna(0, sharded.columns[1:])
         scale = float(np.log10(self.tokens + self.types + 1))
+        base = (F.col("common_logs") + F.col("logs")) * _UNIT - F.col("n_tokens") * scale
+        steps = F.col("steps") - F.col("common_back_offs")
         return both.select(
             "doc_id",
             "n_tokens",
             (F.col("common_known") + F.col("known")).alias("n_known"),
-            (F.col("common_logs") + F.col("logs") * _UNIT - F.col("n_tokens") * scale).alias("base_score"),
+            base.alias("base_score"),
             # Rounding could lift a text that is all but certain above probability 1.
-            F.least(F.lit(0.0), F.col("backed_off") + F.col("steps") * self.smoothing.step).alias("score"),
+            F.least(F.lit(0.0), base + steps * self.smoothing.step).alias("score"),
         )
 
     def _common_terms(self, corpus: Corpus) -> DataFrame:
-        common, prior = self._common, self.smoothing.bigram_prior
-        names = ["key", "doc_id", "n_tokens", "common_known", "common_logs", "backed_off"]
+        common, smoothing = self._common, self.smoothing
+        names = ["key", "doc_id", "n_tokens", "common_known", "common_logs", "common_back_offs"]
 
         def add_up(batches: Batches) -> Batches:
             unigrams = _Unigrams(common)
             counts = unigrams.counts
-            terms = [np.sign(counts), np.log10(counts + 1), np.log10(unigrams.probabilities / (1 + counts / prior))]
+            # Rounded as the shards round them, so that a word counts the same whether it is common or rare.
+            terms = [np.sign(counts), _log_units(counts), smoothing.quantised(counts, smoothing.bigram_prior)]
             for slab in slabs(batches):
                 ids, lengths = unigrams.tokens(slab["text"])
                 entries, firsts = unigrams.entries(ids), np.cumsum(lengths) - lengths
                 totals = [np.add.reduceat(term[entries], firsts) for term in terms]
                 yield pa.record_batch([slab["key"], slab["doc_id"], lengths, *totals], names)
 
-        schema = "key long, doc_id long, n_tokens long, common_known long, common_logs double, backed_off double"
+        schema = "key long, doc_id long, n_tokens long, common_known long, common_logs long, common_back_offs long"
         return corpus.texts().mapInArrow(add_up, schema)
 
     def _sharded_terms(self, corpus: Corpus) -> DataFrame:
