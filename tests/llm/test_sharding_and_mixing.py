@@ -1,5 +1,6 @@
 """The uniform shuffle and the raked mixture."""
 
+import re
 import zlib
 from collections import Counter
 
@@ -63,6 +64,21 @@ def test_the_manifest_describes_every_document(spark, sample_tables):
     assert_exact_shards(manifest, len(texts), queries.SHARDS)
 
 
+def test_the_manifest_describes_the_texts_that_arrive_in_the_shards(spark, tmp_path, monkeypatch, capsys):
+    documents(spark, ["one", "three", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.shard_manifest(spark, str(tmp_path)).explain("formatted")
+    (exchanged,) = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert "text#" in exchanged
+
+    def damaging(docs, shards):
+        # This damage is made up for the test.
+        return shuffle_into_shards(docs, shards).withColumn("text", F.substring("text", 1, 2))
+
+    monkeypatch.setattr(sharding, "shuffle_into_shards", damaging)
+    manifest = queries.shard_manifest(spark, str(tmp_path)).select("doc_id", "size", "text_crc32")
+    assert bag(manifest) == [(n, len(text) + 1, zlib.crc32(text)) for n, text in enumerate([b"on", b"th", b""])]
+
+
 def test_odd_rows_and_an_empty_table_are_sharded(spark):
     docs = odd_documents(spark)
     placed = shuffle_into_shards(docs.withColumns({"shard": F.lit("old"), "_metadata": F.lit(1)}), 20)

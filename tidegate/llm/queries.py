@@ -72,10 +72,9 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size, checksum and place in a uniform shuffle into shards with equal numbers of rows."""
     text = F.coalesce("text", F.lit(""))
     size = (F.octet_length(text).cast("long") + 1).alias("size")
-    described = read(spark, folder).select("doc_id", size, F.crc32(text).alias("text_crc32"))
-    placed = sharding.shuffle_into_shards(described, SHARDS)
+    placed = sharding.shuffle_into_shards(read(spark, folder), SHARDS)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select(*described.columns, law, "shard", "slot", grown)
+    return placed.select("doc_id", size, F.crc32(text).alias("text_crc32"), law, "shard", "slot", grown)
 
 
 def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
