@@ -8,6 +8,7 @@ from tests.building import table
 from tests.llm.corpora import LABELS, ODD_ROWS, bag, documents, edited, odd_documents, prose
 from tidegate.llm import queries, transducers
 from tidegate.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
+from tidegate.operators import joins
 
 SEVERITIES = {
     "What an idiot.": 1.0,
@@ -68,6 +69,15 @@ def test_new_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(s
     assert bag(kept.select("doc_id")) == [(0,), (2,)]
 
 
+def test_the_words_of_copied_texts_cannot_crowd_out_a_rarer_insult(spark):
+    clean = [prose(n, 30, 300) for n in range(600)]
+    toxic = [f"{prose(-n, 30, 300)} zorp" for n in range(1000, 1006)]
+    copies = [" ".join(f"q{n:x}" for n in range(joins.BROADCAST_ROWS + 1))] * 8
+    labels = [(n, None, int(n >= len(clean))) for n in range(len(clean + toxic + copies))]
+    model = ToxicityModel().trained(documents(spark, clean + toxic + copies), table(spark, LABELS, labels))
+    assert bag(drop_toxic(documents(spark, ["you q1f", "you zorp"]), model).select("doc_id")) == [(0,)]
+
+
 def test_held_out_documents_are_judged_right(spark, large_tables):
     scored = queries.toxicity_scores(spark, large_tables).join(queries.read(spark, large_tables, "labels"), "doc_id")
     predicted = dict(bag(scored.where("held_out").groupBy("toxic").avg("predicted")))

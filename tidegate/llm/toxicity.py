@@ -12,7 +12,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.llm import transducers as fst
@@ -20,6 +20,7 @@ from tidegate.llm.arrays import distinct, runs, sort_order, sums
 from tidegate.llm.buckets import buffered
 from tidegate.llm.corpus import stored, valid_text, with_label
 from tidegate.llm.words import AT_MARKS, Words, folded, hash_spans, slabs
+from tidegate.operators.joins import broadcast_if_small
 from tidegate.sources.files import scratch_scope
 
 THRESHOLD = 0.3
@@ -43,8 +44,6 @@ WORD_CLASSES = {
 STEM_BYTES = (4, 6)
 # An entry is a candidate insult if this share of its documents is toxic, and chance is this unlikely a cause.
 LEAST_PRECISION, LEAST_ODDS = 0.8, 3000
-# The most candidates that are broadcast, the best attested first.
-CANDIDATES = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -104,7 +103,8 @@ class ToxicityModel:
     def trained(self, docs: DataFrame, labels: DataFrame) -> "ToxicityModel":
         """Learn from all documents that `labels` marks as `toxic` (1) or not (0). Without any, nothing changes."""
         with scratch_scope(docs.sparkSession):
-            examples = stored(with_label(docs.select("doc_id", valid_text()), labels, "toxic").drop("doc_id"))
+            labelled = with_label(docs.select("doc_id", valid_text()), labels, "toxic")
+            examples = stored(labelled.select("text", "label", F.monotonically_increasing_id().alias("example")))
             learned = dict.fromkeys(_learn_insults(examples), fst.INSULT)
             model = replace(self, lexicon={**learned, **self.lexicon})
             binned = examples.select(F.round(F.log1p(model.severity()), 2).alias("level"), "label")
@@ -177,6 +177,19 @@ def _entry_counts(examples: DataFrame) -> DataFrame:
     return partial.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
+def _toxic_entries(examples: DataFrame) -> DataFrame:
+    """Each `entry` of each toxic `example`, with a `digest` that equal texts share."""
+
+    def listed(batches: Batches) -> Batches:
+        for slab in slabs(batches):
+            for entries, text in _entries_by_text(slab["text"]):
+                columns = [entries, slab["example"].take(text), slab["digest"].take(text)]
+                yield pa.record_batch(columns, ["entry", "example", "digest"])
+
+    toxic = examples.where("label = 1").select("text", "example", F.xxhash64("text").alias("digest"))
+    return toxic.mapInArrow(listed, "entry long, example long, digest long")
+
+
 def _learn_insults(examples: DataFrame) -> list[int]:
     """The entries that occur almost only in toxic examples, and not just in copies of one.
 
@@ -186,23 +199,13 @@ def _learn_insults(examples: DataFrame) -> list[int]:
     rate = examples.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return []
-    candidates = stored(_telling(_entry_counts(examples), rate).orderBy(F.desc("evidence"), "entry").limit(CANDIDATES))
-    ranked = candidates.toArrow().sort_by([("evidence", "descending"), ("entry", "ascending")])["entry"].to_numpy()
-
-    def companions(batches: Batches) -> Batches:
-        ranks = pd.Index(ranked)
-        for slab in slabs(batches):
-            entries, text = map(np.concatenate, zip(*_entries_by_text(slab["text"])))
-            rank = ranks.get_indexer(entries)
-            text, rank = np.divmod(np.unique((text * CANDIDATES + rank)[rank >= 0]), CANDIDATES)
-            firsts, counts = runs(text)
-            companion = np.repeat(rank[firsts], counts)
-            alone = slab["digest"].to_numpy()[text[firsts]]
-            companion[firsts] = np.where(counts > 1, np.roll(rank, -1)[firsts], alone)
-            yield pa.record_batch([ranked[rank], companion], ["entry", "companion"])
-
-    toxic = examples.where("label = 1").select("text", F.xxhash64("text").alias("digest"))
-    together = toxic.mapInArrow(companions, "entry long, companion long").groupBy("entry", "companion").count()
+    candidates = stored(_telling(_entry_counts(examples), rate))
+    found = _toxic_entries(examples).join(broadcast_if_small(candidates.select("entry", "evidence")), "entry")
+    ranked = Window.partitionBy("example").orderBy(F.desc("evidence"), "entry")
+    best, following = F.first("entry").over(ranked), F.lead("entry").over(ranked)
+    # A text's only candidate has the text itself for its companion.
+    companion = F.when(F.col("entry") == best, F.coalesce(following, "digest")).otherwise(best)
+    together = found.select("entry", companion.alias("companion")).groupBy("entry", "companion").count()
     usual = together.groupBy("entry").agg(F.max("count").alias("alike"))
     discounted = candidates.join(usual, "entry").withColumn("toxic", F.col("toxic") - F.col("alike") + 1)
     return sorted(_telling(discounted, rate, LEAST_ODDS / 10).toArrow()["entry"].to_pylist())
