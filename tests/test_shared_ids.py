@@ -65,6 +65,15 @@ def test_a_thousand_ships_under_one_id_keep_their_crossings(spark):
     assert crossings == pytest.approx(1_000, abs=10) and pure >= 900
 
 
+def test_no_track_ends_while_a_fix_that_it_could_reach_is_free(spark):
+    # All six earlier fixes rank the six later ones alike, so the last to be served gets its sixth choice.
+    earlier = [fix for n in range(6) for fix in ship(0.5 - 0.001 * n, 12, 0.1, np.array([0.0]))]
+    later = [fix for n in range(6) for fix in ship(0.501 + 0.001 * n, 12, 0.1, np.array([0.2]))]
+    tracks = split_of(spark, earlier + later).groupBy("track_id")
+    drift = F.round(1000 * (F.max("longitude") - F.min("longitude"))).alias("drift")
+    assert values(tracks.agg(drift, F.count("crossing").alias("n")), "drift", "n") == [(2 * n + 1, 1) for n in range(6)]
+
+
 def test_a_ship_is_followed_across_the_180th_meridian_and_at_a_report_every_two_seconds(spark):
     noise = np.random.default_rng(0).normal(0, 0.002 / 60, 300).tolist()
     east = [(179.98 + 12 * step / 1800 / 60 + 180) % 360 - 180 for step in range(300)]

@@ -1,6 +1,8 @@
 """Vessel ids that several ships use at once: finding them, and telling the ships apart."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.functions.clock import HOUR, utc_date
@@ -9,9 +11,9 @@ from tidegate.operators.crossings import TRACK
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
 from tidegate.operators.sequences import Order, with_previous
-from tidegate.operators.successors import CHOICES, likely_successors
+from tidegate.operators.successors import likely_successors
 from tidegate.operators.tracks import FIX, MAX_KNOTS, VESSEL_HISTORY, seconds_since_previous
-from tidegate.sources.storage import materialize
+from tidegate.sources.storage import materialize, release
 
 
 def judge_ids(reports: DataFrame, slack_nm: float = 1.0, min_jumps: int = 5, moves_per_jump: int = 5) -> DataFrame:
@@ -33,18 +35,26 @@ def with_crossing_counts(ids: DataFrame, events: DataFrame) -> DataFrame:
     return ids.join(counts, "mmsi", "left").fillna({"crossings": 0})
 
 
-def _links(choices: DataFrame) -> DataFrame:
-    """At most one successor and one predecessor per fix. Each proposes in turn to its free choices."""
-
-    def cheapest(links: DataFrame, end: str) -> DataFrame:
-        best = F.min(F.struct("cost", "node", "other", "block"))
-        return links.groupBy(end).agg(best.alias("link")).select("link.*")
+def _links(fixes: DataFrame) -> DataFrame:
+    """At most one successor and one predecessor per fix. No track ends while a feasible successor is free.
 
-    accepted = materialize(cheapest(cheapest(choices, "node"), "other"))
-    for _ in range(CHOICES - 1):
-        free = choices.join(accepted, "node", "left_anti").join(accepted, "other", "left_anti")
-        accepted = accepted.union(materialize(cheapest(cheapest(free, "node"), "other")))
-    return accepted
+    Each fix proposes to its cheapest free successor, which accepts its cheapest proposal. The refused ones
+    search again until none is refused. Every pass with a refusal also adds a link, so the passes end.
+    """
+    won = F.row_number().over(Window.partitionBy("other").orderBy("cost", "node")) == 1
+    ends, links = fixes.withColumns({"seeking": F.lit(True), "free": F.lit(True)}), []
+    while True:
+        proposals = materialize(likely_successors(ends).withColumn("won", won))
+        links.append(proposals.where("won").drop("won"))
+        refused = proposals.where("NOT won").select("node", F.lit(True).alias("refused"))
+        if refused.isEmpty():
+            return reduce(DataFrame.union, links)
+        taken = links[-1].select(F.col("other").alias("node"), F.lit(True).alias("taken"))
+        states = {"seeking": F.isnotnull("refused"), "free": F.col("free") & F.isnull("taken")}
+        marked = ends.join(taken, "node", "left").join(refused, "node", "left").withColumns(states)
+        earlier, ends = ends, materialize(marked.where("seeking OR free").select(ends.columns))
+        if len(links) > 1:
+            release(earlier)
 
 
 def reports_of_suspects(telemetry: DataFrame, judged: DataFrame) -> DataFrame:
@@ -73,8 +83,8 @@ def split_tracks(located: DataFrame) -> DataFrame:
             (F.col("sog") * F.cos(F.radians("cog"))).alias("north_knots"),
         )
     )
-    choices = materialize(likely_successors(fixes.drop(*TRACK, "observed_at", "distance_nm")))
-    tracks = connected_components(_links(choices), block=[F.col("block")])
+    links = _links(fixes.drop(*TRACK, "observed_at", "distance_nm"))
+    tracks = connected_components(links, block=[F.col("block")])
     track_id, distance = F.coalesce("component", "node").alias("track_id"), F.col("distance_nm")
     tracked = fixes.join(tracks, "node", "left").select(
         "gate", "mmsi", track_id, "observed_at", "latitude", "longitude", distance

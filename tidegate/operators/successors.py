@@ -1,4 +1,4 @@
-"""For each fix under a shared id, the later fixes that most plausibly come from the same ship.
+"""For each fix under a shared id, the later fix that most plausibly comes from the same ship.
 
 A pair's cost depends on its two fixes alone, and every fix sees all that it could reach, so the answer
 does not depend on how the work is divided, nor on what the id sends at other times and places.
@@ -23,7 +23,6 @@ ship_with_tasks(__name__)
 FIX_ERROR_NM = 0.1
 MANOEUVRE_KNOTS = 8.0
 LOST_AFTER_SECONDS = 30 * MINUTE
-CHOICES = 3
 
 # The work is divided into neighbourhoods of this extent, and those are dealt to groups of about this size.
 CELL_DEGREES = 2
@@ -60,7 +59,7 @@ class _Fixes:
         self.index, self.clock = index[order], clock[order]
         names = ("node", "owned", "latitude", "longitude", "east_knots", "north_knots")
         self.node, self.owned, self.lat, self.lon, east, north = (table[name].to_numpy()[order] for name in names)
-        self.velocity = east + 1j * north
+        self.velocity, self.free = east + 1j * north, table["free"].to_numpy()[order]
 
     def costs(self, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
         """How far each fix misses the other by dead reckoning, plus the wait; infinite if no ship could do it."""
@@ -89,7 +88,7 @@ class _Fixes:
         return tails, start, np.where(slack >= 0, np.maximum(end - start, 0), 0)
 
     def cheapest(self, tails: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
-        """Up to `CHOICES` pairs of each tail and a head, of those that cost at most `limit`."""
+        """Each tail with its cheapest free head, if that costs at most `limit`."""
         tails, starts, counts = self._ranges(tails, limit)
         borders = np.flatnonzero(np.diff(tails, prepend=-1))
         lots = (np.cumsum(counts) - counts)[borders] // _PAIRS_AT_ONCE
@@ -98,9 +97,9 @@ class _Fixes:
             tail = np.repeat(tails[begin:end], counts[begin:end])
             head = _consecutive(starts[begin:end], counts[begin:end])
             cost = self.costs(tail, head)
-            cheap = np.flatnonzero(cost <= limit)
+            cheap = np.flatnonzero((cost <= limit) & self.free[head])
             ranked = cheap[np.lexsort([self.node[head[cheap]], cost[cheap], tail[cheap]])]
-            best = ranked[np.arange(len(ranked)) - np.searchsorted(tail[ranked], tail[ranked]) < CHOICES]
+            best = ranked[np.diff(tail[ranked], prepend=-1) > 0]
             found.append(np.stack([tail[best], head[best]]))
         return tuple(np.concatenate(found, axis=1))
 
@@ -110,14 +109,13 @@ def _consecutive(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _search(table: pa.Table) -> pa.Table:
-    """Widen the search until a fix has its choices, so that in dense traffic it looks only close by."""
+    """Widen the search until a fix has a successor, so that in dense traffic it looks only close by."""
     fixes, found = _Fixes(table), []
     seeking = np.flatnonzero(fixes.owned)
     for limit in (0.5, 1.0, 2.0, 4.0):
         tail, head = fixes.cheapest(seeking, limit)
-        served = np.bincount(tail, minlength=len(fixes.node)) == CHOICES
-        found.append((tail[served[tail]], head[served[tail]]))
-        seeking = seeking[~served[seeking]]
+        found.append((tail, head))
+        seeking = np.setdiff1d(seeking, tail, assume_unique=True)
     tail, head = np.concatenate([*found, fixes.cheapest(seeking, 1e9)], axis=1)
     columns = {"node": fixes.node[tail], "other": fixes.node[head], "cost": fixes.costs(tail, head)}
     return pa.table(columns).join(table.filter(table["owned"]).select(["node", "block"]), "node")
@@ -128,7 +126,7 @@ def _cells(degrees: Column, margin: Column | float) -> Column:
 
 
 def likely_successors(fixes: DataFrame) -> DataFrame:
-    """For each `node`, up to `CHOICES` later fixes (`other`) of its `sender`, with the `cost` of the link.
+    """For each `seeking` `node`, the cheapest `free` later fix (`other`) of its `sender`, with the link's `cost`.
 
     A fix is owned by one neighbourhood, and is copied to those from which a ship could reach it. `block`
     names a stretch of the sender's neighbourhoods, within which most links lie.
@@ -143,7 +141,9 @@ def likely_successors(fixes: DataFrame) -> DataFrame:
         .withColumn("row", F.explode(_cells(lat, _REACH_DEGREES)))
         .withColumn("column", F.explode(F.array_distinct(F.transform(columns, lambda cell: F.pmod(cell, around)))))
         .select(*fixes.columns, F.xxhash64("sender", "period", "row", "column").alias("place"))
-        .withColumns({"owned": F.col("place") == home, "block": F.xxhash64("sender", F.floor(period / 12))})
+        .withColumn("owned", F.col("seeking") & (F.col("place") == home))
+        .withColumn("block", F.xxhash64("sender", F.floor(period / 12)))
+        .where("owned OR free")
     )
     groups = fixes.count() // FIXES_PER_GROUP + fixes.sparkSession.sparkContext.defaultParallelism
     grouped = placed.groupBy(F.pmod("place", groups).alias("group"))
