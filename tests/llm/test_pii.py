@@ -100,6 +100,15 @@ def test_held_out_examples_are_tagged_right(tagger):
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
+def test_no_text_is_skipped_in_which_the_tagger_finds_something(spark, tagger):
+    # These credentials are made up for the test.
+    cues = ["api-key", "API-Key", "pass-word", "t-o-k-e-n", "paßword", "PAẞPHRASE", "ſecret", "see--pass-wd"]
+    texts = [*(f"{cue}: hunter" for cue in cues), "It signs with AKIAQWERTYUIOPASDF٣٤ daily."]
+    expected = tagger.tag(texts)
+    assert all(expected)
+    assert bag(find_personal_data(documents(spark, texts), tagger)) == list(enumerate(expected))
+
+
 def test_odd_rows_and_an_empty_table(spark, tagger):
     cleaned = find_personal_data(odd_documents(spark), tagger, redact=True)
     assert bag(cleaned) == bag((doc_id, [], text or "") for doc_id, text, *_ in ODD_ROWS)

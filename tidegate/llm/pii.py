@@ -39,8 +39,10 @@ KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk-", "xoxb-")
 _TOKEN = re.compile(r"\w+(?:[-+/]\w+)*")
 _CUE_OF = {word: cue for cue, words in CUES.items() for word in words}
 _FILLERS = {"is", "was", "no", "number"}
-# A text that lacks these has no pattern and no token with evidence.
-_ANY_EVIDENCE = rf"[0-9@]|(?i:(?:^|[^\pL])(?:{'|'.join(_CUE_OF)})[^\pL])"
+# Tokens meet the cues without their hyphens and case-folded, which also turns ß into ss.
+_CUE_SPELLINGS = "|".join("-?".join(word).replace("s-?s", "(?:s-?s|ß)") for word in _CUE_OF)
+# A text that lacks these has no pattern and no token with evidence. A key's digits may be of any script.
+_ANY_EVIDENCE = rf"[\pN@]|(?i:(?:^|[^\pL])(?:{_CUE_SPELLINGS})[^\pL])"
 _SHAPES = ("lower", "title", "upper", "number", "long_number", "mixed", "long_mixed", "key")
 _CONTEXTS = ("none", "sentence_start", "mailbox", "cue", *map("-".join, product(CUES, ("next", "assigned"))))
 _FEATURES = {name: number for number, name in enumerate([*_SHAPES, *_CONTEXTS, *product(_SHAPES, _CONTEXTS)])}
