@@ -10,7 +10,9 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, edited, odd_documents, prose, sample_rows
 from tidegate.llm import near_copies, queries, tiles
+from tidegate.llm.corpus import Corpus
 from tidegate.llm.near_copies import Similarity, drop_near_copies, near_copy_groups
+from tidegate.llm.shingles import shared_shingles
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -57,6 +59,40 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 10 * 1_500
 
 
+def test_a_phrase_that_crowds_in_one_place_is_counted_in_all_others_too(spark):
+    phrase = prose(0, 5)
+    crowded = documents(spark, [phrase] * 6).select("doc_id", "text").coalesce(1)
+    scattered = spark.range(6, 36, numPartitions=6).selectExpr("id AS doc_id", f"'{phrase}' AS text")
+    sets = shared_shingles(Corpus.of(crowded.union(scattered)), 5, 75)
+    assert bag(sets.select("levels")) == [([5],)] * 36
+
+
+def test_leaders_that_link_only_a_few_strays_hand_over_to_the_tiles(spark, monkeypatch):
+    passes, verified = [], near_copies._verified
+
+    def counting(pairs, sets, percent):
+        passes.append(sets.count())
+        assert len(passes) <= 3
+        return verified(pairs, sets, percent)
+
+    monkeypatch.setattr(near_copies, "_verified", counting)
+    # Each stray links to its twin alone, so every new leader finds exactly one link.
+    strays = [f"{prose(0, 64)} {prose(1 + n % 60, 11)} end{n}" for n in range(120)]
+    endings = [prose(1 + n % 60, 11) for n in range(60 * 126)]
+    crowd = [edited(prose(99, 150), 1, n) for n in range(200)]
+    rows = list(enumerate(strays + crowd + endings))
+    assert bag(near_copy_groups(documents(spark, rows), Similarity(common_levels=()))) == brute_force(rows)
+    assert passes[-1] <= len(strays)
+
+
+def test_the_connected_part_of_a_crowd_meets_only_the_strays(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 64)
+    crowd = ["id AS key", "7L AS signature", "2000L AS members", "100L AS size", "100L AS reach"]
+    postings = spark.range(2_000).selectExpr(*crowd, "least(id, 60) AS component", "if(id < 60, 2000, 0) AS pairs")
+    visits = tiles._visits(postings)
+    assert bag(visits.where("key >= 60").select("key")) == bag((key,) for key in range(60, 2_000))
+
+
 def form_letters(count: int) -> list[str]:
     """Texts of ten paragraphs, each in one of four wordings. Many share a signature, and few of them link."""
     chance = random.Random(0)

@@ -6,8 +6,8 @@ the prefix is extended until a match is certain again (Wang et al., "Local Simil
 Unstructured Text"). Sets that share such a *signature* are verified on their shingles.
 
 Only groups are asked for, so sets are first compared with one leader per signature. That keeps the work
-for thousands of near copies in proportion to their number. What the leaders leave unconnected is verified
-in `tiles`, so no link between two groups is lost.
+for thousands of near copies in proportion to their number. New leaders are chosen only while that halves the
+comparisons left. What they leave unconnected is verified in `tiles`, so no link between two groups is lost.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from tidegate.llm.arrays import mix, runs, sort_order, spread
 from tidegate.llm.buckets import buffered
 from tidegate.llm.corpus import Corpus, stored
 from tidegate.llm.shingles import shared_shingles
-from tidegate.llm.tiles import blocks_needed, spanning_links
+from tidegate.llm.tiles import spanning_links
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small, fits_broadcast
 from tidegate.sources.storage import release
@@ -137,7 +137,6 @@ def _contested(postings: DataFrame, components: DataFrame | None) -> DataFrame:
         F.max_by("key", merit).alias("leader"),
         F.max_by("component", merit).alias("led"),
         F.count("*").alias("members"),
-        blocks_needed().alias("blocks"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
         (F.min("component") != F.max("component")).alias("divided"),
@@ -146,7 +145,7 @@ def _contested(postings: DataFrame, components: DataFrame | None) -> DataFrame:
     joined = labelled.join(broadcast_if_small(divided), "signature")
     pairs = F.when(F.col("component") != F.col("led"), F.col("members")).otherwise(0).alias("pairs")
     hopeful = joined.where("size <= most_reach AND reach >= least_size")
-    contested = stored(hopeful.select(*postings.columns, "component", "leader", "members", "blocks", pairs))
+    contested = stored(hopeful.select(*postings.columns, "component", "leader", "members", pairs))
     release(divided)
     return contested
 
@@ -174,14 +173,29 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.withColumnRenamed("key", "node"), [block.alias("block")])
 
 
+def _workload(contested: DataFrame) -> tuple[int, float | None]:
+    """The number of contested postings, and a bound on the comparisons left among them."""
+    return tuple(contested.agg(F.count("*"), F.sum(F.col("pairs").cast("double"))).first())
+
+
+def _still_needed(sets: DataFrame, contested: DataFrame) -> DataFrame:
+    """The sets that have a contested posting, stored so that the others are not read again."""
+    keys = stored(contested.select("key").distinct())
+    needed = stored(sets.select("key", "size", "shingles").join(broadcast_if_small(keys), "key", "left_semi"))
+    release(keys)
+    return needed
+
+
 def _groups(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Every `key` with its `size`, and the `component` of each `node` that is not the least of its own."""
     everything = shared_shingles(corpus, similarity.width, similarity.percent)
-    sets, links = _distinct_sets(everything.where(F.size("shingles") > 0))
-    postings = stored(_postings(sets, similarity))
+    sets = everything.where(F.size("shingles") > 0)
+    distinct, links = _distinct_sets(sets)
+    postings = stored(_postings(distinct, similarity))
     contested, components = _contested(postings, None), None
     release(postings)
-    percent, last = similarity.percent, False
+    percent, last, narrowed = similarity.percent, False, False
+    _, pairs_before = _workload(contested)
     while True:
         led = contested.where("pairs > 0").select("key", F.col("leader").alias("other"))
         found = spanning_links(contested, sets, percent) if last else _verified(led, sets, percent)
@@ -195,10 +209,16 @@ def _groups(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, DataFram
         earlier = contested
         contested = _contested(earlier.where("key != leader").select(*postings.columns), components)
         release(earlier)
-        remaining, pairs = contested.agg(F.count("*"), F.sum(F.col("pairs").cast("double"))).first()
+        remaining, pairs = _workload(contested)
         if not pairs:
             break
-        last = fruitless or pairs <= PAIRS_PER_POSTING * remaining
+        # In a large crowd nearly every new leader links one more stray, so finding links is no reason to go on.
+        last = fruitless or 2 * pairs > pairs_before or pairs <= PAIRS_PER_POSTING * remaining
+        pairs_before = pairs
+        if not (last or narrowed):
+            sets, narrowed = _still_needed(sets, contested), True
+    if narrowed:
+        release(sets)
     return everything.select("key", "size"), components
 
 

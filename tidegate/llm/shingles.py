@@ -64,11 +64,31 @@ def _census(texts: DataFrame, width: int) -> DataFrame:
     return stored(texts.mapInArrow(take, "keys array<long>, sizes array<long>, crowds array<long>, counts array<long>"))
 
 
-def _shared_postings(texts: DataFrame, census: DataFrame, buckets: Buckets, width: int) -> DataFrame:
-    """Blocks of (key, shingle, level) by key, for the shingles that two or more documents have."""
+def _crowds(texts: DataFrame, census: DataFrame, width: int) -> list[np.ndarray]:
+    """The crowds' shingles, and in how many documents of the whole corpus each one is.
+
+    The census sees a shingle only in the slabs where it is common. One that is spread thinly over thousands
+    of documents would so pass for rare, and make them all candidates for each other. Hence the second count.
+    """
     totals = census.select(F.inline(F.arrays_zip("crowds", "counts"))).groupBy("crowds").agg(F.sum("counts").alias("n"))
     commonest = totals.orderBy(F.desc("n"), "crowds").limit(CROWD_SHINGLES).toArrow()
-    crowds = texts.sparkSession.sparkContext.broadcast([column.to_numpy() for column in commonest.columns])
+    chosen = texts.sparkSession.sparkContext.broadcast(commonest["crowds"].to_numpy())
+
+    def count(batches: Batches) -> Batches:
+        known, counts = pd.Index(chosen.value), np.zeros(len(chosen.value), np.int64)
+        for slab in slabs(batches):
+            places = known.get_indexer(shingle_sets(slab["text"], width)[0])
+            np.add.at(counts, places[places >= 0], 1)
+        yield pa.record_batch([chosen.value[counts > 0], counts[counts > 0]], ["shingle", "n"])
+
+    if len(commonest):
+        commonest = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
+    return [column.to_numpy() for column in commonest.columns]
+
+
+def _shared_postings(texts: DataFrame, census: DataFrame, buckets: Buckets, width: int) -> DataFrame:
+    """Blocks of (key, shingle, level) by key, for the shingles that two or more documents have."""
+    crowds = texts.sparkSession.sparkContext.broadcast(_crowds(texts, census, width))
 
     def by_shingle(batches: Batches) -> Iterator[np.ndarray]:
         known = pd.Index(crowds.value[0])
@@ -103,9 +123,8 @@ def shared_shingles(corpus: Corpus, width: int, least_percent: int) -> DataFrame
     """The documents of whose shingles at least `least_percent` also occur elsewhere, as a stored table.
 
     Gives `key`, the `size` of the whole set, the shared `shingles` from rare to common, and their
-    `levels`: the whole binary logarithm of how many documents have each. A crowd's shingles are only
-    counted in the slabs where they are common, so their level may be lower, but it is the same everywhere.
-    The other documents follow with their size alone.
+    `levels`: the whole binary logarithm of how many documents have each. The other documents follow with
+    their size alone.
     """
     texts, buckets = corpus.texts(), corpus.buckets
     census = _census(texts, width)

@@ -52,12 +52,24 @@ def roots(linked: np.ndarray) -> np.ndarray:
         root = nearer[nearer]
 
 
+def _blocks(postings: DataFrame) -> DataFrame:
+    """Each `key` with its `block`, which follows its most crowded signature so that a crowd fills few blocks.
+
+    Sets that are connected to that signature's leader get blocks of their own, which need not meet each other.
+    """
+    home = F.max(F.struct("members", "signature", (F.col("pairs") > 0).alias("stray")))
+    chosen = postings.groupBy("key", "size").agg(home.alias("home"))
+    homes = stored(chosen.select("key", "size", F.xxhash64("home.signature", "home.stray").alias("home")))
+    counts = stored(homes.groupBy("home").agg(blocks_needed().alias("blocks")))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    blocks = stored(homes.join(broadcast_if_small(counts), "home").select("key", block.alias("block")))
+    release(homes, counts)
+    return blocks
+
+
 def _visits(postings: DataFrame) -> DataFrame:
     """Each `key` with the tiles (`low` and `high` block) in which it may link to another component."""
-    # A set's block follows its most crowded signature, so that a crowd fills few blocks.
-    homes = postings.groupBy("key").agg(F.max(F.struct("members", "signature", "blocks")).alias("home"))
-    block = F.xxhash64("home.signature", F.pmod(F.xxhash64("key"), F.col("home.blocks")))
-    blocks = stored(homes.select("key", block.alias("block")))
+    blocks = _blocks(postings)
     placed = postings.join(broadcast_if_small(blocks), "key")
     present = stored(
         placed.groupBy("signature", F.col("block").alias("host")).agg(
@@ -80,8 +92,9 @@ def _visits(postings: DataFrame) -> DataFrame:
 def spanning_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Stored pairs (`key`, `other`) that connect whatever the similar sets under one signature connect.
 
-    A posting has a `signature` with its numbers of `members` and of `blocks_needed`, and a set's `key`, `size`,
-    `component` and `reach`, the size of its largest possible partner. `sets` has `key`, `size` and `shingles`.
+    A posting has a `signature` with its number of `members`, and a set's `key`, `size`, `component` and `reach`,
+    the size of its largest possible partner. Its `pairs` are 0 if it is connected to the signature's leader.
+    `sets` has `key`, `size` and `shingles`.
     """
 
     def connect(tile: pa.Table) -> pa.Table:
