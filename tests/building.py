@@ -48,6 +48,13 @@ def telemetry(spark: SparkSession, reports: Iterable[dict]) -> DataFrame:
     return table(spark, schemas.TELEMETRY, reports)
 
 
+def stored_fleet(spark: SparkSession, folder: Path, vessels: int, hours: int) -> DataFrame:
+    """Telemetry in Parquet, in which every vessel reports hourly and changes sides each time."""
+    reports = (report(hour, (-1) ** hour / 10, mmsi=mmsi) for hour in range(hours) for mmsi in range(vessels))
+    telemetry(spark, reports).write.parquet(f"{folder}/fleet")
+    return spark.read.parquet(f"{folder}/fleet")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The named columns in sorted order: plain values for one column, else tuples. Times are in UTC."""
     records = rows.select(*columns).orderBy(*columns).toArrow().to_pylist()

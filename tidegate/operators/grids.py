@@ -7,6 +7,7 @@ from tidegate.functions.clock import utc_date
 from tidegate.functions.geometry import NM_PER_DEGREE, grid_cell
 from tidegate.operators.graphs import connected_components
 from tidegate.operators.joins import broadcast_if_small
+from tidegate.operators.partitions import in_sized_tasks
 from tidegate.operators.tracks import STILL_KNOTS
 from tidegate.sources.storage import materialize
 
@@ -74,29 +75,33 @@ def streamlines(
 def density_pyramid(reports: DataFrame, max_zoom: int = 6) -> DataFrame:
     """Reports, vessels and vessel-days per cell, at 2^zoom cells per degree for every zoom from 0.
 
-    Reports are counted once, at the finest zoom. That leaves a vessel at most 4^max_zoom cells in a
-    square degree, so one task can take those and find its coarser cells by halving their numbers.
+    Reports are counted once, at the finest zoom. That leaves a vessel at most 4^max_zoom cells a day in a
+    square degree, so one task can take those and find its coarser cells by halving their numbers. A task
+    holds its vessels' cells of all zooms at once, so the number of tasks grows with the input.
     """
 
     def at_zoom(zoom: Column, names: list[str]) -> dict[str, Column]:
         return {name: F.call_function("shiftright", F.col(cell), max_zoom - zoom) for name, cell in zip(names, _CELL)}
 
-    # A vessel's days in a cell travel as bits, 64 days to a row, rather than as a row each.
-    day = F.unix_date(utc_date("observed_at"))
+    # A vessel's days in a cell are held as bits, 64 days to a row, rather than as a row each.
+    day = F.unix_date("day")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, 64))
     square = ["square_y", "square_x"]
     vessel_cell = ["mmsi", *square, "zoom", *_CELL]
     total = F.sum("reports").alias("reports")
-    return (
+    # Cleaned tracks are laid out by vessel and day, so this count needs no shuffle of its own.
+    finest = (
         _in_cells(reports, 2**max_zoom)
-        .groupBy(*_CELL, "mmsi", F.shiftright(day, 6).alias("period"))
-        .agg(F.count("*").alias("reports"), F.bit_or(day_bit).alias("days"))
+        .groupBy(*_CELL, "mmsi", utc_date("observed_at").alias("day"))
+        .agg(F.count("*").alias("reports"))
         .withColumns(at_zoom(F.lit(0), square))
-        .repartition("mmsi", *square)
+    )
+    return (
+        in_sized_tasks(finest, "mmsi", *square)
         .withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(max_zoom))))
         .withColumns(at_zoom(F.col("zoom"), _CELL))
-        .groupBy(*vessel_cell, "period")
-        .agg(total, F.bit_or("days").alias("days"))
+        .groupBy(*vessel_cell, F.shiftright(day, 6).alias("period"))
+        .agg(total, F.bit_or(day_bit).alias("days"))
         .groupBy(*vessel_cell)
         .agg(total, F.sum(F.bit_count("days")).alias("days"))
         .groupBy("zoom", *_CELL)
