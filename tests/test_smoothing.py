@@ -1,12 +1,19 @@
 """The parallel Kalman filter equals the textbook recursion."""
 
+import re
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 
+from tests.building import equator_gates, stored_fleet
 from tests.comparing import assert_same_rows, stated
+from tidegate.operators import partitions
+from tidegate.operators.cleaning import clean_tracks
+from tidegate.operators.gates import locate
+from tidegate.operators.smoothing import smoothed_distances
 from tidegate.plans.tracks import smoothed_gate_distance
+from tidegate.sources import files
 
 
 def filter_in_sequence(track: list[dict]) -> list[dict]:
@@ -34,3 +41,15 @@ def test_passages_of_many_days_are_filtered_exactly(spark, tables):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
     assert_same_rows(smoothed_gate_distance(session, tables), pa.Table.from_pylist(expected), tolerance=5.1e-7)
+
+
+def test_a_large_input_is_filtered_in_more_tasks_with_the_same_result(spark, tmp_path, monkeypatch, capsys):
+    reports, gates = stored_fleet(spark, tmp_path, vessels=40, hours=50), equator_gates(spark)
+    expected = smoothed_distances(locate(clean_tracks(reports, gates), gates)).toArrow()
+    monkeypatch.setattr(partitions, "INPUT_BYTES_PER_TASK", files.input_bytes(reports) // 16)
+    smoothed = smoothed_distances(locate(clean_tracks(reports, gates), gates))
+    smoothed.explain()
+    by_track = re.findall(r"hashpartitioning\(mmsi#\w+, gate#\w+, (\d+)\)", capsys.readouterr().out)
+    assert by_track and min(map(int, by_track)) > 16
+    assert smoothed.rdd.getNumPartitions() > 16
+    assert_same_rows(smoothed, expected, tolerance=5.1e-7)

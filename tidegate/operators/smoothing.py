@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tidegate.functions.clock import HOUR, add_seconds, seconds_between, utc_date
 from tidegate.functions.workers import ship_with_tasks
 from tidegate.operators.crossings import TRACK
+from tidegate.operators.partitions import in_sized_tasks
 from tidegate.operators.tracks import CLEAN_TRACK, VISIT_GAP_SECONDS
 
 ship_with_tasks(__name__)
@@ -157,7 +158,8 @@ def _resumptions(days: DataFrame, noise: Noise) -> DataFrame:
     day_before = F.lag("last_at").over(Window.partitionBy(*TRACK).orderBy("_slice"))
     is_rest, by_part = F.col("is_rest"), [*TRACK, "_slice", "is_rest"]
     steps = (
-        days.withColumn("before", day_before)
+        in_sized_tasks(days, *TRACK)
+        .withColumn("before", day_before)
         .withColumn("is_rest", F.explode(F.lit([False, True])))
         .withColumns(
             {
