@@ -61,7 +61,7 @@ def scan_deliveries(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 def observation_table(spark: SparkSession, path: str) -> storage.UpsertTable:
     """The table with one observation per gate, vessel and time, partitioned by UTC date."""
-    return storage.UpsertTable(spark, path, _OBSERVATION_TABLE, ["observed_date"])
+    return storage.UpsertTable(spark, path, _OBSERVATION_TABLE, ["observed_date"], compression="zstd")
 
 
 def store_observations(clean: DataFrame, path: str) -> None:
@@ -79,5 +79,6 @@ def merge_deliveries(lines: DataFrame, gates: DataFrame, path: str, quarantine_p
     incoming = storage.materialize(deliveries.corrections(scan_deliveries(lines, quarantine_path), gates))
     touched = F.col("observed_date").isin(incoming.agg(F.collect_set(utc_date("observed_at"))).first()[0])
     merged = deliveries.apply_corrections(table.read().where(touched), incoming)
-    written = table.write(merged.withColumn("observed_date", utc_date("observed_at"))).drop("observed_date")
+    dated = merged.withColumn("observed_date", utc_date("observed_at"))
+    written = table.write(dated, arranged=True).drop("observed_date")
     return written.unionByName(table.read().where(~touched).select(*_REPORT, F.lit("kept").alias("change")))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.clock import utc_date
 from tidegate.operators.cleaning import usable_reports
-from tidegate.operators.crossings import as_events, located_reports, side_changes
+from tidegate.operators.crossings import TRACK, as_events, located_reports, side_changes
 from tidegate.operators.deliveries import REPORT_KEY, REPORT_VALUES
 from tidegate.operators.flux import GATE_DAY
+from tidegate.operators.joins import possibly_among
 from tidegate.sources import storage
 from tidegate.sources.crossing_dataset import write_crossings
 
@@ -17,21 +19,25 @@ def pooled_reports(merged: DataFrame, from_feed: DataFrame, gates: DataFrame) ->
     """One report per gate, vessel and time, with its `source`. The feed only fills what the others lack.
 
     `merged` is what `observations.merge_deliveries` returns, and `from_feed` what `feed.gate_telemetry` does.
+    The merged reports are one per key already and stay where they lie. Only their keys meet the feed.
     """
     stored = merged.withColumn("source", F.when(F.col("change") == "kept", "telemetry").otherwise("delivery"))
-    live = usable_reports(from_feed, gates).withColumn("source", F.lit("feed"))
-    preferred = F.min(F.struct((F.col("source") == "feed").alias("is_feed"), *REPORT_VALUES, "source"))
-    return (
-        stored.unionByName(live, allowMissingColumns=True)
+    live = storage.materialize(
+        stored.limit(0)
+        .unionByName(usable_reports(from_feed, gates), allowMissingColumns=True)
         .groupBy(*REPORT_KEY)
-        .agg(preferred.alias("report"))
-        .select(*REPORT_KEY, *(f"report.{name}" for name in (*REPORT_VALUES, "source")))
+        .agg(F.min(F.struct(*REPORT_VALUES)).alias("report"))
+        .select(*REPORT_KEY, "report.*", F.lit("feed").alias("source"))
     )
+    stored_keys, live_keys = (rows.select(*REPORT_KEY, utc_date("observed_at").alias("day")) for rows in (stored, live))
+    taken = possibly_among(stored_keys, live_keys, [*TRACK, "day"]).alias("taken")
+    same_key = [F.col(f"live.{name}").eqNullSafe(F.col(f"taken.{name}")) for name in REPORT_KEY]
+    return stored.select(*live.columns).union(storage.materialize(live.alias("live").join(taken, same_key, "anti")))
 
 
 def rebuild_with_sources(merged: DataFrame, from_feed: DataFrame, gates: DataFrame, dataset: str) -> DataFrame:
     """Replace the dataset with the events of the pool, each with the sources of its two reports."""
-    pool = storage.materialize(pooled_reports(merged, from_feed, gates))
+    pool = pooled_reports(merged, from_feed, gates)
     changes = side_changes(located_reports(pool, gates, also=["source"]), carry=["source"])
     sourced = changes.withColumns(dict(zip(SOURCES, [F.col("previous.source"), F.col("source")])))
     events = as_events(sourced, also=SOURCES)

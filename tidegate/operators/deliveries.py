@@ -1,13 +1,14 @@
 """CSV files of telemetry that are delivered afterwards, each in a layout of its own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegate.functions.clock import parse_instant
+from tidegate.functions.clock import parse_instant, utc_date
 from tidegate.functions.csv_fields import split_fields
 from tidegate.functions.values import evaluate_once, finite, parse_decimal, parse_integer, sort_key
 from tidegate.operators.cleaning import usable_reports
 from tidegate.operators.joins import broadcast_if_small
+from tidegate.operators.partitions import in_sized_tasks
 from tidegate.sources.storage import materialize
 
 REPORT_KEY = ["gate", "mmsi", "observed_at"]
@@ -84,12 +85,24 @@ def corrections(delivered: DataFrame, gates: DataFrame) -> DataFrame:
 
 
 def apply_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert reports, keeping a stored value where the incoming one is null, and name each `change`."""
-    old = stored.select(*REPORT_KEY, F.struct(*REPORT_VALUES).alias("old"))
-    merged = F.struct(*(F.coalesce(name, f"old.{name}").alias(name) for name in REPORT_VALUES))
-    change = F.when(F.isnull("old"), "inserted").when(F.col("new") == F.col("old"), "kept").otherwise("updated")
+    """Upsert `corrections`, keeping a stored value where the incoming one is null, and name each `change`.
+
+    Both sides meet in ranges of days and tracks, so the result can be stored by day without another shuffle.
+    """
+    order, is_stored, own = ["day", *REPORT_KEY], F.col("is_stored"), F.struct(*REPORT_VALUES)
+
+    def side(rows: DataFrame, mark: bool) -> DataFrame:
+        day = utc_date("observed_at").alias("day")
+        return rows.select(day, *REPORT_KEY, *REPORT_VALUES, F.lit(mark).alias("is_stored"))
+
+    same_key = Window.partitionBy(*order)
+    met = {"correction": F.max(F.when(~is_stored, own)).over(same_key), "known": F.max(is_stored).over(same_key)}
+    merged = F.struct(*(F.coalesce(f"correction.{name}", name).alias(name) for name in REPORT_VALUES))
+    change = F.when(~is_stored, "inserted").when(F.col("new") == own, "kept").otherwise("updated")
     return (
-        old.join(incoming, REPORT_KEY, "full")
+        in_sized_tasks(side(stored, True).union(side(incoming, False)), *order, ranges=True)
+        .withColumns(met)
+        .where(is_stored | ~F.col("known"))
         .withColumn("new", merged)
         .select(*REPORT_KEY, "new.*", change.alias("change"))
     )
