@@ -21,11 +21,14 @@ from tidegate.jobs.digest import Digest
 from tidegate.operators.crossings import TRACK, as_events, last_reports, located_reports, side_changes
 from tidegate.operators.energy import DEFAULT_FACTORS, Factors
 from tidegate.operators.flux import GATE_DAY
-from tidegate.operators.joins import broadcast_if_small
+from tidegate.operators.joins import among, broadcast_if_small
 from tidegate.operators.skew import measure_skew
 from tidegate.sources import files, storage
 from tidegate.sources.crossing_dataset import history_folder, read_crossings, write_partitions
 
+# A batch with more reports fills its files well enough as it lies, and is filed without a shuffle.
+SMALL_BATCH_ROWS = 500_000
+
 _TRACK_DAY = [*TRACK, "event_date"]
 _LEDGER = "batch_week date, gate string, added long, retracted long"
 
@@ -68,25 +71,31 @@ class ReportHistory:
         ).first()
         if not count:
             return Revision([], F.lit(False), storage.no_rows(spark, schemas.CROSSINGS))
-        filed, at_gates = self._file(located, name, own_days), F.col("gate").isin(gates)
+        filed, at_gates = self._file(located, name, own_days, count), F.col("gate").isin(gates)
         digest = Digest(spark, f"{self.folder}/digest", StructType(list(located.schema)).add("crosses", "boolean"))
 
         tracks = broadcast_if_small(filed.select(*TRACK).distinct(), at_most=count)
         known = digest.day_ends_from(min(own_days)).where(at_gates).join(tracks, list(TRACK), "left_semi")
         ends = storage.materialize(_day_ends_in_reach(filed, known))
-        days, count = ends.where("revised").agg(F.sort_array(F.collect_set("event_date")), F.count("*")).first()
-        revised = broadcast_if_small(ends.where("revised").select(*_TRACK_DAY), at_most=count)
-
-        reports = self._reports_of(days, like=located).where(at_gates).join(revised, _TRACK_DAY, "left_semi")
-        unaffected = digest.of_days(days).join(revised, _TRACK_DAY, "left_anti")
-        written = digest.replace_days(unaffected.unionByName(_digest_of(reports, ends)), days)
+        revised = ends.where("revised")
+        days, count = revised.agg(F.sort_array(F.collect_set("event_date")), F.count_if("known")).first()
+        reopened = revised.where("known").select(*_TRACK_DAY)
+
+        # All of the batch's own reports are needed, so only those of other batches are searched.
+        others = self._reports_of(days, like=located.withColumn("batch", F.lit(name))).where(F.col("batch") != name)
+        reports = filed.unionByName(among(others.where(at_gates).drop("batch"), reopened, count))
+        unaffected = digest.of_days(days).join(broadcast_if_small(reopened, at_most=count), _TRACK_DAY, "left_anti")
+        written = digest.replace_days(unaffected.unionByName(_digest_of(reports, ends.drop("known"))), days)
         events = as_events(written.where(at_gates & F.col("crosses")), self.factors)
         return Revision(days, at_gates & F.col("event_date").isin(days), events)
 
-    def _file(self, located: DataFrame, name: str, days: list[date]) -> DataFrame:
+    def _file(self, located: DataFrame, name: str, days: list[date], count: int) -> DataFrame:
         """Store the reports, and return them as stored, which are cheaper to read again."""
-        filed = storage.in_sized_files(located, ["event_date"], ["gate"]).withColumn("batch", F.lit(name))
-        storage.replace_partitions(filed, self._reports, ["event_date", "batch"])
+        # Reports in the order of their tracks compress better, in the files and in every shuffle that reads them.
+        order = ["gate", "mmsi", "observed_at"]
+        gathered = storage.in_sized_files(located, ["event_date"]) if count <= SMALL_BATCH_ROWS else located
+        filed = gathered.withColumn("batch", F.lit(name)).sortWithinPartitions("event_date", "batch", *order)
+        storage.replace_partitions(filed, self._reports, ["event_date", "batch"], compression="zstd")
         return self._reports_of(days, located, batch=name)
 
     def _reports_of(self, days: list[date], like: DataFrame, **within: str) -> DataFrame:
@@ -100,9 +109,12 @@ def _fingerprint(columns: list[str]) -> Column:
 
 
 def _day_ends_in_reach(new_reports: DataFrame, known_ends: DataFrame) -> DataFrame:
-    """The last report of each track-day that must be `revised`, and of each that leads up to such a day."""
-    known = known_ends.withColumn("new", F.lit(False))
-    ends = last_reports(known.unionByName(new_reports.withColumn("new", F.lit(True))), ["event_date"], new=F.max("new"))
+    """The last report of each track-day that must be `revised`, and of each that leads up to such a day.
+
+    A track-day is `known` if it had reports before.
+    """
+    reports = known_ends.withColumn("new", F.lit(False)).unionByName(new_reports.withColumn("new", F.lit(True)))
+    ends = last_reports(reports, ["event_date"], new=F.max("new"), known=~F.min("new"))
     by_day = Window.partitionBy(*TRACK).orderBy("event_date")
     return (
         ends.withColumn("revised", F.col("new") | F.lag("new", default=False).over(by_day))
