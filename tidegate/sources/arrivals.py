@@ -68,5 +68,5 @@ def replay(
     Each batch is landed in turn, and the job resumes from its checkpoint to drain it.
     """
     for batch in arrival_batches(rows, batches):
-        batch.write.mode("append").parquet(landing)
+        batch.write.mode("append").parquet(landing, compression="zstd")
         drain(job(rows.sparkSession.readStream.schema(rows.schema).parquet(landing)))
